@@ -56,3 +56,35 @@ def rank_within(df: DataFrame, partition_by: Sequence[str], order: Sequence[Colu
 def top_k_with_ties(df: DataFrame, by: Sequence[str], k: int, name: str = "rank") -> DataFrame:
     """Rows ranked k or better, so more than k rows when values tie at the cut."""
     return global_rank(df, by, name=name).where(F.col(name) <= k)
+
+
+def grouped_rank(df: DataFrame, group: Sequence[str], by: str, descending: bool = True,
+                 name: str = "rank") -> DataFrame:
+    """Competition rank of ``by`` within each group, safe when one group holds most rows.
+
+    A range shuffle on (group, value) may split a hot group over several
+    partitions; each partition ranks its slice, and per-(partition, group) row
+    counts (one row per slice) give the offset of each slice in its group.
+    NULL values rank after all others.
+    """
+    group = list(group)
+    val = F.col(by).desc_nulls_last() if descending else F.col(by).asc_nulls_last()
+    order = [*[F.col(g).asc_nulls_first() for g in group], val]
+    ranged = df.repartitionByRange(_partitions(df), *order).sortWithinPartitions(*order)
+    tagged = (ranged.withColumn(_PID, F.spark_partition_id())
+              .withColumn(_MID, F.monotonically_increasing_id()))
+    tagged = tagged.withColumn(_LOCAL, F.col(_MID) - F.col(_PID).cast("long") * F.lit(1 << 33))
+    tie_first = F.min(_LOCAL).over(Window.partitionBy(*group, by))
+    slices = tagged.groupBy(_PID, *group).agg(F.count(F.lit(1)).alias(_ROWS), F.min(_LOCAL).alias("__start"))
+    before = Window.partitionBy(*group).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    slices = slices.select(_PID, *group, "__start",
+                           F.coalesce(F.sum(_ROWS).over(before), F.lit(0)).alias(_OFFSET))
+    s = slices.select(F.col(_PID).alias("__spid"), *[F.col(g).alias(f"__g_{g}") for g in group],
+                      "__start", _OFFSET)
+    cond = F.col(_PID) == F.col("__spid")
+    for g in group:  # a NULL group is a group too
+        cond = cond & F.col(g).eqNullSafe(F.col(f"__g_{g}"))
+    ranked = tagged.withColumn("__tie", tie_first).join(s, cond, "left").drop(
+        "__spid", *[f"__g_{g}" for g in group])
+    return ranked.withColumn(name, (F.col(_OFFSET) + F.col("__tie") - F.col("__start") + 1).cast("int")).drop(
+        _PID, _MID, _LOCAL, _OFFSET, "__tie", "__start")
