@@ -116,16 +116,26 @@ SPECS = {
                                 None, _constructors),
     "drivers": DatasetSpec("drivers", ("driverId",), ("driver_id",), "replace", None, _drivers),
     "results": DatasetSpec("results", ("resultId", "raceId"), ("result_id", "race_id"), "upsert",
-                           "race_id", _results, result_survivor),
+                           "race_block", _results, result_survivor),
     "pit_stops": DatasetSpec("pit_stops", ("raceId", "driverId", "stop"), ("race_id", "driver_id", "stop"),
-                             "upsert", "race_id", _pit_stops),
+                             "upsert", "race_block", _pit_stops),
     "lap_times": DatasetSpec("lap_times", ("raceId", "driverId", "lap"), ("race_id", "driver_id", "lap"),
-                             "upsert", "race_id", _lap_times),
+                             "upsert", "race_block", _lap_times),
     "qualifying": DatasetSpec("qualifying", ("qualifyId", "raceId"), ("qualify_id", "race_id"), "upsert",
-                              "race_id", _qualifying),
+                              "race_block", _qualifying),
 }
 
 
+# Stored fact tables are laid out by blocks of consecutive race ids: one
+# folder per block keeps the file count independent of the number of races,
+# and a drop (recent races) rewrites only the last block or two.
+RACES_PER_BLOCK = 1000
+
+
+def race_block(col: str = "race_id") -> Column:
+    return F.floor(F.col(col) / RACES_PER_BLOCK).cast("long")
+
+
 def to_processed(spec: DatasetSpec, raw: DataFrame, source: str, ingestion_date: Column) -> DataFrame:
     """Map raw rows (one per key already) to processed rows with lineage columns."""
     return raw.select(

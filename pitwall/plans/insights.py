@@ -14,6 +14,7 @@ from pitwall.functions.columns import duration_ms, lap_time_ms
 from pitwall.operators.ranking import global_rank, grouped_rank
 from pitwall.plans.processed import ProcessedLayer
 from pitwall.session import use_utc
+from pitwall.plans.processed import PROCESSED_LAYER_SQL as _LAYER
 
 
 def _layer(spark: SparkSession, root: str) -> ProcessedLayer:
@@ -218,3 +219,45 @@ def approx_distinct_drivers(spark: SparkSession, root: str, rsd: float = 0.02) -
     laps = layer["lap_times"].select("race_id", "driver_id").join(_race_info(layer, "race_year"), "race_id")
     return laps.groupBy("race_year").agg(
         F.approx_count_distinct("driver_id", rsd).cast("double").alias("drivers_estimate"))
+
+
+# DuckDB oracles over the raw tables, for tests.
+
+FASTEST_LAP_PER_RACE_SQL = f"""WITH {_LAYER}
+SELECT raceId AS race_id, driverId AS driver_id, lap, milliseconds FROM laps
+WHERE milliseconds = (SELECT min(milliseconds) FROM laps l2 WHERE l2.raceId = laps.raceId)"""
+
+LAPS_LED_SQL = f"""WITH {_LAYER}
+SELECT rac.year AS race_year, laps.driverId AS driver_id, count(*) AS laps_led,
+  count(DISTINCT laps.raceId) AS races_led
+FROM laps JOIN rac ON laps.raceId = rac.raceId WHERE laps.position = 1 GROUP BY ALL"""
+
+GRID_VS_FINISH_SQL = f"""WITH {_LAYER}
+SELECT rac.year AS race_year, res.driverId AS driver_id, count(*) AS counted,
+  avg(res.grid - res.position) AS avg_gain, max(res.grid - res.position) AS best_gain
+FROM res JOIN rac ON res.raceId = rac.raceId WHERE res.grid > 0 AND res.position IS NOT NULL GROUP BY ALL"""
+
+RETIREMENT_RATES_SQL = f"""WITH {_LAYER}
+SELECT rac.year AS race_year, res.constructorId AS constructor_id, count(*) AS entries,
+  count(*) FILTER (WHERE res.positionText = 'R') AS retirements,
+  (count(*) FILTER (WHERE res.positionText = 'R')) / count(*) AS rate
+FROM res JOIN rac ON res.raceId = rac.raceId GROUP BY ALL"""
+
+DISTINCT_DRIVERS_PER_TEAM_SQL = f"""WITH {_LAYER}
+SELECT rac.year AS race_year, res.constructorId AS constructor_id, count(DISTINCT res.driverId) AS drivers,
+  count(*) AS results
+FROM res JOIN rac ON res.raceId = rac.raceId GROUP BY ALL"""
+
+TOP_SCORERS_WITH_TIES_SQL = f"""WITH {_LAYER},
+t AS (SELECT driverId AS driver_id, CAST(sum(points) AS DOUBLE) AS total_points FROM res GROUP BY ALL),
+r AS (SELECT *, CAST(rank() OVER (ORDER BY total_points DESC) AS INTEGER) AS rank FROM t)
+SELECT * FROM r WHERE rank <= 10"""
+
+DRIVER_CAREER_STATS_SQL = f"""WITH {_LAYER}
+SELECT res.driverId AS driver_id, any_value(drv.name.forename || ' ' || drv.name.surname) AS name,
+  min(rac.year) AS first_year, max(rac.year) AS last_year, count(*) AS starts,
+  count(*) FILTER (WHERE res.position = 1) AS wins,
+  count(*) FILTER (WHERE res.position BETWEEN 1 AND 3) AS podiums,
+  count(*) FILTER (WHERE res.grid = 1) AS poles, CAST(sum(res.points) AS DOUBLE) AS points
+FROM res JOIN rac ON res.raceId = rac.raceId LEFT JOIN drv ON res.driverId = drv.driverId
+GROUP BY res.driverId"""

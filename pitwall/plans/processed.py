@@ -110,3 +110,56 @@ def dimension_at_drops(raw_dim: DataFrame, dataset: str, fact_drops: DataFrame,
     mapping = snapshot_drop_map(fact_drops, raw_dim)
     return (per_snapshot.withColumnRenamed("file_date", "snapshot")
             .join(F.broadcast(mapping), "snapshot").drop("snapshot"))
+
+
+# DuckDB SQL over the raw tables (one view per dataset) for the processed
+# layer after every drop: the oracle the reports are tested against.
+PROCESSED_LAYER_SQL = r"""
+res AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY resultId, raceId ORDER BY file_date DESC,
+      positionOrder ASC NULLS FIRST, statusId ASC NULLS FIRST, milliseconds DESC NULLS LAST,
+      driverId NULLS FIRST, constructorId NULLS FIRST, number NULLS FIRST, grid NULLS FIRST,
+      position NULLS FIRST, positionText NULLS FIRST, points NULLS FIRST, laps NULLS FIRST,
+      time NULLS FIRST, fastestLap NULLS FIRST, rank NULLS FIRST, fastestLapTime NULLS FIRST,
+      fastestLapSpeed NULLS FIRST) AS rn
+    FROM results) WHERE rn = 1),
+laps AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY raceId, driverId, lap ORDER BY file_date DESC,
+      position NULLS FIRST, time NULLS FIRST, milliseconds NULLS FIRST) AS rn
+    FROM lap_times) WHERE rn = 1),
+rac AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY raceId ORDER BY year NULLS FIRST, round NULLS FIRST,
+      circuitId NULLS FIRST, name NULLS FIRST, date NULLS FIRST, time NULLS FIRST, url NULLS FIRST) AS rn
+    FROM races WHERE file_date = (SELECT max(file_date) FROM races)) WHERE rn = 1),
+cir AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY circuitId ORDER BY circuitRef NULLS FIRST, name NULLS FIRST,
+      location NULLS FIRST, country NULLS FIRST, lat NULLS FIRST, lng NULLS FIRST, alt NULLS FIRST,
+      url NULLS FIRST) AS rn
+    FROM circuits WHERE file_date = (SELECT max(file_date) FROM circuits)) WHERE rn = 1),
+drv AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY driverId ORDER BY driverRef NULLS FIRST, number NULLS FIRST,
+      code NULLS FIRST, name NULLS FIRST, dob NULLS FIRST, nationality NULLS FIRST, url NULLS FIRST) AS rn
+    FROM drivers WHERE file_date = (SELECT max(file_date) FROM drivers)) WHERE rn = 1),
+con AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY constructorId ORDER BY constructorRef NULLS FIRST,
+      name NULLS FIRST, nationality NULLS FIRST, url NULLS FIRST) AS rn
+    FROM constructors WHERE file_date = (SELECT max(file_date) FROM constructors)) WHERE rn = 1),
+race_results AS (
+  SELECT res.raceId AS race_id, rac.year AS race_year, rac.name AS race_name,
+    try_strptime(strftime(rac.date, '%Y-%m-%d') || ' ' || NULLIF(rac.time, '\N'), '%Y-%m-%d %H:%M:%S')
+      AS race_date,
+    NULLIF(cir.location, '\N') AS circuit_location,
+    drv.name.forename || ' ' || drv.name.surname AS driver_name,
+    NULLIF(drv.number, '\N') AS driver_number, drv.nationality AS driver_nationality,
+    NULLIF(con.name, '\N') AS team, res.grid, res.fastestLap AS fastest_lap,
+    NULLIF(res.time, '\N') AS race_time, res.points, res.position, res.file_date,
+    CAST((SELECT max(file_date) FROM results) AS TIMESTAMP) AS created_date
+  FROM res JOIN rac ON res.raceId = rac.raceId JOIN cir ON rac.circuitId = cir.circuitId
+  JOIN drv ON res.driverId = drv.driverId JOIN con ON res.constructorId = con.constructorId)
+"""

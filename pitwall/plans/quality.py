@@ -13,6 +13,7 @@ from pitwall.plans.processed import ProcessedLayer
 from pitwall.sources.raw import raw_tables, read_raw_table
 from pitwall.sources.schemas import DATASETS
 from pitwall.session import use_utc
+from pitwall.plans.processed import PROCESSED_LAYER_SQL as _LAYER
 
 # Foreign keys of the raw tables: (table, column, referenced table, referenced column).
 RELATIONS = (
@@ -195,3 +196,24 @@ def late_corrections(spark: SparkSession, root: str) -> DataFrame:
     return full.select(F.col("raceId").alias("race_id"), "file_date", "previous_file_date",
                        *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
                          for c in ("changed_rows", "new_rows", "missing_rows")])
+
+
+# DuckDB oracles over the raw tables, for tests.
+
+FIND_DUPLICATE_KEYS_SQL = f"""WITH {_LAYER}
+SELECT raceId AS race_id, driverId AS driver_id, count(*) AS count FROM res GROUP BY ALL HAVING count(*) > 1"""
+
+DROP_INVENTORY_SQL = """WITH c AS (
+  SELECT file_date, 'circuits' AS dataset, count(*) AS n FROM circuits GROUP BY ALL
+  UNION ALL SELECT file_date, 'races', count(*) FROM races GROUP BY ALL
+  UNION ALL SELECT file_date, 'constructors', count(*) FROM constructors GROUP BY ALL
+  UNION ALL SELECT file_date, 'drivers', count(*) FROM drivers GROUP BY ALL
+  UNION ALL SELECT file_date, 'results', count(*) FROM results GROUP BY ALL
+  UNION ALL SELECT file_date, 'pit_stops', count(*) FROM pit_stops GROUP BY ALL
+  UNION ALL SELECT file_date, 'lap_times', count(*) FROM lap_times GROUP BY ALL
+  UNION ALL SELECT file_date, 'qualifying', count(*) FROM qualifying GROUP BY ALL),
+d AS (SELECT DISTINCT file_date FROM c),
+g AS (SELECT file_date, unnest(['circuits', 'races', 'constructors', 'drivers', 'results', 'pit_stops',
+  'lap_times', 'qualifying']) AS dataset FROM d)
+SELECT g.file_date, g.dataset, coalesce(c.n, 0) AS rows, coalesce(c.n, 0) > 0 AS present
+FROM g LEFT JOIN c USING (file_date, dataset)"""

@@ -17,6 +17,7 @@ from pitwall.plans import dominance as dom
 from pitwall.plans import presentation as pres
 from pitwall.plans.processed import ProcessedLayer, dimension_at_drops, drop_batches
 from pitwall.session import use_utc
+from pitwall.plans.processed import PROCESSED_LAYER_SQL as _LAYER
 
 
 def _layer(spark: SparkSession, root: str) -> ProcessedLayer:
@@ -105,3 +106,27 @@ def top_drivers_by_year(spark: SparkSession, root: str, k: int = 10) -> DataFram
 
 def top_teams_by_year(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     return dom.top_by_year(calculated_race_results(spark, root), "team_name", 100, k)
+
+
+# DuckDB oracles over the raw tables, for tests.
+
+RACE_RESULTS_SQL = f"WITH {_LAYER} SELECT * FROM race_results"
+
+DRIVER_STANDINGS_SQL = f"""WITH {_LAYER},
+t AS (SELECT race_year, driver_name, driver_nationality, team, CAST(sum(points) AS DOUBLE) AS total_points,
+        count(*) FILTER (WHERE position = 1) AS wins
+      FROM race_results GROUP BY ALL)
+SELECT *, CAST(rank() OVER (PARTITION BY race_year ORDER BY total_points DESC) AS INTEGER) AS rank FROM t"""
+
+CONSTRUCTOR_STANDINGS_SQL = f"""WITH {_LAYER},
+t AS (SELECT race_year, team, CAST(sum(points) AS DOUBLE) AS total_points,
+        count(*) FILTER (WHERE position = 1) AS wins
+      FROM race_results GROUP BY ALL)
+SELECT *, CAST(rank() OVER (PARTITION BY race_year ORDER BY total_points DESC, wins DESC) AS INTEGER) AS rank
+FROM t"""
+
+SEASON_SUMMARY_SQL = f"""WITH {_LAYER},
+t AS (SELECT race_year, driver_name, CAST(sum(points) AS DOUBLE) AS total_points,
+        count(DISTINCT race_name) AS number_of_races
+      FROM race_results WHERE race_year BETWEEN 2019 AND 2020 GROUP BY ALL)
+SELECT *, CAST(rank() OVER (PARTITION BY race_year ORDER BY total_points DESC) AS INTEGER) AS rank FROM t"""

@@ -116,3 +116,11 @@ def drivers_merge_scenario(spark: SparkSession, root: str, file_date: str = LAST
                  "DELETE")
     table.restore(before_delete, F.to_timestamp(F.lit("2021-03-31")))
     return table.as_of_version(table.current_version())
+
+
+# DuckDB oracles over the raw tables, for tests.
+UPDATE_WHERE_SQL = """SELECT resultId, raceId, file_date, position,
+  CASE WHEN position <= 10 THEN CAST(11 - position AS FLOAT) ELSE points END AS points FROM results"""
+
+DELETE_WHERE_SQL = """SELECT resultId, raceId, file_date, position, points FROM results
+WHERE NOT coalesce(position > 10, false)"""
