@@ -29,6 +29,11 @@ def dynamic_overwrite(spark: SparkSession):
 
 def write_snapshot(df: DataFrame, table: str, partition_by: str | None = None) -> None:
     """Replace a managed table with ``df`` (optionally laid out by one column)."""
+    if partition_by:
+        # One task per partition value: one file per folder instead of one per task and folder.
+        # An explicit task count keeps AQE from coalescing all folders into a single writer task.
+        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        df = df.repartition(tasks, partition_by)
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(partition_by)
@@ -62,8 +67,7 @@ def upsert(spark: SparkSession, batch: DataFrame, table: str, keys: Sequence[str
         write_snapshot(batch, table, partition_by)
         return
     stored = spark.table(table)
-    touched = batch.select(partition_by).distinct()
-    current = stored.join(touched, partition_by, "left_semi")
+    current = touched_rows(stored, batch, partition_by)
     merged = current.join(batch.select(*keys), keys, "left_anti").unionByName(batch.select(*stored.columns))
     checkpoint_root(spark)
     merged = merged.checkpoint(eager=True)
@@ -71,6 +75,24 @@ def upsert(spark: SparkSession, batch: DataFrame, table: str, keys: Sequence[str
         _aligned(merged, stored.columns).write.insertInto(table, overwrite=True)
 
 
+# Above this many touched partitions, prune with a semi join instead of a literal list.
+MAX_LISTED_PARTITIONS = 10_000
+
+
+def touched_rows(stored: DataFrame, batch: DataFrame, partition_by: str) -> DataFrame:
+    """Stored rows in the partitions a batch touches, pruned at the scan.
+
+    A drop touches few partitions (its races), so the distinct values are
+    listed on the driver as literals the file listing prunes on; past a cap,
+    a semi join (dynamic partition pruning) takes over.
+    """
+    touched = batch.select(partition_by).distinct()
+    values = [r[0] for r in touched.limit(MAX_LISTED_PARTITIONS + 1).collect()]
+    if len(values) > MAX_LISTED_PARTITIONS:
+        return stored.join(touched, partition_by, "left_semi")
+    return stored.where(F.col(partition_by).isin(values))
+
+
 def drop_partitions_append(spark: SparkSession, batch: DataFrame, table: str, partition_by: str) -> None:
     """Drop every partition the batch holds (files included), then append the batch.
 

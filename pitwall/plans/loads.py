@@ -164,8 +164,7 @@ class Lakehouse:
             W.write_snapshot(rows, table, "race_block")
             return
         stored = self.spark.table(table)
-        touched_blocks = rows.select("race_block").distinct()
-        kept = (stored.join(touched_blocks, "race_block", "left_semi")
+        kept = (W.touched_rows(stored, rows, "race_block")
                 .join(rows.select("race_id").distinct(), "race_id", "left_anti"))
         merged = kept.unionByName(rows.select(*stored.columns)).checkpoint(eager=True)
         with W.dynamic_overwrite(self.spark):
@@ -198,7 +197,7 @@ class Lakehouse:
                              table, "race_year")
             return
         stored = self.spark.table(table)
-        current = stored.join(batch.select("race_year").distinct(), "race_year", "left_semi")
+        current = W.touched_rows(stored, batch, "race_year")
         merged = merge_columns(current.select(*pres.CALCULATED_COLUMNS), batch, ["driver_id", "race_id"],
                                ["position", "points", "calculated_points"], _now(now), check=False)
         merged = merged.select(*stored.columns).checkpoint(eager=True)
