@@ -49,7 +49,7 @@ def driver_rank_scores(results: DataFrame, tolerance: float = 1e-12, max_iterati
     rows = rows.checkpoint(eager=True)
     for _ in range(max_iterations):
         dangling = scores.where(F.col("w") == 0).agg(F.coalesce(F.sum("s"), F.lit(0.0))).first()[0]
-        share = rows.join(scores.select("driver_id", (F.col("s") / F.col("w")).alias("share")).where(
+        share = rows.join(scores.select("driver_id", F.try_divide(F.col("s"), F.col("w")).alias("share")).where(
             F.col("share").isNotNull()), "driver_id", "left").fillna(0.0, ["share"])
         received = _behind_sum(share, "share").groupBy("driver_id").agg(F.sum("__in").alias("inflow"))
         new = scores.join(received, "driver_id", "left").select(
