@@ -127,7 +127,7 @@ def upsert_table(spark: SparkSession, root: str) -> DataFrame:
     for d in drops:
         batch = raw.batch("qualifying", d).distinct()
         W.upsert(spark, batch, table, ["qualifyId", "raceId"], "raceId")
-    return spark.table(table)
+    return spark.table(table).select(*raw.all("qualifying").columns)
 
 
 def overwrite_partitions(spark: SparkSession, root: str) -> DataFrame:
@@ -137,7 +137,7 @@ def overwrite_partitions(spark: SparkSession, root: str) -> DataFrame:
     table = f"{_scratch_db(spark)}.results_by_race"
     for d in drops:
         W.overwrite_partitions(spark, raw.batch("results", d), table, "raceId")
-    return spark.table(table)
+    return spark.table(table).select(*raw.all("results").columns)
 
 
 def drop_partitions_append(spark: SparkSession, root: str) -> DataFrame:
@@ -147,7 +147,7 @@ def drop_partitions_append(spark: SparkSession, root: str) -> DataFrame:
     table = f"{_scratch_db(spark)}.lap_times_by_race"
     for d in drops:
         W.drop_partitions_append(spark, raw.batch("lap_times", d), table, "raceId")
-    return spark.table(table)
+    return spark.table(table).select(*raw.all("lap_times").columns)
 
 
 def profile_partitions(spark: SparkSession, root: str, file_date: str = "2021-08-29") -> DataFrame:

@@ -114,8 +114,13 @@ class Lakehouse:
         return self.spark.catalog.tableExists(self.table(dataset))
 
     def read(self, dataset: str) -> DataFrame:
+        """A stored table in its logical column order (the layout column moved back, helpers dropped)."""
         df = self.spark.table(self.table(dataset))
-        return df.drop(*[c for c in _HELPERS if c in df.columns])
+        df = df.drop(*[c for c in _HELPERS if c in df.columns])
+        if dataset in SPECS:
+            empty = self.spark.createDataFrame([], read_raw_table_schema(dataset))
+            df = df.select(*to_processed(SPECS[dataset], empty, self.source, F.current_timestamp()).columns)
+        return df
 
     def rows(self, dataset: str) -> int:
         return W.table_rows(self.spark, self.table(dataset))
