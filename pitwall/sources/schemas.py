@@ -41,8 +41,8 @@ DROP_LAYOUT = {
     "drivers": ("drivers.json", "json", {}),
     "results": ("results.json", "json", {}),
     "pit_stops": ("pit_stops.json", "json", {"multiLine": "true"}),
-    "lap_times": ("lap_times", "csv", {"header": "false", "pathGlobFilter": "*.csv"}),
-    "qualifying": ("qualifying", "json", {"multiLine": "true", "pathGlobFilter": "*.json"}),
+    "lap_times": ("lap_times", "csv", {"header": "false"}),
+    "qualifying": ("qualifying", "json", {"multiLine": "true"}),
 }
 
 # Keys that identify a raw row within one drop.
