@@ -130,3 +130,84 @@ t AS (SELECT race_year, driver_name, CAST(sum(points) AS DOUBLE) AS total_points
         count(DISTINCT race_name) AS number_of_races
       FROM race_results WHERE race_year BETWEEN 2019 AND 2020 GROUP BY ALL)
 SELECT *, CAST(rank() OVER (PARTITION BY race_year ORDER BY total_points DESC) AS INTEGER) AS rank FROM t"""
+
+# The rescored table as merging every drop's batch in order leaves it.
+CALCULATED_CTES = r"""
+b AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY file_date, resultId, raceId ORDER BY
+      positionOrder ASC NULLS FIRST, statusId ASC NULLS FIRST, milliseconds DESC NULLS LAST,
+      driverId NULLS FIRST, constructorId NULLS FIRST, number NULLS FIRST, grid NULLS FIRST,
+      position NULLS FIRST, positionText NULLS FIRST, points NULLS FIRST, laps NULLS FIRST,
+      time NULLS FIRST, fastestLap NULLS FIRST, rank NULLS FIRST, fastestLapTime NULLS FIRST,
+      fastestLapSpeed NULLS FIRST) AS rn
+    FROM results) WHERE rn = 1),
+drops AS (SELECT DISTINCT file_date FROM b),
+snap_d AS (SELECT drops.file_date, max(x.file_date) AS s FROM drops JOIN (SELECT DISTINCT file_date FROM drivers) x
+           ON x.file_date <= drops.file_date GROUP BY 1),
+snap_c AS (SELECT drops.file_date, max(x.file_date) AS s FROM drops
+           JOIN (SELECT DISTINCT file_date FROM constructors) x ON x.file_date <= drops.file_date GROUP BY 1),
+snap_r AS (SELECT drops.file_date, max(x.file_date) AS s FROM drops JOIN (SELECT DISTINCT file_date FROM races) x
+           ON x.file_date <= drops.file_date GROUP BY 1),
+dr AS (SELECT * FROM drivers QUALIFY row_number() OVER (PARTITION BY file_date, driverId ORDER BY
+         driverRef NULLS FIRST, number NULLS FIRST, code NULLS FIRST, name NULLS FIRST, dob NULLS FIRST,
+         nationality NULLS FIRST, url NULLS FIRST) = 1),
+co AS (SELECT * FROM constructors QUALIFY row_number() OVER (PARTITION BY file_date, constructorId ORDER BY
+         constructorRef NULLS FIRST, name NULLS FIRST, nationality NULLS FIRST, url NULLS FIRST) = 1),
+ra AS (SELECT * FROM races QUALIFY row_number() OVER (PARTITION BY file_date, raceId ORDER BY year NULLS FIRST,
+         round NULLS FIRST, circuitId NULLS FIRST, name NULLS FIRST, date NULLS FIRST, time NULLS FIRST,
+         url NULLS FIRST) = 1),
+t10 AS (
+  SELECT b.file_date, b.driverId AS driver_id, b.raceId AS race_id, b.constructorId, b.position, b.points,
+    ra.year AS race_year, NULLIF(co.name, '\N') AS team_name,
+    dr.name.forename || ' ' || dr.name.surname AS driver_name
+  FROM b
+  JOIN snap_d ON snap_d.file_date = b.file_date JOIN dr ON dr.file_date = snap_d.s AND dr.driverId = b.driverId
+  JOIN snap_c ON snap_c.file_date = b.file_date
+  JOIN co ON co.file_date = snap_c.s AND co.constructorId = b.constructorId
+  JOIN snap_r ON snap_r.file_date = b.file_date JOIN ra ON ra.file_date = snap_r.s AND ra.raceId = b.raceId
+  WHERE b.position <= 10),
+best AS (SELECT * FROM t10 QUALIFY row_number() OVER (PARTITION BY file_date, driver_id, race_id
+           ORDER BY position, points DESC, constructorId) = 1),
+f AS (SELECT * FROM best QUALIFY row_number() OVER (PARTITION BY driver_id, race_id ORDER BY file_date) = 1),
+l AS (SELECT * FROM best QUALIFY row_number() OVER (PARTITION BY driver_id, race_id ORDER BY file_date DESC) = 1),
+calculated AS (
+  SELECT f.race_year, f.team_name, f.driver_id, f.driver_name, f.race_id, l.position, l.points,
+    CAST(11 - l.position AS INTEGER) AS calculated_points, CAST(f.file_date AS TIMESTAMP) AS created_date,
+    CASE WHEN l.file_date > f.file_date THEN CAST(l.file_date AS TIMESTAMP) END AS updated_date
+  FROM f JOIN l USING (driver_id, race_id))
+"""
+
+CALCULATED_RACE_RESULTS_SQL = f"WITH {CALCULATED_CTES} SELECT * FROM calculated"
+
+
+def _dominance_sql(by: str, min_races: int, where: str = "TRUE", rank_name: str | None = None) -> str:
+    ranked = (f", CAST(rank() OVER (ORDER BY avg_points DESC) AS INTEGER) AS {rank_name}" if rank_name else "")
+    return f"""WITH {CALCULATED_CTES},
+g AS (SELECT {by}, count(*) AS total_races, CAST(sum(calculated_points) AS BIGINT) AS total_points,
+        avg(calculated_points) AS avg_points
+      FROM calculated WHERE {where} GROUP BY {by} HAVING count(*) >= {min_races})
+SELECT *{ranked} FROM g"""
+
+
+DOMINANT_DRIVERS_SQL = _dominance_sql("driver_name", 50)
+DOMINANT_DRIVERS_PERIOD_SQL = _dominance_sql("driver_name", 50, "race_year BETWEEN 2011 AND 2020")
+DOMINANT_TEAMS_SQL = _dominance_sql("team_name", 100)
+DOMINANT_TEAMS_PERIOD_SQL = _dominance_sql("team_name", 100, "race_year BETWEEN 2011 AND 2020")
+DOMINANT_DRIVERS_RANKED_SQL = _dominance_sql("driver_name", 50, rank_name="driver_rank")
+DOMINANT_TEAMS_RANKED_SQL = _dominance_sql("team_name", 100, rank_name="team_rank")
+
+
+def _top_by_year_sql(by: str, min_races: int, k: int) -> str:
+    return f"""WITH {CALCULATED_CTES},
+g AS (SELECT {by}, avg(calculated_points) AS avg_points FROM calculated GROUP BY {by}
+      HAVING count(*) >= {min_races}),
+r AS (SELECT {by} FROM (SELECT {by}, rank() OVER (ORDER BY avg_points DESC) AS rk FROM g)
+      WHERE rk <= {k} AND {by} IS NOT NULL)
+SELECT race_year, {by}, count(*) AS total_races, CAST(sum(calculated_points) AS BIGINT) AS total_points,
+  avg(calculated_points) AS avg_points
+FROM calculated WHERE {by} IN (SELECT {by} FROM r) GROUP BY race_year, {by}"""
+
+
+TOP_DRIVERS_BY_YEAR_SQL = _top_by_year_sql("driver_name", 50, 10)
+TOP_TEAMS_BY_YEAR_SQL = _top_by_year_sql("team_name", 100, 5)

@@ -10,6 +10,15 @@ CASES = [
     (reports.driver_standings, reports.DRIVER_STANDINGS_SQL),
     (reports.constructor_standings, reports.CONSTRUCTOR_STANDINGS_SQL),
     (reports.season_summary, reports.SEASON_SUMMARY_SQL),
+    (reports.calculated_race_results, reports.CALCULATED_RACE_RESULTS_SQL),
+    (reports.dominant_drivers, reports.DOMINANT_DRIVERS_SQL),
+    (reports.dominant_drivers_period, reports.DOMINANT_DRIVERS_PERIOD_SQL),
+    (reports.dominant_teams, reports.DOMINANT_TEAMS_SQL),
+    (reports.dominant_teams_period, reports.DOMINANT_TEAMS_PERIOD_SQL),
+    (reports.dominant_drivers_ranked, reports.DOMINANT_DRIVERS_RANKED_SQL),
+    (reports.dominant_teams_ranked, reports.DOMINANT_TEAMS_RANKED_SQL),
+    (reports.top_drivers_by_year, reports.TOP_DRIVERS_BY_YEAR_SQL),
+    (reports.top_teams_by_year, reports.TOP_TEAMS_BY_YEAR_SQL),
     (insights.fastest_lap_per_race, insights.FASTEST_LAP_PER_RACE_SQL),
     (insights.laps_led, insights.LAPS_LED_SQL),
     (insights.grid_vs_finish, insights.GRID_VS_FINISH_SQL),
@@ -29,7 +38,10 @@ def test_matches_oracle(spark, sf001, query, sql):
     assert_same(query(spark, sf001), sf001, sql)
 
 
-@pytest.mark.parametrize("query,sql", CASES[:3], ids=[c[0].__name__ for c in CASES[:3]])
+ODD = CASES[:5]
+
+
+@pytest.mark.parametrize("query,sql", ODD, ids=[c[0].__name__ for c in ODD])
 def test_matches_oracle_on_odd_rows(spark, data_dir, query, sql):
     import os
 
