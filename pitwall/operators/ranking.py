@@ -14,9 +14,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.session import checkpoint_root
+
 _PID, _MID, _LOCAL, _OFFSET, _ROWS = "__pid", "__mid", "__local", "__offset", "__rows"
 
 
+def _materialize(tagged: DataFrame) -> DataFrame:
+    """Pin partition ids and row indexes: both branches (counts and rows) must see the same values.
+
+    The ids are not deterministic across recomputation, so the tagged rows are
+    written once to the shared checkpoint folder; the range partitioning is
+    kept by reading the checkpoint back with its partitions.
+    """
+    checkpoint_root(tagged.sparkSession)
+    return tagged.checkpoint(eager=True)
+
+
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -33,7 +46,7 @@ def global_rank(df: DataFrame, by: Sequence[str], descending: bool = True, name:
     tagged = (ranged.withColumn(_PID, F.spark_partition_id())
               .withColumn(_MID, F.monotonically_increasing_id()))
     # Row index within its partition: the id carries the partition in its upper bits.
-    tagged = tagged.withColumn(_LOCAL, F.col(_MID) - F.col(_PID).cast("long") * F.lit(1 << 33))
+    tagged = _materialize(tagged.withColumn(_LOCAL, F.col(_MID) - F.col(_PID).cast("long") * F.lit(1 << 33)))
     # Equal sort keys share one range partition, so a window on the keys needs no shuffle.
     first_of_tie = F.min(_LOCAL).over(Window.partitionBy(*by))
     counts = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias(_ROWS))
@@ -73,7 +86,7 @@ def grouped_rank(df: DataFrame, group: Sequence[str], by: str, descending: bool
     ranged = df.repartitionByRange(_partitions(df), *order).sortWithinPartitions(*order)
     tagged = (ranged.withColumn(_PID, F.spark_partition_id())
               .withColumn(_MID, F.monotonically_increasing_id()))
-    tagged = tagged.withColumn(_LOCAL, F.col(_MID) - F.col(_PID).cast("long") * F.lit(1 << 33))
+    tagged = _materialize(tagged.withColumn(_LOCAL, F.col(_MID) - F.col(_PID).cast("long") * F.lit(1 << 33)))
     tie_first = F.min(_LOCAL).over(Window.partitionBy(*group, by))
     slices = tagged.groupBy(_PID, *group).agg(F.count(F.lit(1)).alias(_ROWS), F.min(_LOCAL).alias("__start"))
     before = Window.partitionBy(*group).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)

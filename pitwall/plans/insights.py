@@ -261,3 +261,58 @@ SELECT res.driverId AS driver_id, any_value(drv.name.forename || ' ' || drv.name
   count(*) FILTER (WHERE res.grid = 1) AS poles, CAST(sum(res.points) AS DOUBLE) AS points
 FROM res JOIN rac ON res.raceId = rac.raceId LEFT JOIN drv ON res.driverId = drv.driverId
 GROUP BY res.driverId"""
+
+CIRCUIT_LAP_RECORDS_SQL = f"""WITH {_LAYER},
+l AS (SELECT laps.raceId AS race_id, rac.circuitId AS circuit_id, rac.year AS race_year, laps.driverId AS driver_id,
+        laps.lap, laps.milliseconds FROM laps JOIN rac ON laps.raceId = rac.raceId)
+SELECT circuit_id, race_id, race_year, driver_id, lap, milliseconds FROM l
+WHERE milliseconds = (SELECT min(milliseconds) FROM l l2 WHERE l2.circuit_id = l.circuit_id)"""
+
+POSITION_CHANGES_SQL = f"""WITH {_LAYER},
+p AS (SELECT raceId, driverId, lap, position,
+        position < lag(position) OVER (PARTITION BY raceId, driverId ORDER BY lap) AS passed FROM laps)
+SELECT raceId AS race_id, driverId AS driver_id, min(lap) AS first_lap, max(lap) AS last_lap,
+  arg_min(position, lap) AS start_position, arg_max(position, lap) AS final_position,
+  arg_min(position, lap) - arg_max(position, lap) AS gained, count(*) FILTER (WHERE passed) AS passes
+FROM p GROUP BY ALL"""
+
+TEAMMATE_HEAD_TO_HEAD_SQL = f"""WITH {_LAYER},
+b AS (SELECT res.raceId, res.constructorId, res.driverId, min(res.positionOrder) AS po, any_value(rac.year) AS yr
+      FROM res JOIN rac ON res.raceId = rac.raceId GROUP BY ALL)
+SELECT a.yr AS race_year, a.constructorId AS constructor_id, a.driverId AS driver_a, c.driverId AS driver_b,
+  count(*) AS races, count(*) FILTER (WHERE a.po < c.po) AS a_ahead, count(*) FILTER (WHERE c.po < a.po) AS b_ahead
+FROM b a JOIN b c ON a.raceId = c.raceId AND a.constructorId = c.constructorId AND a.driverId < c.driverId
+GROUP BY ALL"""
+
+QUALIFYING_BEST_TIMES_SQL = f"""WITH {_LAYER},
+q AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY qualifyId, raceId ORDER BY
+        file_date DESC, driverId NULLS FIRST, constructorId NULLS FIRST, number NULLS FIRST,
+        position NULLS FIRST, q1 NULLS FIRST, q2 NULLS FIRST, q3 NULLS FIRST) AS rn FROM qualifying) WHERE rn = 1),
+t AS (SELECT qualifyId, raceId, driverId, s, i,
+        CASE WHEN regexp_full_match(v, '\\d+:[0-5]\\d\\.\\d{{3}}')
+             THEN CAST(split_part(v, ':', 1) AS INTEGER) * 60000
+                + CAST(split_part(split_part(v, ':', 2), '.', 1) AS INTEGER) * 1000
+                + CAST(split_part(v, '.', 2) AS INTEGER) END AS ms
+      FROM (SELECT qualifyId, raceId, driverId, unnest(['q1', 'q2', 'q3']) AS s, unnest([0, 1, 2]) AS i,
+              unnest([q1, q2, q3]) AS v FROM q))
+SELECT qualifyId AS qualify_id, raceId AS race_id, any_value(driverId) AS driver_id,
+  CAST(min(ms) AS INTEGER) AS best_ms, arg_min(s, (ms, i)) FILTER (WHERE ms IS NOT NULL) AS best_session,
+  CAST(count(ms) AS INTEGER) AS sessions_timed
+FROM t GROUP BY qualifyId, raceId"""
+
+CHAMPIONSHIP_PROGRESSION_SQL = f"""WITH {_LAYER},
+pr AS (SELECT res.raceId, res.driverId, CAST(sum(res.points) AS DOUBLE) AS pts, any_value(rac.year) AS yr,
+         any_value(rac.date) AS dt FROM res JOIN rac ON res.raceId = rac.raceId GROUP BY ALL),
+cal AS (SELECT DISTINCT yr, raceId, dt FROM pr),
+cal2 AS (SELECT *, row_number() OVER (PARTITION BY yr ORDER BY dt, raceId) AS no FROM cal),
+run AS (SELECT pr.*, cal2.no, sum(pts) OVER (PARTITION BY pr.yr, driverId ORDER BY cal2.no) AS cum
+        FROM pr JOIN cal2 USING (raceId)),
+st AS (SELECT c.raceId AS at_race, r.driverId,
+         (SELECT r2.cum FROM run r2 WHERE r2.driverId = r.driverId AND r2.yr = c.yr AND r2.no <= c.no
+          ORDER BY r2.no DESC LIMIT 1) AS cum_at
+       FROM cal2 c JOIN (SELECT DISTINCT yr, driverId, min(no) OVER (PARTITION BY yr, driverId) AS first_no
+                         FROM run) r ON r.yr = c.yr AND r.first_no <= c.no),
+rk AS (SELECT at_race, driverId, rank() OVER (PARTITION BY at_race ORDER BY cum_at DESC) AS standing FROM st)
+SELECT run.raceId AS race_id, run.driverId AS driver_id, run.yr AS race_year, run.dt AS race_date,
+  run.pts AS points_in_race, run.cum AS cumulative_points, CAST(rk.standing AS INTEGER) AS standing
+FROM run JOIN rk ON rk.at_race = run.raceId AND rk.driverId = run.driverId"""

@@ -21,6 +21,11 @@ CASES = [
     (reports.top_teams_by_year, reports.TOP_TEAMS_BY_YEAR_SQL),
     (insights.fastest_lap_per_race, insights.FASTEST_LAP_PER_RACE_SQL),
     (insights.laps_led, insights.LAPS_LED_SQL),
+    (insights.circuit_lap_records, insights.CIRCUIT_LAP_RECORDS_SQL),
+    (insights.position_changes, insights.POSITION_CHANGES_SQL),
+    (insights.teammate_head_to_head, insights.TEAMMATE_HEAD_TO_HEAD_SQL),
+    (insights.qualifying_best_times, insights.QUALIFYING_BEST_TIMES_SQL),
+    (insights.championship_progression, insights.CHAMPIONSHIP_PROGRESSION_SQL),
     (insights.grid_vs_finish, insights.GRID_VS_FINISH_SQL),
     (insights.retirement_rates, insights.RETIREMENT_RATES_SQL),
     (insights.distinct_drivers_per_team, insights.DISTINCT_DRIVERS_PER_TEAM_SQL),
