@@ -85,3 +85,38 @@ def driver_name_parts(spark: SparkSession, root: str) -> DataFrame:
         "driver_id", "driver_ref", F.get(F.split("name", " "), 0).alias("forename"),
         F.concat("driver_ref", F.lit("-"), "code").alias("new_driver_ref"),
         F.date_format("dob", "dd-MM-yy").alias("dob_text"))
+
+
+# DuckDB oracles over the raw tables, for tests.
+RACES_CIRCUITS_LEFT_SQL = """WITH r AS (SELECT DISTINCT * FROM races WHERE file_date = '2021-08-29' AND year > 2019),
+c AS (SELECT DISTINCT * FROM circuits WHERE file_date = '2021-08-29')
+SELECT r.raceId AS race_id, r.year AS race_year, r.name AS race_name, r.circuitId AS circuit_id,
+  c.name AS circuit_name, c.location, c.country FROM r LEFT JOIN c ON r.circuitId = c.circuitId"""
+
+CIRCUITS_RACES_FULL_SQL = """WITH r AS (SELECT DISTINCT * FROM races WHERE file_date = '2021-08-29'),
+c AS (SELECT DISTINCT * FROM circuits WHERE file_date = '2021-08-29')
+SELECT c.circuitId AS circuit_id, c.name AS circuit_name, r.raceId AS race_id, r.circuitId AS race_circuit_id,
+  r.name AS race_name, r.year AS race_year FROM c FULL JOIN r ON r.circuitId = c.circuitId"""
+
+DRIVERS_WITH_RESULTS_SQL = """SELECT DISTINCT driverId AS driver_id, driverRef AS driver_ref, nationality
+FROM drivers WHERE file_date = '2021-08-29' AND driverId IN (SELECT driverId FROM results)"""
+
+RESULTS_WITHOUT_DRIVER_SQL = """SELECT resultId AS result_id, raceId AS race_id, driverId AS driver_id, file_date
+FROM results r WHERE NOT EXISTS (SELECT 1 FROM drivers d WHERE d.driverId = r.driverId)"""
+
+RACES_WITHOUT_RESULTS_SQL = """SELECT DISTINCT raceId AS race_id, year AS race_year, round, date AS race_date
+FROM races r WHERE file_date = '2021-08-29' AND NOT EXISTS (SELECT 1 FROM results x WHERE x.raceId = r.raceId)"""
+
+YOUNGEST_BY_NATIONALITY_SQL = """WITH d AS (SELECT * FROM drivers WHERE file_date = '2021-08-29'
+  QUALIFY row_number() OVER (PARTITION BY driverId ORDER BY driverRef NULLS FIRST, number NULLS FIRST,
+    code NULLS FIRST, name NULLS FIRST, dob NULLS FIRST, nationality NULLS FIRST, url NULLS FIRST) = 1)
+SELECT driverId AS driver_id, nationality, name.forename || ' ' || name.surname AS name, dob,
+  CAST(rank() OVER (PARTITION BY nationality ORDER BY dob DESC NULLS LAST) AS INTEGER) AS age_rank FROM d"""
+
+DRIVER_NAME_PARTS_SQL = r"""WITH d AS (SELECT * FROM drivers WHERE file_date = '2021-08-29'
+  QUALIFY row_number() OVER (PARTITION BY driverId ORDER BY driverRef NULLS FIRST, number NULLS FIRST,
+    code NULLS FIRST, name NULLS FIRST, dob NULLS FIRST, nationality NULLS FIRST, url NULLS FIRST) = 1)
+SELECT driverId AS driver_id, NULLIF(driverRef, '\N') AS driver_ref,
+  split_part(name.forename || ' ' || name.surname, ' ', 1) AS forename,
+  NULLIF(driverRef, '\N') || '-' || NULLIF(code, '\N') AS new_driver_ref, strftime(dob, '%d-%m-%y') AS dob_text
+FROM d"""

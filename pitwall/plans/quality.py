@@ -217,3 +217,50 @@ g AS (SELECT file_date, unnest(['circuits', 'races', 'constructors', 'drivers',
   'lap_times', 'qualifying']) AS dataset FROM d)
 SELECT g.file_date, g.dataset, coalesce(c.n, 0) AS rows, coalesce(c.n, 0) > 0 AS present
 FROM g LEFT JOIN c USING (file_date, dataset)"""
+
+REFERENTIAL_INTEGRITY_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}.{c}' AS relation, {c} AS missing_id, count(*) AS rows FROM {t}
+WHERE {c} IS NOT NULL AND {c} NOT IN (SELECT {rc} FROM {rt} WHERE {rc} IS NOT NULL) GROUP BY {c}"""
+    for t, c, rt, rc in RELATIONS)
+
+LATE_CORRECTIONS_SQL = """WITH r AS (SELECT DISTINCT raceId, file_date, resultId, position, positionText, positionOrder, points
+           FROM results),
+v AS (SELECT raceId, file_date, resultId,
+        list_sort(list((position, positionText, positionOrder, points))) AS v FROM r GROUP BY ALL),
+rd AS (SELECT DISTINCT raceId, file_date FROM r),
+pairs AS (SELECT * FROM (SELECT raceId, file_date,
+            lag(file_date) OVER (PARTITION BY raceId ORDER BY file_date) AS previous_file_date FROM rd)
+          WHERE previous_file_date IS NOT NULL)
+SELECT p.raceId AS race_id, p.file_date, p.previous_file_date,
+  (SELECT count(*) FROM v n JOIN v o ON o.raceId = n.raceId AND o.resultId = n.resultId
+     WHERE n.raceId = p.raceId AND n.file_date = p.file_date AND o.file_date = p.previous_file_date
+       AND n.v IS DISTINCT FROM o.v) AS changed_rows,
+  (SELECT count(*) FROM v n WHERE n.raceId = p.raceId AND n.file_date = p.file_date
+     AND NOT EXISTS (SELECT 1 FROM v o WHERE o.raceId = n.raceId AND o.resultId = n.resultId
+                     AND o.file_date = p.previous_file_date)) AS new_rows,
+  (SELECT count(*) FROM v o WHERE o.raceId = p.raceId AND o.file_date = p.previous_file_date
+     AND NOT EXISTS (SELECT 1 FROM v n WHERE n.raceId = o.raceId AND n.resultId = o.resultId
+                     AND n.file_date = p.file_date)) AS missing_rows
+FROM pairs p"""
+
+PROFILE_COLUMNS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, count({c}) AS count, avg({c}) AS mean, stddev_samp({c}) AS stddev,
+  CAST(min({c}) AS DOUBLE) AS min, CAST(max({c}) AS DOUBLE) AS max FROM lap_times"""
+    for c in ("lap", "position", "milliseconds"))
+
+DIMENSION_CHANGES_SQL = """WITH c AS (SELECT * FROM constructors QUALIFY row_number() OVER (
+        PARTITION BY file_date, constructorId ORDER BY constructorRef NULLS FIRST, name NULLS FIRST,
+        nationality NULLS FIRST, url NULLS FIRST) = 1),
+d AS (SELECT DISTINCT file_date FROM constructors),
+p AS (SELECT * FROM (SELECT file_date, lag(file_date) OVER (ORDER BY file_date) AS prev FROM d)
+      WHERE prev IS NOT NULL),
+n AS (SELECT p.file_date, p.prev, c.* EXCLUDE (file_date) FROM p JOIN c ON c.file_date = p.file_date),
+o AS (SELECT p.file_date, p.prev, c.* EXCLUDE (file_date) FROM p JOIN c ON c.file_date = p.prev),
+j AS (SELECT coalesce(n.file_date, o.file_date) AS file_date, coalesce(n.constructorId, o.constructorId) AS cid,
+        n.constructorId IS NULL AS removed, o.constructorId IS NULL AS added,
+        (n.constructorRef, n.name, n.nationality, n.url) IS DISTINCT FROM
+        (o.constructorRef, o.name, o.nationality, o.url) AS differs, o.name AS old_name, n.name AS new_name
+      FROM n FULL JOIN o ON n.file_date = o.file_date AND n.constructorId = o.constructorId)
+SELECT file_date, cid AS constructor_id,
+  CASE WHEN added THEN 'added' WHEN removed THEN 'removed' ELSE 'changed' END AS change, old_name, new_name
+FROM j WHERE added OR removed OR differs"""

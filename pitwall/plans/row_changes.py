@@ -124,3 +124,27 @@ UPDATE_WHERE_SQL = """SELECT resultId, raceId, file_date, position,
 
 DELETE_WHERE_SQL = """SELECT resultId, raceId, file_date, position, points FROM results
 WHERE NOT coalesce(position > 10, false)"""
+
+MERGE_UPSERT_SQL = """WITH t AS (SELECT DISTINCT * FROM drivers WHERE file_date = '2021-03-21'),
+s AS (SELECT DISTINCT * FROM drivers WHERE file_date = '2021-08-29')
+SELECT * FROM s UNION ALL
+SELECT * FROM t WHERE driverId IS NULL OR driverId NOT IN (SELECT driverId FROM s WHERE driverId IS NOT NULL)"""
+
+MERGE_INSERT_ONLY_SQL = """WITH t AS (SELECT * FROM circuits WHERE file_date = '2021-03-21'),
+s AS (SELECT * FROM circuits WHERE file_date = '2021-08-29')
+SELECT * FROM t UNION ALL
+SELECT * FROM s WHERE circuitId IS NULL OR circuitId NOT IN (SELECT circuitId FROM t WHERE circuitId IS NOT NULL)"""
+
+DEDUPE_BY_KEY_SQL = """SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY file_date, resultId, raceId ORDER BY
+    positionOrder ASC NULLS FIRST, statusId ASC NULLS FIRST, milliseconds DESC NULLS LAST,
+    driverId NULLS FIRST, constructorId NULLS FIRST, number NULLS FIRST, grid NULLS FIRST,
+    position NULLS FIRST, positionText NULLS FIRST, points NULLS FIRST, laps NULLS FIRST,
+    time NULLS FIRST, fastestLap NULLS FIRST, rank NULLS FIRST, fastestLapTime NULLS FIRST,
+    fastestLapSpeed NULLS FIRST) AS rn
+  FROM results) WHERE rn = 1"""
+
+CLEAN_NULL_MARKERS_SQL = r"""SELECT resultId, raceId, driverId, constructorId, number, grid, position,
+  NULLIF(positionText, '\N') AS positionText, positionOrder, points, laps, NULLIF(time, '\N') AS time,
+  milliseconds, fastestLap, rank, NULLIF(fastestLapTime, '\N') AS fastestLapTime, fastestLapSpeed,
+  NULLIF(statusId, '\N') AS statusId, NULLIF(file_date, '\N') AS file_date FROM results"""

@@ -19,6 +19,10 @@ def duck(folder: str, sql: str):
 
 
 def _norm(v):
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if isinstance(v, tuple):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:

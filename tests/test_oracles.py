@@ -2,7 +2,7 @@
 
 import pytest
 
-from pitwall.plans import insights, quality, reports, row_changes
+from pitwall.plans import insights, lookups, quality, reports, row_changes
 from tests.oracle import assert_same
 
 CASES = [
@@ -33,8 +33,23 @@ CASES = [
     (insights.driver_career_stats, insights.DRIVER_CAREER_STATS_SQL),
     (row_changes.update_where, row_changes.UPDATE_WHERE_SQL),
     (row_changes.delete_where, row_changes.DELETE_WHERE_SQL),
+    (row_changes.merge_upsert, row_changes.MERGE_UPSERT_SQL),
+    (row_changes.merge_insert_only, row_changes.MERGE_INSERT_ONLY_SQL),
+    (row_changes.dedupe_by_key, row_changes.DEDUPE_BY_KEY_SQL),
+    (row_changes.clean_null_markers, row_changes.CLEAN_NULL_MARKERS_SQL),
+    (lookups.races_circuits_left, lookups.RACES_CIRCUITS_LEFT_SQL),
+    (lookups.circuits_races_full, lookups.CIRCUITS_RACES_FULL_SQL),
+    (lookups.drivers_with_results, lookups.DRIVERS_WITH_RESULTS_SQL),
+    (lookups.results_without_driver, lookups.RESULTS_WITHOUT_DRIVER_SQL),
+    (lookups.races_without_results, lookups.RACES_WITHOUT_RESULTS_SQL),
+    (lookups.youngest_by_nationality, lookups.YOUNGEST_BY_NATIONALITY_SQL),
+    (lookups.driver_name_parts, lookups.DRIVER_NAME_PARTS_SQL),
     (quality.find_duplicate_keys, quality.FIND_DUPLICATE_KEYS_SQL),
     (quality.drop_inventory, quality.DROP_INVENTORY_SQL),
+    (quality.referential_integrity, quality.REFERENTIAL_INTEGRITY_SQL),
+    (quality.late_corrections, quality.LATE_CORRECTIONS_SQL),
+    (quality.profile_columns, quality.PROFILE_COLUMNS_SQL),
+    (quality.dimension_changes, quality.DIMENSION_CHANGES_SQL),
 ]
 
 
@@ -43,7 +58,9 @@ def test_matches_oracle(spark, sf001, query, sql):
     assert_same(query(spark, sf001), sf001, sql)
 
 
-ODD = CASES[:5]
+ODD = CASES[:5] + [c for c in CASES if c[0].__name__ in (
+    "referential_integrity", "late_corrections", "dimension_changes", "championship_progression",
+    "qualifying_best_times", "position_changes", "dedupe_by_key", "merge_upsert", "youngest_by_nationality")]
 
 
 @pytest.mark.parametrize("query,sql", ODD, ids=[c[0].__name__ for c in ODD])
