@@ -7,6 +7,7 @@ partition overwrite, set around each write and restored after, because
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Sequence
 from contextlib import contextmanager
 
@@ -16,15 +17,21 @@ from pyspark.sql import functions as F
 from pitwall.session import checkpoint_root
 
 
+# The overwrite mode is a session setting, so writes that depend on it run one at a time
+# even when several tables are loaded from concurrent threads.
+_OVERWRITE_MODE = threading.RLock()
+
+
 @contextmanager
 def dynamic_overwrite(spark: SparkSession):
     key = "spark.sql.sources.partitionOverwriteMode"
-    old = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
-        yield
-    finally:
-        spark.conf.set(key, old)
+    with _OVERWRITE_MODE:
+        old = spark.conf.get(key)
+        spark.conf.set(key, "dynamic")
+        try:
+            yield
+        finally:
+            spark.conf.set(key, old)
 
 
 def write_snapshot(df: DataFrame, table: str, partition_by: str | None = None) -> None:
@@ -37,7 +44,8 @@ def write_snapshot(df: DataFrame, table: str, partition_by: str | None = None) -
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(partition_by)
-    writer.saveAsTable(table)
+    # A replace is a full overwrite whatever mode another thread has set for its partition write.
+    writer.option("partitionOverwriteMode", "static").saveAsTable(table)
 
 
 def _aligned(df: DataFrame, table_columns: Sequence[str]) -> DataFrame:

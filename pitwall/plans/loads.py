@@ -141,8 +141,14 @@ class Lakehouse:
         return rows_in, self.rows(dataset)
 
     def load_drop(self, raw: RawHistory, file_date: str, now) -> DataFrame:
-        """Load the eight datasets of one drop: (dataset, rows_in, rows_stored) per dataset."""
-        out = [(d, *self.load_dataset(raw, d, file_date, now)) for d in DATASETS]
+        """Load the eight datasets of one drop: (dataset, rows_in, rows_stored) per dataset.
+
+        The eight loads are independent, so they are submitted from a few
+        threads and their Spark jobs share the cluster; the call returns once
+        all eight are stored.
+        """
+        loaded = _in_parallel(lambda d: self.load_dataset(raw, d, file_date, now), DATASETS)
+        out = [(d, *loaded[d]) for d in DATASETS]
         return self.spark.createDataFrame(out, "dataset string, rows_in bigint, rows_stored bigint")
 
     def seed(self, raw: RawHistory, upto: str) -> None:
@@ -151,12 +157,14 @@ class Lakehouse:
         One pass over the raw history instead of replaying the drops; the
         stored rows equal the replay's (each row's load time is its drop date).
         """
-        for d in DATASETS:
+        def seed_one(d: str) -> None:
             spec = SPECS[d]
             rows = current_rows(raw.all(d), d, upto)
             state = _with_helpers(spec, to_processed(spec, rows, self.source, drop_midnight("file_date")))
             W.write_snapshot(state, self.table(d), spec.partition_by)
 
+        _in_parallel(seed_one, DATASETS)
+
     # -- presentation layer ------------------------------------------------------
     def _processed(self) -> dict[str, DataFrame]:
         return {d: self.read(d) for d in DATASETS}
@@ -292,6 +300,15 @@ class Lakehouse:
         W.write_snapshot(rows.withColumn("race_block", race_block()), self.table("race_results"), "race_block")
 
 
+def _in_parallel(work, items, threads: int = 4) -> dict:
+    """Run ``work`` for each item from a small thread pool; Spark schedules the jobs concurrently."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        futures = {item: pool.submit(work, item) for item in items}
+        return {item: f.result() for item, f in futures.items()}
+
+
 def _race_results_by_drop(batches: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Race results of each drop's batch, joined with the dimensions stored at that drop."""
     races = dims["races"].select("file_date", "race_id", "race_year", F.col("name").alias("race_name"),
