@@ -46,9 +46,9 @@ def driver_rank_scores(results: DataFrame, tolerance: float = 1e-12, max_iterati
     if n == 0:
         return nodes.select("driver_id", F.lit(0.0).alias("score"))
     scores = nodes.select("driver_id", "w", F.lit(1.0 / n).alias("s"))
+    dangling = nodes.where(F.col("w") == 0).count() / n
     rows = rows.checkpoint(eager=True)
     for _ in range(max_iterations):
-        dangling = scores.where(F.col("w") == 0).agg(F.coalesce(F.sum("s"), F.lit(0.0))).first()[0]
         share = rows.join(scores.select("driver_id", F.try_divide(F.col("s"), F.col("w")).alias("share")).where(
             F.col("share").isNotNull()), "driver_id", "left").fillna(0.0, ["share"])
         received = _behind_sum(share, "share").groupBy("driver_id").agg(F.sum("__in").alias("inflow"))
@@ -56,7 +56,9 @@ def driver_rank_scores(results: DataFrame, tolerance: float = 1e-12, max_iterati
             "driver_id", "w", F.col("s").alias("old"),
             ((1 - DAMPING) / n + DAMPING * (F.coalesce("inflow", F.lit(0.0)) + dangling / n)).alias("s"))
         new = new.checkpoint(eager=True)
-        delta = new.agg(F.max(F.abs(F.col("s") - F.col("old")))).first()[0]
+        # One small job per iteration: the change, and the dangling mass the next step spreads.
+        delta, dangling = new.agg(F.max(F.abs(F.col("s") - F.col("old"))),
+                                  F.coalesce(F.sum(F.when(F.col("w") == 0, F.col("s"))), F.lit(0.0))).first()
         scores = new.drop("old")
         if delta < tolerance:
             break
