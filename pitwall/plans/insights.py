@@ -316,3 +316,61 @@ rk AS (SELECT at_race, driverId, rank() OVER (PARTITION BY at_race ORDER BY cum_
 SELECT run.raceId AS race_id, run.driverId AS driver_id, run.yr AS race_year, run.dt AS race_date,
   run.pts AS points_in_race, run.cum AS cumulative_points, CAST(rk.standing AS INTEGER) AS standing
 FROM run JOIN rk ON rk.at_race = run.raceId AND rk.driverId = run.driverId"""
+
+
+def pit_stop_strategy(spark: SparkSession, root: str) -> DataFrame:
+    """Stints and the time lost in the pits per car and race.
+
+    Stints are the lap spans between the start, each stop and the car's last
+    lap. The time lost is, per stop, the in-lap plus the out-lap minus twice
+    the car's median lap in that race. Everything is per (race, car), so the
+    work spreads by race.
+    """
+    layer = _layer(spark, root)
+    stops = layer["pit_stops"].select("race_id", "driver_id", "lap")
+    laps = layer["lap_times"].select("race_id", "driver_id", "lap", "milliseconds")
+    per_car = laps.groupBy("race_id", "driver_id").agg(
+        F.max("lap").alias("last_lap"),
+        F.percentile_approx("milliseconds", 0.5, 1000).alias("median_ms"))
+    w = Window.partitionBy("race_id", "driver_id").orderBy("lap")
+    marks = stops.select("race_id", "driver_id", "lap").distinct()
+    stints = marks.withColumn("prev", F.coalesce(F.lag("lap").over(w), F.lit(0))).withColumn(
+        "stint", F.col("lap") - F.col("prev"))
+    in_out = (marks.select("race_id", "driver_id", F.explode(F.array(F.col("lap"), F.col("lap") + 1)).alias("lap"))
+              .join(laps, ["race_id", "driver_id", "lap"]))
+    lost = in_out.groupBy("race_id", "driver_id").agg(F.sum("milliseconds").alias("pit_laps_ms"),
+                                                       F.count(F.lit(1)).alias("pit_laps"))
+    summary = stints.groupBy("race_id", "driver_id").agg(
+        F.count(F.lit(1)).alias("stops"), F.min("lap").alias("first_stop_lap"),
+        F.max("lap").alias("last_stop_lap"), F.max("stint").alias("longest_stint"))
+    out = summary.join(per_car, ["race_id", "driver_id"], "left").join(lost, ["race_id", "driver_id"], "left")
+    final_stint = F.col("last_lap") - F.col("last_stop_lap")
+    return out.select(
+        "race_id", "driver_id", "stops", "first_stop_lap",
+        F.greatest(F.col("longest_stint"), final_stint).alias("longest_stint"),
+        (F.col("pit_laps_ms") - F.col("pit_laps") * F.col("median_ms")).cast("long").alias("pit_time_lost_ms"))
+
+
+def constructor_reliability(spark: SparkSession, root: str) -> DataFrame:
+    """Per team and season, the share of starts ending in each status code."""
+    use_utc(spark)
+    from pitwall.sources.raw import read_raw_table
+    from pitwall.plans.processed import current_rows
+
+    layer = _layer(spark, root)
+    # The status code is not kept in the processed results, so it is read from the current raw rows.
+    raw = current_rows(read_raw_table(spark, root, "results"), "results").select(
+        F.col("raceId").alias("race_id"), F.col("constructorId").alias("constructor_id"),
+        F.col("statusId").alias("status_id"))
+    rows = raw.join(_race_info(layer, "race_year"), "race_id")
+    counts = rows.groupBy("race_year", "constructor_id", "status_id").agg(F.count(F.lit(1)).alias("entries"))
+    per_team = counts.groupBy("race_year", "constructor_id").agg(F.sum("entries").alias("starts"))
+    return counts.join(per_team, ["race_year", "constructor_id"]).select(
+        "race_year", "constructor_id", "status_id", "entries", "starts",
+        (F.col("entries") / F.col("starts")).alias("share"))
+
+CONSTRUCTOR_RELIABILITY_SQL = f"""WITH {_LAYER},
+c AS (SELECT rac.year AS race_year, res.constructorId AS constructor_id, res.statusId AS status_id,
+        count(*) AS entries FROM res JOIN rac ON res.raceId = rac.raceId GROUP BY ALL)
+SELECT *, sum(entries) OVER (PARTITION BY race_year, constructor_id) AS starts,
+  entries / sum(entries) OVER (PARTITION BY race_year, constructor_id) AS share FROM c"""

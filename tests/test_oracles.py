@@ -21,6 +21,7 @@ CASES = [
     (reports.top_teams_by_year, reports.TOP_TEAMS_BY_YEAR_SQL),
     (insights.fastest_lap_per_race, insights.FASTEST_LAP_PER_RACE_SQL),
     (insights.laps_led, insights.LAPS_LED_SQL),
+    (insights.constructor_reliability, insights.CONSTRUCTOR_RELIABILITY_SQL),
     (insights.circuit_lap_records, insights.CIRCUIT_LAP_RECORDS_SQL),
     (insights.position_changes, insights.POSITION_CHANGES_SQL),
     (insights.teammate_head_to_head, insights.TEAMMATE_HEAD_TO_HEAD_SQL),
