@@ -44,8 +44,8 @@ def write_snapshot(df: DataFrame, table: str, partition_by: str | None = None) -
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(partition_by)
-    # A replace is a full overwrite whatever mode another thread has set for its partition write.
-    writer.option("partitionOverwriteMode", "static").saveAsTable(table)
+    # saveAsTable in overwrite mode drops and recreates the table, whatever the partition overwrite mode.
+    writer.saveAsTable(table)
 
 
 def _aligned(df: DataFrame, table_columns: Sequence[str]) -> DataFrame:

@@ -164,3 +164,14 @@ def _scratch_db(spark: SparkSession) -> str:
     name = fresh_name("scratch")
     W.create_database(spark, name, fresh_folder(spark, name))
     return name
+
+
+# DuckDB oracles over the raw tables, for tests: per key or race, the rows of the latest drop holding it.
+UPSERT_TABLE_SQL = """SELECT DISTINCT q.* FROM qualifying q WHERE q.file_date = (
+  SELECT max(q2.file_date) FROM qualifying q2 WHERE q2.qualifyId = q.qualifyId AND q2.raceId = q.raceId)"""
+
+OVERWRITE_PARTITIONS_SQL = """SELECT r.* FROM results r WHERE r.file_date = (
+  SELECT max(r2.file_date) FROM results r2 WHERE r2.raceId = r.raceId)"""
+
+DROP_PARTITIONS_APPEND_SQL = """SELECT l.* FROM lap_times l WHERE l.file_date = (
+  SELECT max(l2.file_date) FROM lap_times l2 WHERE l2.raceId = l.raceId)"""

@@ -92,3 +92,25 @@ def test_history_one_pass_equals_recording(spark, tmp_path):
     assert stored == one_pass == [(1, "a", 0, None), (2, "b", 0, 1), (2, "b", 3, None), (2, "c", 1, 2)]
     for v, state in enumerate(states):
         assert sorted(tuple(r) for r in table.as_of_version(v).collect()) == sorted(state)
+
+
+def test_partition_sinks_touch_only_batch_partitions(spark, tmp_path):
+    from pitwall.operators import partitions as W
+
+    db = "sink_test"
+    W.create_database(spark, db, str(tmp_path / db))
+    first = spark.createDataFrame([(1, 1, "a"), (2, 1, "b"), (3, 2, "c"), (4, 3, "d")], "k long, p long, v string")
+    W.upsert(spark, first, f"{db}.up", ["k", "p"], "p")
+    W.upsert(spark, spark.createDataFrame([(2, 1, "B"), (5, 2, "e")], "k long, p long, v string"),
+             f"{db}.up", ["k", "p"], "p")
+    got = sorted(tuple(r) for r in spark.table(f"{db}.up").select("k", "p", "v").collect())
+    assert got == [(1, 1, "a"), (2, 1, "B"), (3, 2, "c"), (4, 3, "d"), (5, 2, "e")]
+    W.overwrite_partitions(spark, first, f"{db}.ow", "p")
+    W.overwrite_partitions(spark, spark.createDataFrame([(9, 2, "z")], "k long, p long, v string"), f"{db}.ow", "p")
+    got = sorted(tuple(r) for r in spark.table(f"{db}.ow").select("k", "p", "v").collect())
+    assert got == [(1, 1, "a"), (2, 1, "b"), (4, 3, "d"), (9, 2, "z")]
+    W.drop_partitions_append(spark, first, f"{db}.dp", "p")
+    W.drop_partitions_append(spark, spark.createDataFrame([(8, 3, "y")], "k long, p long, v string"),
+                             f"{db}.dp", "p")
+    got = sorted(tuple(r) for r in spark.table(f"{db}.dp").select("k", "p", "v").collect())
+    assert got == [(1, 1, "a"), (2, 1, "b"), (3, 2, "c"), (8, 3, "y")]

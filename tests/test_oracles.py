@@ -2,7 +2,7 @@
 
 import pytest
 
-from pitwall.plans import insights, lookups, quality, reports, row_changes
+from pitwall.plans import insights, jobs, lookups, quality, reports, row_changes
 from tests.oracle import assert_same
 
 CASES = [
@@ -47,6 +47,9 @@ CASES = [
     (lookups.driver_name_parts, lookups.DRIVER_NAME_PARTS_SQL),
     (quality.find_duplicate_keys, quality.FIND_DUPLICATE_KEYS_SQL),
     (quality.drop_inventory, quality.DROP_INVENTORY_SQL),
+    (jobs.upsert_table, jobs.UPSERT_TABLE_SQL),
+    (jobs.overwrite_partitions, jobs.OVERWRITE_PARTITIONS_SQL),
+    (jobs.drop_partitions_append, jobs.DROP_PARTITIONS_APPEND_SQL),
     (quality.referential_integrity, quality.REFERENTIAL_INTEGRITY_SQL),
     (quality.late_corrections, quality.LATE_CORRECTIONS_SQL),
     (quality.profile_columns, quality.PROFILE_COLUMNS_SQL),
