@@ -21,7 +21,7 @@ from pitwall.operators.changes import merge_columns
 from pitwall.operators.dedupe import first_per_key
 from pitwall.plans import presentation as pres
 from pitwall.plans.datasets import DEFAULT_SOURCE, SPECS, race_block, to_processed
-from pitwall.plans.processed import current_rows, dimension_at_drops, drop_batches
+from pitwall.plans.processed import current_rows, dimension_at_drops, drop_batches, processed_state
 from pitwall.sources.raw import read_drop, read_raw_table
 from pitwall.sources.schemas import DATASETS
 from pitwall.session import fresh_folder, fresh_name
@@ -250,12 +250,44 @@ class Lakehouse:
         latest = batches.join(last, ["race_id", "file_date"])
         rr = _race_results_by_drop(latest, dims)
         W.write_snapshot(rr.withColumn("race_block", race_block()), self.table("race_results"), "race_block")
-        self.refresh_standings(None, F.to_timestamp(F.lit(upto)))
+        self._seed_standings(raw, batches, upto)
         calc = pres.calculated_from_batches(pres.top_ten_finishes(
             batches, dims["drivers"], dims["constructors"], dims["races"], on=("file_date",)))
         W.write_snapshot(calc.select(*[c for c in pres.CALCULATED_COLUMNS if c != "race_year"], "race_year"),
                          self.table("calculated_race_results"), "race_year")
 
+    def _seed_standings(self, raw: RawHistory, batches: DataFrame, upto: str) -> None:
+        """Each season's standings as computed by the last refresh that touched it.
+
+        A refresh recomputes the seasons its drop touches from the tables as
+        they stood then, so a season keeps the names of its last touching
+        drop. The (season, last drop) list is small: at most one row per season.
+        """
+        races_at = dimension_at_drops(raw.all("races").where(F.col("file_date") <= F.lit(upto)), "races",
+                                      batches.select("file_date").distinct(), self.source)
+        touched = batches.select("file_date", "race_id").distinct().join(
+            races_at.select("file_date", "race_id", "race_year"), ["file_date", "race_id"])
+        last = touched.groupBy("race_year").agg(F.max("file_date").alias("last_drop")).collect()
+        by_drop: dict[str, list[int]] = {}
+        for row in last:
+            by_drop.setdefault(row["last_drop"], []).append(row["race_year"])
+        parts = {"driver_standings": [], "constructor_standings": []}
+        for drop, seasons in sorted(by_drop.items()):
+            tables = {d: processed_state(raw.all(d), d, self.source, drop) for d in DATASETS}
+            rows = pres.race_results(tables["results"], tables["races"], tables["circuits"], tables["drivers"],
+                                     tables["constructors"], drop_midnight(F.lit(drop)))
+            rows = rows.where(F.col("race_year").isin(seasons))
+            parts["driver_standings"].append(pres.driver_standings(rows))
+            parts["constructor_standings"].append(pres.constructor_standings(rows))
+        for name, frames in parts.items():
+            if not frames:
+                continue
+            table = frames[0]
+            for f in frames[1:]:
+                table = table.unionByName(f)
+            cols = [c for c in table.columns if c != "race_year"] + ["race_year"]
+            W.write_snapshot(table.select(*cols), self.table(name), "race_year")
+
     # -- whole runs --------------------------------------------------------------
     def loaded_drops(self) -> set[str]:
         name = f"{self.processed}.loaded_drops"

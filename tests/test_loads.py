@@ -7,8 +7,12 @@ from pitwall.plans.loads import Lakehouse, RawHistory
 from pitwall.plans.processed import processed_state
 
 
+def _key(row):
+    return tuple((v is None, str(v)) for v in row)
+
+
 def _rows(df):
-    return sorted(tuple(r) for r in df.drop("ingestion_date").collect())
+    return sorted((tuple(r) for r in df.drop("ingestion_date").collect()), key=_key)
 
 
 def test_backfill_equals_one_pass_and_repeat_is_noop(spark, sf0001):
@@ -26,3 +30,24 @@ def test_backfill_equals_one_pass_and_repeat_is_noop(spark, sf0001):
     before = _rows(lake.read("results"))
     lake.load_drop(raw, drops[-1], drop_midnight(F.lit(drops[-1])))
     assert _rows(lake.read("results")) == before
+
+
+def test_refresh_every_drop_equals_seeded_refresh(spark, sf0001):
+    from pitwall.plans.loads import PRESENTATION, previous_drop
+
+    raw = RawHistory(spark, sf0001)
+    drops = raw.drops()
+    replayed = Lakehouse(spark)
+    for d in drops:
+        replayed.refresh_drop(raw, d)
+    seeded = Lakehouse(spark)
+    prev = previous_drop(drops, drops[-1])
+    seeded.seed(raw, prev)
+    seeded.seed_presentation(raw, prev)
+    seeded.refresh_drop(raw, drops[-1])
+    for table in PRESENTATION:
+        a = sorted((tuple(r) for r in replayed.read(table).collect()), key=_key)
+        b = sorted((tuple(r) for r in seeded.read(table).collect()), key=_key)
+        assert a == b, table
+    again = sorted(tuple(r) for r in seeded.refresh_drop(raw, drops[-1]).collect())
+    assert again == sorted(tuple(r) for r in seeded.presentation_counts().collect())
