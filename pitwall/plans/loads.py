@@ -24,7 +24,7 @@ from pitwall.plans.datasets import DEFAULT_SOURCE, SPECS, race_block, to_process
 from pitwall.plans.processed import current_rows, dimension_at_drops, drop_batches, processed_state
 from pitwall.sources.raw import read_drop, read_raw_table
 from pitwall.sources.schemas import DATASETS
-from pitwall.session import fresh_folder, fresh_name
+from pitwall.session import checkpoint_root, fresh_folder, fresh_name
 
 PRESENTATION = ("race_results", "driver_standings", "constructor_standings", "calculated_race_results")
 _HELPERS = ("race_block",)
@@ -271,14 +271,20 @@ class Lakehouse:
         by_drop: dict[str, list[int]] = {}
         for row in last:
             by_drop.setdefault(row["last_drop"], []).append(row["race_year"])
-        parts = {"driver_standings": [], "constructor_standings": []}
-        for drop, seasons in sorted(by_drop.items()):
-            tables = {d: processed_state(raw.all(d), d, self.source, drop) for d in DATASETS}
+        checkpoint_root(self.spark)
+
+        def standings_as_of(drop: str):
+            tables = {d: processed_state(raw.all(d), d, self.source, drop)
+                      for d in ("results", "races", "circuits", "drivers", "constructors")}
             rows = pres.race_results(tables["results"], tables["races"], tables["circuits"], tables["drivers"],
                                      tables["constructors"], drop_midnight(F.lit(drop)))
-            rows = rows.where(F.col("race_year").isin(seasons))
-            parts["driver_standings"].append(pres.driver_standings(rows))
-            parts["constructor_standings"].append(pres.constructor_standings(rows))
+            rows = rows.where(F.col("race_year").isin(by_drop[drop])).checkpoint(eager=True)
+            return pres.driver_standings(rows), pres.constructor_standings(rows)
+
+        # One small job per drop, run from a few threads; each keeps only the seasons it last touched.
+        done = _in_parallel(standings_as_of, sorted(by_drop))
+        parts = {"driver_standings": [done[d][0] for d in sorted(done)],
+                 "constructor_standings": [done[d][1] for d in sorted(done)]}
         for name, frames in parts.items():
             if not frames:
                 continue
