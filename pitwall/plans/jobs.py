@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pitwall.functions.columns import drop_midnight
 from pitwall.operators import partitions as W
 from pitwall.operators.profile import partition_profile
-from pitwall.plans.datasets import SPECS
 from pitwall.plans.loads import Lakehouse, RawHistory, previous_drop
 from pitwall.session import fresh_name, use_utc
 
@@ -33,22 +32,11 @@ def ingest_dataset(spark: SparkSession, root: str, dataset: str, file_date: str
     file_date = file_date or drops[-1]
     prev = previous_drop(drops, file_date)
     if prev is not None:
-        _seed_one(lake, raw, dataset, prev)
+        lake.seed(raw, prev, [dataset])
     lake.load_dataset(raw, dataset, file_date, drop_midnight(F.lit(file_date)))
     return lake.read(dataset)
 
 
-def _seed_one(lake: Lakehouse, raw: RawHistory, dataset: str, upto: str) -> None:
-    from pitwall.plans.datasets import to_processed
-    from pitwall.plans.loads import _with_helpers
-    from pitwall.plans.processed import current_rows
-
-    spec = SPECS[dataset]
-    rows = current_rows(raw.all(dataset), dataset, upto)
-    state = _with_helpers(spec, to_processed(spec, rows, lake.source, drop_midnight("file_date")))
-    W.write_snapshot(state, lake.table(dataset), spec.partition_by)
-
-
 def ingest_circuits(spark: SparkSession, root: str) -> DataFrame:
     return ingest_dataset(spark, root, "circuits")
 

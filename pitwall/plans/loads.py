@@ -151,7 +151,7 @@ class Lakehouse:
         out = [(d, *loaded[d]) for d in DATASETS]
         return self.spark.createDataFrame(out, "dataset string, rows_in bigint, rows_stored bigint")
 
-    def seed(self, raw: RawHistory, upto: str) -> None:
+    def seed(self, raw: RawHistory, upto: str, datasets=DATASETS) -> None:
         """Store the processed layer as loading every drop up to ``upto`` in order leaves it.
 
         One pass over the raw history instead of replaying the drops; the
@@ -163,7 +163,7 @@ class Lakehouse:
             state = _with_helpers(spec, to_processed(spec, rows, self.source, drop_midnight("file_date")))
             W.write_snapshot(state, self.table(d), spec.partition_by)
 
-        _in_parallel(seed_one, DATASETS)
+        _in_parallel(seed_one, datasets)
 
     # -- presentation layer ------------------------------------------------------
     def _processed(self) -> dict[str, DataFrame]:
