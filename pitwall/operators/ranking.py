@@ -66,6 +66,30 @@ def rank_within(df: DataFrame, partition_by: Sequence[str], order: Sequence[Colu
     return df.withColumn(name, F.rank().over(Window.partitionBy(*partition_by).orderBy(*order)))
 
 
+def kth_largest(df: DataFrame, column: str, k: int):
+    """The k-th largest non-NULL value of ``column`` (duplicates counted), or None if fewer than k.
+
+    Each task keeps only its k largest values before one task merges them
+    (Spark's take-ordered plan), so at most k rows per partition move.
+    """
+    top = df.where(F.col(column).isNotNull()).select(column).orderBy(F.col(column).desc()).limit(k)
+    n, low = top.agg(F.count(F.lit(1)), F.min(column)).first()
+    return low if n >= k else None
+
+
+def ranked_at_most(df: DataFrame, column: str, k: int) -> DataFrame:
+    """Rows whose competition rank by ``column`` (descending) is k or better, ties at the cut kept.
+
+    rank <= k exactly when fewer than k values are strictly greater, i.e. when
+    the value is at least the k-th largest; NULLs rank last and are kept only
+    when fewer than k values are known.
+    """
+    cut = kth_largest(df, column, k)
+    if cut is None:
+        return df
+    return df.where(F.col(column) >= F.lit(cut))
+
+
 def top_k_with_ties(df: DataFrame, by: Sequence[str], k: int, name: str = "rank") -> DataFrame:
     """Rows ranked k or better, so more than k rows when values tie at the cut."""
     return global_rank(df, by, name=name).where(F.col(name) <= k)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.operators.ranking import global_rank
+from pitwall.operators.ranking import global_rank, ranked_at_most
+from pitwall.session import checkpoint_root
 
 
 def dominance(calculated: DataFrame, by: str, min_races: int, years: tuple[int, int] | None = None) -> DataFrame:
@@ -31,8 +32,12 @@ def dominance_ranked(calculated: DataFrame, by: str, min_races: int, rank_name:
 
 def top_by_year(calculated: DataFrame, by: str, min_races: int, k: int) -> DataFrame:
     """Season-by-season figures for the names ranked k or better all-time (ties at the cut kept)."""
-    ranked = dominance_ranked(calculated, by, min_races, "__rank")
-    top = ranked.where((F.col("__rank") <= k) & F.col(by).isNotNull()).select(by)
+    # The rescored rows feed both the cut and the per-season figures: store them once.
+    checkpoint_root(calculated.sparkSession)
+    calculated = calculated.checkpoint(eager=True)
+    # Only the names ranked k or better are needed: a cut at the k-th largest mean, no full ranking.
+    top = ranked_at_most(dominance(calculated, by, min_races), "avg_points", k).where(
+        F.col(by).isNotNull()).select(by)
     return (calculated.join(top, by, "left_semi")
             .groupBy("race_year", by).agg(
                 F.count(F.lit(1)).alias("total_races"),
