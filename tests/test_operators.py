@@ -114,3 +114,18 @@ def test_partition_sinks_touch_only_batch_partitions(spark, tmp_path):
                              f"{db}.dp", "p")
     got = sorted(tuple(r) for r in spark.table(f"{db}.dp").select("k", "p", "v").collect())
     assert got == [(1, 1, "a"), (2, 1, "b"), (3, 2, "c"), (8, 3, "y")]
+
+
+@pytest.mark.parametrize("k", [1, 2, 3, 5, 20])
+def test_ranked_at_most_keeps_ties_at_the_cut(spark, k):
+    from pitwall.operators.ranking import ranked_at_most
+
+    values = [9.0, 7.0, 7.0, 7.0, 3.0, None, 1.0]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, v double")
+    got = sorted(r.id for r in ranked_at_most(df, "v", k).collect())
+    known = [v for v in values if v is not None]
+
+    def rank(v):
+        return 1 + (sum(1 for w in known if w > v) if v is not None else len(known))
+
+    assert got == sorted(i for i, v in enumerate(values) if rank(v) <= k)
