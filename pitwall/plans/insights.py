@@ -374,3 +374,18 @@ c AS (SELECT rac.year AS race_year, res.constructorId AS constructor_id, res.sta
         count(*) AS entries FROM res JOIN rac ON res.raceId = rac.raceId GROUP BY ALL)
 SELECT *, sum(entries) OVER (PARTITION BY race_year, constructor_id) AS starts,
   entries / sum(entries) OVER (PARTITION BY race_year, constructor_id) AS share FROM c"""
+
+PIT_STOP_SUMMARY_SQL = f"""WITH {_LAYER},
+ps AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY raceId, driverId, stop ORDER BY
+         file_date DESC, lap NULLS FIRST, time NULLS FIRST, duration NULLS FIRST, milliseconds NULLS FIRST) AS rn
+       FROM pit_stops) WHERE rn = 1),
+d AS (SELECT *, CASE
+        WHEN regexp_full_match(duration, '\\d+\\.\\d{{1,3}}') THEN
+          CAST(split_part(duration, '.', 1) AS BIGINT) * 1000 + CAST(rpad(split_part(duration, '.', 2), 3, '0') AS INTEGER)
+        WHEN regexp_full_match(duration, '\\d+:[0-5]\\d\\.\\d{{1,3}}') THEN
+          CAST(split_part(duration, ':', 1) AS BIGINT) * 60000
+          + CAST(split_part(split_part(duration, ':', 2), '.', 1) AS INTEGER) * 1000
+          + CAST(rpad(split_part(duration, '.', 2), 3, '0') AS INTEGER) END AS parsed FROM ps)
+SELECT raceId AS race_id, driverId AS driver_id, count(*) AS stops, CAST(sum(milliseconds) AS BIGINT) AS total_ms,
+  max(milliseconds) AS longest_ms, CAST(sum(parsed) AS BIGINT) AS parsed_total_ms, max(lap) AS last_stop_lap
+FROM d GROUP BY ALL"""

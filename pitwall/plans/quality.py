@@ -264,3 +264,39 @@ j AS (SELECT coalesce(n.file_date, o.file_date) AS file_date, coalesce(n.constru
 SELECT file_date, cid AS constructor_id,
   CASE WHEN added THEN 'added' WHEN removed THEN 'removed' ELSE 'changed' END AS change, old_name, new_name
 FROM j WHERE added OR removed OR differs"""
+
+PROFILE_NULLS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) - count({c}) AS null_count, count({c}) AS non_null_count FROM results"
+    for c in ("resultId", "raceId", "driverId", "constructorId", "number", "grid", "position", "positionText",
+              "positionOrder", "points", "laps", "time", "milliseconds", "fastestLap", "rank", "fastestLapTime",
+              "fastestLapSpeed", "statusId", "file_date"))
+
+# String cells per raw table (struct fields included), for counting null markers.
+_STRING_CELLS = {
+    "circuits": ("circuitRef", "name", "location", "country", "lat", "url", "file_date"),
+    "races": ("name", "time", "url", "file_date"),
+    "constructors": ("constructorRef", "name", "nationality", "url", "file_date"),
+    "drivers": ("driverRef", "number", "code", "name.forename", "name.surname", "nationality", "url", "file_date"),
+    "results": ("positionText", "time", "fastestLapTime", "statusId", "file_date"),
+    "lap_times": ("time", "file_date"),
+    "pit_stops": ("stop", "time", "duration", "file_date"),
+    "qualifying": ("q1", "q2", "q3", "file_date"),
+}
+
+
+def _quality_sql(table: str) -> str:
+    markers = " + ".join(f"CASE WHEN {c} = '\\N' THEN 1 ELSE 0 END" for c in _STRING_CELLS[table])
+    refs = [(c, rt, rc) for t, c, rt, rc in RELATIONS if t == table]
+    orphan = " OR ".join(
+        f"({c} IS NOT NULL AND {c} NOT IN (SELECT {rc} FROM {rt} WHERE {rc} IS NOT NULL))" for c, rt, rc in refs
+    ) or "FALSE"
+    keys = ", ".join(QUALITY_KEYS[table])
+    return f"""SELECT '{table}' AS table_name, count(*) AS rows,
+  count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS repeated_rows,
+  count(*) - (SELECT count(*) FROM (SELECT DISTINCT {keys} FROM {table})) AS key_repeats,
+  CAST(coalesce(sum({markers}), 0) AS BIGINT) AS marker_values,
+  count(*) FILTER (WHERE {orphan}) AS orphan_rows
+FROM {table}"""
+
+
+DATA_QUALITY_REPORT_SQL = "\nUNION ALL\n".join(_quality_sql(t) for t in DATASETS)

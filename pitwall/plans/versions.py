@@ -136,3 +136,11 @@ def restore_rows(spark: SparkSession, root: str, nationality: str = "British") -
     table.record(after_delete, last_load, "DELETE")
     table.restore(last, last_load)
     return table.as_of_version(table.current_version())
+
+
+# DuckDB oracles over the raw tables, for tests: a version read equals that drop's rows, repeats removed.
+AS_OF_VERSION_SQL = """SELECT DISTINCT * EXCLUDE (file_date) FROM drivers
+WHERE file_date = (SELECT file_date FROM (SELECT DISTINCT file_date FROM drivers) ORDER BY file_date LIMIT 1 OFFSET 2)"""
+
+AS_OF_TIMESTAMP_SQL = """SELECT DISTINCT * EXCLUDE (file_date) FROM drivers
+WHERE file_date = (SELECT max(file_date) FROM drivers WHERE file_date <= '2021-05-01')"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from pitwall.plans import insights, jobs, lookups, quality, reports, row_changes
+from pitwall.plans import insights, jobs, lookups, quality, reports, row_changes, versions
 from tests.oracle import assert_same
 
 CASES = [
@@ -47,6 +47,11 @@ CASES = [
     (lookups.driver_name_parts, lookups.DRIVER_NAME_PARTS_SQL),
     (quality.find_duplicate_keys, quality.FIND_DUPLICATE_KEYS_SQL),
     (quality.drop_inventory, quality.DROP_INVENTORY_SQL),
+    (quality.profile_nulls, quality.PROFILE_NULLS_SQL),
+    (quality.data_quality_report, quality.DATA_QUALITY_REPORT_SQL),
+    (insights.pit_stop_summary, insights.PIT_STOP_SUMMARY_SQL),
+    (versions.as_of_version, versions.AS_OF_VERSION_SQL),
+    (versions.as_of_timestamp, versions.AS_OF_TIMESTAMP_SQL),
     (jobs.upsert_table, jobs.UPSERT_TABLE_SQL),
     (jobs.overwrite_partitions, jobs.OVERWRITE_PARTITIONS_SQL),
     (jobs.drop_partitions_append, jobs.DROP_PARTITIONS_APPEND_SQL),
@@ -64,7 +69,8 @@ def test_matches_oracle(spark, sf001, query, sql):
 
 ODD = CASES[:5] + [c for c in CASES if c[0].__name__ in (
     "referential_integrity", "late_corrections", "dimension_changes", "championship_progression",
-    "qualifying_best_times", "position_changes", "dedupe_by_key", "merge_upsert", "youngest_by_nationality")]
+    "qualifying_best_times", "position_changes", "dedupe_by_key", "merge_upsert", "youngest_by_nationality",
+    "data_quality_report", "pit_stop_summary", "as_of_version")]
 
 
 @pytest.mark.parametrize("query,sql", ODD, ids=[c[0].__name__ for c in ODD])
