@@ -103,6 +103,8 @@ class DatasetSpec:
     partition_by: str | None       # processed layout column
     mapping: Callable[[], list[Column]]
     survivor_order: Callable[[], tuple[Column, ...]] | None = None  # picks among differing rows of a key
+    # The source sends repeats of a key within one drop only as identical copies.
+    copies_identical: bool = True
 
     def survivor(self) -> tuple[Column, ...]:
         """Order that picks one row among differing rows of one key in one drop."""
@@ -116,7 +118,7 @@ SPECS = {
                                 None, _constructors),
     "drivers": DatasetSpec("drivers", ("driverId",), ("driver_id",), "replace", None, _drivers),
     "results": DatasetSpec("results", ("resultId", "raceId"), ("result_id", "race_id"), "upsert",
-                           "race_block", _results, result_survivor),
+                           "race_block", _results, result_survivor, copies_identical=False),
     "pit_stops": DatasetSpec("pit_stops", ("raceId", "driverId", "stop"), ("race_id", "driver_id", "stop"),
                              "upsert", "race_block", _pit_stops),
     "lap_times": DatasetSpec("lap_times", ("raceId", "driverId", "lap"), ("race_id", "driver_id", "lap"),

@@ -33,7 +33,7 @@ def snapshot_rows(raw: DataFrame, dataset: str, upto: str | None = None) -> Data
     # One row: the latest drop holding this dataset.
     last = raw.agg(F.max("file_date").alias("file_date"))
     rows = raw.join(F.broadcast(last), "file_date")
-    return first_per_key(rows, spec.raw_key)
+    return first_per_key(rows, spec.raw_key, tiebreak=not spec.copies_identical)
 
 
 def current_rows(raw: DataFrame, dataset: str, upto: str | None = None) -> DataFrame:
@@ -43,7 +43,7 @@ def current_rows(raw: DataFrame, dataset: str, upto: str | None = None) -> DataF
         return snapshot_rows(raw, dataset, upto)
     if upto is not None:
         raw = raw.where(F.col("file_date") <= F.lit(upto))
-    return latest_per_key(raw, spec.raw_key, spec.survivor())
+    return latest_per_key(raw, spec.raw_key, spec.survivor(), tiebreak=not spec.copies_identical)
 
 
 def processed_state(raw: DataFrame, dataset: str, source: str = DEFAULT_SOURCE,
@@ -60,7 +60,7 @@ def processed_state(raw: DataFrame, dataset: str, source: str = DEFAULT_SOURCE,
 def drop_batches(raw: DataFrame, dataset: str, source: str = DEFAULT_SOURCE) -> DataFrame:
     """Every drop's batch as its load sees it: one row per key within each drop."""
     spec = SPECS[dataset]
-    rows = first_per_key(raw, ["file_date", *spec.raw_key], spec.survivor())
+    rows = first_per_key(raw, ["file_date", *spec.raw_key], spec.survivor(), tiebreak=not spec.copies_identical)
     return to_processed(spec, rows, source, drop_midnight("file_date"))
 
 
@@ -105,7 +105,8 @@ def dimension_at_drops(raw_dim: DataFrame, dataset: str, fact_drops: DataFrame,
                        source: str = DEFAULT_SOURCE) -> DataFrame:
     """Processed dimension rows as stored after each fact drop, keyed by that drop's ``file_date``."""
     spec = SPECS[dataset]
-    per_snapshot = to_processed(spec, first_per_key(raw_dim, ["file_date", *spec.raw_key]), source,
+    per_snapshot = to_processed(spec, first_per_key(raw_dim, ["file_date", *spec.raw_key],
+                                                    tiebreak=not spec.copies_identical), source,
                                 drop_midnight("file_date"))
     mapping = snapshot_drop_map(fact_drops, raw_dim)
     return (per_snapshot.withColumnRenamed("file_date", "snapshot")
