@@ -104,17 +104,21 @@ def touched_rows(stored: DataFrame, batch: DataFrame, partition_by: str) -> Data
 def drop_partitions_append(spark: SparkSession, batch: DataFrame, table: str, partition_by: str) -> None:
     """Drop every partition the batch holds (files included), then append the batch.
 
-    The batch's partition values are few (one drop's races), so they are
-    listed on the driver to name them in the DDL.
+    The partitions are named in the DDL, so their values are listed on the
+    driver; a drop holds few races. Past the listing cap the same end state
+    is reached with a dynamic partition overwrite, which replaces exactly the
+    partitions the batch holds.
     """
     if not spark.catalog.tableExists(table):
         write_snapshot(batch, table, partition_by)
         return
-    values = [r[0] for r in batch.select(partition_by).distinct().collect()]
-    if values:
-        specs = ", ".join(f"PARTITION ({partition_by} = {int(v)})" for v in values if v is not None)
-        if specs:
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs} PURGE")
+    values = [r[0] for r in batch.select(partition_by).distinct().limit(MAX_LISTED_PARTITIONS + 1).collect()]
+    if len(values) > MAX_LISTED_PARTITIONS:
+        overwrite_partitions(spark, batch, table, partition_by)
+        return
+    specs = ", ".join(f"PARTITION ({partition_by} = {int(v)})" for v in values if v is not None)
+    if specs:
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs} PURGE")
     _aligned(batch, spark.table(table).columns).write.insertInto(table, overwrite=False)
 
 
