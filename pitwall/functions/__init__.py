@@ -7,6 +7,7 @@ from pitwall.functions.columns import (
     duration_ms,
     full_name,
     lap_time_ms,
+    load_clock,
     marker_to_null,
     race_timestamp,
 )

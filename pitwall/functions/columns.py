@@ -90,3 +90,9 @@ def duration_ms(col: Column | str) -> Column:
     mins = (_int_group(c, _MIN_SECONDS, 1).cast("long") * 60000
             + _int_group(c, _MIN_SECONDS, 2) * 1000 + _millis_group(c, _MIN_SECONDS, 3))
     return F.when(c.rlike(_SECONDS), secs).when(c.rlike(_MIN_SECONDS), mins)
+
+
+def load_clock(now: Column | str, zone: str = "UTC") -> Column:
+    """A UTC instant shown as wall-clock time in ``zone`` (no shift for 'UTC')."""
+    c = F.col(now) if isinstance(now, str) else now
+    return F.from_utc_timestamp(c, zone)
