@@ -34,10 +34,15 @@ def table_counts(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
     return out
 
 
+def _database(spark: SparkSession, name: str, location: str | None) -> None:
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}{where}")
+
+
 def raw_external_tables(spark: SparkSession, db: str, raw_root: str, file_date: str,
-                        datasets: Sequence[str] = DATASETS) -> dict[str, str]:
+                        datasets: Sequence[str] = DATASETS, location: str | None = None) -> dict[str, str]:
     """Register one drop's raw datasets as external tables in ``db``; returns name -> table."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    _database(spark, db, location)
     tables = {}
     for d in datasets:
         register_external(spark, f"{db}.{d}", d, drop_path(raw_root, file_date, d))
@@ -46,14 +51,14 @@ def raw_external_tables(spark: SparkSession, db: str, raw_root: str, file_date:
 
 
 def bronze_tables(spark: SparkSession, prefix: str, raw_root: str, file_date: str,
-                  result_drops: Sequence[str]) -> dict[str, str]:
+                  result_drops: Sequence[str], location: str | None = None) -> dict[str, str]:
     """Create bronze, silver and gold schemas; register bronze drivers (one drop) and results (several drops).
 
     Results of several drops are read in place through one path pattern
     listing the drop folders, so nothing is copied.
     """
     for layer in ("bronze", "silver", "gold"):
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {prefix}_{layer}")
+        _database(spark, f"{prefix}_{layer}", f"{location}/{layer}" if location else None)
     drivers = f"{prefix}_bronze.drivers"
     results = f"{prefix}_bronze.results"
     register_external(spark, drivers, "drivers", drop_path(raw_root, file_date, "drivers"))
