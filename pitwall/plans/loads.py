@@ -186,10 +186,12 @@ class Lakehouse:
     def refresh_standings(self, seasons: DataFrame | None, now) -> None:
         """Recompute the given seasons (all when None) from every drop's race results and replace them."""
         p = self._processed()
-        everything = pres.race_results(p["results"], p["races"], p["circuits"], p["drivers"],
-                                       p["constructors"], _now(now))
+        races = p["races"]
         if seasons is not None:
-            everything = everything.join(seasons, "race_year", "left_semi")
+            # Restrict the races first, so only the touched seasons' results are joined and aggregated.
+            races = races.join(F.broadcast(seasons), "race_year", "left_semi")
+        everything = pres.race_results(p["results"], races, p["circuits"], p["drivers"], p["constructors"],
+                                       _now(now))
         for name, build in (("driver_standings", pres.driver_standings),
                             ("constructor_standings", pres.constructor_standings)):
             table = build(everything)
