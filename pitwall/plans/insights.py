@@ -389,3 +389,28 @@ d AS (SELECT *, CASE
 SELECT raceId AS race_id, driverId AS driver_id, count(*) AS stops, CAST(sum(milliseconds) AS BIGINT) AS total_ms,
   max(milliseconds) AS longest_ms, CAST(sum(parsed) AS BIGINT) AS parsed_total_ms, max(lap) AS last_stop_lap
 FROM d GROUP BY ALL"""
+
+
+def overtakes_per_circuit(spark: SparkSession, root: str) -> DataFrame:
+    """How much position changing each circuit sees: passes per race, from lap-by-lap running order.
+
+    A pass is a lap row whose position is better than the car's previous lap
+    row (as in position_changes); passes are summed per race and averaged per
+    circuit over its races with laps.
+    """
+    layer = _layer(spark, root)
+    laps = layer["lap_times"].select("race_id", "driver_id", "lap", "position")
+    w = Window.partitionBy("race_id", "driver_id").orderBy("lap")
+    per_race = (laps.withColumn("__pass", F.col("position") < F.lag("position").over(w))
+                .groupBy("race_id").agg(F.count(F.when(F.col("__pass"), 1)).alias("passes")))
+    return per_race.join(_race_info(layer, "circuit_id"), "race_id").groupBy("circuit_id").agg(
+        F.count(F.lit(1)).alias("races"), F.sum("passes").alias("passes"),
+        F.avg("passes").alias("passes_per_race"))
+
+
+OVERTAKES_PER_CIRCUIT_SQL = f"""WITH {_LAYER},
+p AS (SELECT raceId, position < lag(position) OVER (PARTITION BY raceId, driverId ORDER BY lap) AS passed FROM laps),
+r AS (SELECT raceId, count(*) FILTER (WHERE passed) AS passes FROM p GROUP BY raceId)
+SELECT rac.circuitId AS circuit_id, count(*) AS races, CAST(sum(r.passes) AS BIGINT) AS passes,
+  avg(r.passes) AS passes_per_race
+FROM r JOIN rac ON r.raceId = rac.raceId GROUP BY rac.circuitId"""
