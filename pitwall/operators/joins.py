@@ -1,0 +1,21 @@
+"""Join helpers: broadcast a side only after checking that it is small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a dimension may hold and still be shipped whole to every task.
+MAX_BROADCAST_ROWS = 200_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast if it holds at most ``max_rows`` rows, else unchanged.
+
+    The check reads at most ``max_rows + 1`` rows (the limit stops each scan
+    early). Beyond the bound the planner's own choice stands: a shuffle join,
+    with AQE free to convert it at run time.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

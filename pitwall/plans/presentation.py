@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import drop_midnight
+from pitwall.operators.joins import bounded_broadcast
 from pitwall.operators.ranking import rank_within
 
 RACE_RESULT_COLUMNS = (
@@ -31,16 +32,16 @@ def race_results(results: DataFrame, races: DataFrame, circuits: DataFrame, driv
 
     With ``file_date`` only that drop's results are read (a real filter that
     reaches the scan). Results lacking a race, circuit, driver or team are left
-    out. Circuits and teams are fixed-size lists, so they are broadcast; races
-    and drivers grow with the data and are left to the planner (AQE splits the
-    hot driver's partition if it is skewed).
+    out. Circuits and teams are short lists, broadcast after a row-count check;
+    races and drivers grow with the data and are left to the planner (AQE splits
+    the hot driver's partition if it is skewed).
     """
     if file_date is not None:
         results = results.where(F.col("file_date") == F.lit(file_date))
     race_info = races.select(
         "race_id", "race_year", F.col("name").alias("race_name"),
         F.col("race_timestamp").alias("race_date"), "circuit_id",
-    ).join(F.broadcast(circuits.select("circuit_id", F.col("location").alias("circuit_location"))),
+    ).join(bounded_broadcast(circuits.select("circuit_id", F.col("location").alias("circuit_location"))),
            "circuit_id")
     driver_info = drivers.select(
         "driver_id", F.col("name").alias("driver_name"), F.col("number").alias("driver_number"),
@@ -52,7 +53,7 @@ def race_results(results: DataFrame, races: DataFrame, circuits: DataFrame, driv
                        F.col("time").alias("race_time"), "points", "position", "file_date")
         .join(race_info, "race_id")
         .join(driver_info, "driver_id")
-        .join(F.broadcast(team_info), "constructor_id")
+        .join(bounded_broadcast(team_info), "constructor_id")
     )
     return joined.select(*[c for c in RACE_RESULT_COLUMNS if c != "created_date"],
                          _ts(now).alias("created_date"))
