@@ -117,12 +117,14 @@ def as_of_timestamp(spark: SparkSession, root: str, ts: str = "2021-05-01 12:00:
 
 def history_expire(spark: SparkSession, root: str, now: str | None = None, hours: int = 168,
                    force: bool = False) -> DataFrame:
-    """History rows left after removing those superseded before the retention window."""
-    history, loads = history_of(_drivers(spark, root))
+    """Record every drop as a version, expire rows superseded before the window, return what remains.
+
+    Versions that lost rows are marked unreadable in the stored loads record.
+    """
+    table = record_all_versions(spark, _drivers(spark, root))
     if now is None:
-        now = loads.agg(F.max("loaded_at")).first()[0]
-    remaining, _ = H.history_expire(history, loads, now, hours, force)
-    return remaining
+        now = table.loads().agg(F.max("loaded_at")).first()[0]
+    return table.expire(now, hours, force)
 
 
 def restore_rows(spark: SparkSession, root: str, nationality: str = "British") -> DataFrame:

@@ -129,3 +129,29 @@ def test_ranked_at_most_keeps_ties_at_the_cut(spark, k):
         return 1 + (sum(1 for w in known if w > v) if v is not None else len(known))
 
     assert got == sorted(i for i, v in enumerate(values) if rank(v) <= k)
+
+
+def test_stored_expiry_matches_one_pass_and_marks_versions(spark, tmp_path):
+    states = [[(1, "a"), (2, "b")], [(1, "a"), (2, "c")], [(1, "x")], [(1, "x"), (3, "d")]]
+    table = H.HistoryTable(spark, str(tmp_path / "h"), ["k"])
+    rows = []
+    for v, state in enumerate(states):
+        df = spark.createDataFrame(state, "k long, x string")
+        when = dt.datetime(2021, 1, 1 + 7 * v)
+        table.start(df, when) if v == 0 else table.record(df, when)
+        rows += [(v, k, x) for k, x in state]
+    with pytest.raises(ValueError):
+        table.expire(dt.datetime(2021, 2, 1), hours=24)
+    now = dt.datetime(2021, 1, 23)  # 168 h before is Jan 16: rows closed at versions 1 and 2 go
+    remaining = sorted(tuple(r) for r in table.expire(now).collect())
+    versions = spark.createDataFrame(rows, "version int, k long, x string")
+    history = H.history_from_versions(versions, ["k"])
+    loads = table.loads().select("version", "loaded_at")
+    expected, lost = H.history_expire(history, loads, now)
+    assert remaining == sorted(tuple(r) for r in expected.collect())
+    assert sorted(r.version for r in lost.collect()) == [0, 1]
+    retained = {r.version: r.retained for r in table.loads().collect()}
+    assert retained == {0: False, 1: False, 2: True, 3: True}
+    with pytest.raises(ValueError):
+        table.as_of_version(0)
+    assert sorted(tuple(r) for r in table.as_of_version(3).collect()) == [(1, "x"), (3, "d")]
