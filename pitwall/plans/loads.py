@@ -97,13 +97,29 @@ class Lakehouse:
 
     # -- layers --------------------------------------------------------------
     def create(self) -> None:
-        W.create_database(self.spark, self.processed, f"{self.location}/processed")
-        W.create_database(self.spark, self.presentation, f"{self.location}/presentation")
+        made = getattr(self, "_made_here", set())
+        for db, folder in ((self.processed, "processed"), (self.presentation, "presentation")):
+            if not self.spark.catalog.databaseExists(db):
+                made.add(db)
+            W.create_database(self.spark, db, f"{self.location}/{folder}")
+        self._made_here = made
 
     def rebuild(self) -> None:
-        """Drop both layers, tables and files included, and create them empty."""
-        W.drop_database(self.spark, self.processed)
-        W.drop_database(self.spark, self.presentation)
+        """Start both layers empty.
+
+        Layers this object created in this run are dropped with their files and
+        made again. Layers that existed before are left untouched: the
+        lakehouse switches to a new, empty generation of both databases in a
+        new folder, and the old ones remain for their owner to remove.
+        """
+        if {self.processed, self.presentation} <= self._made_here:
+            W.drop_database(self.spark, self.processed)
+            W.drop_database(self.spark, self.presentation)
+        else:
+            generation = fresh_name("gen")
+            self.location = f"{self.location}/{generation}"
+            self.processed = f"{self.name}_{generation}_processed"
+            self.presentation = f"{self.name}_{generation}_presentation"
         self.create()
 
     def table(self, dataset: str) -> str:

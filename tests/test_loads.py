@@ -51,3 +51,18 @@ def test_refresh_every_drop_equals_seeded_refresh(spark, sf0001):
         assert a == b, table
     again = sorted(tuple(r) for r in seeded.refresh_drop(raw, drops[-1]).collect())
     assert again == sorted(tuple(r) for r in seeded.presentation_counts().collect())
+
+
+def test_full_reload_twice_and_existing_layers_survive(spark, sf0001):
+    raw = RawHistory(spark, sf0001)
+    lake = Lakehouse(spark)
+    now = F.to_timestamp(F.lit("2021-08-29"))
+    first = sorted(tuple(r) for r in lake.full_reload(raw, now).collect())
+    second = sorted(tuple(r) for r in lake.full_reload(raw, now).collect())
+    assert first == second
+    assert dict(first)["results"] == processed_state(raw.all("results"), "results").count()
+    # Opening the same layers again: a rebuild must not delete what this object did not create.
+    reopened = Lakehouse(spark, location=lake.location, name=lake.name)
+    reopened.rebuild()
+    assert reopened.processed != lake.processed
+    assert spark.table(f"{lake.processed}.results").count() == dict(first)["results"]
