@@ -23,7 +23,7 @@ from pitwall.plans import presentation as pres
 from pitwall.plans.datasets import DEFAULT_SOURCE, SPECS, race_block, to_processed
 from pitwall.plans.processed import current_rows, dimension_at_drops, drop_batches, processed_state
 from pitwall.sources.raw import read_drop, read_raw_table
-from pitwall.sources.schemas import DATASETS
+from pitwall.sources.schemas import DATASETS, DROP_LAYOUT, raw_schema
 from pitwall.session import checkpoint_root, fresh_folder, fresh_name
 
 PRESENTATION = ("race_results", "driver_standings", "constructor_standings", "calculated_race_results")
@@ -51,16 +51,49 @@ class RawHistory:
 
 
 class DropFolders(RawHistory):
-    """Raw input as dated drop folders, each dataset read in place with its declared schema."""
+    """Raw input as dated drop folders, ``<root>/<yyyy-MM-dd>/<dataset file>``, read in place.
+
+    Each dataset is read with its declared schema and layout; ``file_date``
+    comes from the folder name. Reading every drop at once is one distributed
+    scan over a path pattern, not a loop over folders.
+    """
+
+    _DATE_IN_PATH = r"/(\d{4}-\d{2}-\d{2})/"
+
+    def all(self, dataset: str) -> DataFrame:
+        _, fmt, options = DROP_LAYOUT[dataset]
+        reader = self.spark.read.schema(raw_schema(dataset)).options(**options)
+        pattern = f"{self.root.rstrip('/')}/*/{DROP_LAYOUT[dataset][0]}"
+        try:
+            df = reader.csv(pattern) if fmt == "csv" else reader.json(pattern)
+            df.schema  # resolves the pattern now, so a dataset with no files shows up here
+        except Exception as err:
+            if _missing(err):
+                return self.spark.createDataFrame([], read_raw_table_schema(dataset))
+            raise
+        return df.withColumn("file_date", F.regexp_extract(F.col("_metadata.file_path"), self._DATE_IN_PATH, 1))
 
     def batch(self, dataset: str, file_date: str) -> DataFrame:
         try:
-            return read_drop(self.spark, self.root, file_date, dataset)
-        except Exception as err:  # an absent file means the drop lacks the dataset
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            df = read_drop(self.spark, self.root, file_date, dataset)
+            df.schema
+            return df
+        except Exception as err:
+            if _missing(err):
                 return self.spark.createDataFrame([], read_raw_table_schema(dataset))
             raise
 
+    def drops(self) -> list[str]:
+        """Dated folders holding at least one file, from a listing scan that reads no file content."""
+        files = (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(self.root)
+                 .select(F.regexp_extract("path", self._DATE_IN_PATH, 1).alias("file_date")).distinct())
+        return sorted(r[0] for r in files.collect() if r[0])
+
+
+def _missing(err: Exception) -> bool:
+    text = str(err)
+    return "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
+
 
 def read_raw_table_schema(dataset: str):
     from pitwall.sources.schemas import raw_schema

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.functions.columns import drop_midnight
 from pitwall.plans import dominance as dom
 from pitwall.plans import presentation as pres
 from pitwall.plans.processed import ProcessedLayer, dimension_at_drops, drop_batches
