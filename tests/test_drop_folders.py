@@ -13,6 +13,15 @@ from pitwall.sources.schemas import raw_schema
 KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
+def write_arrays(df, splits, path):
+    """Each split as its own file holding one JSON array (a multi-line reader reads one array per file)."""
+    keyed = df.withColumn("__s", F.pmod(F.xxhash64(*df.columns), F.lit(splits)))
+    for i in range(splits):
+        part = keyed.where(F.col("__s") == i).drop("__s")
+        part.agg(F.to_json(F.collect_list(F.struct(*part.columns)), {"pretty": "true"}).alias("value")).where(
+            F.col("value") != "[]").coalesce(1).write.mode("append").text(path)
+
+
 def _write_drops(raw: RawHistory, root: str, dates):
     # circuits.csv with a header, results.json one object per line, lap_times/ as headerless CSV splits.
     for d in dates:
@@ -21,6 +30,9 @@ def _write_drops(raw: RawHistory, root: str, dates):
         rows("circuits").coalesce(1).write.options(**KEEP_SPACES).option("header", "true").csv(
             os.path.join(root, d, "circuits.csv"))
         rows("results").coalesce(1).write.json(os.path.join(root, d, "results.json"))
+        # pit_stops.json: one pretty-printed array; qualifying/: several array files.
+        write_arrays(rows("pit_stops"), 1, os.path.join(root, d, "pit_stops.json"))
+        write_arrays(rows("qualifying"), 2, os.path.join(root, d, "qualifying"))
         rows("lap_times").repartition(3).write.options(**KEEP_SPACES).option("header", "false").csv(
             os.path.join(root, d, "lap_times"))
 
@@ -36,7 +48,7 @@ def test_drop_folders_match_raw_history(spark, sf0001, tmp_path):
     _write_drops(raw, root, dates)
     folders = DropFolders(spark, root)
     assert folders.drops() == dates
-    for name in ("circuits", "results", "lap_times"):
+    for name in ("circuits", "results", "lap_times", "pit_stops", "qualifying"):
         got = sorted((tuple(r) for r in folders.all(name).collect()), key=_key)
         want = sorted((tuple(r) for r in raw.all(name).where(F.col("file_date").isin(dates)).collect()), key=_key)
         assert got == want, name
