@@ -97,8 +97,12 @@ def touched_rows(stored: DataFrame, batch: DataFrame, partition_by: str) -> Data
     touched = batch.select(partition_by).distinct()
     values = [r[0] for r in touched.limit(MAX_LISTED_PARTITIONS + 1).collect()]
     if len(values) > MAX_LISTED_PARTITIONS:
-        return stored.join(touched, partition_by, "left_semi")
-    return stored.where(F.col(partition_by).isin(values))
+        return stored.join(touched, F.col(partition_by).eqNullSafe(touched[partition_by]), "left_semi")
+    known = [v for v in values if v is not None]
+    hit = F.col(partition_by).isin(known) if known else F.lit(False)
+    if len(known) < len(values):  # the NULL partition is touched too
+        hit = hit | F.col(partition_by).isNull()
+    return stored.where(hit)
 
 
 def drop_partitions_append(spark: SparkSession, batch: DataFrame, table: str, partition_by: str) -> None:

@@ -25,13 +25,16 @@ def register_external(spark: SparkSession, table: str, dataset: str, path: str)
 
 
 def table_counts(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
-    """table_name, rows: the rows readable through each table, counted by Spark jobs."""
-    parts = [spark.table(t).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
-             for name, t in tables.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """table_name, rows: the rows readable through each table (0 when its files are absent)."""
+    counts = []
+    for name, t in tables.items():
+        try:
+            counts.append((name, spark.table(t).count()))
+        except Exception as err:
+            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+                raise
+            counts.append((name, 0))
+    return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
 def _database(spark: SparkSession, name: str, location: str | None) -> None:
