@@ -155,3 +155,16 @@ def test_stored_expiry_matches_one_pass_and_marks_versions(spark, tmp_path):
     with pytest.raises(ValueError):
         table.as_of_version(0)
     assert sorted(tuple(r) for r in table.as_of_version(3).collect()) == [(1, "x"), (3, "d")]
+
+
+def test_upsert_keeps_rows_of_a_null_partition(spark, tmp_path):
+    from pitwall.operators import partitions as W
+
+    db = "sink_null_test"
+    W.create_database(spark, db, str(tmp_path / db))
+    schema = "k long, p long, v string"
+    W.upsert(spark, spark.createDataFrame([(1, None, "a"), (2, None, "b"), (3, 1, "c")], schema),
+             f"{db}.t", ["k", "p"], "p")
+    W.upsert(spark, spark.createDataFrame([(4, None, "d")], schema), f"{db}.t", ["k", "p"], "p")
+    got = sorted(tuple(r) for r in spark.table(f"{db}.t").select("k", "v").collect())
+    assert got == [(1, "a"), (2, "b"), (3, "c"), (4, "d")]
