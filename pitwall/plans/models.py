@@ -61,7 +61,8 @@ def pre_race_features(results: DataFrame, races: DataFrame, qualifying: DataFram
     )
 
 
-FEATURES = ["grid_f", "quali_f", "no_quali", "field_f", "grid_share", "driver_top_rate", "team_top_rate"]
+FEATURES = ["grid_f", "grid_share", "quali_f", "no_quali", "driver_top_rate", "team_top_rate", "driver_points",
+            "team_points"]
 
 
 def top_ten_probabilities(results: DataFrame, races: DataFrame, qualifying: DataFrame,
