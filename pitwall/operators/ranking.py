@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from pitwall.session import checkpoint_root
 
@@ -20,11 +21,10 @@ _PID, _MID, _LOCAL, _OFFSET, _ROWS = "__pid", "__mid", "__local", "__offset", "_
 
 
 def _materialize(tagged: DataFrame) -> DataFrame:
-    """Pin partition ids and row indexes: both branches (counts and rows) must see the same values.
+    """Pin partition contents and order: counts and ranks must see the same partitions.
 
-    The ids are not deterministic across recomputation, so the tagged rows are
-    written once to the shared checkpoint folder; the range partitioning is
-    kept by reading the checkpoint back with its partitions.
+    The range shuffle is written once to the shared checkpoint folder; every
+    later step reads those partitions back unchanged, in order.
     """
     checkpoint_root(tagged.sparkSession)
     return tagged.checkpoint(eager=True)
@@ -34,31 +34,96 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _local_ranks(group: list[str], by: list[str]):
+    """Per sorted partition: each row's rank within its group slice, and the slice's first row.
+
+    Rows arrive sorted by (group, value); a row starts a tie when its value
+    differs from the previous row's, and restarts the count when its group does.
+    NULLs compare equal to each other.
+    """
+    import numpy as np
+    import pandas as pd
+
+    def differs(cur: pd.DataFrame, prev: pd.DataFrame) -> np.ndarray:
+        out = np.zeros(len(cur), dtype=bool)
+        for c in cur.columns:
+            a, b = cur[c], prev[c]
+            both_null = a.isna().to_numpy() & b.isna().to_numpy()
+            out |= ~both_null & ~(a.to_numpy() == b.to_numpy())
+        return out
+
+    def run(batches):
+        last = None          # last row of the previous batch: (group values, value values)
+        group_pos = 0        # rows of the current group seen so far in this partition
+        tie_rank = 1
+        for pdf in batches:
+            n = len(pdf)
+            if n == 0:
+                continue
+            g, v = pdf[group].reset_index(drop=True), pdf[by].reset_index(drop=True)
+            prev_g = pd.concat([last[0], g.iloc[:-1]], ignore_index=True) if last else g.shift(1)
+            prev_v = pd.concat([last[1], v.iloc[:-1]], ignore_index=True) if last else v.shift(1)
+            new_group = differs(g, prev_g) if group else np.zeros(n, dtype=bool)
+            new_tie = differs(v, prev_v)
+            if last is None:
+                new_group[0] = True
+            ranks = np.empty(n, dtype=np.int64)
+            for i in range(n):
+                if new_group[i]:
+                    group_pos, tie_rank = 0, 1
+                elif new_tie[i]:
+                    tie_rank = group_pos + 1
+                group_pos += 1
+                ranks[i] = tie_rank
+            pdf = pdf.copy()
+            pdf[_LOCAL] = ranks
+            last = (g.iloc[[-1]], v.iloc[[-1]])
+            yield pdf
+
+    return run
+
+
+def _ranked(df: DataFrame, group: list[str], by: list[str], descending: bool, name: str) -> DataFrame:
+    order = [*[F.col(g).asc_nulls_first() for g in group],
+             *[F.col(c).desc_nulls_last() if descending else F.col(c).asc_nulls_last() for c in by]]
+    ranged = df.repartitionByRange(_partitions(df), *order).sortWithinPartitions(*order)
+    tagged = _materialize(ranged.withColumn(_PID, F.spark_partition_id()))
+    out_schema = StructType([*tagged.schema.fields, StructField(_LOCAL, LongType())])
+    local = tagged.mapInPandas(_local_ranks(group, by), out_schema)
+    # A range partition boundary cuts at most one group, so fewer groups than partitions span
+    # several partitions: only those need an offset, and that list is broadcast.
+    slices = tagged.groupBy(_PID, *group).agg(F.count(F.lit(1)).alias(_ROWS))
+    spanning = slices.groupBy(*group).agg(F.count(F.lit(1)).alias("__parts")).where(F.col("__parts") > 1)
+    before = Window.partitionBy(*group).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1) if group \
+        else Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    if group:
+        sp = spanning.select(*[F.col(g).alias(f"__s_{g}") for g in group])
+        match = None
+        for g in group:  # a NULL group is a group too
+            c = F.col(g).eqNullSafe(F.col(f"__s_{g}"))
+            match = c if match is None else match & c
+        spans = slices.join(sp, match, "left_semi")
+    else:
+        spans = slices
+    offsets = spans.select(_PID, *[F.col(g).alias(f"__g_{g}") for g in group],
+                           F.coalesce(F.sum(_ROWS).over(before), F.lit(0)).alias(_OFFSET))
+    cond = F.col(_PID) == F.col("__opid")
+    for g in group:
+        cond = cond & F.col(g).eqNullSafe(F.col(f"__g_{g}"))
+    joined = local.join(F.broadcast(offsets.withColumnRenamed(_PID, "__opid")), cond, "left")
+    return joined.withColumn(name, (F.coalesce(F.col(_OFFSET), F.lit(0)) + F.col(_LOCAL)).cast("int")).drop(
+        _PID, "__opid", _LOCAL, _OFFSET, *[f"__g_{g}" for g in group])
+
+
 def global_rank(df: DataFrame, by: Sequence[str], descending: bool = True, name: str = "rank") -> DataFrame:
     """Add a competition rank (ties share, the next rank skips) over the whole table.
 
-    ``by`` names the sort columns, all in one direction. Rows tied on every
-    sort column share a rank.
+    ``by`` names the sort columns, all in one direction; rows tied on every
+    sort column share a rank and NULLs rank last. Equal values share one range
+    partition, each partition ranks its sorted rows in one pass, and a
+    per-partition row count (one row per partition) gives the offsets.
     """
-    by = list(by)
-    order = [F.col(c).desc_nulls_last() if descending else F.col(c).asc_nulls_last() for c in by]
-    ranged = df.repartitionByRange(_partitions(df), *order).sortWithinPartitions(*order)
-    tagged = (ranged.withColumn(_PID, F.spark_partition_id())
-              .withColumn(_MID, F.monotonically_increasing_id()))
-    # Row index within its partition: the id carries the partition in its upper bits.
-    tagged = _materialize(tagged.withColumn(_LOCAL, F.col(_MID) - F.col(_PID).cast("long") * F.lit(1 << 33)))
-    # Equal sort keys share one range partition, so a window on the keys needs no shuffle.
-    first_of_tie = F.min(_LOCAL).over(Window.partitionBy(*by))
-    counts = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias(_ROWS))
-    # One row per shuffle partition: bounded by the partition count, never by the data.
-    offsets = counts.select(
-        _PID,
-        F.coalesce(F.sum(_ROWS).over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias(_OFFSET),
-    )
-    ranked = tagged.withColumn("__tie", first_of_tie).join(F.broadcast(offsets), _PID)
-    return ranked.withColumn(name, (F.col(_OFFSET) + F.col("__tie") + 1).cast("int")).drop(
-        _PID, _MID, _LOCAL, _OFFSET, "__tie")
+    return _ranked(df, [], list(by), descending, name)
 
 
 def rank_within(df: DataFrame, partition_by: Sequence[str], order: Sequence[Column], name: str = "rank") -> DataFrame:
@@ -100,28 +165,8 @@ def grouped_rank(df: DataFrame, group: Sequence[str], by: str, descending: bool
     """Competition rank of ``by`` within each group, safe when one group holds most rows.
 
     A range shuffle on (group, value) may split a hot group over several
-    partitions; each partition ranks its slice, and per-(partition, group) row
-    counts (one row per slice) give the offset of each slice in its group.
-    NULL values rank after all others.
+    partitions; each partition ranks its slices in one sorted pass, and the
+    few groups that span partitions get the row counts of their earlier
+    slices added. NULL values rank after all others; a NULL group is a group.
     """
-    group = list(group)
-    val = F.col(by).desc_nulls_last() if descending else F.col(by).asc_nulls_last()
-    order = [*[F.col(g).asc_nulls_first() for g in group], val]
-    ranged = df.repartitionByRange(_partitions(df), *order).sortWithinPartitions(*order)
-    tagged = (ranged.withColumn(_PID, F.spark_partition_id())
-              .withColumn(_MID, F.monotonically_increasing_id()))
-    tagged = _materialize(tagged.withColumn(_LOCAL, F.col(_MID) - F.col(_PID).cast("long") * F.lit(1 << 33)))
-    tie_first = F.min(_LOCAL).over(Window.partitionBy(*group, by))
-    slices = tagged.groupBy(_PID, *group).agg(F.count(F.lit(1)).alias(_ROWS), F.min(_LOCAL).alias("__start"))
-    before = Window.partitionBy(*group).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    slices = slices.select(_PID, *group, "__start",
-                           F.coalesce(F.sum(_ROWS).over(before), F.lit(0)).alias(_OFFSET))
-    s = slices.select(F.col(_PID).alias("__spid"), *[F.col(g).alias(f"__g_{g}") for g in group],
-                      "__start", _OFFSET)
-    cond = F.col(_PID) == F.col("__spid")
-    for g in group:  # a NULL group is a group too
-        cond = cond & F.col(g).eqNullSafe(F.col(f"__g_{g}"))
-    ranked = tagged.withColumn("__tie", tie_first).join(s, cond, "left").drop(
-        "__spid", *[f"__g_{g}" for g in group])
-    return ranked.withColumn(name, (F.col(_OFFSET) + F.col("__tie") - F.col("__start") + 1).cast("int")).drop(
-        _PID, _MID, _LOCAL, _OFFSET, "__tie", "__start")
+    return _ranked(df, list(group), [by], descending, name)

@@ -168,3 +168,12 @@ def test_upsert_keeps_rows_of_a_null_partition(spark, tmp_path):
     W.upsert(spark, spark.createDataFrame([(4, None, "d")], schema), f"{db}.t", ["k", "p"], "p")
     got = sorted(tuple(r) for r in spark.table(f"{db}.t").select("k", "v").collect())
     assert got == [(1, "a"), (2, "b"), (3, "c"), (4, "d")]
+
+
+def test_grouped_rank_with_a_hot_group_split_over_partitions(spark):
+    # One group holds most rows, so the range shuffle splits it over several partitions.
+    rows = [(i, "hot" if i % 10 else ["a", None][i % 20 // 10], float((i * 37) % 23)) for i in range(800)]
+    df = spark.createDataFrame(rows, "id int, g string, v double")
+    got = {r.id: r.rank for r in grouped_rank(df, ["g"], "v").collect()}
+    for i, g, v in rows:
+        assert got[i] == 1 + sum(1 for _, g2, v2 in rows if g2 == g and v2 > v)
