@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.columns import full_name
 from pitwall.operators import partitions as W
+from pitwall.plans.processed import PROCESSED_LAYER_SQL as _LAYER
 from pitwall.plans.reports import _layer, all_race_results
 from pitwall.sources.raw import read_raw_table
 from pitwall.session import fresh_folder, fresh_name, use_utc
@@ -111,3 +112,18 @@ def gold_driver_wins(spark: SparkSession, root: str, file_date: str = LAST_DROP)
     gold = gold_driver_wins_of(spark.table(f"{db}_silver.drivers"), spark.table(f"{db}_silver.results"))
     W.write_snapshot(gold, f"{db}_gold.driver_wins")
     return spark.table(f"{db}_gold.driver_wins")
+
+
+# DuckDB oracles over the raw tables, for tests.
+
+RACE_RESULTS_VIEWS_SQL = f"WITH {_LAYER} SELECT * FROM race_results WHERE race_year = 2018"
+
+SEASON_TABLES_SQL = f"""WITH {_LAYER}
+SELECT 'race_results_sql' AS table_name, * FROM race_results WHERE race_year > 2020
+UNION ALL
+SELECT 'ext_race_results_sql' AS table_name, * FROM race_results WHERE race_year = 2020"""
+
+GOLD_DRIVER_WINS_SQL = """WITH d AS (SELECT name.forename || ' ' || name.surname AS name, driverId FROM drivers
+           WHERE file_date = '2021-08-29'),
+r AS (SELECT driverId FROM results WHERE file_date <= '2021-08-29' AND position = 1)
+SELECT d.name, count(*) AS number_of_wins FROM d JOIN r ON d.driverId = r.driverId GROUP BY d.name"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from pitwall.plans import insights, jobs, lookups, quality, reports, row_changes, versions
+from pitwall.plans import catalog, insights, jobs, lookups, quality, reports, row_changes, versions
 from tests.oracle import assert_same
 
 CASES = [
@@ -11,6 +11,9 @@ CASES = [
     (reports.constructor_standings, reports.CONSTRUCTOR_STANDINGS_SQL),
     (reports.season_summary, reports.SEASON_SUMMARY_SQL),
     (reports.calculated_race_results, reports.CALCULATED_RACE_RESULTS_SQL),
+    (catalog.race_results_views, catalog.RACE_RESULTS_VIEWS_SQL),
+    (catalog.season_tables, catalog.SEASON_TABLES_SQL),
+    (catalog.gold_driver_wins, catalog.GOLD_DRIVER_WINS_SQL),
     (reports.dominant_drivers, reports.DOMINANT_DRIVERS_SQL),
     (reports.dominant_drivers_period, reports.DOMINANT_DRIVERS_PERIOD_SQL),
     (reports.dominant_teams, reports.DOMINANT_TEAMS_SQL),
