@@ -127,3 +127,14 @@ GOLD_DRIVER_WINS_SQL = """WITH d AS (SELECT name.forename || ' ' || name.surname
            WHERE file_date = '2021-08-29'),
 r AS (SELECT driverId FROM results WHERE file_date <= '2021-08-29' AND position = 1)
 SELECT d.name, count(*) AS number_of_wins FROM d JOIN r ON d.driverId = r.driverId GROUP BY d.name"""
+
+SILVER_DRIVERS_SQL = r"""SELECT driverId AS driver_id, driverRef AS driver_ref,
+  CASE WHEN regexp_full_match(number, '-?\d+') THEN TRY_CAST(number AS INTEGER) END AS number, code,
+  name.forename || ' ' || name.surname AS name, dob, nationality, TIMESTAMP '2021-08-29 00:00:00' AS ingestion_date
+FROM drivers WHERE file_date = '2021-08-29'"""
+
+SILVER_RESULTS_SQL = """SELECT resultId AS result_id, raceId AS race_id, driverId AS driver_id,
+  constructorId AS constructor_id, number, grid, position, positionText AS position_text,
+  positionOrder AS position_order, points, laps, time, milliseconds, fastestLapTime AS fastest_lap_time,
+  fastestLapSpeed AS fastest_lap_speed, statusId AS status_id, TIMESTAMP '2021-08-29 00:00:00' AS ingestion_date
+FROM results WHERE file_date <= '2021-08-29'"""

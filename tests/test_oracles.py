@@ -14,6 +14,8 @@ CASES = [
     (catalog.race_results_views, catalog.RACE_RESULTS_VIEWS_SQL),
     (catalog.season_tables, catalog.SEASON_TABLES_SQL),
     (catalog.gold_driver_wins, catalog.GOLD_DRIVER_WINS_SQL),
+    (catalog.silver_drivers, catalog.SILVER_DRIVERS_SQL),
+    (catalog.silver_results, catalog.SILVER_RESULTS_SQL),
     (reports.dominant_drivers, reports.DOMINANT_DRIVERS_SQL),
     (reports.dominant_drivers_period, reports.DOMINANT_DRIVERS_PERIOD_SQL),
     (reports.dominant_teams, reports.DOMINANT_TEAMS_SQL),
