@@ -58,6 +58,11 @@ CASES = [
     (insights.pit_stop_summary, insights.PIT_STOP_SUMMARY_SQL),
     (versions.as_of_version, versions.AS_OF_VERSION_SQL),
     (versions.as_of_timestamp, versions.AS_OF_TIMESTAMP_SQL),
+    (versions.history_start, versions.HISTORY_START_SQL),
+    (versions.restore_rows, versions.RESTORE_ROWS_SQL),
+    (versions.history_record, versions.HISTORY_RECORD_SQL),
+    (versions.history_summary, versions.HISTORY_SUMMARY_SQL),
+    (versions.history_expire, versions.HISTORY_EXPIRE_SQL),
     (jobs.upsert_table, jobs.UPSERT_TABLE_SQL),
     (jobs.overwrite_partitions, jobs.OVERWRITE_PARTITIONS_SQL),
     (jobs.drop_partitions_append, jobs.DROP_PARTITIONS_APPEND_SQL),
