@@ -206,3 +206,12 @@ INGEST_QUALIFYING_SQL = rf"""WITH q AS (SELECT * FROM qualifying QUALIFY row_num
     PARTITION BY qualifyId, raceId ORDER BY file_date DESC) = 1)
 SELECT qualifyId AS qualify_id, raceId AS race_id, driverId AS driver_id, constructorId AS constructor_id, number,
   position, NULLIF(q1, '\N') AS q1, NULLIF(q2, '\N') AS q2, NULLIF(q3, '\N') AS q3, {_LINEAGE} FROM q"""
+
+LOAD_DROP_SQL = f"""WITH {_LAYER},
+ps AS (SELECT DISTINCT raceId, driverId, stop FROM pit_stops),
+q AS (SELECT DISTINCT qualifyId, raceId FROM qualifying)
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS dataset, (SELECT count(*) FROM {name} WHERE file_date = '2021-08-29') AS rows_in, "
+    f"(SELECT count(*) FROM {stored}) AS rows_stored"
+    for name, stored in (("circuits", "cir"), ("races", "rac"), ("constructors", "con"), ("drivers", "drv"),
+                         ("results", "res"), ("pit_stops", "ps"), ("lap_times", "laps"), ("qualifying", "q")))

@@ -148,3 +148,17 @@ CLEAN_NULL_MARKERS_SQL = r"""SELECT resultId, raceId, driverId, constructorId, n
   NULLIF(positionText, '\N') AS positionText, positionOrder, points, laps, NULLIF(time, '\N') AS time,
   milliseconds, fastestLap, rank, NULLIF(fastestLapTime, '\N') AS fastestLapTime, fastestLapSpeed,
   NULLIF(statusId, '\N') AS statusId, NULLIF(file_date, '\N') AS file_date FROM results"""
+
+MERGE_COLUMNS_SQL = r"""WITH t AS (SELECT DISTINCT driverId AS driver_id, NULLIF(driverRef, '\N') AS driver_ref,
+        NULLIF(number, '\N') AS number, nationality FROM drivers WHERE file_date = '2021-03-21'),
+s AS (SELECT DISTINCT driverId AS driver_id, NULLIF(driverRef, '\N') AS driver_ref,
+        NULLIF(number, '\N') AS number, nationality FROM drivers WHERE file_date = '2021-08-29')
+SELECT coalesce(t.driver_id, s.driver_id) AS driver_id,
+  CASE WHEN t.driver_id IS NOT NULL THEN t.driver_ref ELSE s.driver_ref END AS driver_ref,
+  CASE WHEN s.driver_id IS NOT NULL THEN s.number ELSE t.number END AS number,
+  CASE WHEN s.driver_id IS NOT NULL THEN s.nationality ELSE t.nationality END AS nationality,
+  CASE WHEN t.driver_id IS NOT NULL THEN TIMESTAMP '2021-03-21 00:00:00' ELSE TIMESTAMP '2021-08-29 00:00:00' END
+    AS created_date,
+  CASE WHEN t.driver_id IS NOT NULL AND s.driver_id IS NOT NULL THEN TIMESTAMP '2021-08-29 00:00:00' END
+    AS updated_date
+FROM t FULL JOIN s ON t.driver_id = s.driver_id"""

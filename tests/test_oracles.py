@@ -64,6 +64,8 @@ CASES = [
     (versions.history_summary, versions.HISTORY_SUMMARY_SQL),
     (versions.history_expire, versions.HISTORY_EXPIRE_SQL),
     (jobs.upsert_table, jobs.UPSERT_TABLE_SQL),
+    (jobs.load_drop, jobs.LOAD_DROP_SQL),
+    (row_changes.merge_columns, row_changes.MERGE_COLUMNS_SQL),
     (jobs.ingest_circuits, jobs.INGEST_CIRCUITS_SQL),
     (jobs.ingest_races, jobs.INGEST_RACES_SQL),
     (jobs.ingest_constructors, jobs.INGEST_CONSTRUCTORS_SQL),
