@@ -215,3 +215,23 @@ q AS (SELECT DISTINCT qualifyId, raceId FROM qualifying)
     f"(SELECT count(*) FROM {stored}) AS rows_stored"
     for name, stored in (("circuits", "cir"), ("races", "rac"), ("constructors", "con"), ("drivers", "drv"),
                          ("results", "res"), ("pit_stops", "ps"), ("lap_times", "laps"), ("qualifying", "q")))
+
+BACKFILL_DROPS_SQL = "SELECT file_date, CAST(sum(n) AS BIGINT) AS rows_in FROM (\n" + "\nUNION ALL\n".join(
+    f"SELECT file_date, count(*) AS n FROM {t} GROUP BY file_date"
+    for t in ("circuits", "races", "constructors", "drivers", "results", "pit_stops", "lap_times", "qualifying")
+) + "\n) GROUP BY file_date"
+
+FULL_RELOAD_SQL = f"""WITH {_LAYER},
+ps AS (SELECT DISTINCT raceId, driverId, stop FROM pit_stops),
+q AS (SELECT DISTINCT qualifyId, raceId FROM qualifying),
+top10 AS (SELECT DISTINCT res.driverId, res.raceId FROM res
+  JOIN drv ON res.driverId = drv.driverId JOIN con ON res.constructorId = con.constructorId
+  JOIN rac ON res.raceId = rac.raceId WHERE res.position <= 10)
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, (SELECT count(*) FROM {source}) AS rows"
+    for name, source in (
+        ("circuits", "cir"), ("races", "rac"), ("constructors", "con"), ("drivers", "drv"), ("results", "res"),
+        ("pit_stops", "ps"), ("lap_times", "laps"), ("qualifying", "q"), ("race_results", "race_results"),
+        ("driver_standings", "(SELECT DISTINCT race_year, driver_name, driver_nationality, team FROM race_results)"),
+        ("constructor_standings", "(SELECT DISTINCT race_year, team FROM race_results)"),
+        ("calculated_race_results", "top10")))

@@ -162,3 +162,13 @@ SELECT coalesce(t.driver_id, s.driver_id) AS driver_id,
   CASE WHEN t.driver_id IS NOT NULL AND s.driver_id IS NOT NULL THEN TIMESTAMP '2021-08-29 00:00:00' END
     AS updated_date
 FROM t FULL JOIN s ON t.driver_id = s.driver_id"""
+
+DRIVERS_MERGE_SCENARIO_SQL = """WITH d AS (SELECT DISTINCT driverId, dob, name.forename AS f, name.surname AS s FROM drivers
+           WHERE file_date = '2021-08-29'),
+ids AS (SELECT driverId, row_number() OVER (ORDER BY driverId) AS i
+        FROM (SELECT DISTINCT driverId FROM d WHERE driverId IS NOT NULL ORDER BY driverId LIMIT 20))
+SELECT driverId, dob, upper(f) AS forename, upper(s) AS surname,
+  CAST(CASE WHEN i <= 10 THEN '2021-03-28' WHEN i <= 15 THEN '2021-03-29' ELSE '2021-03-30' END AS DATE)
+    AS createdDate,
+  CAST(CASE WHEN i <= 5 THEN '2021-03-30' WHEN i <= 10 THEN '2021-03-29' END AS DATE) AS updatedDate
+FROM d JOIN ids USING (driverId)"""

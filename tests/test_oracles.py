@@ -65,6 +65,9 @@ CASES = [
     (versions.history_expire, versions.HISTORY_EXPIRE_SQL),
     (jobs.upsert_table, jobs.UPSERT_TABLE_SQL),
     (jobs.load_drop, jobs.LOAD_DROP_SQL),
+    (jobs.backfill_drops, jobs.BACKFILL_DROPS_SQL),
+    (jobs.full_reload, jobs.FULL_RELOAD_SQL),
+    (row_changes.drivers_merge_scenario, row_changes.DRIVERS_MERGE_SCENARIO_SQL),
     (row_changes.merge_columns, row_changes.MERGE_COLUMNS_SQL),
     (jobs.ingest_circuits, jobs.INGEST_CIRCUITS_SQL),
     (jobs.ingest_races, jobs.INGEST_RACES_SQL),
