@@ -414,3 +414,21 @@ r AS (SELECT raceId, count(*) FILTER (WHERE passed) AS passes FROM p GROUP BY ra
 SELECT rac.circuitId AS circuit_id, count(*) AS races, CAST(sum(r.passes) AS BIGINT) AS passes,
   avg(r.passes) AS passes_per_race
 FROM r JOIN rac ON r.raceId = rac.raceId GROUP BY rac.circuitId"""
+
+PIT_STOP_STRATEGY_SQL = f"""WITH {_LAYER},
+ps AS (SELECT DISTINCT raceId, driverId, lap FROM pit_stops QUALIFY row_number() OVER (
+         PARTITION BY raceId, driverId, stop ORDER BY file_date DESC) = 1),
+car AS (SELECT raceId, driverId, max(lap) AS last_lap, quantile_disc(milliseconds, 0.5) AS median_ms
+        FROM laps GROUP BY ALL),
+st AS (SELECT raceId, driverId, lap, lap - coalesce(lag(lap) OVER (PARTITION BY raceId, driverId ORDER BY lap), 0)
+         AS stint FROM ps),
+pl AS (SELECT m.raceId, m.driverId, sum(l.milliseconds) AS pit_laps_ms, count(*) AS pit_laps
+       FROM (SELECT raceId, driverId, lap AS x FROM ps UNION ALL SELECT raceId, driverId, lap + 1 FROM ps) m
+       JOIN laps l ON l.raceId = m.raceId AND l.driverId = m.driverId AND l.lap = m.x GROUP BY ALL),
+sm AS (SELECT raceId, driverId, count(*) AS stops, min(lap) AS first_stop_lap, max(lap) AS last_stop_lap,
+         max(stint) AS longest FROM st GROUP BY ALL)
+SELECT sm.raceId AS race_id, sm.driverId AS driver_id, sm.stops, sm.first_stop_lap,
+  CASE WHEN car.last_lap IS NULL THEN sm.longest ELSE greatest(sm.longest, car.last_lap - sm.last_stop_lap) END
+    AS longest_stint,
+  CAST(pl.pit_laps_ms - pl.pit_laps * car.median_ms AS BIGINT) AS pit_time_lost_ms
+FROM sm LEFT JOIN car USING (raceId, driverId) LEFT JOIN pl USING (raceId, driverId)"""
