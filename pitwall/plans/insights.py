@@ -432,3 +432,35 @@ SELECT sm.raceId AS race_id, sm.driverId AS driver_id, sm.stops, sm.first_stop_l
     AS longest_stint,
   CAST(pl.pit_laps_ms - pl.pit_laps * car.median_ms AS BIGINT) AS pit_time_lost_ms
 FROM sm LEFT JOIN car USING (raceId, driverId) LEFT JOIN pl USING (raceId, driverId)"""
+
+
+def stint_pace(spark: SparkSession, root: str) -> DataFrame:
+    """Laps and mean lap time per stint (the laps between pit stops) for every car and race.
+
+    A lap belongs to stint 1 + the number of the car's stops made on earlier
+    laps (the in-lap closes its stint). Stops and laps are merged into one
+    lap-ordered sequence per car, so the stint number is a running count, not
+    a join of every lap with every stop.
+    """
+    layer = _layer(spark, root)
+    laps = layer["lap_times"].select("race_id", "driver_id", "lap", "milliseconds", F.lit(0).alias("is_stop"))
+    stops = layer["pit_stops"].select("race_id", "driver_id", "lap").distinct().select(
+        "race_id", "driver_id", "lap", F.lit(None).cast("int").alias("milliseconds"), F.lit(1).alias("is_stop"))
+    w = Window.partitionBy("race_id", "driver_id").orderBy("lap", "is_stop").rowsBetween(
+        Window.unboundedPreceding, -1)
+    seq = laps.unionByName(stops).withColumn("stint", F.coalesce(F.sum("is_stop").over(w), F.lit(0)) + 1)
+    return seq.where(F.col("is_stop") == 0).groupBy("race_id", "driver_id", "stint").agg(
+        F.min("lap").alias("first_lap"), F.max("lap").alias("last_lap"), F.count(F.lit(1)).alias("laps"),
+        F.avg("milliseconds").alias("avg_lap_ms"))
+
+
+STINT_PACE_SQL = f"""WITH {_LAYER},
+ps AS (SELECT DISTINCT raceId, driverId, lap FROM pit_stops QUALIFY row_number() OVER (
+         PARTITION BY raceId, driverId, stop ORDER BY file_date DESC) = 1),
+s AS (SELECT l.raceId, l.driverId, l.lap, l.milliseconds,
+        CAST(1 + (SELECT count(*) FROM ps WHERE ps.raceId = l.raceId AND ps.driverId = l.driverId AND ps.lap < l.lap)
+             AS BIGINT) AS stint
+      FROM laps l)
+SELECT raceId AS race_id, driverId AS driver_id, stint, min(lap) AS first_lap, max(lap) AS last_lap,
+  count(*) AS laps, avg(milliseconds) AS avg_lap_ms
+FROM s GROUP BY ALL"""

@@ -29,6 +29,7 @@ CASES = [
     (insights.constructor_reliability, insights.CONSTRUCTOR_RELIABILITY_SQL),
     (insights.overtakes_per_circuit, insights.OVERTAKES_PER_CIRCUIT_SQL),
     (insights.pit_stop_strategy, insights.PIT_STOP_STRATEGY_SQL),
+    (insights.stint_pace, insights.STINT_PACE_SQL),
     (insights.circuit_lap_records, insights.CIRCUIT_LAP_RECORDS_SQL),
     (insights.position_changes, insights.POSITION_CHANGES_SQL),
     (insights.teammate_head_to_head, insights.TEAMMATE_HEAD_TO_HEAD_SQL),
