@@ -1,8 +1,8 @@
 """Web archives: WARC records packaged in ZIP files, written and read by Spark tasks.
 
-An archive is a ZIP file whose members are stored uncompressed: WARC data under
-``archive/`` and, per data member, an index under ``indexes/`` with one line per
-record. The reader never extracts: it parses the ZIP directory (with its ZIP64
+An archive is a ZIP file whose members are stored as they are: WARC data under
+``archive/``, in which each record is compressed by itself, and an index under
+``indexes/`` with one line per record. The reader never extracts: it parses the ZIP directory (with its ZIP64
 form for large archives), finds where the members lie, and reads single records
 by their byte range, so one archive of any size is shared by many tasks.
 """
@@ -10,6 +10,7 @@ by their byte range, so one archive of any size is shared by many tasks.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import json
 import struct
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from pitwall.llm.common import partitions_for, store
 from pitwall.session import fresh_folder
 
-DATA, INDEX = "archive/data.warc", "indexes/data.cdxj"
+DATA, INDEX = "archive/data.warc.gz", "indexes/data.cdxj"
 # Signatures and fixed layouts of the ZIP format.
 END, END64_LOCATOR, END64, ENTRY, LOCAL = b"PK\x05\x06", b"PK\x06\x07", b"PK\x06\x06", b"PK\x01\x02", b"PK\x03\x04"
 LONGEST_COMMENT = 65_535
@@ -166,13 +167,13 @@ def _append(data: zipfile.ZipExtFile, index: list[tuple[int, int]], at: int, pag
     payload = (text or "").encode()
     revisit = original is not None and original != page
     head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
-    record = _record([
+    record = gzip.compress(_record([
         ("WARC-Type", "revisit" if revisit else "response"), ("WARC-Record-ID", f"<urn:uuid:{uuid.uuid4()}>"),
         ("WARC-Date", "1970-01-01T00:00:00Z"), ("WARC-Target-URI", url and url.replace("\r", "%0D").replace("\n", "%0A")),
         ("WARC-Payload-Digest", "sha1:" + digest_of(payload)), ("Content-Type", "application/http;msgtype=response"),
         ("WARC-Profile", "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest" if revisit else None),
         ("Page-ID", page), ("Refers-To-Page-ID", original if revisit else None),
-    ], head if revisit else head + payload)
+    ], head if revisit else head + payload), 3, mtime=0)
     data.write(record)
     index.append((at, len(record)))
     return at + len(record)
@@ -214,7 +215,7 @@ def read_archives(archives: DataFrame, id_type: str = "bigint") -> DataFrame:
             for path, start, size in zip(*(c.to_pylist() for c in batch.columns)):
                 if path != opened:
                     file, opened = _open(path), path
-                fields, full, payload = parse_record(_read(file, start, size))
+                fields, full, payload = parse_record(gzip.decompress(_read(file, start, size)))
                 digest, revisit = fields["WARC-Payload-Digest"].removeprefix("sha1:"), fields["WARC-Type"] == "revisit"
                 if not revisit and (len(payload) != full or digest_of(payload) != digest):
                     raise ValueError(f"damaged record at {start} of {path}")
