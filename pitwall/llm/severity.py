@@ -8,7 +8,7 @@ Features are the words of a text and their openings (inflected forms share
 them), each counted by how many words carry it on a logarithmic scale, so a few
 insults weigh the same in a note and in a book. Only features that tell labelled
 toxic documents from the others take part; they are chosen by a log-likelihood
-ratio over counts that Spark gathers from all labelled documents.
+ratio over the labelled documents.
 """
 
 from __future__ import annotations
@@ -24,9 +24,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.llm.common import store
+
 WORD = re.compile(r"[^\W\d_]+")
 OPENINGS = (5, 6, 7)
-# Bounds of what the driver fits on: features, and labelled documents with any of them or without.
+# Bounds of what is fitted on: features, and labelled documents.
 MAX_FEATURES = 2000
 MAX_SAMPLE = 20_000
 # A feature must occur in so many labelled documents, with such a log-likelihood ratio (p < 0.0001).
@@ -130,13 +132,13 @@ def fit_severity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
 
     ``labels`` has the id and ``toxic`` (0 or 1; rows with NULL are left out).
     Toxic documents with more telling words than the median toxic document are
-    graded severe. At most ``MAX_SAMPLE`` labelled documents,
-    chosen by a hash of the id, reach the driver, as counts of the telling
-    features. Without both kinds of label every document is harmless.
+    graded severe. ``MAX_SAMPLE`` labels at most take part, chosen by a hash of
+    the id, so that documents meet them without being moved. Without both kinds of label every document is harmless.
     """
     known = labels.where("toxic IS NOT NULL").groupBy(id_column).agg((F.max("toxic") > 0).alias("toxic"))
-    labelled = docs.select(F.col(id_column), F.col(text_column).alias("text")).join(known, id_column).select(
-        F.xxhash64(id_column).alias("pick"), "text", "toxic")
+    known = F.broadcast(known.orderBy(F.xxhash64(id_column), id_column).limit(MAX_SAMPLE))
+    labelled = store(docs.select(F.col(id_column), F.col(text_column).alias("text")).join(known, id_column).select(
+        F.xxhash64(id_column).alias("pick"), "text", "toxic"), "labelled")
     names = telling_features(labelled)
     if not names:
         return OrdinalModel({}, (30.0, 31.0))
