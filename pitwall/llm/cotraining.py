@@ -150,11 +150,12 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", t
                 metadata: tuple[str, ...] = METADATA) -> QualityModel | None:
     """Learn from ``labels`` (id and ``quality``, 0 or 1; NULL is left out) and unlabelled documents.
 
-    At most ``MAX_LABELLED`` and ``MAX_POOL`` documents, chosen by a hash of the
-    id, reach the driver, as hashed features. Returns None where the labels do
+    At most ``MAX_LABELLED`` labels and about ``MAX_POOL`` other documents, chosen
+    by hash, reach the driver, as hashed features. Returns None where the labels do
     not have both kinds.
     """
     known = labels.where("quality IS NOT NULL").groupBy(id_column).agg((F.min("quality") > 0).alias("_good"))
+    known = F.broadcast(known.orderBy(F.xxhash64(id_column), id_column).limit(MAX_LABELLED))
     marked = _views(docs, text_column, metadata).join(known, id_column, "left")
     narrow = marked.select(F.xxhash64(id_column, "_text").alias("pick"), "_good", "_text", "_metadata")
 
@@ -170,11 +171,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", t
     count = {r["_good"]: r["count"] for r in total}
     if not count.get(True) or not count.get(False):
         return None
-    # A hash below the cut takes the wanted number on average; twice that many never come.
-    cut = lambda wanted, there: int(min(1.0, wanted / max(there, 1)) * (2 ** 62)) - 1
-    shade = F.col("pick").bitwiseAND(F.lit((1 << 62) - 1))
-    wanted = F.when(F.col("_good").isNull(), shade <= cut(MAX_POOL * 0.9, count.get(None, 0))).otherwise(
-        shade <= cut(MAX_LABELLED * 0.9, count[True] + count[False]))
+    # Hashes below this share of their range pick the pool.
+    share = min(1.0, 0.9 * MAX_POOL / max(count.get(None, 0), 1))
+    wanted = F.col("_good").isNotNull() | (F.col("pick").bitwiseAND(F.lit((1 << 62) - 1)) <= int(share * 2 ** 62))
     rows = narrow.where(wanted).mapInArrow(run, "pick bigint, good boolean, text map<int,double>, metadata map<int,double>")
     rows = rows.orderBy(F.isnull("good"), "pick").limit(MAX_LABELLED + MAX_POOL).toArrow()
     good = rows.column("good").to_pylist()
