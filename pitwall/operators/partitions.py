@@ -10,6 +10,7 @@ from __future__ import annotations
 import threading
 from collections.abc import Sequence
 from contextlib import contextmanager
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,46 +84,34 @@ def upsert(spark: SparkSession, batch: DataFrame, table: str, keys: Sequence[str
         _aligned(merged, stored.columns).write.insertInto(table, overwrite=True)
 
 
-# Above this many touched partitions, prune with a semi join instead of a literal list.
-MAX_LISTED_PARTITIONS = 10_000
+# Partitions named in one DROP statement.
+DROPPED_AT_ONCE = 500
 
 
 def touched_rows(stored: DataFrame, batch: DataFrame, partition_by: str) -> DataFrame:
-    """Stored rows in the partitions a batch touches, pruned at the scan.
+    """Stored rows in the partitions a batch touches, NULL included.
 
-    A drop touches few partitions (its races), so the distinct values are
-    listed on the driver as literals the file listing prunes on; past a cap,
-    a semi join (dynamic partition pruning) takes over.
+    One semi join on plain equality, from which Spark prunes the scan to those
+    partitions at run time, whatever their number.
     """
-    touched = batch.select(partition_by).distinct()
-    values = [r[0] for r in touched.limit(MAX_LISTED_PARTITIONS + 1).collect()]
-    if len(values) > MAX_LISTED_PARTITIONS:
-        return stored.join(touched, F.col(partition_by).eqNullSafe(touched[partition_by]), "left_semi")
-    known = [v for v in values if v is not None]
-    hit = F.col(partition_by).isin(known) if known else F.lit(False)
-    if len(known) < len(values):  # the NULL partition is touched too
-        hit = hit | F.col(partition_by).isNull()
-    return stored.where(hit)
+    touched = batch.select(F.col(partition_by).alias("_touched")).distinct()
+    rows = stored.join(touched, F.col(partition_by) == F.col("_touched"), "left_semi")
+    if batch.where(F.col(partition_by).isNull()).take(1):
+        rows = rows.unionByName(stored.where(F.col(partition_by).isNull()))
+    return rows
 
 
 def drop_partitions_append(spark: SparkSession, batch: DataFrame, table: str, partition_by: str) -> None:
-    """Drop every partition the batch holds (files included), then append the batch.
+    """Drop every partition the batch holds (files and NULL included), then append the batch.
 
-    The partitions are named in the DDL, so their values are listed on the
-    driver; a drop holds few races. Past the listing cap the same end state
-    is reached with a dynamic partition overwrite, which replaces exactly the
-    partitions the batch holds.
+    The partitions are named in the DDL, some hundreds per statement.
     """
     if not spark.catalog.tableExists(table):
         write_snapshot(batch, table, partition_by)
         return
-    values = [r[0] for r in batch.select(partition_by).distinct().limit(MAX_LISTED_PARTITIONS + 1).collect()]
-    if len(values) > MAX_LISTED_PARTITIONS:
-        overwrite_partitions(spark, batch, table, partition_by)
-        return
-    specs = ", ".join(f"PARTITION ({partition_by} = {int(v)})" for v in values if v is not None)
-    if specs:
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs} PURGE")
+    values = batch.select(partition_by).distinct().toLocalIterator()
+    while specs := [f"PARTITION ({partition_by} = {'NULL' if v is None else int(v)})" for v, in islice(values, DROPPED_AT_ONCE)]:
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(specs)} PURGE")
     _aligned(batch, spark.table(table).columns).write.insertInto(table, overwrite=False)
 
 
@@ -136,7 +125,3 @@ def drop_database(spark: SparkSession, name: str) -> None:
 
 def table_rows(spark: SparkSession, table: str) -> int:
     return spark.table(table).count() if spark.catalog.tableExists(table) else 0
-
-
-def partition_values(df: DataFrame, column: str) -> DataFrame:
-    return df.select(F.col(column)).distinct()

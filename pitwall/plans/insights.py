@@ -213,7 +213,7 @@ def approx_lap_time_quantiles(spark: SparkSession, root: str, accuracy: int = 10
         "circuit_id", "laps", F.col("q")[0].cast("int").alias("p50_ms"), F.col("q")[1].cast("int").alias("p90_ms"))
 
 
-def approx_distinct_drivers(spark: SparkSession, root: str, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_drivers(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct drivers with laps per season."""
     layer = _layer(spark, root)
     laps = layer["lap_times"].select("race_id", "driver_id").join(_race_info(layer, "race_year"), "race_id")
@@ -339,7 +339,7 @@ def pit_stop_strategy(spark: SparkSession, root: str) -> DataFrame:
     in_out = (marks.select("race_id", "driver_id", F.explode(F.array(F.col("lap"), F.col("lap") + 1)).alias("lap"))
               .join(laps, ["race_id", "driver_id", "lap"]))
     lost = in_out.groupBy("race_id", "driver_id").agg(F.sum("milliseconds").alias("pit_laps_ms"),
-                                                       F.count(F.lit(1)).alias("pit_laps"))
+                                                       F.count("milliseconds").alias("pit_laps"))
     summary = stints.groupBy("race_id", "driver_id").agg(
         F.count(F.lit(1)).alias("stops"), F.min("lap").alias("first_stop_lap"),
         F.max("lap").alias("last_stop_lap"), F.max("stint").alias("longest_stint"))
@@ -422,7 +422,7 @@ car AS (SELECT raceId, driverId, max(lap) AS last_lap, quantile_disc(millisecond
         FROM laps GROUP BY ALL),
 st AS (SELECT raceId, driverId, lap, lap - coalesce(lag(lap) OVER (PARTITION BY raceId, driverId ORDER BY lap), 0)
          AS stint FROM ps),
-pl AS (SELECT m.raceId, m.driverId, sum(l.milliseconds) AS pit_laps_ms, count(*) AS pit_laps
+pl AS (SELECT m.raceId, m.driverId, sum(l.milliseconds) AS pit_laps_ms, count(l.milliseconds) AS pit_laps
        FROM (SELECT raceId, driverId, lap AS x FROM ps UNION ALL SELECT raceId, driverId, lap + 1 FROM ps) m
        JOIN laps l ON l.raceId = m.raceId AND l.driverId = m.driverId AND l.lap = m.x GROUP BY ALL),
 sm AS (SELECT raceId, driverId, count(*) AS stops, min(lap) AS first_stop_lap, max(lap) AS last_stop_lap,

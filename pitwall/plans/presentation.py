@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import drop_midnight
-from pitwall.operators.joins import bounded_broadcast
 from pitwall.operators.ranking import rank_within
 
 RACE_RESULT_COLUMNS = (
@@ -41,7 +40,7 @@ def race_results(results: DataFrame, races: DataFrame, circuits: DataFrame, driv
     race_info = races.select(
         "race_id", "race_year", F.col("name").alias("race_name"),
         F.col("race_timestamp").alias("race_date"), "circuit_id",
-    ).join(bounded_broadcast(circuits.select("circuit_id", F.col("location").alias("circuit_location"))),
+    ).join(circuits.select("circuit_id", F.col("location").alias("circuit_location")),
            "circuit_id")
     driver_info = drivers.select(
         "driver_id", F.col("name").alias("driver_name"), F.col("number").alias("driver_number"),
@@ -53,7 +52,7 @@ def race_results(results: DataFrame, races: DataFrame, circuits: DataFrame, driv
                        F.col("time").alias("race_time"), "points", "position", "file_date")
         .join(race_info, "race_id")
         .join(driver_info, "driver_id")
-        .join(bounded_broadcast(team_info), "constructor_id")
+        .join(team_info, "constructor_id")
     )
     return joined.select(*[c for c in RACE_RESULT_COLUMNS if c != "created_date"],
                          _ts(now).alias("created_date"))

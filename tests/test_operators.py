@@ -177,3 +177,20 @@ def test_grouped_rank_with_a_hot_group_split_over_partitions(spark):
     got = {r.id: r.rank for r in grouped_rank(df, ["g"], "v").collect()}
     for i, g, v in rows:
         assert got[i] == 1 + sum(1 for _, g2, v2 in rows if g2 == g and v2 > v)
+
+
+def test_repeated_reload_does_not_double_partitions(spark, monkeypatch):
+    """Partitions, the NULL one included, are dropped in several statements and then appended once."""
+    from pitwall.operators import partitions as W
+    from pitwall.session import fresh_folder, fresh_name
+
+    monkeypatch.setattr(W, "DROPPED_AT_ONCE", 2)
+    db = fresh_name("reload")
+    W.create_database(spark, db, fresh_folder(spark, "reload"))
+    rows = [(i, i % 5 or None) for i in range(20)]
+    batch = spark.createDataFrame(rows, "k long, p long")
+    for _ in range(3):
+        W.drop_partitions_append(spark, batch, f"{db}.t", "p")
+    assert sorted(tuple(r) for r in spark.table(f"{db}.t").select("k", "p").collect()) == sorted(rows)
+    W.upsert(spark, spark.createDataFrame([(0, None), (1, 1), (30, 2)], "k long, p long"), f"{db}.t", ["k"], "p")
+    assert spark.table(f"{db}.t").count() == 21
