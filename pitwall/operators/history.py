@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType, TimestampType, StringType
@@ -149,7 +150,9 @@ class HistoryTable:
 
     def _write_version(self, closed: DataFrame | None, open_after: DataFrame, version: int) -> None:
         if closed is not None:
-            closed.write.mode("append").partitionBy(VALID_TO).parquet(f"{self.path}/closed")
+            # Replaces what a stopped attempt at the same version has left.
+            closed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(VALID_TO).parquet(
+                f"{self.path}/closed")
         open_after.drop(VALID_TO).write.mode("overwrite").parquet(f"{self.path}/open/version={version}")
 
     def loads(self) -> DataFrame:
@@ -172,7 +175,9 @@ class HistoryTable:
     def _closed(self) -> DataFrame | None:
         try:
             closed = self.spark.read.parquet(f"{self.path}/closed")
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":  # nothing was closed yet
+                raise
             return None
         return closed.withColumn(VALID_TO, F.col(VALID_TO).cast("int"))
 

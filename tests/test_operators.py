@@ -194,3 +194,17 @@ def test_repeated_reload_does_not_double_partitions(spark, monkeypatch):
     assert sorted(tuple(r) for r in spark.table(f"{db}.t").select("k", "p").collect()) == sorted(rows)
     W.upsert(spark, spark.createDataFrame([(0, None), (1, 1), (30, 2)], "k long, p long"), f"{db}.t", ["k"], "p")
     assert spark.table(f"{db}.t").count() == 21
+
+
+def test_repeated_record_after_a_stop_keeps_rows_single(spark, tmp_path, monkeypatch):
+    from pitwall.operators.history import HistoryTable
+
+    table = HistoryTable(spark, str(tmp_path / "history"), ["k"])
+    rows = lambda v: spark.createDataFrame([(1, v), (2, "same")], "k long, v string")
+    table.start(rows("a"), "2021-01-01 00:00:00")
+    with monkeypatch.context() as stopped:
+        stopped.setattr(HistoryTable, "_append_loads", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            table.record(rows("b"), "2021-01-02 00:00:00")
+    table.record(rows("b"), "2021-01-02 00:00:00")
+    assert sorted(r.v for r in table.rows().collect()) == ["a", "b", "same"]
