@@ -21,8 +21,8 @@ class DuplicateSourceKeys(ValueError):
 
 
 def check_unique_keys(source: DataFrame, keys: Sequence[str]) -> None:
-    """Fail when any key holds two different rows (identical repeats are fine)."""
-    dup = source.distinct().groupBy(*keys).count().where(F.col("count") > 1)
+    """Fail when any key holds two different rows (identical repeats are fine; a key with a NULL matches nothing)."""
+    dup = source.dropna(subset=list(keys)).distinct().groupBy(*keys).count().where(F.col("count") > 1)
     if dup.limit(1).count():
         raise DuplicateSourceKeys(f"merge source has several rows for a key on {list(keys)}")
 

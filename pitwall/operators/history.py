@@ -15,11 +15,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType, TimestampType, StringType
 
+from pitwall.sources.raw import read_if_written
+
 VALID_FROM, VALID_TO = "valid_from", "valid_to"
 MIN_RETENTION_HOURS = 168
 
@@ -117,15 +118,19 @@ def history_summary(history: DataFrame, loads: DataFrame) -> DataFrame:
                     F.coalesce("rows_closed", F.lit(0)).cast("long").alias("rows_closed")))
 
 
+def _cutoff(now, hours: int, force: bool) -> Column:
+    if hours < MIN_RETENTION_HOURS and not force:
+        raise ValueError(f"retention of {hours} hours is under {MIN_RETENTION_HOURS}; pass force=True")
+    return _ts(now) - F.make_interval(hours=F.lit(hours))
+
+
 def history_expire(history: DataFrame, loads: DataFrame, now, hours: int = MIN_RETENTION_HOURS,
                    force: bool = False) -> tuple[DataFrame, DataFrame]:
     """Drop rows superseded before the retention window: (remaining rows, versions no longer readable).
 
     Current rows always stay. A window under 168 hours is refused unless forced.
     """
-    if hours < MIN_RETENTION_HOURS and not force:
-        raise ValueError(f"retention of {hours} hours is under {MIN_RETENTION_HOURS}; pass force=True")
-    cutoff = _ts(now) - F.make_interval(hours=F.lit(hours))
+    cutoff = _cutoff(now, hours, force)
     closed_at = loads.select(F.col("version").alias(VALID_TO), F.col("loaded_at").alias("__closed_at"))
     tagged = history.join(F.broadcast(closed_at), VALID_TO, "left")
     gone = F.col(VALID_TO).isNotNull() & (F.col("__closed_at") < cutoff)
@@ -158,11 +163,10 @@ class HistoryTable:
     def loads(self) -> DataFrame:
         """version, loaded_at, operation, retained (False once expiry removed rows of it)."""
         loads = self.spark.read.schema(LOADS_SCHEMA).parquet(f"{self.path}/loads")
-        try:
-            expired = self.spark.read.parquet(f"{self.path}/expired").select("version").distinct()
-        except Exception:
+        expired = read_if_written(self.spark, f"{self.path}/expired")
+        if expired is None:
             return loads.withColumn("retained", F.lit(True))
-        return (loads.join(expired.withColumn("__gone", F.lit(True)), "version", "left")
+        return (loads.join(expired.distinct().withColumn("__gone", F.lit(True)), "version", "left")
                 .withColumn("retained", F.col("__gone").isNull()).drop("__gone"))
 
     def current_version(self) -> int:
@@ -173,13 +177,17 @@ class HistoryTable:
                 .withColumn(VALID_TO, F.lit(None).cast("int")))
 
     def _closed(self) -> DataFrame | None:
-        try:
-            closed = self.spark.read.parquet(f"{self.path}/closed")
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":  # nothing was closed yet
-                raise
+        """Closed rows, without those that expiry removed."""
+        closed = read_if_written(self.spark, f"{self.path}/closed")
+        if closed is None:
             return None
-        return closed.withColumn(VALID_TO, F.col(VALID_TO).cast("int"))
+        closed = closed.withColumn(VALID_TO, F.col(VALID_TO).cast("int"))
+        dropped = read_if_written(self.spark, f"{self.path}/dropped")
+        if dropped is None:
+            return closed
+        # One row per load at most.
+        dropped = F.broadcast(dropped.select(F.col("version").alias(VALID_TO)).distinct())
+        return closed.join(dropped, VALID_TO, "left_anti").select(*closed.columns)
 
     # -- writes ------------------------------------------------------------
     def start(self, df: DataFrame, loaded_at, version: int = 0, operation: str = "CREATE") -> None:
@@ -205,27 +213,24 @@ class HistoryTable:
         return self.record(now_rows.unionByName(back), loaded_at, "RESTORE")
 
     def expire(self, now, hours: int = MIN_RETENTION_HOURS, force: bool = False) -> DataFrame:
-        """Hide rows superseded before the window; mark versions that lost rows unreadable."""
-        remaining, lost = history_expire(self.rows(), self.loads(), now, hours, force)
+        """Remove rows superseded before the window from all later reads; return those that remain.
+
+        Versions that lose rows are marked unreadable first, so a stopped run
+        never leaves a version readable with rows missing.
+        """
+        loads = self.loads()
+        _, lost = history_expire(self.rows(), loads, now, hours, force)
         lost.write.mode("append").parquet(f"{self.path}/expired")
-        return remaining
+        closings = loads.where(F.col("loaded_at") < _cutoff(now, hours, force)).select("version")
+        closings.write.mode("append").parquet(f"{self.path}/dropped")
+        return self.rows()
 
     # -- reads -------------------------------------------------------------
     def rows(self) -> DataFrame:
         """Every history row that is still retained."""
         open_rows = self._open(self.current_version())
         closed = self._closed()
-        rows = open_rows if closed is None else closed.unionByName(open_rows)
-        try:
-            expired = self.spark.read.parquet(f"{self.path}/expired").select(
-                F.col("version").alias("__v")).distinct()
-        except Exception:
-            return rows
-        # A row is hidden once any version it was valid in was expired and it is closed.
-        hidden = (rows.where(F.col(VALID_TO).isNotNull())
-                  .join(F.broadcast(expired), (F.col("__v") >= F.col(VALID_FROM)) & (F.col("__v") < F.col(VALID_TO)),
-                        "left_semi"))
-        return rows.join(hidden.select(*self.keys, VALID_FROM), [*self.keys, VALID_FROM], "left_anti")
+        return open_rows if closed is None else closed.unionByName(open_rows)
 
     def as_of_version(self, version: int) -> DataFrame:
         """The table as it was at ``version``; an unknown or expired version is an error."""

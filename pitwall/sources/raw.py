@@ -13,6 +13,7 @@ Both give the same columns: the raw ones plus ``file_date``.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +25,21 @@ def read_raw_table(spark: SparkSession, root: str, dataset: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{dataset}.parquet")
 
 
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet data under ``path``, or None where nothing has been written yet.
+
+    Any other read error is raised: taking it for missing data would let a
+    later write replace rows that are there.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        # A partitioned write without rows leaves a folder that holds no data file.
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def raw_tables(spark: SparkSession, root: str, names=DATASETS) -> dict[str, DataFrame]:
     """The raw history tables of the given datasets, by name."""
     return {name: read_raw_table(spark, root, name) for name in names}

@@ -144,6 +144,7 @@ def test_stored_expiry_matches_one_pass_and_marks_versions(spark, tmp_path):
         table.expire(dt.datetime(2021, 2, 1), hours=24)
     now = dt.datetime(2021, 1, 23)  # 168 h before is Jan 16: rows closed at versions 1 and 2 go
     remaining = sorted(tuple(r) for r in table.expire(now).collect())
+    assert sorted(tuple(r) for r in table.rows().collect()) == remaining
     versions = spark.createDataFrame(rows, "version int, k long, x string")
     history = H.history_from_versions(versions, ["k"])
     loads = table.loads().select("version", "loaded_at")
@@ -208,3 +209,37 @@ def test_repeated_record_after_a_stop_keeps_rows_single(spark, tmp_path, monkeyp
             table.record(rows("b"), "2021-01-02 00:00:00")
     table.record(rows("b"), "2021-01-02 00:00:00")
     assert sorted(r.v for r in table.rows().collect()) == ["a", "b", "same"]
+
+
+def test_stored_rows_after_expiry_keep_what_closed_later(spark, tmp_path):
+    table = H.HistoryTable(spark, str(tmp_path / "h"), ["k"])
+    table.start(spark.createDataFrame([(1, "a"), (2, "b")], "k long, x string"), dt.datetime(2021, 1, 1))
+    table.record(spark.createDataFrame([(1, "a"), (2, "b")], "k long, x string"), dt.datetime(2021, 1, 2))
+    assert table.rows().count() == 2  # nothing has closed yet
+    table.record(spark.createDataFrame([(1, "a"), (2, "c")], "k long, x string"), dt.datetime(2021, 1, 3))
+    table.record(spark.createDataFrame([(1, "z"), (2, "c")], "k long, x string"), dt.datetime(2021, 2, 1))
+    expected = [(1, "a", 0, 3), (1, "z", 3, None), (2, "c", 2, None)]
+    key = lambda r: r[:2]
+    assert sorted((tuple(r) for r in table.expire(dt.datetime(2021, 2, 1)).collect()), key=key) == expected
+    assert sorted((tuple(r) for r in table.rows().collect()), key=key) == expected
+    assert table.rows().columns == ["k", "x", "valid_from", "valid_to"]
+    assert sorted(tuple(r) for r in table.as_of_version(2).collect()) == [(1, "a"), (2, "c")]
+
+
+def test_only_a_missing_path_counts_as_nothing_written(spark, tmp_path):
+    from pitwall.sources.raw import read_if_written
+
+    assert read_if_written(spark, str(tmp_path / "none")) is None
+    broken = tmp_path / "broken"
+    broken.mkdir()
+    (broken / "part-0.parquet").write_bytes(b"made up for this test: not a Parquet file")
+    with pytest.raises(Exception):
+        read_if_written(spark, str(broken))
+
+
+def test_merge_accepts_several_source_rows_without_a_key(spark):
+    from pitwall.operators.changes import merge_upsert
+
+    rows = lambda *r: spark.createDataFrame(list(r), "k long, x string")
+    merged = merge_upsert(rows((1, "a"), (None, "old")), rows((1, "b"), (None, "c"), (None, "d")), ["k"])
+    assert sorted(r.x for r in merged.collect()) == ["b", "c", "d", "old"]
