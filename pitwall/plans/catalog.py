@@ -31,8 +31,8 @@ def race_results_views(spark: SparkSession, root: str, season: int = 2018) -> Da
         f"v_{name}")
     spark.sql(season_sql, args={"t": f"{db}.race_results", "season": season}).createOrReplaceGlobalTempView(
         f"gv_{name}")
-    spark.sql(f"CREATE OR REPLACE VIEW {db}.pv_{name} AS SELECT * FROM {db}.race_results "
-              f"WHERE race_year = {int(season)}")
+    spark.sql(f"CREATE OR REPLACE VIEW {db}.pv_{name} AS SELECT * FROM {db}.race_results WHERE race_year = :season",
+              args={"season": season})
     return spark.table(f"{db}.pv_{name}")
 
 
@@ -89,29 +89,43 @@ def _bronze(spark: SparkSession, root: str, file_date: str):
     return drivers, results
 
 
+def _stored(rows: DataFrame, table: str) -> DataFrame:
+    """``rows`` as a managed table, rebuilt on each run."""
+    W.write_snapshot(rows, table)
+    return rows.sparkSession.table(table)
+
+
+def _new_layers(spark: SparkSession, *layers: str) -> list[str]:
+    """New databases, one per layer, in a folder of their own."""
+    name = fresh_name("medallion")
+    base = fresh_folder(spark, name)
+    for layer in layers:
+        W.create_database(spark, f"{name}_{layer}", f"{base}/{layer}")
+    return [f"{name}_{layer}" for layer in layers]
+
+
 def silver_drivers(spark: SparkSession, root: str, file_date: str = LAST_DROP) -> DataFrame:
+    """The stored silver table of one drop's drivers."""
     drivers, _ = _bronze(spark, root, file_date)
-    return silver_drivers_of(drivers, f"{file_date} 00:00:00")
+    silver, = _new_layers(spark, "silver")
+    return _stored(silver_drivers_of(drivers, f"{file_date} 00:00:00"), f"{silver}.drivers")
 
 
 def silver_results(spark: SparkSession, root: str, file_date: str = LAST_DROP) -> DataFrame:
+    """The stored silver table of all results up to a drop."""
     _, results = _bronze(spark, root, file_date)
-    return silver_results_of(results, f"{file_date} 00:00:00")
+    silver, = _new_layers(spark, "silver")
+    return _stored(silver_results_of(results, f"{file_date} 00:00:00"), f"{silver}.results")
 
 
 def gold_driver_wins(spark: SparkSession, root: str, file_date: str = LAST_DROP) -> DataFrame:
     """Builds and stores the silver tables, then the gold wins table from them."""
     drivers, results = _bronze(spark, root, file_date)
-    db = fresh_name("medallion")
-    base = fresh_folder(spark, db)
-    for layer in ("silver", "gold"):
-        W.create_database(spark, f"{db}_{layer}", f"{base}/{layer}")
+    silver, gold = _new_layers(spark, "silver", "gold")
     now = f"{file_date} 00:00:00"
-    W.write_snapshot(silver_drivers_of(drivers, now), f"{db}_silver.drivers")
-    W.write_snapshot(silver_results_of(results, now), f"{db}_silver.results")
-    gold = gold_driver_wins_of(spark.table(f"{db}_silver.drivers"), spark.table(f"{db}_silver.results"))
-    W.write_snapshot(gold, f"{db}_gold.driver_wins")
-    return spark.table(f"{db}_gold.driver_wins")
+    wins = gold_driver_wins_of(_stored(silver_drivers_of(drivers, now), f"{silver}.drivers"),
+                               _stored(silver_results_of(results, now), f"{silver}.results"))
+    return _stored(wins, f"{gold}.driver_wins")
 
 
 # DuckDB oracles over the raw tables, for tests.

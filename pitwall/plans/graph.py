@@ -61,8 +61,8 @@ def driver_rank_scores(results: DataFrame, tolerance: float = 1e-12, max_iterati
                                   F.coalesce(F.sum(F.when(F.col("w") == 0, F.col("s"))), F.lit(0.0))).first()
         scores = new.drop("old")
         if delta < tolerance:
-            break
-    return scores.select("driver_id", F.col("s").alias("score"))
+            return scores.select("driver_id", F.col("s").alias("score"))
+    raise RuntimeError(f"scores still change by {delta} after {max_iterations} iterations")
 
 
 def driver_rank_graph(spark: SparkSession, root: str) -> DataFrame:

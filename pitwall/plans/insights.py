@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import duration_ms, lap_time_ms
-from pitwall.operators.ranking import global_rank, grouped_rank
+from pitwall.operators.ranking import global_rank, grouped_rank, ranked_at_most
 from pitwall.plans.processed import ProcessedLayer
 from pitwall.session import use_utc
 from pitwall.plans.processed import PROCESSED_LAYER_SQL as _LAYER
@@ -199,7 +199,7 @@ def top_scorers_with_ties(spark: SparkSession, root: str, k: int = 10) -> DataFr
     """Drivers ranked k or better by career points, everyone tied at the cut included."""
     totals = _layer(spark, root)["results"].groupBy("driver_id").agg(
         F.sum("points").cast("double").alias("total_points"))
-    return global_rank(totals, ["total_points"]).where(F.col("rank") <= k).select(
+    return global_rank(ranked_at_most(totals, "total_points", k), ["total_points"]).where(F.col("rank") <= k).select(
         "driver_id", "total_points", "rank")
 
 

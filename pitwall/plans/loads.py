@@ -218,7 +218,7 @@ class Lakehouse:
     def _processed(self) -> dict[str, DataFrame]:
         return {d: self.read(d) for d in DATASETS}
 
-    def _replace_races(self, rows: DataFrame) -> None:
+    def replace_races(self, rows: DataFrame) -> None:
         """Store race results by replacing every race the rows contain."""
         table = self.table("race_results")
         rows = rows.withColumn("race_block", race_block())
@@ -243,9 +243,12 @@ class Lakehouse:
                                        _now(now))
         for name, build in (("driver_standings", pres.driver_standings),
                             ("constructor_standings", pres.constructor_standings)):
-            table = build(everything)
-            cols = [c for c in table.columns if c != "race_year"] + ["race_year"]
-            W.overwrite_partitions(self.spark, table.select(*cols), self.table(name), "race_year")
+            self.replace_seasons(name, build(everything))
+
+    def replace_seasons(self, name: str, standings: DataFrame) -> None:
+        """Store standings by replacing every season they contain."""
+        cols = [c for c in standings.columns if c != "race_year"] + ["race_year"]
+        W.overwrite_partitions(self.spark, standings.select(*cols), self.table(name), "race_year")
 
     def merge_calculated(self, file_date: str, now) -> None:
         """Merge one drop's rescored top-ten finishes: update values on match, insert new keys."""
@@ -282,7 +285,7 @@ class Lakehouse:
 
     def _replace_races_for(self, file_date: str, now) -> None:
         p = self._processed()
-        self._replace_races(pres.race_results(p["results"], p["races"], p["circuits"], p["drivers"],
+        self.replace_races(pres.race_results(p["results"], p["races"], p["circuits"], p["drivers"],
                                               p["constructors"], _now(now), file_date))
 
     def presentation_counts(self) -> DataFrame:

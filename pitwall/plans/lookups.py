@@ -42,7 +42,7 @@ def circuits_races_full(spark: SparkSession, root: str) -> DataFrame:
 def drivers_with_results(spark: SparkSession, root: str) -> DataFrame:
     """Drivers with at least one result in any drop, each listed once (a semi join)."""
     drivers = _snapshot(spark, root, "drivers")
-    results = read_raw_table(spark, root, "results").select("driverId")
+    results = read_raw_table(spark, root, "results").select("driverId").distinct()
     return drivers.join(results, "driverId", "left_semi").select(
         F.col("driverId").alias("driver_id"), F.col("driverRef").alias("driver_ref"), "nationality")
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pitwall.plans import dominance as dom
 from pitwall.plans import presentation as pres
+from pitwall.plans.loads import Lakehouse
 from pitwall.plans.processed import ProcessedLayer, dimension_at_drops, drop_batches
 from pitwall.session import use_utc
 from pitwall.plans.processed import PROCESSED_LAYER_SQL as _LAYER
@@ -38,18 +39,27 @@ def last_drop(layer: ProcessedLayer) -> str:
 
 
 def race_results(spark: SparkSession, root: str) -> DataFrame:
-    """Wide race results for every drop; ``created_date`` is the last drop's run time."""
-    return all_race_results(_layer(spark, root))
+    """Wide race results for every drop, stored race by race; ``created_date`` is the last drop's run time."""
+    rows, lake = all_race_results(_layer(spark, root)), Lakehouse(spark)
+    lake.replace_races(rows)
+    return lake.read("race_results")
+
+
+def _stored_standings(spark: SparkSession, name: str, standings: DataFrame) -> DataFrame:
+    lake = Lakehouse(spark)
+    lake.replace_seasons(name, standings)
+    return lake.read(name).select(*standings.columns)
 
 
 def driver_standings(spark: SparkSession, root: str) -> DataFrame:
-    """Season standings per driver and team from every drop's race results."""
-    return pres.driver_standings(all_race_results(_layer(spark, root)))
+    """Season standings per driver and team from every drop's race results, stored by season."""
+    return _stored_standings(spark, "driver_standings", pres.driver_standings(all_race_results(_layer(spark, root))))
 
 
 def constructor_standings(spark: SparkSession, root: str) -> DataFrame:
-    """Season standings per team from every drop's race results."""
-    return pres.constructor_standings(all_race_results(_layer(spark, root)))
+    """Season standings per team from every drop's race results, stored by season."""
+    return _stored_standings(spark, "constructor_standings",
+                             pres.constructor_standings(all_race_results(_layer(spark, root))))
 
 
 def season_summary(spark: SparkSession, root: str, first_year: int = 2019, last_year: int = 2020) -> DataFrame:

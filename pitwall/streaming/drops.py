@@ -1,6 +1,6 @@
 """Keyed state from a stream of drops, kept in a stored table.
 
-Files are read as a stream (one file per micro-batch, in arrival order).
+Files are read as a stream, in arrival order.
 Each micro-batch is folded into a stored table with ``foreachBatch``: per key
 the row of the latest drop wins, so a drop delivered twice or a batch
 replayed after a restart changes nothing, and late rows of earlier races
@@ -18,25 +18,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitwall.operators.dedupe import latest_per_key
+from pitwall.operators.partitions import touched_rows
 from pitwall.plans.datasets import race_block
 from pitwall.session import checkpoint_root
-
-
-def _read_state(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
+from pitwall.sources.raw import read_if_written
 
 
 def fold_into_state(spark: SparkSession, batch: DataFrame, state_path: str, keys: Sequence[str],
                     survivor: Sequence[Column], race_col: str) -> None:
     """Merge one micro-batch into the state table: latest drop per key wins."""
     incoming = latest_per_key(batch, keys, survivor).withColumn("race_block", race_block(race_col))
-    stored = _read_state(spark, state_path)
+    stored = read_if_written(spark, state_path)
     if stored is not None:
-        blocks = [r[0] for r in incoming.select("race_block").distinct().collect()]
-        touched = stored.where(F.col("race_block").isin(blocks))
+        touched = touched_rows(stored, incoming, "race_block")
         incoming = latest_per_key(touched.unionByName(incoming), keys, survivor)
         checkpoint_root(spark)
         incoming = incoming.checkpoint(eager=True)
@@ -46,9 +40,13 @@ def fold_into_state(spark: SparkSession, batch: DataFrame, state_path: str, keys
 
 def run_drop_stream(spark: SparkSession, landing: str, schema: StructType, keys: Sequence[str],
                     state_path: str, checkpoint: str, race_col: str = "raceId",
-                    survivor: Sequence[Column] = ()) -> DataFrame:
-    """Process every file that has landed (available-now trigger) and return the state table."""
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
+                    survivor: Sequence[Column] = (), files_per_batch: int = 1000) -> DataFrame:
+    """Process every file that has landed (available-now trigger) and return the state table.
+
+    The state does not depend on ``files_per_batch``: more files per micro-batch
+    mean fewer rewrites of the touched blocks.
+    """
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         fold_into_state(spark, batch, state_path, keys, survivor, race_col)
