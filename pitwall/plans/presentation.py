@@ -31,9 +31,8 @@ def race_results(results: DataFrame, races: DataFrame, circuits: DataFrame, driv
 
     With ``file_date`` only that drop's results are read (a real filter that
     reaches the scan). Results lacking a race, circuit, driver or team are left
-    out. Circuits and teams are short lists, broadcast after a row-count check;
-    races and drivers grow with the data and are left to the planner (AQE splits
-    the hot driver's partition if it is skewed).
+    out. How to join is left to the planner, and AQE splits the hot driver's
+    partition if it is skewed.
     """
     if file_date is not None:
         results = results.where(F.col("file_date") == F.lit(file_date))
