@@ -12,6 +12,8 @@ eight datasets are stored, so a stopped run resumes where it stopped.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -376,6 +378,9 @@ class Lakehouse:
         self.rebuild()
         drops = raw.drops()
         self.seed(raw, drops[-1])
+        dates = reduce(DataFrame.unionAll, [raw.all(d).select("file_date") for d in DATASETS])
+        dates.where("file_date IS NOT NULL").groupBy("file_date").agg(F.count("*").alias("rows_in")).write.mode(
+            "append").format("parquet").saveAsTable(f"{self.processed}.loaded_drops")
         self._replace_races_all(now)
         self.refresh_standings(None, now)
         p = self._processed()

@@ -60,6 +60,7 @@ def test_full_reload_twice_and_existing_layers_survive(spark, sf0001):
     first = sorted(tuple(r) for r in lake.full_reload(raw, now).collect())
     second = sorted(tuple(r) for r in lake.full_reload(raw, now).collect())
     assert first == second
+    assert lake.backfill(raw).count() == 0  # the reload recorded its drops
     assert dict(first)["results"] == processed_state(raw.all("results"), "results").count()
     # Opening the same layers again: a rebuild must not delete what this object did not create.
     reopened = Lakehouse(spark, location=lake.location, name=lake.name)
