@@ -1,10 +1,9 @@
-"""Competition ranks without funnelling a table through one task.
+"""Competition ranks without funnelling a table, or a large group of it, through one task.
 
-``rank() over (order by …)`` with no partition key moves every row to a single
-task. ``global_rank`` keeps the work spread out: a range shuffle on the sort
-key sends equal values to the same partition, each partition ranks locally,
-and a tiny per-partition row count (one row per partition) supplies the offset
-that turns local ranks into global ones.
+``rank() over (partition by … order by …)`` moves every row of a group to a
+single task. Here rows are first counted per distinct value; a running sum of
+those counts, itself spread over tasks, gives each value its rank, and the rows
+take it over in a join that adaptive execution splits where a value is frequent.
 """
 
 from __future__ import annotations
@@ -13,122 +12,68 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from pitwall.session import checkpoint_root
 
-_PID, _MID, _LOCAL, _OFFSET, _ROWS = "__pid", "__mid", "__local", "__offset", "__rows"
+_SLICE, _KEY, _COUNT, _ROWS, _LOCAL, _OFFSET = "__slice", "__key", "__count", "__rows", "__local", "__offset"
 
 
-def _materialize(tagged: DataFrame) -> DataFrame:
-    """Pin partition contents and order: counts and ranks must see the same partitions.
-
-    The range shuffle is written once to the shared checkpoint folder; every
-    later step reads those partitions back unchanged, in order.
-    """
-    checkpoint_root(tagged.sparkSession)
-    return tagged.checkpoint(eager=True)
+def _materialize(df: DataFrame) -> DataFrame:
+    """Store rows in the shared checkpoint folder, so that later steps see the same rows and slices."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _local_ranks(group: list[str], by: list[str]):
-    """Per sorted partition: each row's rank within its group slice, and the slice's first row.
+def sum_before(keys: DataFrame, group: Sequence[str], order: Sequence[Column], amount: str, name: str) -> DataFrame:
+    """Add the sum of ``amount`` over the rows that come earlier in the same group.
 
-    Rows arrive sorted by (group, value); a row starts a tie when its value
-    differs from the previous row's, and restarts the count when its group does.
-    NULLs compare equal to each other.
+    No two rows of a group may tie in ``order``. The order is cut into slices by
+    a range shuffle, so a group of any size is spread over tasks: each slice adds
+    up its own rows, and only one sum per slice and group is carried forward.
     """
-    import numpy as np
-    import pandas as pd
-
-    def differs(cur: pd.DataFrame, prev: pd.DataFrame) -> np.ndarray:
-        out = np.zeros(len(cur), dtype=bool)
-        for c in cur.columns:
-            a, b = cur[c], prev[c]
-            both_null = a.isna().to_numpy() & b.isna().to_numpy()
-            out |= ~both_null & ~(a.to_numpy() == b.to_numpy())
-        return out
-
-    def run(batches):
-        last = None          # last row of the previous batch: (group values, value values)
-        group_pos = 0        # rows of the current group seen so far in this partition
-        tie_rank = 1
-        for pdf in batches:
-            n = len(pdf)
-            if n == 0:
-                continue
-            g, v = pdf[group].reset_index(drop=True), pdf[by].reset_index(drop=True)
-            prev_g = pd.concat([last[0], g.iloc[:-1]], ignore_index=True) if last else g.shift(1)
-            prev_v = pd.concat([last[1], v.iloc[:-1]], ignore_index=True) if last else v.shift(1)
-            new_group = differs(g, prev_g) if group else np.zeros(n, dtype=bool)
-            new_tie = differs(v, prev_v)
-            if last is None:
-                new_group[0] = True
-            ranks = np.empty(n, dtype=np.int64)
-            for i in range(n):
-                if new_group[i]:
-                    group_pos, tie_rank = 0, 1
-                elif new_tie[i]:
-                    tie_rank = group_pos + 1
-                group_pos += 1
-                ranks[i] = tie_rank
-            pdf = pdf.copy()
-            pdf[_LOCAL] = ranks
-            last = (g.iloc[[-1]], v.iloc[[-1]])
-            yield pdf
-
-    return run
+    dealt = keys.repartitionByRange(_partitions(keys), *group, *order)
+    slices = _materialize(dealt.withColumn(_SLICE, F.spark_partition_id()))
+    # As one value, so that NULL groups match too.
+    place = F.struct(_SLICE, *group).alias(_KEY)
+    earlier = Window.partitionBy(*group).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slices.groupBy(_SLICE, *group).agg(F.sum(amount).alias(_ROWS)).select(
+        place, F.coalesce(F.sum(_ROWS).over(earlier), F.lit(0)).alias(_OFFSET))
+    within = Window.partitionBy(_SLICE, *group).orderBy(*order)
+    summed = slices.select("*", place, (F.sum(amount).over(within) - F.col(amount)).alias(_LOCAL))
+    return summed.join(offsets, _KEY).withColumn(name, F.col(_OFFSET) + F.col(_LOCAL)).drop(
+        _SLICE, _KEY, _LOCAL, _OFFSET)
 
 
 def _ranked(df: DataFrame, group: list[str], by: list[str], descending: bool, name: str) -> DataFrame:
-    order = [*[F.col(g).asc_nulls_first() for g in group],
-             *[F.col(c).desc_nulls_last() if descending else F.col(c).asc_nulls_last() for c in by]]
-    ranged = df.repartitionByRange(_partitions(df), *order).sortWithinPartitions(*order)
-    tagged = _materialize(ranged.withColumn(_PID, F.spark_partition_id()))
-    out_schema = StructType([*tagged.schema.fields, StructField(_LOCAL, LongType())])
-    local = tagged.mapInPandas(_local_ranks(group, by), out_schema)
-    # A range partition boundary cuts at most one group, so fewer groups than partitions span
-    # several partitions: only those need an offset, and that list is broadcast.
-    slices = tagged.groupBy(_PID, *group).agg(F.count(F.lit(1)).alias(_ROWS))
-    spanning = slices.groupBy(*group).agg(F.count(F.lit(1)).alias("__parts")).where(F.col("__parts") > 1)
-    before = Window.partitionBy(*group).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1) if group \
-        else Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    if group:
-        sp = spanning.select(*[F.col(g).alias(f"__s_{g}") for g in group])
-        match = None
-        for g in group:  # a NULL group is a group too
-            c = F.col(g).eqNullSafe(F.col(f"__s_{g}"))
-            match = c if match is None else match & c
-        spans = slices.join(sp, match, "left_semi")
-    else:
-        spans = slices
-    offsets = spans.select(_PID, *[F.col(g).alias(f"__g_{g}") for g in group],
-                           F.coalesce(F.sum(_ROWS).over(before), F.lit(0)).alias(_OFFSET))
-    cond = F.col(_PID) == F.col("__opid")
-    for g in group:
-        cond = cond & F.col(g).eqNullSafe(F.col(f"__g_{g}"))
-    joined = local.join(F.broadcast(offsets.withColumnRenamed(_PID, "__opid")), cond, "left")
-    return joined.withColumn(name, (F.coalesce(F.col(_OFFSET), F.lit(0)) + F.col(_LOCAL)).cast("int")).drop(
-        _PID, "__opid", _LOCAL, _OFFSET, *[f"__g_{g}" for g in group])
+    """A rank is one more than the rows with better values: counted per distinct value, then joined back."""
+    order = [F.col(c).desc_nulls_last() if descending else F.col(c).asc_nulls_last() for c in by]
+    key = F.struct(*group, *by).alias(_KEY)
+    df = _materialize(df)
+    counts = df.groupBy(*group, *by).agg(F.count(F.lit(1)).alias(_COUNT))
+    ranks = sum_before(counts, group, order, _COUNT, name).select(key, (F.col(name) + 1).cast("int").alias(name))
+    return df.select("*", key).join(ranks, _KEY).drop(_KEY)
 
 
 def global_rank(df: DataFrame, by: Sequence[str], descending: bool = True, name: str = "rank") -> DataFrame:
     """Add a competition rank (ties share, the next rank skips) over the whole table.
 
     ``by`` names the sort columns, all in one direction; rows tied on every
-    sort column share a rank and NULLs rank last. Equal values share one range
-    partition, each partition ranks its sorted rows in one pass, and a
-    per-partition row count (one row per partition) gives the offsets.
+    sort column share a rank and NULLs rank last.
     """
     return _ranked(df, [], list(by), descending, name)
 
 
-def rank_within(df: DataFrame, partition_by: Sequence[str], order: Sequence[Column], name: str = "rank") -> DataFrame:
-    """Competition rank inside each group (e.g. a season)."""
-    return df.withColumn(name, F.rank().over(Window.partitionBy(*partition_by).orderBy(*order)))
+def grouped_rank(df: DataFrame, group: Sequence[str], by: Sequence[str], descending: bool = True,
+                 name: str = "rank") -> DataFrame:
+    """Competition rank within each group (e.g. a season), safe when one group holds most rows.
+
+    ``by`` is as for :func:`global_rank`; a NULL group is a group.
+    """
+    return _ranked(df, list(group), list(by), descending, name)
 
 
 def kth_largest(df: DataFrame, column: str, k: int):
@@ -153,20 +98,3 @@ def ranked_at_most(df: DataFrame, column: str, k: int) -> DataFrame:
     if cut is None:
         return df
     return df.where(F.col(column) >= F.lit(cut))
-
-
-def top_k_with_ties(df: DataFrame, by: Sequence[str], k: int, name: str = "rank") -> DataFrame:
-    """Rows ranked k or better, so more than k rows when values tie at the cut."""
-    return global_rank(df, by, name=name).where(F.col(name) <= k)
-
-
-def grouped_rank(df: DataFrame, group: Sequence[str], by: str, descending: bool = True,
-                 name: str = "rank") -> DataFrame:
-    """Competition rank of ``by`` within each group, safe when one group holds most rows.
-
-    A range shuffle on (group, value) may split a hot group over several
-    partitions; each partition ranks its slices in one sorted pass, and the
-    few groups that span partitions get the row counts of their earlier
-    slices added. NULL values rank after all others; a NULL group is a group.
-    """
-    return _ranked(df, list(group), [by], descending, name)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import duration_ms, lap_time_ms
-from pitwall.operators.ranking import global_rank, grouped_rank, ranked_at_most
+from pitwall.operators.ranking import global_rank, ranked_at_most, sum_before
 from pitwall.plans.processed import ProcessedLayer
 from pitwall.session import use_utc
 from pitwall.plans.processed import PROCESSED_LAYER_SQL as _LAYER
@@ -89,35 +89,46 @@ def position_changes(spark: SparkSession, root: str) -> DataFrame:
 def championship_progression(spark: SparkSession, root: str) -> DataFrame:
     """Running season points and standing after every race each driver took part in.
 
-    The standing after race r ranks every driver with a result so far in the
-    season at their own running total: each total is carried forward to the
-    races up to the driver's next one, then ranked per race with a skew-safe
-    grouped rank.
+    A standing is one more than the drivers with a higher total at that race.
+    Whenever a driver's total changes, one driver leaves the old total and one
+    arrives at the new. These changes are filed under blocks of 1, 2, 4, … races
+    of the season; the races up to any one are a few such blocks, and a running
+    sum along the totals of a block tells how many drivers are ahead. Work thus
+    grows with the number of results times the logarithm of a season's races.
     """
     layer = _layer(spark, root)
     races = layer["races"].select("race_id", "race_year", F.col("date").alias("race_date"))
     per_race = layer["results"].groupBy("race_id", "driver_id").agg(
         F.sum("points").cast("double").alias("points_in_race")).join(races, "race_id")
-    order = Window.partitionBy("race_year").orderBy("race_date", "race_id")
-    calendar = per_race.select("race_year", "race_id", "race_date").distinct().withColumn(
-        "race_no", F.row_number().over(order))
-    scored = per_race.join(calendar.select("race_id", "race_no"), "race_id")
-    season_len = calendar.groupBy("race_year").agg(F.max("race_no").alias("season_races"))
+    season = Window.partitionBy("race_year")
+    calendar = per_race.select("race_year", "race_id", "race_date").distinct().select(
+        "race_id", F.row_number().over(season.orderBy("race_date", "race_id")).alias("race_no"),
+        F.count(F.lit(1)).over(season).alias("season_races"))
     mine = Window.partitionBy("race_year", "driver_id").orderBy("race_no")
-    running = scored.withColumn(
+    running = per_race.join(calendar, "race_id").withColumn(
         "cumulative_points", F.sum("points_in_race").over(mine.rowsBetween(Window.unboundedPreceding, 0))
-    ).join(season_len, "race_year").withColumn(
-        "next_no", F.coalesce(F.lead("race_no").over(mine), F.col("season_races") + 1))
-    # Each driver's total stands from its race until the driver's next race: one row per race it spans.
-    carried = running.select("race_year", "driver_id", "cumulative_points",
-                             F.explode(F.sequence(F.col("race_no"), F.col("next_no") - 1)).alias("at_no"))
-    standing_rows = carried.join(calendar.select("race_year", F.col("race_no").alias("at_no"),
-                                                 F.col("race_id").alias("at_race")), ["race_year", "at_no"])
-    ranked = grouped_rank(standing_rows.select("at_race", "driver_id", "cumulative_points"),
-                          ["at_race"], "cumulative_points", name="standing")
-    return running.join(ranked.select(F.col("at_race").alias("race_id"), "driver_id", "standing"),
-                        ["race_id", "driver_id"]).select(
-        "race_id", "driver_id", "race_year", "race_date", "points_in_race", "cumulative_points", "standing")
+    ).withColumns({"before": F.lag("cumulative_points").over(mine), "first": F.row_number().over(mine) == 1})
+    checkpoint_root(spark)
+    running = running.checkpoint()  # read by the changes and, twice, by the lookups
+
+    block = ["race_year", "size", "block"]
+    arrives = F.struct(F.col("cumulative_points").alias("points"), F.lit(1).alias("drivers"))
+    leaves = F.struct(F.col("before").alias("points"), F.lit(-1).alias("drivers"))
+    changes = running.where(F.col("first") | ~F.col("before").eqNullSafe(F.col("cumulative_points"))).select(
+        "race_year", "race_no", "season_races", F.inline(F.when(F.col("first"), F.array(arrives)).otherwise(F.array(arrives, leaves))))
+    filed = changes.select("*", F.expr("explode(sequence(0, length(bin(season_races)) - 1)) AS size")).selectExpr(
+        "race_year", "size", "shiftright(race_no - 1, size) AS block", "points", "drivers")
+    # The races up to number n are one block for each binary digit 1 of n.
+    lookups = running.select("*", F.expr(
+        "explode(filter(sequence(0, length(bin(race_no)) - 1), s -> shiftright(race_no, s) % 2 = 1)) AS size"
+    )).withColumn("block", F.expr("shiftright(race_no, size) - 1")).withColumnRenamed("cumulative_points", "points")
+    totals = filed.unionByName(lookups.select(*block, "points", F.lit(0).alias("drivers"))).groupBy(*block, "points").agg(
+        F.sum("drivers").alias("drivers"))
+    ahead = sum_before(totals, block, [F.col("points").desc_nulls_last()], "drivers", "ahead")
+    key = F.struct(*block, "points").alias("key")
+    return lookups.select("*", key).join(ahead.select(key, "ahead"), "key").groupBy(
+        "race_id", "driver_id", "race_year", "race_date", "points_in_race", F.col("points").alias("cumulative_points")).agg(
+        (F.sum("ahead") + 1).cast("int").alias("standing"))
 
 
 def teammate_head_to_head(spark: SparkSession, root: str) -> DataFrame:

@@ -75,7 +75,7 @@ def _loaded_drivers(spark: SparkSession, root: str) -> DataFrame:
 def youngest_by_nationality(spark: SparkSession, root: str) -> DataFrame:
     """Drivers ranked within nationality by birth date, youngest first (unknown dates last)."""
     drivers = _loaded_drivers(spark, root).select("driver_id", "nationality", "name", "dob")
-    return grouped_rank(drivers, ["nationality"], "dob", name="age_rank")
+    return grouped_rank(drivers, ["nationality"], ["dob"], name="age_rank")
 
 
 def driver_name_parts(spark: SparkSession, root: str) -> DataFrame:

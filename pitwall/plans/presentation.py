@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import drop_midnight
-from pitwall.operators.ranking import rank_within
+from pitwall.operators.ranking import grouped_rank
 
 RACE_RESULT_COLUMNS = (
     "race_id", "race_year", "race_name", "race_date", "circuit_location", "driver_name", "driver_number",
@@ -63,7 +63,7 @@ def driver_standings(race_results_df: DataFrame) -> DataFrame:
         F.sum("points").cast("double").alias("total_points"),
         F.count(F.when(F.col("position") == 1, True)).alias("wins"),
     )
-    return rank_within(totals, ["race_year"], [F.col("total_points").desc_nulls_last()])
+    return grouped_rank(totals, ["race_year"], ["total_points"])
 
 
 def constructor_standings(race_results_df: DataFrame) -> DataFrame:
@@ -72,8 +72,7 @@ def constructor_standings(race_results_df: DataFrame) -> DataFrame:
         F.sum("points").cast("double").alias("total_points"),
         F.count(F.when(F.col("position") == 1, True)).alias("wins"),
     )
-    return rank_within(totals, ["race_year"],
-                       [F.col("total_points").desc_nulls_last(), F.col("wins").desc_nulls_last()])
+    return grouped_rank(totals, ["race_year"], ["total_points", "wins"])
 
 
 def season_summary(race_results_df: DataFrame, first_year: int = 2019, last_year: int = 2020) -> DataFrame:
@@ -83,7 +82,7 @@ def season_summary(race_results_df: DataFrame, first_year: int = 2019, last_year
         F.sum("points").cast("double").alias("total_points"),
         F.count_distinct("race_name").alias("number_of_races"),
     )
-    return rank_within(totals, ["race_year"], [F.col("total_points").desc_nulls_last()])
+    return grouped_rank(totals, ["race_year"], ["total_points"])
 
 
 CALCULATED_COLUMNS = ("race_year", "team_name", "driver_id", "driver_name", "race_id", "position", "points",

@@ -58,7 +58,7 @@ def test_global_rank_matches_brute_force(spark):
 def test_grouped_rank_matches_brute_force(spark):
     rows = [(i, ["a", "b", None][i % 3], float((i * 7) % 5)) for i in range(60)]
     df = spark.createDataFrame(rows, "id int, g string, v double")
-    got = {r.id: r.rank for r in grouped_rank(df, ["g"], "v").collect()}
+    got = {r.id: r.rank for r in grouped_rank(df, ["g"], ["v"]).collect()}
     for i, g, v in rows:
         assert got[i] == 1 + sum(1 for _, g2, v2 in rows if g2 == g and v2 > v)
 
@@ -175,7 +175,7 @@ def test_grouped_rank_with_a_hot_group_split_over_partitions(spark):
     # One group holds most rows, so the range shuffle splits it over several partitions.
     rows = [(i, "hot" if i % 10 else ["a", None][i % 20 // 10], float((i * 37) % 23)) for i in range(800)]
     df = spark.createDataFrame(rows, "id int, g string, v double")
-    got = {r.id: r.rank for r in grouped_rank(df, ["g"], "v").collect()}
+    got = {r.id: r.rank for r in grouped_rank(df, ["g"], ["v"]).collect()}
     for i, g, v in rows:
         assert got[i] == 1 + sum(1 for _, g2, v2 in rows if g2 == g and v2 > v)
 
