@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -88,6 +88,10 @@ def top_ten_model(spark: SparkSession, root: str) -> DataFrame:
     return top_ten_probabilities(layer["results"], layer["races"], layer["qualifying"])
 
 
+# Hashed features for circuits, drivers and teams together.
+NAME_FEATURES = 1 << 14
+
+
 def lap_features(laps: DataFrame, races: DataFrame, results: DataFrame) -> DataFrame:
     """Laps with circuit, season, lap number, driver and team (the team from the car's result)."""
     team = results.groupBy("race_id", "driver_id").agg(F.min("constructor_id").alias("constructor_id"))
@@ -100,26 +104,19 @@ def lap_features(laps: DataFrame, races: DataFrame, results: DataFrame) -> DataF
                     F.coalesce(F.col("constructor_id").cast("string"), F.lit("unknown")).alias("team")))
 
 
-def lap_time_predictions(laps: DataFrame, races: DataFrame, results: DataFrame, last_train_year: int = 2019,
-                         clip: float = 1.5) -> DataFrame:
+def lap_time_predictions(laps: DataFrame, races: DataFrame, results: DataFrame, last_train_year: int = 2019) -> DataFrame:
     """Fit lap time on circuit, season, lap number, driver and team; predict every lap of later seasons.
 
-    Training ignores laps slower than ``clip`` times their circuit's median
-    (pit stops, safety cars, red flags), which would otherwise pull every
-    estimate up; predictions are made for all laps.
+    All laps take part in training. The Huber loss keeps slow ones (pit stops,
+    safety cars, red flags) from pulling every estimate up. Circuits, drivers and
+    teams are hashed, so no list of them is ever gathered.
     """
     data = lap_features(laps, races, results)
-    train = data.where(F.col("race_year") <= last_train_year)
-    median = train.groupBy("circuit").agg(F.percentile_approx("milliseconds", 0.5, 1000).alias("med"))
-    train = train.join(median, "circuit").where(F.col("milliseconds") <= clip * F.col("med")).drop("med")
-    cats = ["circuit", "driver", "team"]
     model = Pipeline(stages=[
-        StringIndexer(inputCols=cats, outputCols=[f"{c}_i" for c in cats], handleInvalid="keep"),
-        OneHotEncoder(inputCols=[f"{c}_i" for c in cats], outputCols=[f"{c}_v" for c in cats],
-                      handleInvalid="keep"),
-        VectorAssembler(inputCols=["circuit_v", "driver_v", "team_v", "race_year", "lap"], outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol="milliseconds", regParam=0.01, maxIter=50),
-    ]).fit(train)
+        FeatureHasher(inputCols=["circuit", "driver", "team"], outputCol="names", numFeatures=NAME_FEATURES),
+        VectorAssembler(inputCols=["names", "race_year", "lap"], outputCol="features"),
+        LinearRegression(featuresCol="features", labelCol="milliseconds", loss="huber", regParam=0.01, maxIter=100),
+    ]).fit(data.where(F.col("race_year") <= last_train_year))
     scored = model.transform(data.where(F.col("race_year") > last_train_year))
     return scored.select("race_id", "driver_id", "lap", "race_year", "milliseconds",
                          F.col("prediction").alias("predicted_ms"))

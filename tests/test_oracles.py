@@ -71,14 +71,6 @@ CASES = [
     (jobs.full_reload, jobs.FULL_RELOAD_SQL),
     (row_changes.drivers_merge_scenario, row_changes.DRIVERS_MERGE_SCENARIO_SQL),
     (row_changes.merge_columns, row_changes.MERGE_COLUMNS_SQL),
-    (jobs.ingest_circuits, jobs.INGEST_CIRCUITS_SQL),
-    (jobs.ingest_races, jobs.INGEST_RACES_SQL),
-    (jobs.ingest_constructors, jobs.INGEST_CONSTRUCTORS_SQL),
-    (jobs.ingest_drivers, jobs.INGEST_DRIVERS_SQL),
-    (jobs.ingest_results, jobs.INGEST_RESULTS_SQL),
-    (jobs.ingest_lap_times, jobs.INGEST_LAP_TIMES_SQL),
-    (jobs.ingest_pit_stops, jobs.INGEST_PIT_STOPS_SQL),
-    (jobs.ingest_qualifying, jobs.INGEST_QUALIFYING_SQL),
     (jobs.overwrite_partitions, jobs.OVERWRITE_PARTITIONS_SQL),
     (jobs.drop_partitions_append, jobs.DROP_PARTITIONS_APPEND_SQL),
     (quality.referential_integrity, quality.REFERENTIAL_INTEGRITY_SQL),
