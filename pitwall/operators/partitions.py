@@ -35,13 +35,18 @@ def dynamic_overwrite(spark: SparkSession):
             spark.conf.set(key, old)
 
 
+def by_partition(df: DataFrame, partition_by: str) -> DataFrame:
+    """Rows dealt out by the value of a layout column, so that a write makes few files per folder.
+
+    An explicit task count keeps AQE from coalescing all folders into a single writer task.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), partition_by)
+
+
 def write_snapshot(df: DataFrame, table: str, partition_by: str | None = None) -> None:
     """Replace a managed table with ``df`` (optionally laid out by one column)."""
     if partition_by:
-        # One task per partition value: one file per folder instead of one per task and folder.
-        # An explicit task count keeps AQE from coalescing all folders into a single writer task.
-        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        df = df.repartition(tasks, partition_by)
+        df = by_partition(df, partition_by)
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(partition_by)
@@ -49,18 +54,19 @@ def write_snapshot(df: DataFrame, table: str, partition_by: str | None = None) -
     writer.saveAsTable(table)
 
 
-def _aligned(df: DataFrame, table_columns: Sequence[str]) -> DataFrame:
-    """Columns in the stored order (partition column last), for positional inserts."""
-    return df.select(*table_columns)
+def replace_partitions(spark: SparkSession, rows: DataFrame, table: str, partition_by: str) -> None:
+    """Replace the partitions of an existing table that ``rows`` holds; ``rows`` must not read them."""
+    aligned = rows.select(*spark.table(table).columns)  # inserts go by position
+    with dynamic_overwrite(spark):
+        by_partition(aligned, partition_by).write.insertInto(table, overwrite=True)
 
 
 def overwrite_partitions(spark: SparkSession, batch: DataFrame, table: str, partition_by: str) -> None:
     """Replace only the partitions present in ``batch``; create the table on first use."""
-    if not spark.catalog.tableExists(table):
+    if spark.catalog.tableExists(table):
+        replace_partitions(spark, batch, table, partition_by)
+    else:
         write_snapshot(batch, table, partition_by)
-        return
-    with dynamic_overwrite(spark):
-        _aligned(batch, spark.table(table).columns).write.insertInto(table, overwrite=True)
 
 
 def upsert(spark: SparkSession, batch: DataFrame, table: str, keys: Sequence[str], partition_by: str) -> None:
@@ -75,13 +81,12 @@ def upsert(spark: SparkSession, batch: DataFrame, table: str, keys: Sequence[str
     if not spark.catalog.tableExists(table):
         write_snapshot(batch, table, partition_by)
         return
+    checkpoint_root(spark)
+    batch = batch.checkpoint(eager=True)  # read three times below
     stored = spark.table(table)
     current = touched_rows(stored, batch, partition_by)
     merged = current.join(batch.select(*keys), keys, "left_anti").unionByName(batch.select(*stored.columns))
-    checkpoint_root(spark)
-    merged = merged.checkpoint(eager=True)
-    with dynamic_overwrite(spark):
-        _aligned(merged, stored.columns).write.insertInto(table, overwrite=True)
+    replace_partitions(spark, merged.checkpoint(eager=True), table, partition_by)
 
 
 # Partitions named in one DROP statement.
@@ -112,7 +117,7 @@ def drop_partitions_append(spark: SparkSession, batch: DataFrame, table: str, pa
     values = batch.select(partition_by).distinct().toLocalIterator()
     while specs := [f"PARTITION ({partition_by} = {'NULL' if v is None else int(v)})" for v, in islice(values, DROPPED_AT_ONCE)]:
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(specs)} PURGE")
-    _aligned(batch, spark.table(table).columns).write.insertInto(table, overwrite=False)
+    by_partition(batch.select(*spark.table(table).columns), partition_by).write.insertInto(table, overwrite=False)
 
 
 def create_database(spark: SparkSession, name: str, location: str) -> None:

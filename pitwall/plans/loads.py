@@ -231,8 +231,7 @@ class Lakehouse:
         kept = (W.touched_rows(stored, rows, "race_block")
                 .join(rows.select("race_id").distinct(), "race_id", "left_anti"))
         merged = kept.unionByName(rows.select(*stored.columns)).checkpoint(eager=True)
-        with W.dynamic_overwrite(self.spark):
-            merged.select(*stored.columns).write.insertInto(table, overwrite=True)
+        W.replace_partitions(self.spark, merged, table, "race_block")
 
     def refresh_standings(self, seasons: DataFrame | None, now) -> None:
         """Recompute the given seasons (all when None) from every drop's race results and replace them."""
@@ -253,11 +252,14 @@ class Lakehouse:
         W.overwrite_partitions(self.spark, standings.select(*cols), self.table(name), "race_year")
 
     def merge_calculated(self, file_date: str, now) -> None:
-        """Merge one drop's rescored top-ten finishes: update values on match, insert new keys."""
+        """Merge one drop's rescored top-ten finishes."""
         p = self._processed()
-        batch = pres.top_ten_finishes(p["results"].where(F.col("file_date") == F.lit(file_date)),
-                                      p["drivers"], p["constructors"], p["races"])
-        batch = batch.select(*[c for c in pres.CALCULATED_COLUMNS if c not in ("created_date", "updated_date")])
+        self.merge_finishes(pres.top_ten_finishes(p["results"].where(F.col("file_date") == F.lit(file_date)),
+                                                  p["drivers"], p["constructors"], p["races"]), now)
+
+    def merge_finishes(self, finishes: DataFrame, now) -> None:
+        """Merge rescored top-ten finishes into their table: update values on match, insert new keys."""
+        batch = finishes.select(*[c for c in pres.CALCULATED_COLUMNS if c not in ("created_date", "updated_date")])
         table = self.table("calculated_race_results")
         if not self.exists("calculated_race_results"):
             first = batch.select("*", _now(now).alias("created_date"),
@@ -269,9 +271,7 @@ class Lakehouse:
         current = W.touched_rows(stored, batch, "race_year")
         merged = merge_columns(current.select(*pres.CALCULATED_COLUMNS), batch, ["driver_id", "race_id"],
                                ["position", "points", "calculated_points"], _now(now), check=False)
-        merged = merged.select(*stored.columns).checkpoint(eager=True)
-        with W.dynamic_overwrite(self.spark):
-            merged.write.insertInto(table, overwrite=True)
+        W.replace_partitions(self.spark, merged.checkpoint(eager=True), table, "race_year")
 
     def refresh_drop(self, raw: RawHistory, file_date: str) -> DataFrame:
         """Load a drop and refresh every presentation table for it; rows stored per table."""
@@ -296,9 +296,9 @@ class Lakehouse:
 
     def seed_presentation(self, raw: RawHistory, upto: str) -> None:
         """Store the presentation layer as refreshing every drop up to ``upto`` in order leaves it."""
-        batches = drop_batches(raw.all("results").where(F.col("file_date") <= F.lit(upto)), "results",
-                               self.source)
-        drops = batches.select("file_date").distinct()
+        results = raw.all("results").where(F.col("file_date") <= F.lit(upto))
+        batches = drop_batches(results, "results", self.source)
+        drops = results.select("file_date").distinct()
         dims = {d: dimension_at_drops(raw.all(d).where(F.col("file_date") <= F.lit(upto)), d, drops, self.source)
                 for d in ("drivers", "constructors", "races", "circuits")}
         # Each race holds the rows of the last drop that sent it, named as stored at that drop.

@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.functions.columns import drop_midnight
 from pitwall.plans import dominance as dom
 from pitwall.plans import presentation as pres
 from pitwall.plans.loads import Lakehouse
 from pitwall.plans.processed import ProcessedLayer, dimension_at_drops, drop_batches
-from pitwall.session import use_utc
+from pitwall.session import checkpoint_root, use_utc
 from pitwall.plans.processed import PROCESSED_LAYER_SQL as _LAYER
 
 
@@ -67,54 +68,63 @@ def season_summary(spark: SparkSession, root: str, first_year: int = 2019, last_
     return pres.season_summary(all_race_results(_layer(spark, root)), first_year, last_year)
 
 
-def calculated_race_results_of(layer: ProcessedLayer) -> DataFrame:
-    """The rescored top-ten table as merging every drop's batch in date order leaves it."""
+def _finishes_by_drop(layer: ProcessedLayer) -> DataFrame:
+    """Each drop's rescored top-ten finishes, named as the dimensions stood at that drop."""
     batches = drop_batches(layer.raw("results"), "results")
-    drops = batches.select("file_date").distinct()
+    drops = layer.raw("results").select("file_date").distinct()
     drivers = dimension_at_drops(layer.raw("drivers"), "drivers", drops)
     constructors = dimension_at_drops(layer.raw("constructors"), "constructors", drops)
     races = dimension_at_drops(layer.raw("races"), "races", drops)
-    rows = pres.top_ten_finishes(batches, drivers, constructors, races, on=("file_date",))
-    return pres.calculated_from_batches(rows)
+    return pres.top_ten_finishes(batches, drivers, constructors, races, on=("file_date",))
 
 
 def calculated_race_results(spark: SparkSession, root: str) -> DataFrame:
-    """Top-ten finishes rescored 10 down to 1, merged drop by drop."""
-    return calculated_race_results_of(_layer(spark, root))
+    """Top-ten finishes rescored 10 down to 1, merged drop by drop into a stored table."""
+    lake, finishes = Lakehouse(spark), _finishes_by_drop(_layer(spark, root))
+    checkpoint_root(spark)
+    finishes = finishes.checkpoint()
+    for (drop,) in sorted(finishes.select("file_date").distinct().collect()):
+        lake.merge_finishes(finishes.where(F.col("file_date") == drop), drop_midnight(F.lit(drop)))
+    return lake.read("calculated_race_results").select(*pres.CALCULATED_COLUMNS)
+
+
+def _rescored(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of :func:`calculated_race_results`, worked out in one pass for the reports on them."""
+    return pres.calculated_from_batches(_finishes_by_drop(_layer(spark, root)))
 
 
 def dominant_drivers(spark: SparkSession, root: str, min_races: int = 50) -> DataFrame:
-    return dom.dominance(calculated_race_results(spark, root), "driver_name", min_races)
+    return dom.dominance(_rescored(spark, root), "driver_name", min_races)
 
 
 def dominant_drivers_period(spark: SparkSession, root: str, first_year: int = 2011, last_year: int = 2020,
                             min_races: int = 50) -> DataFrame:
-    return dom.dominance(calculated_race_results(spark, root), "driver_name", min_races, (first_year, last_year))
+    return dom.dominance(_rescored(spark, root), "driver_name", min_races, (first_year, last_year))
 
 
 def dominant_teams(spark: SparkSession, root: str, min_races: int = 100) -> DataFrame:
-    return dom.dominance(calculated_race_results(spark, root), "team_name", min_races)
+    return dom.dominance(_rescored(spark, root), "team_name", min_races)
 
 
 def dominant_teams_period(spark: SparkSession, root: str, first_year: int = 2011, last_year: int = 2020,
                           min_races: int = 100) -> DataFrame:
-    return dom.dominance(calculated_race_results(spark, root), "team_name", min_races, (first_year, last_year))
+    return dom.dominance(_rescored(spark, root), "team_name", min_races, (first_year, last_year))
 
 
 def dominant_drivers_ranked(spark: SparkSession, root: str, min_races: int = 50) -> DataFrame:
-    return dom.dominance_ranked(calculated_race_results(spark, root), "driver_name", min_races, "driver_rank")
+    return dom.dominance_ranked(_rescored(spark, root), "driver_name", min_races, "driver_rank")
 
 
 def dominant_teams_ranked(spark: SparkSession, root: str, min_races: int = 100) -> DataFrame:
-    return dom.dominance_ranked(calculated_race_results(spark, root), "team_name", min_races, "team_rank")
+    return dom.dominance_ranked(_rescored(spark, root), "team_name", min_races, "team_rank")
 
 
 def top_drivers_by_year(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    return dom.top_by_year(calculated_race_results(spark, root), "driver_name", 50, k)
+    return dom.top_by_year(_rescored(spark, root), "driver_name", 50, k)
 
 
 def top_teams_by_year(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    return dom.top_by_year(calculated_race_results(spark, root), "team_name", 100, k)
+    return dom.top_by_year(_rescored(spark, root), "team_name", 100, k)
 
 
 # DuckDB oracles over the raw tables, for tests.

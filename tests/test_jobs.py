@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from pitwall.plans import jobs
+from pitwall.plans.loads import RawHistory
 from pitwall.plans.processed import ProcessedLayer
 from pitwall.sources.schemas import DATASETS
 
@@ -13,8 +14,9 @@ def _rows(df):
 
 def test_ingest_results_and_lap_times_equal_processed_state(spark, sf001):
     layer = ProcessedLayer(spark, sf001)
-    assert _rows(jobs.ingest_results(spark, sf001)) == _rows(layer["results"])
-    assert _rows(jobs.ingest_lap_times(spark, sf001)) == _rows(layer["lap_times"])
+    raw = RawHistory(spark, sf001)
+    for name in ("results", "lap_times"):
+        assert _rows(jobs.ingest_dataset(raw, raw, name, raw.drops()[-1])) == _rows(layer[name])
 
 
 def test_load_drop_counts(spark, sf001):
