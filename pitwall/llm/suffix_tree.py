@@ -1,16 +1,17 @@
 """Scoring texts with a probabilistic suffix tree over words.
 
 A state of the tree is a context: the last words before a token. A context is
-kept where what follows it diverges from what follows anything: if each of its
-occurrences is predicted better by the others than by the corpus at large. Kept
-states smooth their counts with the distribution of the next shorter kept
-context, down to single words, and each token is scored by its longest kept one.
-
-The counts are too many to send anywhere whole. Documents are read in blocks; a
-block asks for the counts of just the words and contexts it contains, packed by
-ranges of their hashes; one task per range adds up what all blocks have and
-answers each of them; and the block scores its documents with the answers. Each
-block asks for a word once, so no frequent word weighs on one task.
+kept where what follows it diverges from what follows the next shorter one: if
+its occurrences are predicted better by each other than by the shorter context,
+down to the words' own frequencies. Kept states smooth their counts with the
+distribution of the next shorter kept context, and each token is scored by its
+longest kept one.
+
+The tree grows by one word of context at a time. The counts are too many to send
+anywhere whole. Documents are kept in blocks; a block asks for the counts of just
+the contexts it contains, packed by ranges of their hashes; one task per range
+adds up what all blocks have, decides which contexts to keep and answers each
+block. Each block asks for a word once, so no frequent word weighs on one task.
 """
 
 from __future__ import annotations
@@ -36,8 +37,10 @@ NEXT_BITS = 24
 ADDED = 0.1
 # Weight of the shorter context in a state, in tokens.
 SMOOTHING = 0.5
-# Log10 by which a kept context predicts its own occurrences better, on average.
+# Log10 by which a kept context predicts its own occurrences better than the shorter one, on average.
 DIVERGENCE = 0.1
+# Steps per power of ten in which blocks tell how likely a word is after the shorter context.
+CHANCE_STEPS = 256
 END = b" "
 
 
@@ -73,18 +76,19 @@ class Block:
     learn: np.ndarray
     hashes: np.ndarray
 
-    def keys(self) -> np.ndarray:
-        """Key of every token with its context, for one context length after the other.
+    def places(self) -> np.ndarray:
+        """Number of words before each token in its document."""
+        return np.arange(len(self.codes)) - np.repeat(np.cumsum(self.lengths) - self.lengths, self.lengths)
 
-        At the start of a document end tokens take the place of missing words.
-        """
+    def keys(self, tokens: np.ndarray, depth: int) -> np.ndarray:
+        """Key of each of the tokens with the ``depth`` words before it; the end token before a document is one of them."""
         own = self.hashes[self.codes]
-        place = np.arange(len(own)) - np.repeat(np.cumsum(self.lengths) - self.lengths, self.lengths)
-        context, keys = np.zeros(len(own), np.uint64), []
-        for depth in range(1, DEPTH + 1):
-            context = _mixed(context + np.where(place >= depth, np.roll(own, depth), self.hashes[0]))
-            keys.append(context >> np.uint64(NEXT_BITS) << np.uint64(NEXT_BITS) | own >> np.uint64(64 - NEXT_BITS))
-        return np.concatenate(keys)
+        if not depth:
+            return own[tokens]
+        context = np.zeros(len(tokens), np.uint64)
+        for back in range(1, depth + 1):
+            context = _mixed(context + own[tokens - back])
+        return context >> np.uint64(NEXT_BITS) << np.uint64(NEXT_BITS) | own[tokens] >> np.uint64(64 - NEXT_BITS)
 
 
 def _context_of(keys: np.ndarray) -> np.ndarray:
@@ -117,87 +121,169 @@ def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Arr
         yield close()
 
 
-def _ask(slices: int):
-    """What each block needs to know: hashes and own learning counts, by range of the hash."""
+@dataclass
+class Growth:
+    """How far the tree has grown over a block.
+
+    ``open`` are the tokens whose context may get longer, with their ``chance`` so
+    far. ``repeated`` tells for every token whether it may occur twice with the
+    words before it, which a longer context needs. ``known``, ``base`` and
+    ``score`` are sums per document; ``score`` lacks the open tokens.
+    """
+
+    block: Block
+    open: np.ndarray
+    repeated: np.ndarray
+    chance: np.ndarray
+    known: np.ndarray
+    base: np.ndarray
+    score: np.ndarray
+
+    SCHEMA = ("n_open bigint, lengths binary, learn binary, codes binary, hashes binary, marks binary, chance binary, "
+              "known binary, base binary, score binary")
+
+    @classmethod
+    def start(cls, block: Block) -> Growth:
+        n, none = len(block.codes), np.zeros(len(block.lengths))
+        return cls(block, np.arange(n), np.ones(n, bool), np.ones(n), none, none, none)
+
+    def pack(self) -> list[pa.Array]:
+        marks = self.repeated.astype(np.uint64)
+        marks[self.open] += np.uint64(2)
+        whole = (self.block.lengths, self.block.learn, self.block.codes, self.block.hashes, marks,
+                 self.chance.astype(np.float32).view(np.uint32), self.known, self.base.view(np.uint64), self.score.view(np.uint64))
+        return [pa.array([len(self.open)], pa.int64()), *(pa.array([_pack(x)], pa.binary()) for x in whole)]
+
+    @classmethod
+    def unpack(cls, row: dict) -> Growth:
+        get = lambda name: _unpack(row[name])
+        block = Block(get("codes").astype(np.int64), get("lengths").astype(np.int64), get("learn").astype(bool), get("hashes"))
+        marks = get("marks")
+        return cls(block, np.flatnonzero(marks > 1), marks % 2 > 0, get("chance").astype(np.uint32).view(np.float32).astype(float),
+                   get("known").astype(float), get("base").view(float), get("score").view(float))
+
+    def grow(self, depth: int, totals: np.ndarray, sizes: np.ndarray, corpus: Corpus) -> Growth:
+        """Take in the totals of this depth's keys and the sizes of its contexts (0: not kept), both in the order of the keys."""
+        block, chance = self.block, self.chance
+        keys, where = np.unique(block.keys(self.open, depth), return_inverse=True)
+        total, known, base = totals[where].astype(float), self.known, self.base
+        per_document = lambda tokens, x: np.bincount(np.repeat(np.arange(len(block.lengths)), block.lengths)[tokens], x, len(block.lengths))
+        if depth:
+            size = sizes[_context_of(keys)][where].astype(float)
+            kept = size > 0
+            chance = np.where(kept, (total + SMOOTHING * chance) / (size + SMOOTHING), chance)
+        else:
+            kept = np.ones(len(total), bool)
+            chance = (total + ADDED) / (corpus.tokens + ADDED * (corpus.words + 1))
+            known, base = per_document(self.open, total > 0), per_document(self.open, np.log10(chance))
+        repeated = self.repeated & np.roll(self.repeated, 1)
+        repeated[self.open] = total > 1
+        # Before the first word of a document there is nothing more to add to a context.
+        longer = kept & repeated[self.open - 1] & (block.places()[self.open] >= depth)
+        score = self.score + per_document(self.open[~longer], np.log10(chance[~longer]))
+        # Words that no longer context can contain are blanked, which leaves little to store.
+        ahead = np.concatenate(([0], np.cumsum(repeated)))
+        needed = ahead[np.minimum(np.arange(len(repeated)) + depth + 1, len(repeated))] > ahead[:-1]
+        needed[self.open[longer]] = True
+        codes = np.where(needed, block.codes, 0)
+        used = np.bincount(codes, minlength=len(block.hashes)) > 0
+        used[0] = True
+        return Growth(Block(codes, block.lengths, block.learn, np.where(used, block.hashes, np.uint64(0))),
+                      self.open[longer], repeated, chance[longer], known, base, score)
+
+
+def _ask(depth: int, slices: int):
+    """What each block needs to know: keys, own learning counts and chances so far, by range of the key."""
     width = np.uint64(-(-(1 << 64) // slices))
     bounds = np.arange(1, slices, dtype=np.uint64) * width
+    # A range ends between two contexts, not within one.
+    bounds = bounds >> np.uint64(NEXT_BITS) << np.uint64(NEXT_BITS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, _, block in read_blocks(batches):
-            weight = np.repeat(block.learn, block.lengths).astype(float)
-            order = np.argsort(block.hashes)
-            asked = [(block.hashes[order], np.bincount(block.codes, weight, len(block.hashes))[order])]
-            keys, where = np.unique(block.keys(), return_inverse=True)
-            asked.append((keys, np.bincount(where, np.tile(weight, DEPTH), len(keys))))
-            for contexts, (hashes, counts) in enumerate(asked):
-                ends = np.searchsorted(hashes, bounds).tolist()
-                for part, (i, j) in enumerate(zip([0, *ends], [*ends, len(hashes)])):
-                    if i < j:
-                        steps = np.diff(hashes[i:j], prepend=np.uint64(0))
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array([2 * part + contexts], pa.int32()), pa.array([name]), pa.array([_pack(steps)], pa.binary()),
-                             pa.array([_pack(counts[i:j])], pa.binary())], ["part", "block", "keys", "counts"])
+        for row in (r for batch in batches for r in batch.to_pylist()):
+            if not row["n_open"]:
+                continue
+            grown = Growth.unpack(row)
+            keys, where = np.unique(grown.block.keys(grown.open, depth), return_inverse=True)
+            weight = np.repeat(grown.block.learn, grown.block.lengths)[grown.open].astype(float)
+            rare = np.zeros(len(keys), np.uint64)
+            rare[where] = np.clip(np.round(-CHANCE_STEPS * np.log10(grown.chance)), 0, 0xFFFF).astype(np.uint64)
+            counts = np.bincount(where, weight, len(keys)).astype(np.uint64) << np.uint64(16) | rare
+            ends = np.searchsorted(keys, bounds).tolist()
+            for part, (i, j) in enumerate(zip([0, *ends], [*ends, len(keys)])):
+                if i < j:
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([part], pa.int32()), pa.array([row["block"]]),
+                         pa.array([_pack(np.diff(keys[i:j], prepend=np.uint64(0)))], pa.binary()),
+                         pa.array([_pack(counts[i:j])], pa.binary())], ["part", "block", "keys", "counts"])
     return run
 
 
-def _answer(table: pa.Table) -> pa.Table:
-    """Add up a range and tell each block the totals of its keys; for contexts also how often they agree."""
-    part = table.column("part")[0].as_py()
-    keys = [np.cumsum(_unpack(k), dtype=np.uint64) for k in table.column("keys").to_pylist()]
-    counts = [_unpack(c) for c in table.column("counts").to_pylist()]
-    known, where = np.unique(np.concatenate(keys), return_inverse=True)
-    totals = np.bincount(where, np.concatenate(counts), len(known))
-    ends = np.cumsum([len(k) for k in keys]).tolist()
-    spans = [where[i:j] for i, j in zip([0, *ends], ends)]
-    answers, states, sums = [_pack(totals[s]) for s in spans], [b""] * len(spans), [0.0] * 4
-    if part % 2:
-        context = _context_of(known)
-        size, again = np.bincount(context, totals), totals > 1
-        repeated = np.bincount(context, totals * again)
-        others = np.bincount(context, np.where(again, totals * np.log10(np.maximum(totals - 1, 1)), 0))
-        own = (others + (size - repeated) * np.log10(SMOOTHING)) / np.maximum(size, 1) - np.log10(np.maximum(size - 1, 0) + SMOOTHING)
-        # Size, repeated share and own prediction (fixed point) in one number per context.
-        fixed = lambda x: np.clip(np.round(x), 0, 0xFFFF).astype(np.uint64)
-        state = (size.astype(np.uint64) << np.uint64(32)) | (fixed(65535 * repeated / np.maximum(size, 1)) << np.uint64(16)) | fixed(-4096 * own)
-        state[repeated == 0] = 0
-        states = [_pack(state[context[s[np.concatenate(([True], np.diff(context[s]) != 0))]]]) for s in spans]
-    else:
-        sums = [float(x) for x in (totals.sum(), (totals > 0).sum(), (totals ** 2).sum(), (totals ** 3).sum())]
-    columns = {"block": table.column("block"), "part": table.column("part"), "totals": pa.array(answers, pa.binary()),
-               "states": pa.array(states, pa.binary())}
-    for name, value in zip(("tokens", "words", "squares", "cubes"), sums):
-        columns[name] = pa.array([value] + [0.0] * (len(spans) - 1), pa.float64())
-    return pa.table(columns)
+def kept_sizes(context: np.ndarray, totals: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Occurrences of each context, or 0 if it is not kept.
+
+    ``totals`` says how often each word follows its ``context`` and ``shorter``
+    the log10 chance of that word after the next shorter kept context. Each
+    occurrence is predicted from all others.
+    """
+    size = np.bincount(context, totals)
+    others = np.log10(np.maximum(totals - 1, 0) + SMOOTHING * 10.0 ** shorter) - shorter
+    others = np.where(totals > 1, others, np.log10(SMOOTHING))
+    gain = np.bincount(context, totals * others) / np.maximum(size, 1) - np.log10(np.maximum(size - 1, 0) + SMOOTHING)
+    return np.where((size > 1) & (gain >= DIVERGENCE), size, 0)
+
+
+def _answer(depth: int):
+    """Add up a range and tell each block the totals of its keys and the sizes of its kept contexts."""
+    def run(table: pa.Table) -> pa.Table:
+        keys = [np.cumsum(_unpack(k), dtype=np.uint64) for k in table.column("keys").to_pylist()]
+        ends = np.cumsum([len(k) for k in keys]).tolist()
+        known, where = np.unique(np.concatenate(keys), return_inverse=True)
+        del keys
+        counts = np.concatenate([_unpack(c) for c in table.column("counts").to_pylist()])
+        totals = np.bincount(where, counts >> np.uint64(16), len(known))
+        spans = [where[i:j] for i, j in zip([0, *ends], ends)]
+        sizes = [b""] * len(spans)
+        if depth:
+            shorter = np.zeros(len(known))
+            shorter[where] = (counts & np.uint64(0xFFFF)) / -CHANCE_STEPS
+            context = _context_of(known)
+            size = kept_sizes(context, totals, shorter)
+            sizes = [_pack(size[c[np.diff(c, prepend=-1) != 0]]) for c in (context[s] for s in spans)]
+        own = lambda x: pa.array([float(x)] + [0.0] * (len(spans) - 1), pa.float64())
+        return pa.table({"block": table.column("block"), "part": table.column("part"), "sizes": pa.array(sizes, pa.binary()),
+                         "totals": pa.array([_pack(totals[s]) for s in spans], pa.binary()),
+                         "tokens": own(totals.sum()), "words": own((totals > 0).sum())})
+    return run
 
 
 @dataclass(frozen=True)
 class Corpus:
-    """Tokens learnt from, distinct words among them, and the usual chance of a word that two tokens agree on."""
+    """Tokens learnt from, and distinct words among them."""
 
     tokens: float
     words: float
-    agreed: float
-
-
-def score_block(block: Block, answers: list[tuple[int, bytes, bytes]], corpus: Corpus) -> tuple[np.ndarray, ...]:
-    """Per document the known tokens, and the log10 probability by single words and by the tree."""
-    answers = sorted(answers)
-    seen = np.empty(len(block.hashes))
-    seen[np.argsort(block.hashes)] = np.concatenate([_unpack(t) for part, t, _ in answers if part % 2 == 0])
-    count = seen[block.codes]
-    single = (count + ADDED) / (corpus.tokens + ADDED * (corpus.words + 1))
-    keys, where = np.unique(block.keys(), return_inverse=True)
-    followed = np.concatenate([_unpack(t) for part, t, _ in answers if part % 2]).astype(float)
-    states = np.concatenate([_unpack(x) for part, _, x in answers if part % 2])
-    part = lambda shift: (states >> np.uint64(shift) & np.uint64(0xFFFF)).astype(float)
-    gain = -part(0) / 4096 - part(16) / 65535 * np.log10(corpus.agreed)
-    kept, size, context = (states > 0) & (gain >= DIVERGENCE), (states >> np.uint64(32)).astype(float), _context_of(keys)
-    chance = single
-    for own in where.reshape(DEPTH, -1):
-        state = context[own]
-        chance = np.where(kept[state], (followed[own] + SMOOTHING * chance) / (size[state] + SMOOTHING), chance)
-    total = lambda x: np.add.reduceat(x, np.cumsum(block.lengths) - block.lengths)
-    return total((count > 0).astype(np.int64)), total(np.log10(single)), total(np.log10(chance))
+
+
+def _grow(blocks: DataFrame, depth: int, corpus: Corpus | None = None) -> tuple[DataFrame, Corpus]:
+    """Blocks after contexts of ``depth`` words are counted."""
+    asked = blocks.drop("ids").mapInArrow(_ask(depth, partitions_for(blocks.sparkSession)), "part int, block string, keys binary, counts binary")
+    answers = asked.groupBy("part").applyInArrow(
+        _answer(depth), "block string, part int, sizes binary, totals binary, tokens double, words double")
+    if corpus is None:
+        answers = store(answers, "counts")
+        corpus = Corpus(*(x or 0.0 for x in answers.agg(F.sum("tokens"), F.sum("words")).first()))
+
+    def grow(own: pa.Table, told: pa.Table) -> pa.Table:
+        if not told.num_rows:
+            return own
+        told = told.sort_by("part")
+        whole = lambda name: np.concatenate([_unpack(x) for x in told.column(name).to_pylist()])
+        grown = Growth.unpack(own.drop_columns("ids").to_pylist()[0]).grow(depth, whole("totals"), whole("sizes") if depth else None, corpus)
+        return pa.Table.from_arrays([own.column("block"), own.column("ids"), *grown.pack()], own.column_names)
+
+    told = answers.select("block", "part", "sizes", "totals")
+    return store(blocks.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(grow, blocks.schema), "contexts"), corpus
 
 
 def score_texts(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -207,37 +293,33 @@ def score_texts(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_
     learning), ``train_tokens``, ``base_score`` (single words) and ``score`` (the
     tree). A NULL or empty text is its end token alone; a NULL ``learn`` counts as
     held out; repeated rows are scored alike. With nothing to learn from every
-    token has the same probability. ``docs`` is read twice and must give the same
-    rows in the same order, as stored tables do; otherwise an error is raised.
+    token has the same probability.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
-    slices = partitions_for(docs.sparkSession)
-    asked = rows.mapInArrow(_ask(slices), "part int, block string, keys binary, counts binary")
-    answers = store(asked.groupBy("part").applyInArrow(
-        _answer, "block string, part int, totals binary, states binary, tokens double, words double, squares double, cubes double"), "counts")
-    tokens, words, squares, cubes = (x or 0.0 for x in answers.agg(*[F.sum(c) for c in ("tokens", "words", "squares", "cubes")]).first())
-    corpus = Corpus(tokens, words, cubes / (squares * tokens) if tokens else 1.0)
     kind = docs.schema[id_column].dataType.simpleString()
+    columns = ["block", "ids", *(x.split()[0] for x in Growth.SCHEMA.split(", "))]
 
     def pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, ids, block in read_blocks(batches):
-            packed = [pa.array([_pack(x)], pa.binary()) for x in (block.lengths, block.learn, block.codes, block.hashes)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([name]), pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids), *packed],
-                ["block", "ids", "lengths", "learn", "codes", "hashes"])
-
-    def score(texts: pa.Table, told: pa.Table) -> pa.Table:
-        if texts.num_rows != 1 or not told.num_rows:
-            raise RuntimeError("the documents changed between two reads: store the table before scoring it")
-        lengths, learn, codes, hashes = (_unpack(texts.column(c)[0].as_py()) for c in ("lengths", "learn", "codes", "hashes"))
-        block = Block(codes.astype(np.int64), lengths.astype(np.int64), learn.astype(bool), hashes)
-        known, base, tree = score_block(block, list(zip(*(told.column(c).to_pylist() for c in ("part", "totals", "states")))), corpus)
-        return pa.table({"id": texts.column("ids")[0].values, "held_out": pa.array(~block.learn), "n_tokens": pa.array(block.lengths),
-                         "n_known": pa.array(known), "base_score": pa.array(base), "score": pa.array(tree)})
-
-    packed = rows.mapInArrow(pack_blocks, f"block string, ids array<{kind}>, lengths binary, learn binary, codes binary, hashes binary")
-    told = answers.select("block", "part", "totals", "states")
-    scored = packed.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(
-        score, f"id {kind}, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double")
+            of_block = pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids)
+            yield pa.RecordBatch.from_arrays([pa.array([name]), of_block, *Growth.start(block).pack()], columns)
+
+    blocks = store(rows.mapInArrow(pack_blocks, f"block string, ids array<{kind}>, {Growth.SCHEMA}"), "blocks")
+    blocks, corpus = _grow(blocks, 0)
+    for depth in range(1, DEPTH + 1):
+        blocks, _ = _grow(blocks, depth, corpus)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, row in enumerate(batch.drop_columns("ids").to_pylist()):
+                grown = Growth.unpack(row)
+                document = np.repeat(np.arange(len(grown.score)), grown.block.lengths)[grown.open]
+                score = grown.score + np.bincount(document, np.log10(grown.chance), len(grown.score))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("ids")[i].values, pa.array(~grown.block.learn), pa.array(grown.block.lengths),
+                     pa.array(grown.known.astype(np.int64)), pa.array(grown.base), pa.array(score)],
+                    ["id", "held_out", "n_tokens", "n_known", "base_score", "score"])
+
+    scored = blocks.mapInArrow(read, f"id {kind}, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double")
     return scored.select(F.col("id").alias(id_column), "held_out", "n_tokens", "n_known",
-                         F.lit(int(tokens)).cast("long").alias("train_tokens"), "base_score", "score")
+                         F.lit(int(corpus.tokens)).cast("long").alias("train_tokens"), "base_score", "score")

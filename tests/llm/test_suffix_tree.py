@@ -50,6 +50,15 @@ def test_state_distributions_sum_to_one(spark):
     assert all(math.isfinite(s) for s in got.values())
 
 
+def test_keeps_a_common_word_with_many_followers(spark):
+    """Each follower is rare in the corpus and even among the followers, yet far likelier after ``of``."""
+    common = [(1000 + i, " ".join(["the"] * 50 + [f"x{i}"])) for i in range(200)]
+    docs = spark.createDataFrame([(i, f"of f{i % 100}") for i in range(1000)] + common + [(-1, "of f5")], "doc_id long, text string")
+    row = t.score_texts(docs, F.col("doc_id") >= 0).where("doc_id = -1").first()
+    follower = math.log10(10 / row.train_tokens)
+    assert row.score > row.base_score - follower - 2.2
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     assert t.score_texts(docs.limit(0), F.lit(True)).count() == 0
