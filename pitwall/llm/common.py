@@ -17,10 +17,22 @@ def store(df: DataFrame, purpose: str) -> DataFrame:
     Cuts lineage: a lost executor re-reads files instead of repeating the work,
     and values that are not reproducible (row positions, file names) stay fixed.
     """
-    spark: SparkSession = df.sparkSession
-    path = fresh_folder(spark, purpose)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return Stored(df, purpose).rows
+
+
+class Stored:
+    """A table written like :func:`store` does, in a new folder that can be removed once nothing reads it."""
+
+    def __init__(self, df: DataFrame, purpose: str) -> None:
+        spark: SparkSession = df.sparkSession
+        self._folder = fresh_folder(spark, purpose)
+        df.write.parquet(self._folder)
+        self.rows = spark.read.schema(df.schema).parquet(self._folder)
+
+    def remove(self) -> None:
+        spark = self.rows.sparkSession
+        folder = spark._jvm.org.apache.hadoop.fs.Path(self._folder)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def as_bytes(column: pa.Array) -> list[bytes]:

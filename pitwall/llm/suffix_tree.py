@@ -7,7 +7,8 @@ down to the words' own frequencies. Kept states smooth their counts with the
 distribution of the next shorter kept context, and each token is scored by its
 longest kept one.
 
-The tree grows by one word of context at a time. The counts are too many to send
+The tree grows by one word of context at a time: kept contexts that occur again
+with the word before them are extended, until none is left. The counts are too many to send
 anywhere whole. Documents are kept in blocks; a block asks for the counts of just
 the contexts it contains, packed by ranges of their hashes; one task per range
 adds up what all blocks have, decides which contexts to keep and answers each
@@ -27,9 +28,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.common import as_bytes, partitions_for, store
+from pitwall.llm.common import Stored, as_bytes, partitions_for, store
 
-DEPTH = 2
 # Tokens of one block; a longer document is a block of its own.
 BLOCK_TOKENS = 2_000_000
 # A key has the hash of the context above and that of the next word below.
@@ -147,19 +147,25 @@ class Growth:
         n, none = len(block.codes), np.zeros(len(block.lengths))
         return cls(block, np.arange(n), np.ones(n, bool), np.ones(n), none, none, none)
 
-    def pack(self) -> list[pa.Array]:
+    def pack(self, depth: int) -> list[pa.Array]:
+        """Columns of :attr:`SCHEMA`, to be counted at ``depth`` next; at first the chances go by word, not by token."""
+        chance = self.chance
+        if depth < 2:
+            chance = np.ones(len(self.block.hashes))
+            chance[self.block.codes[self.open]] = self.chance
         marks = self.repeated.astype(np.uint64)
         marks[self.open] += np.uint64(2)
         whole = (self.block.lengths, self.block.learn, self.block.codes, self.block.hashes, marks,
-                 self.chance.astype(np.float32).view(np.uint32), self.known, self.base.view(np.uint64), self.score.view(np.uint64))
+                 chance.astype(np.float32).view(np.uint32), self.known, self.base.view(np.uint64), self.score.view(np.uint64))
         return [pa.array([len(self.open)], pa.int64()), *(pa.array([_pack(x)], pa.binary()) for x in whole)]
 
     @classmethod
-    def unpack(cls, row: dict) -> Growth:
+    def unpack(cls, row: dict, depth: int) -> Growth:
         get = lambda name: _unpack(row[name])
         block = Block(get("codes").astype(np.int64), get("lengths").astype(np.int64), get("learn").astype(bool), get("hashes"))
-        marks = get("marks")
-        return cls(block, np.flatnonzero(marks > 1), marks % 2 > 0, get("chance").astype(np.uint32).view(np.float32).astype(float),
+        marks, chance = get("marks"), get("chance").astype(np.uint32).view(np.float32).astype(float)
+        tokens = np.flatnonzero(marks > 1)
+        return cls(block, tokens, marks % 2 > 0, chance[block.codes[tokens]] if depth < 2 else chance,
                    get("known").astype(float), get("base").view(float), get("score").view(float))
 
     def grow(self, depth: int, totals: np.ndarray, sizes: np.ndarray, corpus: Corpus) -> Growth:
@@ -203,7 +209,7 @@ def _ask(depth: int, slices: int):
         for row in (r for batch in batches for r in batch.to_pylist()):
             if not row["n_open"]:
                 continue
-            grown = Growth.unpack(row)
+            grown = Growth.unpack(row, depth)
             keys, where = np.unique(grown.block.keys(grown.open, depth), return_inverse=True)
             weight = np.repeat(grown.block.learn, grown.block.lengths)[grown.open].astype(float)
             rare = np.zeros(len(keys), np.uint64)
@@ -265,8 +271,9 @@ class Corpus:
     words: float
 
 
-def _grow(blocks: DataFrame, depth: int, corpus: Corpus | None = None) -> tuple[DataFrame, Corpus]:
-    """Blocks after contexts of ``depth`` words are counted."""
+def _grow(stored: Stored, depth: int, corpus: Corpus | None = None) -> tuple[Stored, Corpus]:
+    """Blocks after contexts of ``depth`` words are counted, in place of those before."""
+    blocks = stored.rows
     asked = blocks.drop("ids").mapInArrow(_ask(depth, partitions_for(blocks.sparkSession)), "part int, block string, keys binary, counts binary")
     answers = asked.groupBy("part").applyInArrow(
         _answer(depth), "block string, part int, sizes binary, totals binary, tokens double, words double")
@@ -279,11 +286,14 @@ def _grow(blocks: DataFrame, depth: int, corpus: Corpus | None = None) -> tuple[
             return own
         told = told.sort_by("part")
         whole = lambda name: np.concatenate([_unpack(x) for x in told.column(name).to_pylist()])
-        grown = Growth.unpack(own.drop_columns("ids").to_pylist()[0]).grow(depth, whole("totals"), whole("sizes") if depth else None, corpus)
-        return pa.Table.from_arrays([own.column("block"), own.column("ids"), *grown.pack()], own.column_names)
+        grown = Growth.unpack(own.drop_columns("ids").to_pylist()[0], depth)
+        grown = grown.grow(depth, whole("totals"), whole("sizes") if depth else None, corpus)
+        return pa.Table.from_arrays([own.column("block"), own.column("ids"), *grown.pack(depth + 1)], own.column_names)
 
     told = answers.select("block", "part", "sizes", "totals")
-    return store(blocks.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(grow, blocks.schema), "contexts"), corpus
+    grown = Stored(blocks.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(grow, blocks.schema), "contexts")
+    stored.remove()
+    return grown, corpus
 
 
 def score_texts(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -302,24 +312,24 @@ def score_texts(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_
     def pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, ids, block in read_blocks(batches):
             of_block = pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids)
-            yield pa.RecordBatch.from_arrays([pa.array([name]), of_block, *Growth.start(block).pack()], columns)
+            yield pa.RecordBatch.from_arrays([pa.array([name]), of_block, *Growth.start(block).pack(0)], columns)
 
-    blocks = store(rows.mapInArrow(pack_blocks, f"block string, ids array<{kind}>, {Growth.SCHEMA}"), "blocks")
+    blocks = Stored(rows.mapInArrow(pack_blocks, f"block string, ids array<{kind}>, {Growth.SCHEMA}"), "blocks")
     blocks, corpus = _grow(blocks, 0)
-    for depth in range(1, DEPTH + 1):
+    depth = 0
+    while blocks.rows.where("n_open > 0").take(1):
+        depth += 1
         blocks, _ = _grow(blocks, depth, corpus)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, row in enumerate(batch.drop_columns("ids").to_pylist()):
-                grown = Growth.unpack(row)
-                document = np.repeat(np.arange(len(grown.score)), grown.block.lengths)[grown.open]
-                score = grown.score + np.bincount(document, np.log10(grown.chance), len(grown.score))
+                grown = Growth.unpack(row, depth + 1)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("ids")[i].values, pa.array(~grown.block.learn), pa.array(grown.block.lengths),
-                     pa.array(grown.known.astype(np.int64)), pa.array(grown.base), pa.array(score)],
+                    [batch.column("ids").slice(i, 1).flatten(), pa.array(~grown.block.learn), pa.array(grown.block.lengths),
+                     pa.array(grown.known.astype(np.int64)), pa.array(grown.base), pa.array(grown.score)],
                     ["id", "held_out", "n_tokens", "n_known", "base_score", "score"])
 
-    scored = blocks.mapInArrow(read, f"id {kind}, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double")
+    scored = blocks.rows.mapInArrow(read, f"id {kind}, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double")
     return scored.select(F.col("id").alias(id_column), "held_out", "n_tokens", "n_known",
                          F.lit(int(corpus.tokens)).cast("long").alias("train_tokens"), "base_score", "score")

@@ -59,6 +59,15 @@ def test_keeps_a_common_word_with_many_followers(spark):
     assert row.score > row.base_score - follower - 2.2
 
 
+def test_contexts_grow_beyond_two_words(spark):
+    """Only the third word before the last one tells which it is."""
+    kinds = ["a x y p", "b x y q", "c z y r", "d z y s", "e v y t", "f v y u"]
+    rows = [(i, kinds[i % 6]) for i in range(600)] + [(1000, "a x y p"), (1001, "b x y p")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.score for r in t.score_texts(docs, F.col("doc_id") < 1000).where("doc_id >= 1000").collect()}
+    assert got[1000] > got[1001] + 1
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     assert t.score_texts(docs.limit(0), F.lit(True)).count() == 0
