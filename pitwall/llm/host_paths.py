@@ -36,33 +36,72 @@ BOILERPLATE_WORDS = frozenset(
     "ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies disqus footer header login masthead menu nav navbar navigation newsletter notice notices popup promo related "
     "replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+# After these a name says what goes with an element, not what it is: ``has-sidebar``, ``no-comments``.
+MODIFIERS = frozenset("has have no not with without".split())
+# An element with this share of a page's running text surrounds the article, whatever its name.
+WRAPPER_SHARE = 0.8
 # Elements that an opening tag closes if they are the innermost open block.
 CLOSED_BY = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"td", "th", "tr", "p"},
              "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "option": {"option"}}
 
 
+def _named_boilerplate(names: list[str]) -> bool:
+    for name in names:
+        for word in re.split(r"[-_]|(?<=[a-z])(?=[A-Z])", name.strip("0123456789-_")):
+            if word.lower() in MODIFIERS:
+                break
+            if word.lower() in BOILERPLATE_WORDS:
+                return True
+    return False
+
+
 def _is_boilerplate(tag: str, names: list[str], within_article: bool) -> bool:
     if tag in BOILERPLATE_TAGS or (tag == "header" and not within_article):
         return True
-    return tag not in ("html", "body", "article", "main") and any(
-        word in BOILERPLATE_WORDS for name in names for word in re.split(r"[-_]|(?<=[a-z])(?=[A-Z])", name.strip("0123456789-_"))
-        for word in (word.lower(),))
+    return tag not in ("html", "body", "article", "main") and _named_boilerplate(names)
+
+
+def _running(text: str, linked: int) -> int:
+    """Characters of running text in a block."""
+    return max(0, len(text) - 2 * linked)
 
 
 def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
     """Blocks of a page in order: path of the containers around, text, and characters of it inside links.
 
-    Unclosed, misnested and cut-off markup is read as far as it goes.
+    Boilerplate is left out, but not an element that only looks like it and holds
+    the article. Unclosed, misnested and cut-off markup is read as far as it goes.
     """
-    opened: list[tuple[str, str | None, bool]] = []  # tag, name as a container, boilerplate
+    found = list(_all_blocks(page))
+    running: dict[int, int] = defaultdict(int)
+    total = outside = 0
+    for _, text, linked, around in found:
+        size = _running(text, linked)
+        total += size
+        outside += size * (not any(skip for _, skip in around))
+        for element, _ in around:
+            running[element] += size
+    wrappers = {e for e, size in running.items() if size and size >= WRAPPER_SHARE * total}
+    for _, _, _, around in found:
+        for i, (element, skip) in enumerate(around):
+            if not skip and running[element] > outside:  # an article within elements that were taken for boilerplate
+                wrappers.update(e for e, _ in around[:i])
+    for path, text, linked, around in found:
+        if all(element in wrappers for element, skip in around if skip):
+            yield path, text, linked
+
+
+def _all_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int, list[tuple[int, bool]]]]:
+    """Like :func:`text_blocks` with boilerplate; also the article and boilerplate elements around, by number and if boilerplate."""
+    opened: list[tuple[str, str | None, tuple[int, bool] | None]] = []  # tag, name as a container, article or boilerplate
     parts: list[str] = []
     linked = at = 0
 
-    def flush() -> Iterator[tuple[tuple[str, ...], str, int]]:
+    def flush() -> Iterator[tuple[tuple[str, ...], str, int, list[tuple[int, bool]]]]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
-        if text and not any(skip for _, _, skip in opened):
-            yield tuple(name for _, name, _ in opened if name), text, linked
+        if text:
+            yield tuple(name for _, name, _ in opened if name), text, linked, [mark for _, _, mark in opened if mark]
         parts.clear()
         linked = 0
 
@@ -97,7 +136,9 @@ def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
         classes = sorted({re.sub(r"\d+", "", n) for n in names} - {""})
         name = None if tag in INLINE or tag in TEXT_BLOCKS else ".".join([tag, *classes])
         within = any(t in ("article", "main") for t, _, _ in opened)
-        opened.append((tag, name, _is_boilerplate(tag, names, within)))
+        skip = _is_boilerplate(tag, names, within)
+        article = tag in ("article", "main") and not _named_boilerplate(names)
+        opened.append((tag, name, (token.start(), skip) if skip or article else None))
     parts.append(page[at:])
     yield from flush()
 
@@ -106,7 +147,7 @@ def best_path(blocks: list[tuple[tuple[str, ...], str, int]]) -> tuple[str, ...]
     """Container with the most running text: its own blocks count whole, those one level below by half."""
     scores: dict[tuple[str, ...], float] = defaultdict(float)
     for path, text, linked in blocks:
-        worth = max(0, len(text) - 2 * linked)
+        worth = _running(text, linked)
         if path:
             scores[path] += worth
         if len(path) > 1:

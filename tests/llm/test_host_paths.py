@@ -32,6 +32,16 @@ def test_reads_the_article(markup):
     assert h.text_within(blocks, h.best_path(blocks)) == TEXT
 
 
+LONG = " ".join(f"word{i}" for i in range(60))
+
+
+@pytest.mark.parametrize("names", ["content has-sidebar", "no-comments", "layout-with-nav", "sidebar-wrap"])
+def test_layout_wrappers_are_no_boilerplate(names):
+    aside = f"<div class=sidebar><p>{LONG[:200]}</p></div><section id=comments><article class=comment><p>{LONG[:100]}</p></article></section>"
+    blocks = list(h.text_blocks(f"<body><div class='{names}'><article><p>{LONG}</p></article>{aside}</div><footer>End</footer></body>"))
+    assert [text for _, text, _ in blocks] == [LONG]
+
+
 def test_host_agrees_on_a_path(spark):
     short = "<div class='post post-9'><h1>Hi</h1><p>Short.</p></div><div class='teaser'><p>Longer text than the article itself.</p></div>"
     rows = [(i, f"http://a.example/{i}", page(i, body(i)), "x") for i in range(6)]
