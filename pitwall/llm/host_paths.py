@@ -3,8 +3,9 @@
 Each page scores its containers by the running text they hold and votes for the
 best one, named by its path of tags and classes with numbers left out, so pages
 made from one template give the same name. Votes are counted per host, and every
-page is read again along the path that won on its host. A page that lacks the
-winning container is read along its own.
+page is read again along the path that won on its host, from there up to the
+highest container whose other text still belongs to the article. A page whose text
+lies mostly outside the winning container is read along its own.
 """
 
 from __future__ import annotations
@@ -40,6 +41,8 @@ BOILERPLATE_WORDS = frozenset(
 MODIFIERS = frozenset("has have no not with without".split())
 # An element with this share of a page's running text surrounds the article, whatever its name.
 WRAPPER_SHARE = 0.8
+# Text beside the article is a part of it from this share of the article and so many characters.
+PART_SHARE, PART_CHARS = 0.25, 100
 # Elements that an opening tag closes if they are the innermost open block.
 CLOSED_BY = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"td", "th", "tr", "p"},
              "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "option": {"option"}}
@@ -155,6 +158,42 @@ def best_path(blocks: list[tuple[tuple[str, ...], str, int]]) -> tuple[str, ...]
     return max(scores, key=lambda p: (scores[p], -len(p), p)) if scores else None
 
 
+def whole_article(blocks: list[tuple[tuple[str, ...], str, int]], path: tuple[str, ...]) -> tuple[str, ...]:
+    """The highest container around ``path`` whose other text belongs to the article.
+
+    That is text right beside the inner container, like a title or lead, and other
+    containers that hold a good part of the text; not lists of links.
+    """
+    best, held = path, sum(len(text) for own, text, _ in blocks if own[:len(path)] == path)
+    for depth in range(len(path) - 1, 0, -1):
+        if path[depth].split(".")[0] == "main":
+            break
+        added = [b for b in blocks if b[0][:depth] == path[:depth] and b[0][:depth + 1] != path[:depth + 1]]
+        if not added:
+            continue
+        size, beside = sum(len(text) for _, text, _ in added), defaultdict(int)
+        for own, text, _ in added:
+            beside[own[depth:depth + 1]] += len(text)
+        parts = sum(n for name, n in beside.items() if not name or n >= max(PART_CHARS, PART_SHARE * held))
+        if 3 * sum(linked for _, _, linked in added) > size or 2 * parts < size:
+            break
+        best, held = path[:depth], held + size
+    return best
+
+
+def article_text(blocks: list[tuple[tuple[str, ...], str, int]], path: tuple[str, ...] | None) -> str:
+    """Text of the article around the container ``path`` of the host, or the page's own if that holds little of its text."""
+    size = lambda p: sum(_running(text, linked) for own, text, linked in blocks if own[:len(p)] == p)
+    own = best_path(blocks)
+    if own:
+        own = whole_article(blocks, own)
+        if path and text_within(blocks, path) is not None:
+            path = whole_article(blocks, path)
+            if size(own) < PART_CHARS or size(path) >= PART_SHARE * size(own):
+                own = path
+    return text_within(blocks, own) or ""
+
+
 def text_within(blocks: list[tuple[tuple[str, ...], str, int]], path: tuple[str, ...] | None) -> str | None:
     """The blocks under a container, parted by empty lines; None if the page lacks it."""
     found = [text for own, text, _ in blocks if path is None or own[:len(path)] == path]
@@ -187,11 +226,7 @@ def extract_main_text(pages: DataFrame, url_column: str = "url", html_column: st
 
     @F.pandas_udf("string")
     def read(html_pages: pd.Series, paths: pd.Series) -> pd.Series:
-        texts = []
-        for page, path in zip(html_pages, paths):
-            blocks = list(text_blocks(page or ""))
-            text = text_within(blocks, tuple(path.split(">"))) if path else None
-            texts.append(text if text is not None else text_within(blocks, best_path(blocks)) or "")
-        return pd.Series(texts, dtype=object)
+        return pd.Series([article_text(list(text_blocks(page or "")), tuple(path.split(">")) if path else None)
+                          for page, path in zip(html_pages, paths)], dtype=object)
 
     return marked.join(winners, "_host", "left").withColumn("_text", read(F.col(html_column), F.col("_path"))).drop("_host", "_path")

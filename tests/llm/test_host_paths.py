@@ -35,6 +35,21 @@ def test_reads_the_article(markup):
 LONG = " ".join(f"word{i}" for i in range(60))
 
 
+@pytest.mark.parametrize("markup", [
+    f"<article><h1>Title</h1><p>Lead</p><div class=body><p>{LONG}</p><p>{LONG}</p></div></article>",
+    f"<div class=a><h1>Title</h1><p>Lead</p><section class=one><p>{LONG}</p></section><section class=two><p>{LONG}</p></section></div>",
+    f"<article><h1>Title</h1><p>Lead</p><table><tbody><tr><td>{LONG}<td>{LONG}</table></article>",
+])
+def test_reads_all_parts_of_an_article(markup):
+    blocks = list(h.text_blocks(f"<html><body>{markup}<div class=teaser><p>More</p></div></body></html>"))
+    assert h.article_text(blocks, h.best_path(blocks)) == f"Title\n\nLead\n\n{LONG}\n\n{LONG}"
+
+
+def test_reads_pages_of_a_second_template():
+    blocks = list(h.text_blocks(f"<body><div class=post><p>Short note</p></div><div class=story><p>{LONG}</p><p>{LONG}</p></div></body>"))
+    assert LONG in h.article_text(blocks, ("body", "div.post"))
+
+
 @pytest.mark.parametrize("names", ["content has-sidebar", "no-comments", "layout-with-nav", "sidebar-wrap"])
 def test_layout_wrappers_are_no_boilerplate(names):
     aside = f"<div class=sidebar><p>{LONG[:200]}</p></div><section id=comments><article class=comment><p>{LONG[:100]}</p></article></section>"
