@@ -1,7 +1,7 @@
 """Document quality by co-training a text view and a metadata view.
 
-Two classifiers look at different sides of a document: one at the make-up of its
-text, the other at its metadata (language, source, length). Starting from the
+Two classifiers look at different sides of a document: one at its text, by the
+words and word pairs in it and by its make-up, the other at its metadata (language, source, length). Starting from the
 labelled documents, each labels those of a pool of unlabelled ones that it is
 sure of and hands them to the other to learn from, over several rounds. Labelled
 documents that neither has learned from then calibrate and weigh both views, and
@@ -19,12 +19,15 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm.severity import fit_ordinal
 
 WIDTH = 1 << 12
+# Buckets for words and pairs of neighbouring words.
+WORD_BITS = 18
 # Bounds of what the driver learns from.
 MAX_LABELLED = 20_000
 MAX_POOL = 20_000
@@ -68,6 +71,25 @@ def text_view(text: str) -> dict[int, float]:
     return hashed
 
 
+def content(text: str) -> np.ndarray:
+    """Buckets of all words and pairs of neighbouring words of a text, each once."""
+    words = text.lower().encode("utf-8", "replace").split()
+    one = np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
+    two = one[:-1] * np.uint64(0x9E3779B97F4A7C15) + one[1:] + np.uint64(1)
+    mixed = np.concatenate([one, two ^ (two >> np.uint64(32))]) * np.uint64(0xD6E8FEB86659FD93)
+    return np.unique(mixed >> np.uint64(64 - WORD_BITS)).astype(np.int32)
+
+
+def _pack(buckets: np.ndarray) -> bytes:
+    """Compress ascending buckets: their steps are small."""
+    return zstandard.compress(np.diff(buckets, prepend=0).astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    steps = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1).T
+    return np.cumsum(np.ascontiguousarray(steps).view("<i4").ravel(), dtype=np.int32)
+
+
 def metadata_view(values: tuple) -> dict[int, float]:
     """One hashed feature per metadata column; numbers by their order of magnitude, NULL as a value of its own."""
     named = (f"{i} {int(abs(v)).bit_length() if isinstance(v, (int, float)) and v == v else v}" for i, v in enumerate(values))
@@ -77,8 +99,12 @@ def metadata_view(values: tuple) -> dict[int, float]:
 class _Sparse:
     """Rows of hashed features as coordinates."""
 
-    def __init__(self, rows: list[dict[int, float]]) -> None:
+    def __init__(self, rows: list[dict[int, float]] | pa.MapArray) -> None:
         self.size = len(rows)
+        if isinstance(rows, pa.MapArray):
+            self.row = np.repeat(np.arange(len(rows)), np.diff(rows.offsets.to_numpy()))
+            self.at, self.value = rows.keys.to_numpy().astype(np.int64), rows.items.to_numpy()
+            return
         self.row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
         self.at = np.array([k for r in rows for k in r], np.int64)
         self.value = np.array([v for r in rows for v in r.values()], float)
@@ -96,15 +122,50 @@ class _Sparse:
         return weights, float(bias[0])
 
 
+class _Texts(_Sparse):
+    """Texts by their make-up and their content.
+
+    The content counts as one more feature: how much likelier its words and pairs
+    are in good documents than in others. A document that is learnt from gets it
+    from all others, so that words of its own tell nothing about it.
+    """
+
+    def __init__(self, rows: list[dict[int, float]] | pa.MapArray, contents: list[np.ndarray]) -> None:
+        super().__init__(rows)
+        self.contents = contents
+
+    def scores(self, weights: np.ndarray, bias: float, ratios: np.ndarray) -> np.ndarray:
+        found = np.array([ratios[c].sum() / max(len(c), 1) ** 0.5 for c in self.contents])
+        return super().scores(weights, bias) + weights[WIDTH] * found
+
+    def fit(self, chosen: np.ndarray, good: np.ndarray) -> tuple[np.ndarray, float, np.ndarray]:
+        counts = np.zeros((2, 1 << WORD_BITS))
+        for i in chosen:
+            counts[int(good[i]), self.contents[i]] += 1
+        share = (np.bincount(good[chosen].astype(int), minlength=2) + 1) / (len(chosen) + 2)
+        ratio = lambda bad, fine: np.log((fine + share[1]) / (bad + share[0]) * (share[0] / share[1]))
+        found = np.zeros(len(chosen))
+        for k, i in enumerate(chosen):
+            bad, fine = counts[:, self.contents[i]]
+            found[k] = ratio(bad - (not good[i]), fine - bool(good[i])).sum() / max(len(bad), 1) ** 0.5
+        place = np.full(self.size, -1)
+        place[chosen] = np.arange(len(chosen))
+        used = place[self.row] >= 0
+        weights, bias = fit_ordinal(
+            np.concatenate([place[self.row[used]], np.arange(len(chosen))]), np.concatenate([self.at[used], np.full(len(chosen), WIDTH)]),
+            np.concatenate([self.value[used], found]), good[chosen].astype(int), WIDTH + 1, penalty=1e-4, steps=300)
+        return weights, float(bias[0]), ratio(*counts)
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """Both views and how their scores combine: ``text, metadata, constant``."""
 
-    text: tuple[np.ndarray, float]
+    text: tuple[np.ndarray, float, np.ndarray]
     metadata: tuple[np.ndarray, float]
     blend: tuple[float, float, float]
 
-    def chance(self, texts: _Sparse, metadata: _Sparse) -> np.ndarray:
+    def chance(self, texts: _Texts, metadata: _Sparse) -> np.ndarray:
         """Probability that each document is good."""
         a, b, c = self.blend
         return _sigmoid(a * texts.scores(*self.text) + b * metadata.scores(*self.metadata) + c)
@@ -114,7 +175,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -500, 500)))
 
 
-def co_train(texts: _Sparse, metadata: _Sparse, good: np.ndarray, labelled: int) -> QualityModel:
+def co_train(texts: _Texts, metadata: _Sparse, good: np.ndarray, labelled: int) -> QualityModel:
     """Fit on rows of which the first ``labelled`` have a known ``good``; a fifth of those is kept for calibration."""
     known = np.arange(labelled)
     held, seed, pool = known[known % 5 == 0], known[known % 5 != 0], np.arange(labelled, texts.size)
@@ -161,11 +222,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", t
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            views = [text_view(t) for t in batch.column(2).to_pylist()]
+            texts = batch.column(2).to_pylist()
+            views = [text_view(t) for t in texts]
             values = [metadata_view(tuple(m.values())) for m in batch.column(3).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array([list(v.items()) for v in views], pa.map_(pa.int32(), pa.float64())),
-                 pa.array([list(v.items()) for v in values], pa.map_(pa.int32(), pa.float64()))], ["pick", "good", "text", "metadata"])
+                 pa.array([list(v.items()) for v in values], pa.map_(pa.int32(), pa.float64())),
+                 pa.array([_pack(content(t)) for t in texts], pa.binary())], ["pick", "good", "text", "metadata", "content"])
 
     total = narrow.groupBy("_good").count().collect()
     count = {r["_good"]: r["count"] for r in total}
@@ -174,12 +237,14 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", t
     # Hashes below this share of their range pick the pool.
     share = min(1.0, 0.9 * MAX_POOL / max(count.get(None, 0), 1))
     wanted = F.col("_good").isNotNull() | (F.col("pick").bitwiseAND(F.lit((1 << 62) - 1)) <= int(share * 2 ** 62))
-    rows = narrow.where(wanted).mapInArrow(run, "pick bigint, good boolean, text map<int,double>, metadata map<int,double>")
+    rows = narrow.where(wanted).mapInArrow(run, "pick bigint, good boolean, text map<int,double>, metadata map<int,double>, content binary")
     rows = rows.orderBy(F.isnull("good"), "pick").limit(MAX_LABELLED + MAX_POOL).toArrow()
     good = rows.column("good").to_pylist()
     labelled = sum(g is not None for g in good)
-    sides = [_Sparse([dict(x) for x in rows.column(c).to_pylist()]) for c in ("text", "metadata")]
-    return co_train(*sides, np.array([bool(g) for g in good]), labelled)
+    contents = [_unpack(x.as_py()) for x in rows.column("content")]
+    texts, values = _Texts(rows.column("text").combine_chunks(), contents), _Sparse(rows.column("metadata").combine_chunks())
+    del rows
+    return co_train(texts, values, np.array([bool(g) for g in good]), labelled)
 
 
 def with_quality(docs: DataFrame, model: QualityModel | None, text_column: str = "text",
@@ -196,7 +261,7 @@ def with_quality(docs: DataFrame, model: QualityModel | None, text_column: str =
     @F.pandas_udf("double")
     def chance(texts: pd.Series, values: pd.DataFrame) -> pd.Series:
         rows = values.astype(object).where(values.notna(), None).itertuples(index=False, name=None)
-        return pd.Series(model.chance(_Sparse([text_view(t) for t in texts]), _Sparse([metadata_view(v) for v in rows])))
+        return pd.Series(model.chance(_Texts([text_view(t) for t in texts], [content(t) for t in texts]), _Sparse([metadata_view(v) for v in rows])))
 
     scored = _views(docs, text_column, metadata).withColumn("_chance", chance("_text", "_metadata"))
     return scored.withColumns({f"{prefix}quality_score": F.col("_chance"), f"{prefix}kept": F.col("_chance") >= least}).drop(

@@ -60,6 +60,17 @@ def test_quality_of_held_out_documents(tables):
     assert len(got) == len(rows) + 3
 
 
+def test_quality_by_the_words_of_a_text(spark):
+    """Made-up texts that differ in nothing but which words of equal length they use."""
+    rng = random.Random(3)
+    words = [[f"{a}{b}{c}" for b in "aeiou" for c in ("lm", "rt", "sk", "nd")] for a in ("b", "g")]
+    rows = [(i, " ".join(rng.choices(words[i // 2 % 2], k=20) + rng.choices(words[0] + words[1], k=20)), "en", "s", 200) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    labels = spark.createDataFrame([(i, i // 2 % 2) for i in range(0, 600, 2)], "doc_id long, quality int")
+    got = cotraining.with_quality(docs, cotraining.fit_quality(docs, labels)).where("doc_id % 2 = 1").collect()
+    assert np.mean([r.kept == bool(r.doc_id // 2 % 2) for r in got]) > 0.95
+
+
 def test_without_labels_or_documents(tables):
     _, docs, labels = tables
     assert severity.with_severity(docs, severity.fit_severity(docs, labels.limit(0))).where("toxic").count() == 0
