@@ -55,8 +55,8 @@ def test_keeps_a_common_word_with_many_followers(spark):
     common = [(1000 + i, " ".join(["the"] * 50 + [f"x{i}"])) for i in range(200)]
     docs = spark.createDataFrame([(i, f"of f{i % 100}") for i in range(1000)] + common + [(-1, "of f5")], "doc_id long, text string")
     row = t.score_texts(docs, F.col("doc_id") >= 0).where("doc_id = -1").first()
-    follower = math.log10(10 / row.train_tokens)
-    assert row.score > row.base_score - follower - 2.2
+    # The first word and the end of the text gain about 2.1 together, the follower about 1.1.
+    assert row.score > row.base_score + 2.7
 
 
 def test_contexts_grow_beyond_two_words(spark):
