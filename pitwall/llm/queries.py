@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import (cotraining, decontaminate, hilbert, host_paths, packing, quality_rules, severity, simhash,
-                         suffix_tree, warc_zip)
+from pitwall.llm import (cotraining, decontaminate, hard_negatives, hilbert, host_paths, packing, phrases,
+                         quality_rules, sentencepieces, severity, simhash, suffix_tree, warc_zip)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -82,3 +82,24 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document's tokens in training sequences of 2048."""
     return packing.packed_documents(_table(spark, folder, "documents"), tokenizer_file(), max_tokens=2048)
+
+
+def mined_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth vector, to train embeddings with.
+
+    A seventh of the labels is moved on by one, so that searches also meet wrong labels.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = _table(spark, folder, "embeddings").withColumn("label", label)
+    return hard_negatives.mine_hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def piece_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text they decode to."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return sentencepieces.token_digests(_table(spark, folder, "documents"), model)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words attract each other most."""
+    return phrases.collocations(_table(spark, folder, "documents"))
