@@ -27,8 +27,8 @@ from pitwall.llm.common import Stored, as_bytes, store
 
 # Words of one block of texts; a longer text is a block of its own.
 BLOCK_WORDS = 2_000_000
-# Phrases that one task merges, about, and frequent words that one task numbers.
-MERGED_AT_ONCE, NUMBERED_AT_ONCE = 4_000_000, 200_000
+# Distinct words or phrases of blocks that one task merges, at most and about.
+MERGED_AT_ONCE = 2_000_000
 # Signs and line ends that no phrase reaches across.
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 _SPLIT = bytes.maketrans(BREAKS + b"\t", b"\n" * len(BREAKS) + b" ")
@@ -107,36 +107,46 @@ def split_words(text: bytes) -> list[bytes]:
 class _Codes(dict):
     """Numbers for the words of one language, in the order of their first use in a block."""
 
-    def __init__(self, words: list[tuple[str, bytes]], lang: str) -> None:
+    def __init__(self, names: list[bytes], lang: str) -> None:
         super().__init__({b"": -1, b"\n": 0})
-        self.words, self.lang = words, lang
+        self.names, self.prefix = names, lang.encode() + b" "
 
     def __missing__(self, word: bytes) -> int:
-        self.words.append((self.lang, word))
-        self[word] = len(self.words)
+        self.names.append(self.prefix + word)  # a word has no space, so the last one ends the language
+        self[word] = len(self.names)
         return self[word]
 
 
+def _hashes(names: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, names), np.uint64, len(names))
+
+
 def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    number, size, runs, words, langs = 0, 0, [], [], {}
+    """Texts as word codes, and the names of the words (language and word) with their counts, by hash."""
+    number, size, runs, names, langs = 0, 0, [], [], {}
 
     def close() -> pa.RecordBatch:
-        codes = np.concatenate(runs)
-        counts = np.bincount(codes, minlength=len(words) + 1)[1:]
-        fields = [pa.array([w[0] for w in words], pa.string()), pa.array([w[1] for w in words], pa.binary()).cast(pa.string()), pa.array(counts)]
-        found = pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), pa.StructArray.from_arrays(fields, ["lang", "word", "n"]))
+        codes, order = np.concatenate(runs), np.argsort(_hashes(names), kind="stable")
+        place = np.zeros(len(names) + 1, np.int64)
+        place[order + 1] = np.arange(1, len(names) + 1)
+        codes = place[codes]
+        counts = np.bincount(codes, minlength=len(names) + 1)[1:]
+        totals = {lang: int(counts[place[[c for c in known.values() if c > 0]] - 1].sum()) for lang, known in langs.items()}
         name = f"{TaskContext.get().partitionId()}-{number}-{xxhash.xxh64_hexdigest(codes.tobytes())}"
-        return pa.RecordBatch.from_arrays([pa.array([name]), pa.array([size]), pa.array([_pack(codes)], pa.binary()), found],
-                                          ["block", "size", "codes", "words"])
+        return pa.RecordBatch.from_arrays(
+            [pa.array([name]), pa.array([len(names)]), pa.array([int(np.count_nonzero(codes))]), pa.array([_pack(codes)], pa.binary()),
+             pa.array([[names[i] for i in order.tolist()]], pa.list_(pa.binary())), pa.array([_pack(counts)], pa.binary()),
+             pa.array([list(totals.items())], pa.map_(pa.string(), pa.int64()))],
+            ["block", "n_names", "n_words", "codes", "names", "counts", "totals"])
 
     for batch in batches:
         for lang, text in zip(batch.column(0).to_pylist(), as_bytes(batch.column(1))):
             parts = split_words(text)
             if runs and size + len(parts) > BLOCK_WORDS:
                 yield close()
-                number, size, runs, words, langs = number + 1, 0, [], [], {}
+                number, size, runs, names, langs = number + 1, 0, [], [], {}
             if lang not in langs:
-                langs[lang] = _Codes(words, lang)
+                langs[lang] = _Codes(names, lang)
             codes = np.fromiter(map(langs[lang].__getitem__, parts), np.int32, len(parts))
             runs += [codes[codes >= 0], np.zeros(1, np.int32)]
             size += len(parts)
@@ -144,6 +154,60 @@ def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield close()
 
 
+def _ask_words(ranges: int):
+    """The words of each block and their counts, cut into ranges of the hash."""
+    bounds = np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                names, counts = batch.column(1)[row].as_py(), _unpack(batch.column(2)[row].as_py())
+                ends = np.searchsorted(_hashes(names), bounds).tolist()
+                for part, (i, j) in enumerate(zip([0, *ends], [*ends, len(names)])):
+                    if i < j:
+                        own = names[i:j]
+                        lengths, text = np.fromiter(map(len, own), np.int64, len(own)), zstandard.compress(b"".join(own), 1)
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array([part], pa.int32()), batch.column(0).slice(row, 1), pa.array([_pack(lengths)], pa.binary()),
+                             pa.array([text], pa.binary()), pa.array([_pack(counts[i:j])], pa.binary())],
+                            ["part", "block", "lengths", "names", "counts"])
+    return run
+
+
+def _merge_words(ranges: int, least: int):
+    """Add up a range of words. Each block gets the numbers of its frequent ones; a row without a block names them."""
+    def run(table: pa.Table) -> pa.Table:
+        part, rows = table.column("part")[0].as_py(), table.num_rows
+        lengths = [_unpack(x) for x in table.column("lengths").to_pylist()]
+        ends = np.cumsum([0, *map(len, lengths)]).tolist()
+        offsets = np.concatenate(([0], np.cumsum(np.concatenate(lengths)))).astype(np.int64)
+        text = b"".join(map(zstandard.decompress, table.column("names").to_pylist()))
+        names = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(text)])
+        coded = names.dictionary_encode()
+        where = coded.indices.to_numpy()
+        counts = np.bincount(where, np.concatenate([_unpack(x) for x in table.column("counts").to_pylist()])).astype(np.int64)
+        frequent = counts >= least
+        numbers = np.where(frequent, np.cumsum(frequent) * ranges + part, 0).astype(np.uint64)
+        known = coded.dictionary.filter(pa.array(frequent)).to_pylist()
+        known = [(n, *name.rsplit(b" ", 1), c) for n, name, c in zip(numbers[frequent].tolist(), known, counts[frequent].tolist())]
+        found = [(n, lang.decode(), word.decode(), c) for n, lang, word, c in known]
+        kind = pa.list_(pa.struct([("number", pa.int64()), ("lang", pa.string()), ("word", pa.string()), ("n", pa.int64())]))
+        return pa.table({
+            "part": pa.array([part] * (rows + 1), pa.int32()), "block": pa.array([*table.column("block").to_pylist(), None], pa.string()),
+            "numbers": pa.array([_pack(numbers[where[i:j]]) for i, j in zip(ends, ends[1:])] + [None], pa.binary()),
+            "words": pa.array([None] * rows + [[dict(zip(("number", "lang", "word", "n"), x)) for x in found]], kind)})
+    return run
+
+
+def _number(own: pa.Table, told: pa.Table) -> pa.Table:
+    """Numbers of frequent words in place of the codes of a block."""
+    if not own.num_rows:
+        return pa.table({"block": own.column("block"), "words": pa.array([], pa.binary()), "phrases": pa.array([], pa.binary())})
+    codes = _unpack(own.column("codes")[0].as_py()).astype(np.int64)
+    numbers = np.concatenate([np.zeros(1, np.uint64), *map(_unpack, told.sort_by("part").column("numbers").to_pylist())])[codes]
+    return Texts(numbers, numbers).pack(own.column("block"), 2)
+
+
 @dataclass
 class Texts:
     """Numbers of the frequent words of a block and of the frequent phrases that begin at each, 0 for none."""
@@ -157,6 +221,21 @@ class Texts:
         at = at[(self.phrases[at + 1] > 0) & (self.words[at + size - 1] > 0)]
         return at, self.phrases[at] << np.uint64(word_bits) | self.words[at + size - 1]
 
+    def pack(self, block: pa.ChunkedArray, size: int) -> pa.Table:
+        """A row with what phrases of ``size`` words and more need; the rest is blanked, which leaves little to store."""
+        at, _ = self.longer(size, 0)
+        words, phrases = np.zeros((2, len(self.words)), np.uint64)
+        words[at + size - 1] = self.words[at + size - 1]
+        phrases[at], phrases[at + 1] = self.phrases[at], self.phrases[at + 1]
+        # Phrases of one word are the words themselves.
+        return pa.table({"block": block, "words": pa.array([_pack(words) if size > 2 else None], pa.binary()),
+                         "phrases": pa.array([_pack(phrases)], pa.binary())})
+
+    @classmethod
+    def unpack(cls, words: bytes | None, phrases: bytes) -> Texts:
+        begun = _unpack(phrases)
+        return cls(begun if words is None else _unpack(words), begun)
+
 
 def _ask(size: int, word_bits: int, mixed: Permutation, ranges: int):
     """The filter of each block, cut into ranges of quotients."""
@@ -164,7 +243,7 @@ def _ask(size: int, word_bits: int, mixed: Permutation, ranges: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for batch in batches for r in batch.to_pylist()):
-            _, packed = Texts(_unpack(row["words"]), _unpack(row["phrases"])).longer(size, word_bits)
+            _, packed = Texts.unpack(row["words"], row["phrases"]).longer(size, word_bits)
             keys, counts = np.unique(mixed.mix(packed), return_counts=True)
             ends = np.searchsorted(keys, np.array(bounds[1:-1], np.uint64)).tolist()
             for part, (i, j) in enumerate(zip([0, *ends], [*ends, len(keys)])):
@@ -213,25 +292,17 @@ def _grow(size: int, word_bits: int, mixed: Permutation):
     def run(own: pa.Table, told: pa.Table) -> pa.Table:
         if not own.num_rows:
             return own
-        texts = Texts(*(_unpack(own.column(c)[0].as_py()) for c in ("words", "phrases")))
+        texts = Texts.unpack(*(own.column(c)[0].as_py() for c in ("words", "phrases")))
         at, packed = texts.longer(size, word_bits)
         found = np.zeros(len(texts.words), np.uint64)
         if len(at):
             _, where = np.unique(mixed.mix(packed), return_inverse=True)
             numbers = np.concatenate([_unpack(x) for x in told.sort_by("part").column("numbers").to_pylist()])
             found[at] = numbers[where]
-        return own.set_column(2, "phrases", pa.array([_pack(found)], pa.binary()))
+        return Texts(texts.words, found).pack(own.column("block"), size + 1)
     return run
 
 
-def _numbered(words: DataFrame) -> DataFrame:
-    """Small whole numbers over 0 for words: each task numbers a share of them, leaving gaps for the others."""
-    shares = words.count() // NUMBERED_AT_ONCE + 1
-    share = F.pmod(F.xxhash64("lang", "word"), F.lit(shares))
-    place = F.row_number().over(Window.partitionBy("share").orderBy("lang", "word"))
-    return words.withColumn("share", share).withColumn("number", (place * shares + F.col("share")).cast("long")).drop("share")
-
-
 def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, text_column: str = "text",
                      lang_column: str = "lang") -> tuple[DataFrame, DataFrame]:
     """Every phrase of up to ``longest`` words that occurs ``least`` times, and the number of words per language.
@@ -239,26 +310,21 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, text_c
     Returns ``(lang, words, n)`` with the words as an array, and ``(lang, total)``.
     """
     texts = docs.select(F.coalesce(F.col(lang_column).cast("string"), F.lit("und")).alias("lang"), F.col(text_column).alias("text"))
-    raw = Stored(texts.mapInArrow(_read_blocks, "block string, size bigint, codes binary, words array<struct<lang string, word string, n bigint>>"), "texts")
-    occurring = raw.rows.select("block", F.posexplode("words").alias("at", "w")).select("block", "at", "w.*")
-    counted = store(occurring.groupBy("lang", "word").agg(F.sum("n").alias("n")), "words")
-    totals = counted.groupBy("lang").agg(F.sum("n").alias("total"))
-    words = store(_numbered(counted.where(F.col("n") >= least)), "frequent-words")
-    tokens, largest = raw.rows.agg(F.sum("size")).first()[0] or 0, words.agg(F.max("number")).first()[0] or 1
-    ranges, word_bits = tokens // MERGED_AT_ONCE + 1, largest.bit_length()
-
-    def number(own: pa.Table, known: pa.Table) -> pa.Table:
-        if not own.num_rows:
-            return own.select(["block"]).append_column("words", pa.array([], pa.binary())).append_column("phrases", pa.array([], pa.binary()))
-        codes = _unpack(own.column("codes")[0].as_py()).astype(np.int64)
-        numbers = np.zeros(codes.max(initial=0) + 1, np.uint64)
-        numbers[known.column("at").to_numpy() + 1] = known.column("number").to_numpy()
-        packed = pa.array([_pack(numbers[codes])], pa.binary())
-        return pa.table({"block": own.column("block"), "words": packed, "phrases": packed})
-
-    known = occurring.join(words.select("lang", "word", "number"), ["lang", "word"]).select(F.col("block").alias("of"), "at", "number")
+    raw = Stored(texts.mapInArrow(_read_blocks, "block string, n_names bigint, n_words bigint, codes binary, names array<binary>, "
+                                                "counts binary, totals map<string, bigint>"), "texts")
+    totals = store(raw.rows.select(F.explode("totals").alias("lang", "total")).groupBy("lang").agg(F.sum("total").alias("total")), "totals")
+    n_names, n_words = (n or 0 for n in raw.rows.agg(F.sum("n_names"), F.sum("n_words")).first())
+    ranges = n_names // MERGED_AT_ONCE + 1
+    asked = raw.rows.select("block", "names", "counts").mapInArrow(
+        _ask_words(ranges), "part int, block string, lengths binary, names binary, counts binary")
+    merged = store(asked.groupBy("part").applyInArrow(
+        _merge_words(ranges, least), "part int, block string, numbers binary, words array<struct<number bigint, lang string, word string, n bigint>>"), "merged")
+    words = store(merged.where("block IS NULL").select(F.inline("words")), "words")
+    largest = words.agg(F.max("number")).first()[0] or 1
+    ranges, word_bits = n_words // MERGED_AT_ONCE + 1, largest.bit_length()
+    told = merged.where("block IS NOT NULL").select("block", "part", "numbers")
     state = "block string, words binary, phrases binary"
-    blocks = Stored(raw.rows.select("block", "codes").groupBy("block").cogroup(known.groupBy("of")).applyInArrow(number, state), "numbers")
+    blocks = Stored(raw.rows.select("block", "codes").groupBy("block").cogroup(told.groupBy("block")).applyInArrow(_number, state), "numbers")
     raw.remove()
 
     phrases = [words.select("number", "lang", F.array("word").alias("words"), "n")]

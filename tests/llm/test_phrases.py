@@ -18,7 +18,7 @@ def made_up():
     for i in range(500):
         parts = [rng.choice(fixed) if rng.random() < 0.3 else rng.choice(words) for _ in range(rng.randint(0, 40))]
         rows.append((i, "".join(x + rng.choice([" ", " ", " ", "  ", "\t", "\n", ", "]) for x in parts), rng.choice(["en", "de", None, "und"]), 1))
-    return rows + [(1, None, "en", 1), (2, "", None, 1), rows[3], rows[3], (3, "of the " * 20_000, "en", 1), (4, " \t\n", "fr", 1)]
+    return rows + [(1, None, "en", 1), (2, "", None, 1), rows[3], rows[3], (3, "of the " * 20_000, "en", 1), (4, " \t\n", "fr", 1), (5, "x y " * 30, "a b", 1)]
 
 
 def plainly(rows, least, best, covered=100):
@@ -49,8 +49,7 @@ def plainly(rows, least, best, covered=100):
 
 @pytest.mark.parametrize("least,best,covered", [(20, 2000, 100), (5, 7, 90)])
 def test_equals_a_plain_count(spark, monkeypatch, least, best, covered):
-    monkeypatch.setattr(p, "MERGED_AT_ONCE", 10_000)
-    monkeypatch.setattr(p, "NUMBERED_AT_ONCE", 20)
+    monkeypatch.setattr(p, "MERGED_AT_ONCE", 60)
     rows = made_up()
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, block int")
     assert sorted(map(tuple, p.collocations(docs, least, 5, best, covered).collect())) == plainly(rows, least, best, covered)
