@@ -7,8 +7,8 @@ last token of what precedes it when the two are merged alone. Ids are then read
 backwards from the end. This takes time in proportion to the text, whatever its
 length, and which pairs stay apart is remembered.
 
-Most words repeat, and where no piece reaches across the start of a word, each
-distinct word needs its table only once.
+Most words repeat, and where no piece reaches from one word or run of signs into
+the next, each distinct one needs its table only once.
 """
 
 from __future__ import annotations
@@ -26,8 +26,11 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 SPACE = "▁"
-# Words and token pairs that a worker remembers before it starts anew, and the longest such word.
-REMEMBERED, LONGEST = 500_000, 64
+LATIN = "A-Za-zÀ-ÖØ-öø-ʯ"
+# Ways to cut a text, finest first: Latin letters and other signs with the spaces before them, words, or not at all.
+CUTS = (rf"{SPACE}*[{LATIN}]+|{SPACE}*[^{LATIN}\d{SPACE}\n]+|{SPACE}+|\d|\n", rf"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n", r"(?s).+")
+# Distinct words a worker remembers, twice over: a full memory stays readable until the next is full. The longest such word.
+REMEMBERED, LONGEST = 400_000, 64
 
 
 class PieceEncoder:
@@ -53,11 +56,11 @@ class PieceEncoder:
             if text:
                 self.automaton.add_word(text, (len(text), number))
         self.automaton.make_automaton()
-        inner = {piece[i:i + 2] for piece in self.scores for i in range(len(piece) - 1)}
-        apart = all(pair[0] == SPACE or pair[1] != SPACE for pair in inner) and not any("\n" in pair for pair in inner)
-        self.words = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n" if apart else r"(?s).+")
-        self.known: dict[str, list[int]] = {}
-        self.pairs: dict[int, bool] = {}
+        self.words = next(cut for cut in map(re.compile, CUTS) if all(map(cut.fullmatch, self.scores)))
+        self.recent: dict[str, list[int]] = {}
+        self.older: dict[str, list[int]] = {}
+        # For each token those that may follow it or not, as far as known; last, what may stand where nothing joins.
+        self.follows: list[dict[int, bool]] = [{} for _ in range(len(self.texts) + 1)]
 
     def merged(self, text: str) -> list[str]:
         """Tokens by the merge rules: the best-scored neighbours join first, from the left."""
@@ -82,46 +85,47 @@ class PieceEncoder:
                 offer(i)
         return [p for p in parts if p]
 
-    def apart(self, left: int, right: int, pair: int) -> bool:
+    def apart(self, left: int, right: int) -> bool:
         """Whether two tokens stay as they are side by side; ``left`` is -1 where nothing could join."""
-        if len(self.pairs) > REMEMBERED:
-            self.pairs.clear()
         tokens = [self.texts[t] for t in (left, right) if t >= 0]
-        self.pairs[pair] = self.merged("".join(tokens)) == tokens
-        return self.pairs[pair]
+        self.follows[left][right] = self.merged("".join(tokens)) == tokens
+        return self.follows[left][right]
 
     def word_ids(self, word: str) -> list[int]:
         """Ids of a text from the last token of each of its prefixes."""
-        pairs, last, filled = self.pairs, [(1, -1)] * len(word), -1  # a character in no piece joins nothing
-        for at, token in self.automaton.iter(word):
-            if at == filled:
-                continue
-            start = at - token[0]
-            left = last[start][1] if start >= 0 else -1
-            pair = left << 32 | token[1]
-            fits = pairs.get(pair)
-            if self.apart(left, token[1], pair) if fits is None else fits:
-                last[at], filled = token, at
+        # A character in no piece joins nothing. The place after the last one stands for the start.
+        last, follows, filled = [-1] * (len(word) + 1), [self.follows[-1]] * (len(word) + 1), -1
+        for at, (length, token) in self.automaton.iter(word):
+            if at != filled:
+                fits = follows[at - length].get(token)
+                if self.apart(last[at - length], token) if fits is None else fits:
+                    last[at], follows[at], filled = token, self.follows[token], at
         found, at = [], len(word) - 1
         while at >= 0:
-            length, token = last[at]
+            token = last[at]
             if 0 <= token < self.pieces:
                 found.append(token)
+                at -= len(self.texts[token])
             else:
                 found.extend(self.bytes[b] for b in reversed(word[at].encode()))
-            at -= length
+                at -= 1
         found.reverse()
+        return found
+
+    def _remembered(self, word: str) -> list[int]:
+        """Ids of a word that is not in the recent memory, put there."""
+        found = self.older.get(word) or self.word_ids(word)
         if len(word) <= LONGEST:
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-            self.known[word] = found
+            if len(self.recent) > REMEMBERED:
+                self.older, self.recent = self.recent, {}
+            self.recent[word] = found
         return found
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text, without an end id."""
-        known, ids = self.known.get, []
+        ids: list[int] = []
         for word in self.words.findall(self.library.normalize(text)):
-            ids += known(word) or self.word_ids(word)
+            ids += self.recent.get(word) or self._remembered(word)
         return ids
 
 
