@@ -8,11 +8,11 @@ partition overwrite, set around each write and restored after, because
 from __future__ import annotations
 
 import threading
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.session import checkpoint_root
@@ -38,9 +38,9 @@ def dynamic_overwrite(spark: SparkSession):
 def by_partition(df: DataFrame, partition_by: str) -> DataFrame:
     """Rows dealt out by the value of a layout column, so that a write makes few files per folder.
 
-    An explicit task count keeps AQE from coalescing all folders into a single writer task.
+    Spark sizes the tasks by what they are to write: a small folder is one file, a large one is split.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), partition_by)
+    return df.hint("rebalance", F.col(partition_by))
 
 
 def write_snapshot(df: DataFrame, table: str, partition_by: str | None = None) -> None:
@@ -81,28 +81,48 @@ def upsert(spark: SparkSession, batch: DataFrame, table: str, keys: Sequence[str
     if not spark.catalog.tableExists(table):
         write_snapshot(batch, table, partition_by)
         return
-    stored = spark.table(table)
-    current = touched_rows(stored, batch, partition_by)
-    merged = current.join(batch.select(*keys), keys, "left_anti").unionByName(batch.select(*stored.columns))
+    columns = spark.table(table).columns
     checkpoint_root(spark)
-    replace_partitions(spark, merged.checkpoint(eager=True), table, partition_by)
+    for touched in touched_partitions(batch, partition_by):
+        incoming = batch.where(touched).select(*columns)
+        kept = spark.table(table).where(touched).join(incoming.select(*keys), keys, "left_anti")
+        replace_partitions(spark, kept.unionByName(incoming).checkpoint(eager=True), table, partition_by)
 
 
-# Partitions named in one DROP statement.
-DROPPED_AT_ONCE = 500
+# Partitions named in one statement or filter.
+NAMED_AT_ONCE = 500
 
 
-def touched_rows(stored: DataFrame, batch: DataFrame, partition_by: str) -> DataFrame:
-    """Stored rows in the partitions a batch touches, NULL included.
+def touched_partitions(batch: DataFrame, partition_by: str) -> Iterator[Column]:
+    """Conditions that pick the partitions a batch touches, NULL included, some hundreds at a time.
 
-    One semi join on plain equality, from which Spark prunes the scan to those
-    partitions at run time, whatever their number.
+    Naming the values lets Spark read just those folders, without listing the others.
     """
-    touched = batch.select(F.col(partition_by).alias("_touched")).distinct()
-    rows = stored.join(touched, F.col(partition_by) == F.col("_touched"), "left_semi")
-    if batch.where(F.col(partition_by).isNull()).take(1):
-        rows = rows.unionByName(stored.where(F.col(partition_by).isNull()))
-    return rows
+    values = (row[0] for row in batch.select(partition_by).distinct().toLocalIterator())
+    while some := list(islice(values, NAMED_AT_ONCE)):
+        named = F.col(partition_by).isin([v for v in some if v is not None])
+        yield named | F.col(partition_by).isNull() if None in some else named
+
+
+def rewrite_partitions(spark: SparkSession, table: str, partition_by: str, touched: DataFrame,
+                       rebuilt: Callable[[Column], DataFrame]) -> None:
+    """Replace the partitions that ``touched`` names; those left without rows are dropped.
+
+    ``rebuilt`` returns all rows of the partitions that a condition picks, and may read the table.
+    """
+    checkpoint_root(spark)
+    for named in touched_partitions(touched, partition_by):
+        rows = rebuilt(named).checkpoint(eager=True)
+        replace_partitions(spark, rows, table, partition_by)
+        stored = spark.table(table).where(named).select(partition_by).distinct()
+        left = {r[0] for r in rows.select(partition_by).distinct().collect()}
+        _drop_partitions(spark, table, partition_by, [r[0] for r in stored.collect() if r[0] not in left])
+
+
+def _drop_partitions(spark: SparkSession, table: str, partition_by: str, values: Sequence[int | None]) -> None:
+    if values:
+        specs = [f"PARTITION ({partition_by} = {'NULL' if v is None else int(v)})" for v in values]
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(specs)} PURGE")
 
 
 def drop_partitions_append(spark: SparkSession, batch: DataFrame, table: str, partition_by: str) -> None:
@@ -113,9 +133,9 @@ def drop_partitions_append(spark: SparkSession, batch: DataFrame, table: str, pa
     if not spark.catalog.tableExists(table):
         write_snapshot(batch, table, partition_by)
         return
-    values = batch.select(partition_by).distinct().toLocalIterator()
-    while specs := [f"PARTITION ({partition_by} = {'NULL' if v is None else int(v)})" for v, in islice(values, DROPPED_AT_ONCE)]:
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(specs)} PURGE")
+    values = (row[0] for row in batch.select(partition_by).distinct().toLocalIterator())
+    while some := list(islice(values, NAMED_AT_ONCE)):
+        _drop_partitions(spark, table, partition_by, some)
     by_partition(batch.select(*spark.table(table).columns), partition_by).write.insertInto(table, overwrite=False)
 
 

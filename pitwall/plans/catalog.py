@@ -10,7 +10,7 @@ from pitwall.operators import partitions as W
 from pitwall.plans.processed import PROCESSED_LAYER_SQL as _LAYER
 from pitwall.plans.reports import _layer, all_race_results
 from pitwall.sources.raw import read_raw_table
-from pitwall.session import fresh_folder, fresh_name, use_utc
+from pitwall.session import fresh_folder, fresh_name, set_up
 
 LAST_DROP = "2021-08-29"
 
@@ -83,7 +83,7 @@ def gold_driver_wins_of(silver_drivers: DataFrame, silver_results: DataFrame) ->
 
 
 def _bronze(spark: SparkSession, root: str, file_date: str):
-    use_utc(spark)
+    set_up(spark)
     drivers = read_raw_table(spark, root, "drivers").where(F.col("file_date") == file_date).drop("file_date")
     results = read_raw_table(spark, root, "results").where(F.col("file_date") <= file_date).drop("file_date")
     return drivers, results

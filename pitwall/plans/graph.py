@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.plans.processed import ProcessedLayer
-from pitwall.session import checkpoint_root, use_utc
+from pitwall.session import checkpoint_root, set_up
 
 DAMPING = 0.85
 
@@ -67,5 +67,5 @@ def driver_rank_scores(results: DataFrame, tolerance: float = 1e-12, max_iterati
 
 def driver_rank_graph(spark: SparkSession, root: str) -> DataFrame:
     """Link-analysis score per driver from every race's finishing order."""
-    use_utc(spark)
+    set_up(spark)
     return driver_rank_scores(ProcessedLayer(spark, root)["results"])

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from pitwall.functions.columns import duration_ms, lap_time_ms
 from pitwall.operators.ranking import global_rank, ranked_at_most, sum_before
 from pitwall.plans.processed import ProcessedLayer
-from pitwall.session import checkpoint_root, use_utc
+from pitwall.session import checkpoint_root, set_up
 from pitwall.plans.processed import PROCESSED_LAYER_SQL as _LAYER
 
 
 def _layer(spark: SparkSession, root: str) -> ProcessedLayer:
-    use_utc(spark)
+    set_up(spark)
     return ProcessedLayer(spark, root)
 
 
@@ -364,7 +364,7 @@ def pit_stop_strategy(spark: SparkSession, root: str) -> DataFrame:
 
 def constructor_reliability(spark: SparkSession, root: str) -> DataFrame:
     """Per team and season, the share of starts ending in each status code."""
-    use_utc(spark)
+    set_up(spark)
     from pitwall.sources.raw import read_raw_table
     from pitwall.plans.processed import current_rows
 

@@ -16,20 +16,21 @@ from pyspark.sql import functions as F
 from pitwall.functions.columns import drop_midnight
 from pitwall.operators import partitions as W
 from pitwall.operators.profile import partition_profile
+from pitwall.plans import withdrawals
 from pitwall.plans.loads import Lakehouse, RawHistory, previous_drop
 from pitwall.plans.processed import PROCESSED_LAYER_SQL as _LAYER
-from pitwall.session import fresh_name, use_utc
+from pitwall.session import fresh_name, set_up
 
 
 def _start(spark: SparkSession, root: str) -> tuple[Lakehouse, RawHistory, list[str]]:
-    use_utc(spark)
+    set_up(spark)
     raw = RawHistory(spark, root)
     return Lakehouse(spark), raw, raw.drops()
 
 
 def ingest_dataset(earlier: RawHistory, landed: RawHistory, dataset: str, file_date: str) -> DataFrame:
     """Load one dataset of the drop ``file_date`` from where it landed, after the earlier drops; the stored table."""
-    use_utc(earlier.spark)
+    set_up(earlier.spark)
     lake = Lakehouse(earlier.spark)
     prev = previous_drop(earlier.drops(), file_date)
     if prev is not None:
@@ -59,6 +60,37 @@ def refresh_drop(spark: SparkSession, root: str, file_date: str | None = None) -
     return lake.refresh_drop(raw, file_date)
 
 
+def _refreshed(spark: SparkSession, root: str) -> tuple[Lakehouse, RawHistory]:
+    """A lakehouse in which every drop was refreshed in date order."""
+    lake, raw, drops = _start(spark, root)
+    lake.seed(raw, drops[-1])
+    lake.seed_presentation(raw, drops[-1])
+    return lake, raw
+
+
+def refresh_drop_tables(spark: SparkSession, root: str) -> DataFrame:
+    """The stored presentation rows after refreshing every drop, to check them season by season."""
+    lake, raw, drops = _start(spark, root)
+    if len(drops) > 1:
+        lake.seed(raw, drops[-2])
+        lake.seed_presentation(raw, drops[-2])
+    lake.refresh_drop(raw, drops[-1])
+    return withdrawals.presentation_rows(lake)
+
+
+def withdraw_drop(spark: SparkSession, root: str, file_date: str = "2021-07-04") -> DataFrame:
+    """Take back a drop that turned out faulty after later ones were loaded; the presentation rows without it."""
+    lake, raw = _refreshed(spark, root)
+    withdrawals.withdraw(lake, raw, file_date)
+    return withdrawals.presentation_rows(lake)
+
+
+def presentation_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Seasons whose presentation rows a full reload would change, to decide when one is due."""
+    lake, _ = _refreshed(spark, root)
+    return withdrawals.presentation_drift(lake)
+
+
 def backfill_drops(spark: SparkSession, root: str) -> DataFrame:
     """Load every pending drop in date order into a new lakehouse; one row per drop loaded."""
     lake, raw, _ = _start(spark, root)
@@ -78,7 +110,7 @@ def _raw_batches(spark: SparkSession, root: str, dataset: str):
 
 def upsert_table(spark: SparkSession, root: str) -> DataFrame:
     """Upsert each drop's qualifying rows into a table laid out by raceId; the table after the last drop."""
-    use_utc(spark)
+    set_up(spark)
     raw, drops = _raw_batches(spark, root, "qualifying")
     table = f"{_scratch_db(spark)}.qualifying_upserts"
     for d in drops:
@@ -89,7 +121,7 @@ def upsert_table(spark: SparkSession, root: str) -> DataFrame:
 
 def overwrite_partitions(spark: SparkSession, root: str) -> DataFrame:
     """Replace, drop by drop, the raceId partitions each results batch holds; the final table."""
-    use_utc(spark)
+    set_up(spark)
     raw, drops = _raw_batches(spark, root, "results")
     table = f"{_scratch_db(spark)}.results_by_race"
     for d in drops:
@@ -99,7 +131,7 @@ def overwrite_partitions(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_partitions_append(spark: SparkSession, root: str) -> DataFrame:
     """Drop each lap-times batch's raceId partitions, then append the batch; the final table."""
-    use_utc(spark)
+    set_up(spark)
     raw, drops = _raw_batches(spark, root, "lap_times")
     table = f"{_scratch_db(spark)}.lap_times_by_race"
     for d in drops:
@@ -109,7 +141,7 @@ def drop_partitions_append(spark: SparkSession, root: str) -> DataFrame:
 
 def profile_partitions(spark: SparkSession, root: str, file_date: str = "2021-08-29") -> DataFrame:
     """Rows, files and bytes per season partition of the stored races table."""
-    use_utc(spark)
+    set_up(spark)
     lake, raw = Lakehouse(spark), RawHistory(spark, root)
     lake.load_dataset(raw, "races", file_date, drop_midnight(F.lit(file_date)))
     return partition_profile(spark.table(lake.table("races")), "race_year")

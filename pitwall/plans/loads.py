@@ -227,11 +227,11 @@ class Lakehouse:
         if not self.exists("race_results"):
             W.write_snapshot(rows, table, "race_block")
             return
-        stored = self.spark.table(table)
-        kept = (W.touched_rows(stored, rows, "race_block")
-                .join(rows.select("race_id").distinct(), "race_id", "left_anti"))
-        merged = kept.unionByName(rows.select(*stored.columns)).checkpoint(eager=True)
-        W.replace_partitions(self.spark, merged, table, "race_block")
+        for touched in W.touched_partitions(rows, "race_block"):
+            stored, incoming = self.spark.table(table).where(touched), rows.where(touched)
+            kept = stored.join(incoming.select("race_id").distinct(), "race_id", "left_anti")
+            merged = kept.unionByName(incoming.select(*stored.columns)).checkpoint(eager=True)
+            W.replace_partitions(self.spark, merged, table, "race_block")
 
     def refresh_standings(self, seasons: DataFrame | None, now) -> None:
         """Recompute the given seasons (all when None) from every drop's race results and replace them."""
@@ -267,11 +267,11 @@ class Lakehouse:
             W.write_snapshot(first.select(*[c for c in pres.CALCULATED_COLUMNS if c != "race_year"], "race_year"),
                              table, "race_year")
             return
-        stored = self.spark.table(table)
-        current = W.touched_rows(stored, batch, "race_year")
-        merged = merge_columns(current.select(*pres.CALCULATED_COLUMNS), batch, ["driver_id", "race_id"],
-                               ["position", "points", "calculated_points"], _now(now), check=False)
-        W.replace_partitions(self.spark, merged.checkpoint(eager=True), table, "race_year")
+        for touched in W.touched_partitions(batch, "race_year"):
+            stored = self.spark.table(table).where(touched).select(*pres.CALCULATED_COLUMNS)
+            merged = merge_columns(stored, batch.where(touched), ["driver_id", "race_id"],
+                                   ["position", "points", "calculated_points"], _now(now), check=False)
+            W.replace_partitions(self.spark, merged.checkpoint(eager=True), table, "race_year")
 
     def refresh_drop(self, raw: RawHistory, file_date: str) -> DataFrame:
         """Load a drop and refresh every presentation table for it; rows stored per table."""
@@ -296,59 +296,11 @@ class Lakehouse:
 
     def seed_presentation(self, raw: RawHistory, upto: str) -> None:
         """Store the presentation layer as refreshing every drop up to ``upto`` in order leaves it."""
-        results = raw.all("results").where(F.col("file_date") <= F.lit(upto))
-        batches = drop_batches(results, "results", self.source)
-        drops = results.select("file_date").distinct()
-        dims = {d: dimension_at_drops(raw.all(d).where(F.col("file_date") <= F.lit(upto)), d, drops, self.source)
-                for d in ("drivers", "constructors", "races", "circuits")}
-        # Each race holds the rows of the last drop that sent it, named as stored at that drop.
-        last = batches.groupBy("race_id").agg(F.max("file_date").alias("file_date"))
-        latest = batches.join(last, ["race_id", "file_date"])
-        rr = _race_results_by_drop(latest, dims)
-        W.write_snapshot(rr.withColumn("race_block", race_block()), self.table("race_results"), "race_block")
-        self._seed_standings(raw, batches, upto)
-        calc = pres.calculated_from_batches(pres.top_ten_finishes(
-            batches, dims["drivers"], dims["constructors"], dims["races"], on=("file_date",)))
-        W.write_snapshot(calc.select(*[c for c in pres.CALCULATED_COLUMNS if c != "race_year"], "race_year"),
-                         self.table("calculated_race_results"), "race_year")
-
-    def _seed_standings(self, raw: RawHistory, batches: DataFrame, upto: str) -> None:
-        """Each season's standings as computed by the last refresh that touched it.
-
-        A refresh recomputes the seasons its drop touches from the tables as
-        they stood then, so a season keeps the names of its last touching
-        drop. The (season, last drop) list is small: at most one row per season.
-        """
-        races_at = dimension_at_drops(raw.all("races").where(F.col("file_date") <= F.lit(upto)), "races",
-                                      batches.select("file_date").distinct(), self.source)
-        touched = batches.select("file_date", "race_id").distinct().join(
-            races_at.select("file_date", "race_id", "race_year"), ["file_date", "race_id"])
-        last = touched.groupBy("race_year").agg(F.max("file_date").alias("last_drop")).collect()
-        by_drop: dict[str, list[int]] = {}
-        for row in last:
-            by_drop.setdefault(row["last_drop"], []).append(row["race_year"])
-        checkpoint_root(self.spark)
-
-        def standings_as_of(drop: str):
-            tables = {d: processed_state(raw.all(d), d, self.source, drop)
-                      for d in ("results", "races", "circuits", "drivers", "constructors")}
-            rows = pres.race_results(tables["results"], tables["races"], tables["circuits"], tables["drivers"],
-                                     tables["constructors"], drop_midnight(F.lit(drop)))
-            rows = rows.where(F.col("race_year").isin(by_drop[drop])).checkpoint(eager=True)
-            return pres.driver_standings(rows), pres.constructor_standings(rows)
-
-        # One small job per drop, run from a few threads; each keeps only the seasons it last touched.
-        done = _in_parallel(standings_as_of, sorted(by_drop))
-        parts = {"driver_standings": [done[d][0] for d in sorted(done)],
-                 "constructor_standings": [done[d][1] for d in sorted(done)]}
-        for name, frames in parts.items():
-            if not frames:
-                continue
-            table = frames[0]
-            for f in frames[1:]:
-                table = table.unionByName(f)
-            cols = [c for c in table.columns if c != "race_year"] + ["race_year"]
-            W.write_snapshot(table.select(*cols), self.table(name), "race_year")
+        races, calculated = refreshed_races(raw, upto, self.source)
+        W.write_snapshot(races, self.table("race_results"), "race_block")
+        W.write_snapshot(calculated, self.table("calculated_race_results"), "race_year")
+        for name, rows in refreshed_standings(raw, upto, self.source).items():
+            W.write_snapshot(rows, self.table(name), "race_year")
 
     # -- whole runs --------------------------------------------------------------
     def loaded_drops(self) -> set[str]:
@@ -406,6 +358,64 @@ def _in_parallel(work, items, threads: int = 4) -> dict:
         return {item: f.result() for item, f in futures.items()}
 
 
+def refreshed_races(raw: RawHistory, upto: str, source: str, races: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Race results and rescored finishes as refreshing every drop up to ``upto`` leaves them, for all or some races.
+
+    ``races`` holds the wanted ids as ``race_id``. Columns are as stored, layout column last.
+    """
+    results = raw.all("results").where(F.col("file_date") <= F.lit(upto))
+    drops = results.select("file_date").distinct()
+    if races is not None:
+        results = results.join(races.select(F.col("race_id").alias("raceId")), "raceId", "left_semi")
+    batches = drop_batches(results, "results", source)
+    dims = {d: dimension_at_drops(raw.all(d).where(F.col("file_date") <= F.lit(upto)), d, drops, source)
+            for d in ("drivers", "constructors", "races", "circuits")}
+    # Each race holds the rows of the last drop that sent it, named as stored at that drop.
+    last = batches.groupBy("race_id").agg(F.max("file_date").alias("file_date"))
+    latest = batches.join(last, ["race_id", "file_date"])
+    calculated = pres.calculated_from_batches(pres.top_ten_finishes(
+        batches, dims["drivers"], dims["constructors"], dims["races"], on=("file_date",)))
+    return (_race_results_by_drop(latest, dims).withColumn("race_block", race_block()),
+            calculated.select(*[c for c in pres.CALCULATED_COLUMNS if c != "race_year"], "race_year"))
+
+
+def seasons_touched(raw: RawHistory, upto: str, source: str) -> DataFrame:
+    """``(file_date, race_id, race_year)`` of the races each drop sent, in the season stored at that drop."""
+    sent = raw.all("results").where(F.col("file_date") <= F.lit(upto)).select(
+        "file_date", F.col("raceId").alias("race_id")).distinct()
+    races = dimension_at_drops(raw.all("races").where(F.col("file_date") <= F.lit(upto)), "races", sent, source)
+    return sent.join(races.select("file_date", "race_id", "race_year"), ["file_date", "race_id"])
+
+
+def refreshed_standings(raw: RawHistory, upto: str, source: str, seasons: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Both standings as the last refresh that touched each season left them, for all or some seasons.
+
+    A refresh recomputes the seasons its drop touches from the tables as they stood then, so a season keeps the
+    names of its last touching drop. The list of (season, last drop) is small: at most one row per season.
+    """
+    touched = seasons_touched(raw, upto, source)
+    if seasons is not None:
+        touched = touched.join(seasons, "race_year", "left_semi")
+    by_drop: dict[str, list[int]] = {}
+    for row in touched.groupBy("race_year").agg(F.max("file_date").alias("last_drop")).collect():
+        by_drop.setdefault(row["last_drop"], []).append(row["race_year"])
+    checkpoint_root(raw.spark)
+
+    def standings_as_of(drop: str) -> tuple[DataFrame, DataFrame]:
+        tables = {d: processed_state(raw.all(d), d, source, drop)
+                  for d in ("results", "races", "circuits", "drivers", "constructors")}
+        rows = pres.race_results(tables["results"], tables["races"].where(F.col("race_year").isin(by_drop[drop])),
+                                 tables["circuits"], tables["drivers"], tables["constructors"], drop_midnight(F.lit(drop)))
+        rows = rows.checkpoint(eager=True)
+        return pres.driver_standings(rows), pres.constructor_standings(rows)
+
+    # One small job per drop, run from a few threads; each keeps only the seasons it last touched.
+    done = list(_in_parallel(standings_as_of, sorted(by_drop)).values())
+    tables = {"driver_standings": [d for d, _ in done], "constructor_standings": [c for _, c in done]}
+    return {name: reduce(DataFrame.unionByName, parts).select(*[c for c in parts[0].columns if c != "race_year"], "race_year")
+            for name, parts in tables.items() if parts}
+
+
 def _race_results_by_drop(batches: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Race results of each drop's batch, joined with the dimensions stored at that drop."""
     races = dims["races"].select("file_date", "race_id", "race_year", F.col("name").alias("race_name"),

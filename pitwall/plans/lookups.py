@@ -10,13 +10,13 @@ from pitwall.operators.ranking import grouped_rank
 from pitwall.plans.datasets import SPECS, to_processed
 from pitwall.plans.processed import snapshot_rows
 from pitwall.sources.raw import read_raw_table
-from pitwall.session import use_utc
+from pitwall.session import set_up
 
 LAST_DROP = "2021-08-29"
 
 
 def _snapshot(spark: SparkSession, root: str, name: str, file_date: str = LAST_DROP) -> DataFrame:
-    use_utc(spark)
+    set_up(spark)
     return read_raw_table(spark, root, name).where(F.col("file_date") == file_date).distinct()
 
 
@@ -49,7 +49,7 @@ def drivers_with_results(spark: SparkSession, root: str) -> DataFrame:
 
 def results_without_driver(spark: SparkSession, root: str) -> DataFrame:
     """Result rows whose driver is in no drivers snapshot (an anti join)."""
-    use_utc(spark)
+    set_up(spark)
     results = read_raw_table(spark, root, "results")
     drivers = read_raw_table(spark, root, "drivers").select("driverId").distinct()
     return results.join(drivers, "driverId", "left_anti").select(
@@ -67,7 +67,7 @@ def races_without_results(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _loaded_drivers(spark: SparkSession, root: str) -> DataFrame:
-    use_utc(spark)
+    set_up(spark)
     raw = snapshot_rows(read_raw_table(spark, root, "drivers"), "drivers", LAST_DROP)
     return to_processed(SPECS["drivers"], raw, "", drop_midnight("file_date"))
 

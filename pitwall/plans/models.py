@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.plans.processed import ProcessedLayer
-from pitwall.session import use_utc
+from pitwall.session import set_up
 
 
 def prior_season_form(results: DataFrame, by: str, prefix: str) -> DataFrame:
@@ -83,7 +83,7 @@ def top_ten_probabilities(results: DataFrame, races: DataFrame, qualifying: Data
 
 def top_ten_model(spark: SparkSession, root: str) -> DataFrame:
     """Chance of a top-ten finish for every result of 2020-2021, learned from seasons up to 2019."""
-    use_utc(spark)
+    set_up(spark)
     layer = ProcessedLayer(spark, root)
     return top_ten_probabilities(layer["results"], layer["races"], layer["qualifying"])
 
@@ -124,6 +124,6 @@ def lap_time_predictions(laps: DataFrame, races: DataFrame, results: DataFrame,
 
 def lap_time_model(spark: SparkSession, root: str) -> DataFrame:
     """Predicted and actual lap times for seasons after 2019, from a model trained on earlier seasons."""
-    use_utc(spark)
+    set_up(spark)
     layer = ProcessedLayer(spark, root)
     return lap_time_predictions(layer["lap_times"], layer["races"], layer["results"])

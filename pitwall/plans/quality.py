@@ -12,7 +12,7 @@ from pitwall.operators.dedupe import first_per_key
 from pitwall.plans.processed import ProcessedLayer
 from pitwall.sources.raw import raw_tables, read_raw_table
 from pitwall.sources.schemas import DATASETS
-from pitwall.session import use_utc
+from pitwall.session import set_up
 from pitwall.plans.processed import PROCESSED_LAYER_SQL as _LAYER
 
 # Foreign keys of the raw tables: (table, column, referenced table, referenced column).
@@ -95,7 +95,7 @@ def quality_row(tables: dict[str, DataFrame], table: str) -> DataFrame:
 
 
 def _raw(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    use_utc(spark)
+    set_up(spark)
     return raw_tables(spark, root)
 
 
@@ -136,7 +136,7 @@ def profile_nulls(spark: SparkSession, root: str) -> DataFrame:
 
 def find_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
     """(race_id, driver_id) pairs held by more than one processed result."""
-    use_utc(spark)
+    set_up(spark)
     return P.find_duplicate_keys(ProcessedLayer(spark, root)["results"], ["race_id", "driver_id"])
 
 
@@ -149,7 +149,7 @@ def _consecutive_drops(drop_list: DataFrame, key: str = "file_date") -> DataFram
 
 def dimension_changes(spark: SparkSession, root: str) -> DataFrame:
     """Teams added, removed or changed between consecutive constructor snapshots."""
-    use_utc(spark)
+    set_up(spark)
     raw = read_raw_table(spark, root, "constructors")
     rows = first_per_key(raw, ["file_date", "constructorId"])
     data = [c for c in raw.columns if c not in ("file_date", "constructorId")]
@@ -169,7 +169,7 @@ def dimension_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def late_corrections(spark: SparkSession, root: str) -> DataFrame:
     """Races whose results came again in a later drop, with changed, new and missing result counts."""
-    use_utc(spark)
+    set_up(spark)
     raw = read_raw_table(spark, root, "results")
     vals = ["position", "positionText", "positionOrder", "points"]
     rows = raw.select("raceId", "file_date", "resultId", *vals).distinct()

@@ -17,12 +17,12 @@ from pitwall.plans import dominance as dom
 from pitwall.plans import presentation as pres
 from pitwall.plans.loads import Lakehouse
 from pitwall.plans.processed import ProcessedLayer, dimension_at_drops, drop_batches
-from pitwall.session import checkpoint_root, use_utc
+from pitwall.session import checkpoint_root, set_up
 from pitwall.plans.processed import PROCESSED_LAYER_SQL as _LAYER
 
 
 def _layer(spark: SparkSession, root: str) -> ProcessedLayer:
-    use_utc(spark)
+    set_up(spark)
     return ProcessedLayer(spark, root)
 
 

@@ -11,13 +11,13 @@ from pitwall.operators.dedupe import dedupe_results, first_per_key
 from pitwall.operators.history import HistoryTable
 from pitwall.plans.datasets import SPECS, to_processed
 from pitwall.sources.raw import read_raw_table
-from pitwall.session import fresh_folder, use_utc
+from pitwall.session import fresh_folder, set_up
 
 FIRST_DROP, LAST_DROP = "2021-03-21", "2021-08-29"
 
 
 def _raw(spark: SparkSession, root: str, name: str) -> DataFrame:
-    use_utc(spark)
+    set_up(spark)
     return read_raw_table(spark, root, name)
 
 

@@ -14,7 +14,7 @@ from pitwall.functions.columns import drop_midnight
 from pitwall.operators import history as H
 from pitwall.operators.dedupe import first_per_key
 from pitwall.sources.raw import read_raw_table
-from pitwall.session import fresh_folder, use_utc
+from pitwall.session import fresh_folder, set_up
 
 KEYS = ["driverId"]
 
@@ -45,7 +45,7 @@ def versioned_states(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _drivers(spark: SparkSession, root: str) -> DataFrame:
-    use_utc(spark)
+    set_up(spark)
     return read_raw_table(spark, root, "drivers")
 
 

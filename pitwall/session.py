@@ -31,13 +31,18 @@ def build_session(app: str = "pitwall", master: str | None = None,
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
-    use_utc(spark)
+    set_up(spark)
     return spark
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone: drop dates and start times are UTC instants."""
+def set_up(spark: SparkSession) -> None:
+    """Settings every job relies on.
+
+    The session time zone is UTC, as drop dates and start times are UTC instants. Adaptive execution may plan small
+    tasks, or one task would write hundreds of folders of a few rows each, one after the other.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k")
 
 
 def checkpoint_root(spark: SparkSession) -> str:

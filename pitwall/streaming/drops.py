@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitwall.operators.dedupe import latest_per_key
-from pitwall.operators.partitions import touched_rows
+from pitwall.operators.partitions import by_partition, touched_partitions
 from pitwall.plans.datasets import race_block
 from pitwall.session import checkpoint_root
 from pitwall.sources.raw import read_if_written
@@ -29,13 +29,14 @@ def fold_into_state(spark: SparkSession, batch: DataFrame, state_path: str, keys
     """Merge one micro-batch into the state table: latest drop per key wins."""
     incoming = latest_per_key(batch, keys, survivor).withColumn("race_block", race_block(race_col))
     stored = read_if_written(spark, state_path)
-    if stored is not None:
-        touched = touched_rows(stored, incoming, "race_block")
-        incoming = latest_per_key(touched.unionByName(incoming), keys, survivor)
-        checkpoint_root(spark)
-        incoming = incoming.checkpoint(eager=True)
-    (incoming.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("race_block").parquet(state_path))
+    checkpoint_root(spark)
+    incoming = incoming.checkpoint(eager=True)
+    for touched in touched_partitions(incoming, "race_block"):
+        rows = incoming.where(touched)
+        if stored is not None:
+            rows = latest_per_key(stored.where(touched).unionByName(rows), keys, survivor).checkpoint(eager=True)
+        (by_partition(rows, "race_block").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("race_block").parquet(state_path))
 
 
 def run_drop_stream(spark: SparkSession, landing: str, schema: StructType, keys: Sequence[str],

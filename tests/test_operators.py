@@ -116,6 +116,27 @@ def test_partition_sinks_touch_only_batch_partitions(spark, tmp_path):
     assert got == [(1, 1, "a"), (2, 1, "b"), (3, 2, "c"), (8, 3, "y")]
 
 
+def test_large_folders_are_split_and_small_ones_are_not(spark, tmp_path):
+    from pitwall.operators import partitions as W
+    from pitwall.operators.profile import partition_profile
+
+    W.create_database(spark, "files_test", str(tmp_path / "files_test"))
+    rows = spark.range(60_000).select(F.col("id").alias("k"), F.when(F.col("id") < 100, F.col("id") % 3).otherwise(9).alias("p"))
+    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k", "spark.sql.shuffle.partitions": "61"}
+    old = {key: spark.conf.get(key) for key in small}
+    try:
+        for key, value in small.items():
+            spark.conf.set(key, value)
+        W.write_snapshot(rows, "files_test.t", "p")
+        W.upsert(spark, rows.where("k < 60 OR k > 100").limit(50_000), "files_test.t", ["k", "p"], "p")
+    finally:
+        for key, value in old.items():
+            spark.conf.set(key, value)
+    files = {r.p: (r.rows, r.files) for r in partition_profile(spark.table("files_test.t"), "p").collect()}
+    assert {p: n for p, (n, _) in files.items()} == {0: 34, 1: 33, 2: 33, 9: 59_900}
+    assert [files[p][1] for p in range(3)] == [1, 1, 1] and files[9][1] > 1
+
+
 @pytest.mark.parametrize("k", [1, 2, 3, 5, 20])
 def test_ranked_at_most_keeps_ties_at_the_cut(spark, k):
     from pitwall.operators.ranking import ranked_at_most
