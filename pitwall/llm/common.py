@@ -35,6 +35,14 @@ class Stored:
         folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name`` after as many underscores as it takes to clash with no column of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while (name := f"_{name}").lower() in taken:
+        pass
+    return name
+
+
 def as_bytes(column: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of a string column, NULL as empty."""
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]

@@ -20,9 +20,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.llm.common import free_name
 from pitwall.llm.severity import fit_ordinal
 
 WIDTH = 1 << 12
@@ -202,9 +203,8 @@ def co_train(texts: _Texts, metadata: _Sparse, good: np.ndarray, labelled: int)
     return QualityModel(*models, (float(blend[0]), float(blend[1]), -float(cut[0])))
 
 
-def _views(docs: DataFrame, text_column: str, metadata: tuple[str, ...]) -> DataFrame:
-    return docs.select("*", F.coalesce(F.col(text_column), F.lit("")).alias("_text"),
-                       F.struct(*[F.col(c).alias(f"m{i}") for i, c in enumerate(metadata)]).alias("_metadata"))
+def _views(text_column: str, metadata: tuple[str, ...]) -> tuple[Column, Column]:
+    return F.coalesce(F.col(text_column), F.lit("")), F.struct(*[F.col(c).alias(f"m{i}") for i, c in enumerate(metadata)])
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -215,10 +215,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", t
     by hash, reach the driver, as hashed features. Returns None where the labels do
     not have both kinds.
     """
-    known = labels.where("quality IS NOT NULL").groupBy(id_column).agg((F.min("quality") > 0).alias("_good"))
-    known = F.broadcast(known.orderBy(F.xxhash64(id_column), id_column).limit(MAX_LABELLED))
-    marked = _views(docs, text_column, metadata).join(known, id_column, "left")
-    narrow = marked.select(F.xxhash64(id_column, "_text").alias("pick"), "_good", "_text", "_metadata")
+    known = labels.where("quality IS NOT NULL").groupBy(F.col(id_column).alias("_id")).agg((F.min("quality") > 0).alias("_good"))
+    known = F.broadcast(known.orderBy(F.xxhash64("_id"), "_id").limit(MAX_LABELLED))
+    text, values = _views(text_column, metadata)
+    marked = docs.select(F.col(id_column).alias("_id"), text.alias("_text"), values.alias("_metadata")).join(known, "_id", "left")
+    narrow = marked.select(F.xxhash64("_id", "_text").alias("pick"), "_good", "_text", "_metadata")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -263,6 +264,6 @@ def with_quality(docs: DataFrame, model: QualityModel | None, text_column: str =
         rows = values.astype(object).where(values.notna(), None).itertuples(index=False, name=None)
         return pd.Series(model.chance(_Texts([text_view(t) for t in texts], [content(t) for t in texts]), _Sparse([metadata_view(v) for v in rows])))
 
-    scored = _views(docs, text_column, metadata).withColumn("_chance", chance("_text", "_metadata"))
-    return scored.withColumns({f"{prefix}quality_score": F.col("_chance"), f"{prefix}kept": F.col("_chance") >= least}).drop(
-        "_text", "_metadata", "_chance")
+    found = free_name(docs, "chance")
+    return docs.withColumn(found, chance(*_views(text_column, metadata))).withColumns(
+        {f"{prefix}quality_score": F.col(found), f"{prefix}kept": F.col(found) >= least}).drop(found)

@@ -20,6 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.llm.common import free_name
+
+# Tasks that the pages of one host are dealt to at least.
+SALTS = 64
 # One token of markup: a comment, an element whose content is not text, a tag, or a declaration.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -39,6 +43,9 @@ BOILERPLATE_WORDS = frozenset(
     "replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 # After these a name says what goes with an element, not what it is: ``has-sidebar``, ``no-comments``.
 MODIFIERS = frozenset("has have no not with without".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# A header named after one of these is the article's own: ``entry-header``.
+ARTICLE_WORDS = frozenset("article entry post story".split())
 # An element with this share of a page's running text surrounds the article, whatever its name.
 WRAPPER_SHARE = 0.8
 # Text beside the article is a part of it from this share of the article and so many characters.
@@ -48,18 +55,29 @@ CLOSED_BY = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}
              "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "option": {"option"}}
 
 
+def _words(name: str) -> list[str]:
+    return [w.lower() for w in re.split(r"[-_]|(?<=[a-z])(?=[A-Z])", name.strip("0123456789-_"))]
+
+
+def _own_header(names: list[str]) -> bool:
+    return any("header" in words and not ARTICLE_WORDS.isdisjoint(words) for words in map(_words, names))
+
+
 def _named_boilerplate(names: list[str]) -> bool:
-    for name in names:
-        for word in re.split(r"[-_]|(?<=[a-z])(?=[A-Z])", name.strip("0123456789-_")):
-            if word.lower() in MODIFIERS:
+    for words in map(_words, names):
+        for word in words:
+            if word in MODIFIERS:
                 break
-            if word.lower() in BOILERPLATE_WORDS:
+            if word in BOILERPLATE_WORDS:
                 return True
     return False
 
 
 def _is_boilerplate(tag: str, names: list[str], within_article: bool) -> bool:
-    if tag in BOILERPLATE_TAGS or (tag == "header" and not within_article):
+    """Headings go with what they stand in, and so does the header of an article."""
+    if tag in HEADINGS or _own_header(names) or (tag == "header" and within_article):
+        return False
+    if tag in BOILERPLATE_TAGS or tag == "header":
         return True
     return tag not in ("html", "body", "article", "main") and _named_boilerplate(names)
 
@@ -161,9 +179,13 @@ def best_path(blocks: list[tuple[tuple[str, ...], str, int]]) -> tuple[str, ...]
 def whole_article(blocks: list[tuple[tuple[str, ...], str, int]], path: tuple[str, ...]) -> tuple[str, ...]:
     """The highest container around ``path`` whose other text belongs to the article.
 
-    That is text right beside the inner container, like a title or lead, and other
-    containers that hold a good part of the text; not lists of links.
+    An enclosing article element holds all of it. Elsewhere text or a header right beside
+    the inner container, like a title, shows that both are parts of one article; around the whole
+    page's containers such text must be a good part of what is added. Lists of links never belong.
     """
+    for depth, name in enumerate(path):
+        if name.split(".")[0] == "article":
+            return path[:depth + 1]
     best, held = path, sum(len(text) for own, text, _ in blocks if own[:len(path)] == path)
     for depth in range(len(path) - 1, 0, -1):
         if path[depth].split(".")[0] == "main":
@@ -175,6 +197,9 @@ def whole_article(blocks: list[tuple[tuple[str, ...], str, int]], path: tuple[st
         for own, text, _ in added:
             beside[own[depth:depth + 1]] += len(text)
         parts = sum(n for name, n in beside.items() if not name or n >= max(PART_CHARS, PART_SHARE * held))
+        titled = any(not name or name[0].split(".")[0] == "header" for name in beside)
+        if titled and path[depth - 1].split(".")[0] not in ("html", "body"):
+            parts = size
         if 3 * sum(linked for _, _, linked in added) > size or 2 * parts < size:
             break
         best, held = path[:depth], held + size
@@ -218,15 +243,19 @@ def extract_main_text(pages: DataFrame, url_column: str = "url", html_column: st
 
     Character references are decoded and white space inside a block is one
     space. A NULL page is empty; pages without a host (NULL or odd addresses)
-    vote together. The order and number of rows and all other columns stay.
+    vote together. The number of rows and all other columns stay, but for an earlier ``_text``.
     """
     host = F.coalesce(F.lower(F.regexp_extract(url_column, r"^(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
-    marked = pages.withColumn("_host", host)
-    winners = host_paths(marked, "_host", html_column).withColumnsRenamed({"host": "_host", "path": "_path"})
+    own_host, path, salt = (free_name(pages, name) for name in ("host", "path", "salt"))
+    # A host may hold a third of all pages, so it is dealt to many tasks and its one path repeated for each.
+    marked = pages.withColumns({own_host: host, salt: F.pmod(F.xxhash64(html_column), F.lit(SALTS)).cast("int")})
+    winners = host_paths(marked, own_host, html_column).withColumnsRenamed({"host": own_host, "path": path}).withColumn(
+        salt, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
 
     @F.pandas_udf("string")
     def read(html_pages: pd.Series, paths: pd.Series) -> pd.Series:
         return pd.Series([article_text(list(text_blocks(page or "")), tuple(path.split(">")) if path else None)
                           for page, path in zip(html_pages, paths)], dtype=object)
 
-    return marked.join(winners, "_host", "left").withColumn("_text", read(F.col(html_column), F.col("_path"))).drop("_host", "_path")
+    return marked.join(winners, [own_host, salt], "left").withColumn("_text", read(F.col(html_column), F.col(path))).drop(
+        own_host, path, salt)

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.common import store
+from pitwall.llm.common import free_name, store
 
 WORD = re.compile(r"[^\W\d_]+")
 OPENINGS = (5, 6, 7)
@@ -132,7 +132,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
 
     ``labels`` has the id and ``toxic`` (0 or 1; rows with NULL are left out).
     Toxic documents with more telling words than the median toxic document are
-    graded severe. ``MAX_SAMPLE`` labels at most take part, chosen by a hash of
+    graded severe; where all have equally many, there are two grades. ``MAX_SAMPLE`` labels at most take part, chosen by a hash of
     the id, so that documents meet them without being moved. Without both kinds of label every document is harmless.
     """
     known = labels.where("toxic IS NOT NULL").groupBy(id_column).agg((F.max("toxic") > 0).alias("toxic"))
@@ -161,8 +161,6 @@ def fit_severity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     toxic = np.array(sample.column("toxic").to_pylist(), bool)
     telling = np.bincount(rows, counts, minlength=len(sizes))
     grades = toxic.astype(int) + (toxic & (telling > np.median(telling[toxic]) if toxic.any() else toxic))
-    if grades.max(initial=0) < 2:
-        return OrdinalModel({}, (30.0, 31.0))
     weights, thresholds = fit_ordinal(rows, columns, np.log2(1 + counts), grades, len(names))
     return OrdinalModel(dict(zip(names, weights.tolist())), tuple(thresholds.tolist()))
 
@@ -178,5 +176,6 @@ def with_severity(docs: DataFrame, model: OrdinalModel, text_column: str = "text
         chances = model.chances(np.array([model.score(t or "") for t in texts]))
         return pd.DataFrame({"severity": chances @ np.arange(chances.shape[1]), "toxic": chances[:, 0] < 0.5})
 
-    got = docs.withColumn("_grade", grade(F.coalesce(F.col(text_column), F.lit(""))))
-    return got.withColumns({f"{prefix}expected_severity": F.col("_grade.severity"), f"{prefix}toxic": F.col("_grade.toxic")}).drop("_grade")
+    found = free_name(docs, "grade")
+    got = docs.withColumn(found, grade(F.coalesce(F.col(text_column), F.lit(""))))
+    return got.withColumns({f"{prefix}expected_severity": F.col(f"{found}.severity"), f"{prefix}toxic": F.col(f"{found}.toxic")}).drop(found)

@@ -28,10 +28,12 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.common import Stored, as_bytes, partitions_for, store
+from pitwall.llm.common import Stored, as_bytes, store
 
 # Tokens of one block; a longer document is a block of its own.
-BLOCK_TOKENS = 2_000_000
+BLOCK_TOKENS = 1_000_000
+# Tokens whose contexts one task counts, about.
+COUNTED_AT_ONCE = 2_000_000
 # A key has the hash of the context above and that of the next word below.
 NEXT_BITS = 24
 ADDED = 0.1
@@ -41,6 +43,8 @@ SMOOTHING = 0.5
 DIVERGENCE = 0.1
 # Steps per power of ten in which blocks tell how likely a word is after the shorter context.
 CHANCE_STEPS = 256
+# The same in what a block keeps for itself.
+KEPT_STEPS = 4096
 END = b" "
 
 
@@ -156,14 +160,14 @@ class Growth:
         marks = self.repeated.astype(np.uint64)
         marks[self.open] += np.uint64(2)
         whole = (self.block.lengths, self.block.learn, self.block.codes, self.block.hashes, marks,
-                 chance.astype(np.float32).view(np.uint32), self.known, self.base.view(np.uint64), self.score.view(np.uint64))
+                 np.clip(np.round(-KEPT_STEPS * np.log10(chance)), 0, 0xFFFF).astype(np.uint64), self.known, self.base.view(np.uint64), self.score.view(np.uint64))
         return [pa.array([len(self.open)], pa.int64()), *(pa.array([_pack(x)], pa.binary()) for x in whole)]
 
     @classmethod
     def unpack(cls, row: dict, depth: int) -> Growth:
         get = lambda name: _unpack(row[name])
         block = Block(get("codes").astype(np.int64), get("lengths").astype(np.int64), get("learn").astype(bool), get("hashes"))
-        marks, chance = get("marks"), get("chance").astype(np.uint32).view(np.float32).astype(float)
+        marks, chance = get("marks"), 10.0 ** (get("chance") / -KEPT_STEPS)
         tokens = np.flatnonzero(marks > 1)
         return cls(block, tokens, marks % 2 > 0, chance[block.codes[tokens]] if depth < 2 else chance,
                    get("known").astype(float), get("base").view(float), get("score").view(float))
@@ -200,8 +204,7 @@ class Growth:
 
 def _ask(depth: int, slices: int):
     """What each block needs to know: keys, own learning counts and chances so far, by range of the key."""
-    width = np.uint64(-(-(1 << 64) // slices))
-    bounds = np.arange(1, slices, dtype=np.uint64) * width
+    bounds = np.array([(i << 64) // slices for i in range(1, slices)], np.uint64)
     # A range ends between two contexts, not within one.
     bounds = bounds >> np.uint64(NEXT_BITS) << np.uint64(NEXT_BITS)
 
@@ -274,7 +277,8 @@ class Corpus:
 def _grow(stored: Stored, depth: int, corpus: Corpus | None = None) -> tuple[Stored, Corpus]:
     """Blocks after contexts of ``depth`` words are counted, in place of those before."""
     blocks = stored.rows
-    asked = blocks.drop("ids").mapInArrow(_ask(depth, partitions_for(blocks.sparkSession)), "part int, block string, keys binary, counts binary")
+    ranges = (blocks.agg(F.sum("n_open")).first()[0] or 0) // COUNTED_AT_ONCE + 1
+    asked = blocks.drop("ids").mapInArrow(_ask(depth, ranges), "part int, block string, keys binary, counts binary")
     answers = asked.groupBy("part").applyInArrow(
         _answer(depth), "block string, part int, sizes binary, totals binary, tokens double, words double")
     if corpus is None:

@@ -30,7 +30,8 @@ def made_up(n=600):
 def tables(spark):
     rows = made_up()
     odd = [(1000, None, None, None, None), (1001, "", "en", "s0", 0), (None, "talen modor", "en", "s0", 5), (1, rows[1][1], "en", "s0", 1)]
-    docs = spark.createDataFrame([r[:5] for r in rows] + odd, "doc_id long, text string, lang string, source string, n_chars long")
+    docs = spark.createDataFrame([(*r[:5], "x") for r in rows] + [(*r, "x") for r in odd],
+                                 "doc_id long, text string, lang string, source string, n_chars long, _text string")
     labels = spark.createDataFrame([(r[0], *r[5:]) for r in rows if r[0] % 2] + [(1001, None, None), (5000, 1, 1)],
                                    "doc_id long, quality int, toxic int")
     return rows, docs, labels
@@ -45,6 +46,15 @@ def test_toxicity_of_held_out_documents(tables):
     assert not got[1000].toxic and not got[1001].toxic and not got[None].toxic
 
 
+def test_toxic_documents_with_one_insult_each(spark):
+    """No document is worse than another, so there are only two grades. The insult is made up."""
+    rows = [(i, f"talen modor {'blorgface ' if i % 5 == 0 else ''}rika w{i}", i % 5 == 0) for i in range(600)]
+    docs = spark.createDataFrame([(i, t, "x") for i, t, _ in rows], "doc_id long, text string, _grade string")
+    labels = spark.createDataFrame([(i, int(bad)) for i, _, bad in rows if i % 2], "doc_id long, toxic int")
+    got = severity.with_severity(docs, severity.fit_severity(docs, labels)).collect()
+    assert {r.doc_id for r in got if r.toxic} == {i for i, _, bad in rows if bad} and got[0]._grade == "x"
+
+
 def test_ordinal_thresholds_are_ordered():
     rng = np.random.default_rng(1)
     x = rng.normal(size=900)

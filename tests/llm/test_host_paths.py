@@ -45,6 +45,21 @@ def test_reads_all_parts_of_an_article(markup):
     assert h.article_text(blocks, h.best_path(blocks)) == f"Title\n\nLead\n\n{LONG}\n\n{LONG}"
 
 
+@pytest.mark.parametrize("markup,expected", [
+    (f"<article><h1>Title</h1><div class=lead><p>Lead</p></div><div class=body><p>{LONG}</p></div></article>", ["Title", "Lead", LONG]),
+    (f"<div class=post><h1>Title</h1><div class=lead><p>Lead</p></div><div class=body><p>{LONG}</p></div></div>", ["Title", "Lead", LONG]),
+    (f"<article><h1>Title</h1><section><p>{LONG}</p></section><section class=end><p>The end</p></section></article>", ["Title", LONG, "The end"]),
+    (f"<article><h1>Title</h1><div class=body><p>{LONG}</p></div><table><tr><td>1<td>2</table></article>", ["Title", LONG, "1", "2"]),
+    (f"<article><header class='entry-header'><h1 class='entry-title'>Title</h1></header><div class='entry-content'><p>{LONG}</p>"
+     f"<h2 class='section-header'>Part</h2><p>{LONG}</p></div></article>", ["Title", LONG, "Part", LONG]),
+    (f"<div class=post><header class='entry-header'><h1>Title</h1></header><div class='entry-content'><p>{LONG}</p></div></div>", ["Title", LONG]),
+])
+def test_keeps_short_parts_of_an_article(markup, expected):
+    page = f"<html><body><header><p>Site</p></header>{markup}<div class=teaser><p>More</p></div><footer>End</footer></body></html>"
+    blocks = list(h.text_blocks(page))
+    assert h.article_text(blocks, h.best_path(blocks)).split("\n\n") == expected
+
+
 def test_reads_pages_of_a_second_template():
     blocks = list(h.text_blocks(f"<body><div class=post><p>Short note</p></div><div class=story><p>{LONG}</p><p>{LONG}</p></div></body>"))
     assert LONG in h.article_text(blocks, ("body", "div.post"))
@@ -62,7 +77,7 @@ def test_host_agrees_on_a_path(spark):
     rows = [(i, f"http://a.example/{i}", page(i, body(i)), "x") for i in range(6)]
     rows += [(10, "http://a.example/10", page(10, short), "x"), (11, "https://A.example:80/", None, "x"), (12, None, "", "x"),
              (13, "bad", "plain < text", "x"), (14, "http://b.example", "<p>cut <b", "x"), (0, "http://a.example/0", page(0, body(0)), "x")]
-    pages = spark.createDataFrame(rows, "page_id long, url string, html string, host string")
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, _path string")
     got = h.extract_main_text(pages).collect()
     assert sorted((r.page_id, r._text) for r in got) == sorted(
         [(i, TEXT) for i in (0, 0, 1, 2, 3, 4, 5)] + [(10, "Hi\n\nShort."), (11, ""), (12, ""), (13, "plain < text"), (14, "cut <b")])
