@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.llm.common import Stored, as_bytes, store
+from pitwall.llm.common import Stored, as_bytes, pack, store, unpack
 
 # Words of one block of texts; a longer text is a block of its own.
 BLOCK_WORDS = 2_000_000
@@ -34,19 +34,6 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"
 _SPLIT = bytes.maketrans(BREAKS + b"\t", b"\n" * len(BREAKS) + b" ")
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Whole numbers in as many bytes as the largest needs, compressed byte by byte."""
-    size = max(1, -(-int(values.max(initial=0)).bit_length() // 8))
-    return bytes([size]) + zstandard.compress(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :size].T.tobytes(), 1)
-
-
-def _unpack(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(data[1:]), np.uint8).reshape(data[0], -1)
-    values = np.zeros((planes.shape[1], 8), np.uint8)
-    values[:, :data[0]] = planes.T
-    return values.view("<u8").ravel()
-
-
 @dataclass(frozen=True)
 class Permutation:
     """An invertible mix of whole numbers of ``bits`` bits."""
@@ -83,13 +70,13 @@ class QuotientFilter:
         """Entries per quotient, remainders and counts."""
         remainder_bits = max(0, bits - max(1, len(self.keys)).bit_length())
         slots = np.bincount((self.keys >> np.uint64(remainder_bits)).astype(np.int64))
-        return [bytes([remainder_bits]) + _pack(slots), _pack(self.keys & np.uint64((1 << remainder_bits) - 1)), _pack(self.counts)]
+        return [bytes([remainder_bits]) + pack(slots), pack(self.keys & np.uint64((1 << remainder_bits) - 1)), pack(self.counts)]
 
     @classmethod
     def unpack(cls, slots: bytes, remainders: bytes, counts: bytes) -> QuotientFilter:
-        entries = _unpack(slots[1:]).astype(np.int64)
+        entries = unpack(slots[1:]).astype(np.int64)
         quotients = np.repeat(np.arange(len(entries), dtype=np.uint64), entries)
-        return cls(quotients << np.uint64(slots[0]) | _unpack(remainders), _unpack(counts))
+        return cls(quotients << np.uint64(slots[0]) | unpack(remainders), unpack(counts))
 
     @staticmethod
     def merge(filters: list[QuotientFilter]) -> tuple[QuotientFilter, np.ndarray]:
@@ -134,8 +121,8 @@ def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = {lang: int(counts[place[[c for c in known.values() if c > 0]] - 1].sum()) for lang, known in langs.items()}
         name = f"{TaskContext.get().partitionId()}-{number}-{xxhash.xxh64_hexdigest(codes.tobytes())}"
         return pa.RecordBatch.from_arrays(
-            [pa.array([name]), pa.array([len(names)]), pa.array([int(np.count_nonzero(codes))]), pa.array([_pack(codes)], pa.binary()),
-             pa.array([[names[i] for i in order.tolist()]], pa.list_(pa.binary())), pa.array([_pack(counts)], pa.binary()),
+            [pa.array([name]), pa.array([len(names)]), pa.array([int(np.count_nonzero(codes))]), pa.array([pack(codes)], pa.binary()),
+             pa.array([[names[i] for i in order.tolist()]], pa.list_(pa.binary())), pa.array([pack(counts)], pa.binary()),
              pa.array([list(totals.items())], pa.map_(pa.string(), pa.int64()))],
             ["block", "n_names", "n_words", "codes", "names", "counts", "totals"])
 
@@ -161,15 +148,15 @@ def _ask_words(ranges: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                names, counts = batch.column(1)[row].as_py(), _unpack(batch.column(2)[row].as_py())
+                names, counts = batch.column(1)[row].as_py(), unpack(batch.column(2)[row].as_py())
                 ends = np.searchsorted(_hashes(names), bounds).tolist()
                 for part, (i, j) in enumerate(zip([0, *ends], [*ends, len(names)])):
                     if i < j:
                         own = names[i:j]
                         lengths, text = np.fromiter(map(len, own), np.int64, len(own)), zstandard.compress(b"".join(own), 1)
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array([part], pa.int32()), batch.column(0).slice(row, 1), pa.array([_pack(lengths)], pa.binary()),
-                             pa.array([text], pa.binary()), pa.array([_pack(counts[i:j])], pa.binary())],
+                            [pa.array([part], pa.int32()), batch.column(0).slice(row, 1), pa.array([pack(lengths)], pa.binary()),
+                             pa.array([text], pa.binary()), pa.array([pack(counts[i:j])], pa.binary())],
                             ["part", "block", "lengths", "names", "counts"])
     return run
 
@@ -178,14 +165,14 @@ def _merge_words(ranges: int, least: int):
     """Add up a range of words. Each block gets the numbers of its frequent ones; a row without a block names them."""
     def run(table: pa.Table) -> pa.Table:
         part, rows = table.column("part")[0].as_py(), table.num_rows
-        lengths = [_unpack(x) for x in table.column("lengths").to_pylist()]
+        lengths = [unpack(x) for x in table.column("lengths").to_pylist()]
         ends = np.cumsum([0, *map(len, lengths)]).tolist()
         offsets = np.concatenate(([0], np.cumsum(np.concatenate(lengths)))).astype(np.int64)
         text = b"".join(map(zstandard.decompress, table.column("names").to_pylist()))
         names = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(text)])
         coded = names.dictionary_encode()
         where = coded.indices.to_numpy()
-        counts = np.bincount(where, np.concatenate([_unpack(x) for x in table.column("counts").to_pylist()])).astype(np.int64)
+        counts = np.bincount(where, np.concatenate([unpack(x) for x in table.column("counts").to_pylist()])).astype(np.int64)
         frequent = counts >= least
         numbers = np.where(frequent, np.cumsum(frequent) * ranges + part, 0).astype(np.uint64)
         known = coded.dictionary.filter(pa.array(frequent)).to_pylist()
@@ -194,7 +181,7 @@ def _merge_words(ranges: int, least: int):
         kind = pa.list_(pa.struct([("number", pa.int64()), ("lang", pa.string()), ("word", pa.string()), ("n", pa.int64())]))
         return pa.table({
             "part": pa.array([part] * (rows + 1), pa.int32()), "block": pa.array([*table.column("block").to_pylist(), None], pa.string()),
-            "numbers": pa.array([_pack(numbers[where[i:j]]) for i, j in zip(ends, ends[1:])] + [None], pa.binary()),
+            "numbers": pa.array([pack(numbers[where[i:j]]) for i, j in zip(ends, ends[1:])] + [None], pa.binary()),
             "words": pa.array([None] * rows + [[dict(zip(("number", "lang", "word", "n"), x)) for x in found]], kind)})
     return run
 
@@ -203,8 +190,8 @@ def _number(own: pa.Table, told: pa.Table) -> pa.Table:
     """Numbers of frequent words in place of the codes of a block."""
     if not own.num_rows:
         return pa.table({"block": own.column("block"), "words": pa.array([], pa.binary()), "phrases": pa.array([], pa.binary())})
-    codes = _unpack(own.column("codes")[0].as_py()).astype(np.int64)
-    numbers = np.concatenate([np.zeros(1, np.uint64), *map(_unpack, told.sort_by("part").column("numbers").to_pylist())])[codes]
+    codes = unpack(own.column("codes")[0].as_py()).astype(np.int64)
+    numbers = np.concatenate([np.zeros(1, np.uint64), *map(unpack, told.sort_by("part").column("numbers").to_pylist())])[codes]
     return Texts(numbers, numbers).pack(own.column("block"), 2)
 
 
@@ -228,13 +215,13 @@ class Texts:
         words[at + size - 1] = self.words[at + size - 1]
         phrases[at], phrases[at + 1] = self.phrases[at], self.phrases[at + 1]
         # Phrases of one word are the words themselves.
-        return pa.table({"block": block, "words": pa.array([_pack(words) if size > 2 else None], pa.binary()),
-                         "phrases": pa.array([_pack(phrases)], pa.binary())})
+        return pa.table({"block": block, "words": pa.array([pack(words) if size > 2 else None], pa.binary()),
+                         "phrases": pa.array([pack(phrases)], pa.binary())})
 
     @classmethod
     def unpack(cls, words: bytes | None, phrases: bytes) -> Texts:
-        begun = _unpack(phrases)
-        return cls(begun if words is None else _unpack(words), begun)
+        begun = unpack(phrases)
+        return cls(begun if words is None else unpack(words), begun)
 
 
 def _ask(size: int, word_bits: int, mixed: Permutation, ranges: int):
@@ -265,12 +252,12 @@ def _merge(mixed: Permutation, ranges: int, least: int):
         numbers = np.where(frequent, np.cumsum(frequent) * ranges + part, 0).astype(np.uint64)
         ends = np.cumsum([0, *(len(f.keys) for f in filters)]).tolist()
         first = np.uint64((part << mixed.bits) // ranges)
-        found = [_pack(numbers[where[i:j]]) for i, j in zip(ends, ends[1:])]
+        found = [pack(numbers[where[i:j]]) for i, j in zip(ends, ends[1:])]
         return pa.table({
             "part": pa.array([part] * (len(rows) + 1), pa.int32()), "block": pa.array([r["block"] for r in rows] + [None], pa.string()),
-            "numbers": pa.array(found + [_pack(numbers[frequent])], pa.binary()),
-            "packed": pa.array([None] * len(rows) + [_pack(mixed.unmix(total.keys[frequent] + first))], pa.binary()),
-            "counts": pa.array([None] * len(rows) + [_pack(total.counts[frequent])], pa.binary()),
+            "numbers": pa.array(found + [pack(numbers[frequent])], pa.binary()),
+            "packed": pa.array([None] * len(rows) + [pack(mixed.unmix(total.keys[frequent] + first))], pa.binary()),
+            "counts": pa.array([None] * len(rows) + [pack(total.counts[frequent])], pa.binary()),
             "largest": pa.array([0] * len(rows) + [int(numbers.max(initial=0))], pa.int64())})
     return run
 
@@ -279,7 +266,7 @@ def _unfold(word_bits: int):
     """One row per frequent phrase: number, beginning, last word and count."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for batch in batches for r in batch.to_pylist()):
-            numbers, packed, counts = (_unpack(row[c]) for c in ("numbers", "packed", "counts"))
+            numbers, packed, counts = (unpack(row[c]) for c in ("numbers", "packed", "counts"))
             columns = [numbers, packed >> np.uint64(word_bits), packed & np.uint64((1 << word_bits) - 1), counts]
             for at in range(0, len(numbers), 50_000):
                 yield pa.RecordBatch.from_arrays([pa.array(c[at:at + 50_000].astype(np.int64)) for c in columns],
@@ -297,7 +284,7 @@ def _grow(size: int, word_bits: int, mixed: Permutation):
         found = np.zeros(len(texts.words), np.uint64)
         if len(at):
             _, where = np.unique(mixed.mix(packed), return_inverse=True)
-            numbers = np.concatenate([_unpack(x) for x in told.sort_by("part").column("numbers").to_pylist()])
+            numbers = np.concatenate([unpack(x) for x in told.sort_by("part").column("numbers").to_pylist()])
             found[at] = numbers[where]
         return Texts(texts.words, found).pack(own.column("block"), size + 1)
     return run

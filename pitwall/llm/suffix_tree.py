@@ -23,12 +23,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.common import Stored, as_bytes, store
+from pitwall.llm.common import Stored, as_bytes, pack, store, unpack
 
 # Tokens of one block; a longer document is a block of its own.
 BLOCK_TOKENS = 1_000_000
@@ -56,16 +55,6 @@ class _Codes(dict):
         return self[word]
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Compress whole numbers byte by byte: high bytes are mostly zero."""
-    return zstandard.compress(values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
-
-
-def _unpack(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(planes.T).view("<u8").ravel()
-
-
 def _mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
     return x ^ (x >> np.uint64(29))
@@ -161,11 +150,11 @@ class Growth:
         marks[self.open] += np.uint64(2)
         whole = (self.block.lengths, self.block.learn, self.block.codes, self.block.hashes, marks,
                  np.clip(np.round(-KEPT_STEPS * np.log10(chance)), 0, 0xFFFF).astype(np.uint64), self.known, self.base.view(np.uint64), self.score.view(np.uint64))
-        return [pa.array([len(self.open)], pa.int64()), *(pa.array([_pack(x)], pa.binary()) for x in whole)]
+        return [pa.array([len(self.open)], pa.int64()), *(pa.array([pack(x)], pa.binary()) for x in whole)]
 
     @classmethod
     def unpack(cls, row: dict, depth: int) -> Growth:
-        get = lambda name: _unpack(row[name])
+        get = lambda name: unpack(row[name])
         block = Block(get("codes").astype(np.int64), get("lengths").astype(np.int64), get("learn").astype(bool), get("hashes"))
         marks, chance = get("marks"), 10.0 ** (get("chance") / -KEPT_STEPS)
         tokens = np.flatnonzero(marks > 1)
@@ -223,8 +212,8 @@ def _ask(depth: int, slices: int):
                 if i < j:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([part], pa.int32()), pa.array([row["block"]]),
-                         pa.array([_pack(np.diff(keys[i:j], prepend=np.uint64(0)))], pa.binary()),
-                         pa.array([_pack(counts[i:j])], pa.binary())], ["part", "block", "keys", "counts"])
+                         pa.array([pack(np.diff(keys[i:j], prepend=np.uint64(0)))], pa.binary()),
+                         pa.array([pack(counts[i:j])], pa.binary())], ["part", "block", "keys", "counts"])
     return run
 
 
@@ -245,11 +234,11 @@ def kept_sizes(context: np.ndarray, totals: np.ndarray, shorter: np.ndarray) ->
 def _answer(depth: int):
     """Add up a range and tell each block the totals of its keys and the sizes of its kept contexts."""
     def run(table: pa.Table) -> pa.Table:
-        keys = [np.cumsum(_unpack(k), dtype=np.uint64) for k in table.column("keys").to_pylist()]
+        keys = [np.cumsum(unpack(k), dtype=np.uint64) for k in table.column("keys").to_pylist()]
         ends = np.cumsum([len(k) for k in keys]).tolist()
         known, where = np.unique(np.concatenate(keys), return_inverse=True)
         del keys
-        counts = np.concatenate([_unpack(c) for c in table.column("counts").to_pylist()])
+        counts = np.concatenate([unpack(c) for c in table.column("counts").to_pylist()])
         totals = np.bincount(where, counts >> np.uint64(16), len(known))
         spans = [where[i:j] for i, j in zip([0, *ends], ends)]
         sizes = [b""] * len(spans)
@@ -258,10 +247,10 @@ def _answer(depth: int):
             shorter[where] = (counts & np.uint64(0xFFFF)) / -CHANCE_STEPS
             context = _context_of(known)
             size = kept_sizes(context, totals, shorter)
-            sizes = [_pack(size[c[np.diff(c, prepend=-1) != 0]]) for c in (context[s] for s in spans)]
+            sizes = [pack(size[c[np.diff(c, prepend=-1) != 0]]) for c in (context[s] for s in spans)]
         own = lambda x: pa.array([float(x)] + [0.0] * (len(spans) - 1), pa.float64())
         return pa.table({"block": table.column("block"), "part": table.column("part"), "sizes": pa.array(sizes, pa.binary()),
-                         "totals": pa.array([_pack(totals[s]) for s in spans], pa.binary()),
+                         "totals": pa.array([pack(totals[s]) for s in spans], pa.binary()),
                          "tokens": own(totals.sum()), "words": own((totals > 0).sum())})
     return run
 
@@ -289,13 +278,13 @@ def _grow(stored: Stored, depth: int, corpus: Corpus | None = None) -> tuple[Sto
         if not told.num_rows:
             return own
         told = told.sort_by("part")
-        whole = lambda name: np.concatenate([_unpack(x) for x in told.column(name).to_pylist()])
+        whole = lambda name: np.concatenate([unpack(x) for x in told.column(name).to_pylist()])
         grown = Growth.unpack(own.drop_columns("ids").to_pylist()[0], depth)
         grown = grown.grow(depth, whole("totals"), whole("sizes") if depth else None, corpus)
         return pa.Table.from_arrays([own.column("block"), own.column("ids"), *grown.pack(depth + 1)], own.column_names)
 
     told = answers.select("block", "part", "sizes", "totals")
-    grown = Stored(blocks.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(grow, blocks.schema), "contexts")
+    grown = Stored(blocks.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(grow, blocks.schema), "contexts", "block")
     stored.remove()
     return grown, corpus
 
@@ -318,7 +307,7 @@ def score_texts(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_
             of_block = pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids)
             yield pa.RecordBatch.from_arrays([pa.array([name]), of_block, *Growth.start(block).pack(0)], columns)
 
-    blocks = Stored(rows.mapInArrow(pack_blocks, f"block string, ids array<{kind}>, {Growth.SCHEMA}"), "blocks")
+    blocks = Stored(rows.mapInArrow(pack_blocks, f"block string, ids array<{kind}>, {Growth.SCHEMA}"), "blocks", "block")
     blocks, corpus = _grow(blocks, 0)
     depth = 0
     while blocks.rows.where("n_open > 0").take(1):
