@@ -55,6 +55,23 @@ class _Codes(dict):
         return self[word]
 
 
+def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the place of each key among them.
+
+    Sorts values with their places in the low bits, which is much faster than sorting places; a second pass settles the low bits.
+    """
+    low = np.uint64(len(keys).bit_length())
+    rough = np.sort(keys >> low << low | np.arange(len(keys), dtype=np.uint64)) & ((np.uint64(1) << low) - np.uint64(1))
+    order = rough.astype(np.int64)
+    order = order[np.argsort(keys[order], kind="stable")]
+    ordered = keys[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    where = np.empty(len(keys), np.int64)
+    where[order] = np.cumsum(new) - 1
+    return ordered[new], where
+
+
 def _mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
     return x ^ (x >> np.uint64(29))
@@ -164,7 +181,7 @@ class Growth:
     def grow(self, depth: int, totals: np.ndarray, sizes: np.ndarray, corpus: Corpus) -> Growth:
         """Take in the totals of this depth's keys and the sizes of its contexts (0: not kept), both in the order of the keys."""
         block, chance = self.block, self.chance
-        keys, where = np.unique(block.keys(self.open, depth), return_inverse=True)
+        keys, where = _numbered(block.keys(self.open, depth))
         total, known, base = totals[where].astype(float), self.known, self.base
         per_document = lambda tokens, x: np.bincount(np.repeat(np.arange(len(block.lengths)), block.lengths)[tokens], x, len(block.lengths))
         if depth:
@@ -202,10 +219,11 @@ def _ask(depth: int, slices: int):
             if not row["n_open"]:
                 continue
             grown = Growth.unpack(row, depth)
-            keys, where = np.unique(grown.block.keys(grown.open, depth), return_inverse=True)
+            keys, where = _numbered(grown.block.keys(grown.open, depth))
             weight = np.repeat(grown.block.learn, grown.block.lengths)[grown.open].astype(float)
-            rare = np.zeros(len(keys), np.uint64)
-            rare[where] = np.clip(np.round(-CHANCE_STEPS * np.log10(grown.chance)), 0, 0xFFFF).astype(np.uint64)
+            chance = np.ones(len(keys))
+            chance[where] = grown.chance
+            rare = np.clip(np.round(-CHANCE_STEPS * np.log10(chance)), 0, 0xFFFF).astype(np.uint64)
             counts = np.bincount(where, weight, len(keys)).astype(np.uint64) << np.uint64(16) | rare
             ends = np.searchsorted(keys, bounds).tolist()
             for part, (i, j) in enumerate(zip([0, *ends], [*ends, len(keys)])):
@@ -236,7 +254,7 @@ def _answer(depth: int):
     def run(table: pa.Table) -> pa.Table:
         keys = [np.cumsum(unpack(k), dtype=np.uint64) for k in table.column("keys").to_pylist()]
         ends = np.cumsum([len(k) for k in keys]).tolist()
-        known, where = np.unique(np.concatenate(keys), return_inverse=True)
+        known, where = _numbered(np.concatenate(keys))
         del keys
         counts = np.concatenate([unpack(c) for c in table.column("counts").to_pylist()])
         totals = np.bincount(where, counts >> np.uint64(16), len(known))
