@@ -141,6 +141,15 @@ def history_expire(history: DataFrame, loads: DataFrame, now, hours: int = MIN_R
     return remaining, lost
 
 
+def _unbroken_spans(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each validity of a key, where its unbroken span starts (``__from``) and whether it ends it (``__ends``)."""
+    in_order = Window.partitionBy(*keys).orderBy(VALID_FROM)
+    starts = ~F.lag(VALID_TO).over(in_order).eqNullSafe(F.col(VALID_FROM))
+    marked = rows.withColumns({"__start": F.when(starts, F.col(VALID_FROM)),
+                               "__ends": ~F.lead(VALID_FROM).over(in_order).eqNullSafe(F.col(VALID_TO)) | F.col(VALID_TO).isNull()})
+    return marked.withColumn("__from", F.last("__start", ignorenulls=True).over(in_order)).drop("__start")
+
+
 class HistoryTable:
     """A stored history table with its loads record, under one folder."""
 
@@ -198,6 +207,7 @@ class HistoryTable:
     def record(self, state: DataFrame, loaded_at, operation: str = "WRITE") -> int:
         """Record ``state`` as the next version: close changed and deleted rows, open new ones."""
         version = self.current_version() + 1
+        state = self._without_erased(state)
         previous = self._open(version - 1).select(*self.keys, *[c for c in state.columns if c not in self.keys],
                                                   VALID_FROM)
         closed, open_after = history_step(previous, state, self.keys, version)
@@ -225,6 +235,54 @@ class HistoryTable:
         closings.write.mode("append").parquet(f"{self.path}/dropped")
         return self.rows()
 
+    def erase(self, people: DataFrame) -> None:
+        """Blank all but the key of the given keys in every version, expired ones included, and in all to come.
+
+        Rows of a key that differed only in what is erased become one. The files that held the data are
+        replaced, after the rows to keep have been stored in the checkpoint folder.
+        """
+        people = people.select(*self.keys).distinct()
+        people.write.mode("append").parquet(f"{self.path}/erased")
+        stored, opened = read_if_written(self.spark, f"{self.path}/closed"), self.spark.read.parquet(f"{self.path}/open")
+        each = [*self.keys, VALID_FROM, VALID_TO]
+        rows = self._open(self.current_version()).select(*each)
+        if stored is not None:
+            rows = rows.unionByName(stored.select(*each))
+        spans = _unbroken_spans(rows.join(people, self.keys, "left_semi"), self.keys).checkpoint(eager=True)
+        versions = [r[0] for r in opened.join(people, self.keys, "left_semi").select("version").distinct().collect()]
+        if versions:
+            self._replace(self._blanked(opened.where(F.col("version").isin(versions)), spans), "open", "version")
+        ends = [r[0] for r in spans.where(F.col(VALID_TO).isNotNull()).select(VALID_TO).distinct().collect()]
+        if ends:
+            left = self._replace(self._blanked(stored.where(F.col(VALID_TO).isin(ends)), spans, "__ends"),
+                                 "closed", VALID_TO)
+            for end in set(ends) - left:  # a partitioned write leaves folders alone for which it has no rows
+                stored.drop(VALID_TO).limit(0).write.mode("overwrite").parquet(f"{self.path}/closed/{VALID_TO}={end}")
+
+    def _blanked(self, rows: DataFrame, spans: DataFrame, kept: str | None = None) -> DataFrame:
+        """Stored rows with the erased ones blank and dated from the start of their span."""
+        marked = rows.join(spans.drop(VALID_TO), [*self.keys, VALID_FROM], "left")
+        if kept:
+            marked = marked.where(F.coalesce(F.col(kept), F.lit(True)))
+        fixed = {*self.keys, VALID_FROM, VALID_TO, "version"}
+        values = {c: F.when(F.col("__from").isNull(), F.col(c)) for c in rows.columns if c not in fixed}
+        return marked.withColumns(values | {VALID_FROM: F.coalesce("__from", VALID_FROM)}).select(*rows.columns)
+
+    def _replace(self, rows: DataFrame, folder: str, layout: str) -> set[int]:
+        """Replace the folders of a layout column that ``rows`` holds; returns its values."""
+        rows = rows.checkpoint(eager=True)
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(layout).parquet(
+            f"{self.path}/{folder}")
+        return {r[0] for r in rows.select(layout).distinct().collect()}
+
+    def _without_erased(self, state: DataFrame) -> DataFrame:
+        erased = read_if_written(self.spark, f"{self.path}/erased")
+        if erased is None:
+            return state
+        marked = state.join(erased.distinct().withColumn("__erased", F.lit(True)), self.keys, "left")
+        return marked.select(*[F.col(c) if c in self.keys else F.when(F.col("__erased").isNull(), F.col(c)).alias(c)
+                               for c in state.columns])
+
     # -- reads -------------------------------------------------------------
     def rows(self) -> DataFrame:
         """Every history row that is still retained."""

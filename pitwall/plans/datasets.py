@@ -8,7 +8,7 @@ same rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -138,11 +138,13 @@ def race_block(col: str = "race_id") -> Column:
     return F.floor(F.col(col) / RACES_PER_BLOCK).cast("long")
 
 
-def to_processed(spec: DatasetSpec, raw: DataFrame, source: str, ingestion_date: Column) -> DataFrame:
-    """Map raw rows (one per key already) to processed rows with lineage columns."""
+def to_processed(spec: DatasetSpec, raw: DataFrame, source: str, ingestion_date: Column,
+                 added: Sequence[str] = ()) -> DataFrame:
+    """Map raw rows (one per key already) to processed rows with lineage columns, then the ``added`` ones as they are."""
     return raw.select(
         *spec.mapping(),
         F.lit(source).alias("data_source"),
         F.col("file_date"),
         ingestion_date.alias("ingestion_date"),
+        *[raw[f"`{c}`"] for c in added],
     )

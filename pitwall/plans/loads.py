@@ -24,7 +24,7 @@ from pitwall.operators.dedupe import first_per_key
 from pitwall.plans import presentation as pres
 from pitwall.plans.datasets import DEFAULT_SOURCE, SPECS, race_block, to_processed
 from pitwall.plans.processed import current_rows, dimension_at_drops, drop_batches, processed_state
-from pitwall.sources.raw import read_drop, read_raw_table
+from pitwall.sources.raw import read_drop, read_if_written, read_raw_table
 from pitwall.sources.schemas import DATASETS, DROP_LAYOUT, raw_schema
 from pitwall.session import checkpoint_root, fresh_folder, fresh_name
 
@@ -92,6 +92,30 @@ class DropFolders(RawHistory):
         return sorted(r[0] for r in files.collect() if r[0])
 
 
+class WithoutPeople(RawHistory):
+    """Raw input in which some drivers have an id and nothing else."""
+
+    def __init__(self, raw: RawHistory, erased: DataFrame):
+        super().__init__(raw.spark, raw.root)
+        self.whole, self.erased = raw, erased.select(F.col("driver_id").alias("__erased")).distinct()
+
+    def _cleared(self, dataset: str, rows: DataFrame) -> DataFrame:
+        if dataset != "drivers":
+            return rows
+        kept = ("driverId", "file_date")
+        return rows.join(self.erased, F.col("driverId") == F.col("__erased"), "left").select(*[
+            F.col(c) if c in kept else F.when(F.col("__erased").isNull(), F.col(c)).alias(c) for c in rows.columns])
+
+    def all(self, dataset: str) -> DataFrame:
+        return self._cleared(dataset, self.whole.all(dataset))
+
+    def batch(self, dataset: str, file_date: str) -> DataFrame:
+        return self._cleared(dataset, self.whole.batch(dataset, file_date))
+
+    def drops(self) -> list[str]:
+        return self.whole.drops()
+
+
 def _missing(err: Exception) -> bool:
     text = str(err)
     return "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
@@ -126,6 +150,8 @@ class Lakehouse:
         self.location = location or fresh_folder(spark, "lakehouse")
         self.name = name or fresh_name("lake")
         self.source = source
+        # Beside both databases, so that it outlives a full reload.
+        self.erased_drivers = f"{self.location}/erased_drivers"
         self.processed = f"{self.name}_processed"
         self.presentation = f"{self.name}_presentation"
         self.create()
@@ -176,11 +202,16 @@ class Lakehouse:
     def rows(self, dataset: str) -> int:
         return W.table_rows(self.spark, self.table(dataset))
 
+    def admitted(self, raw: RawHistory) -> RawHistory:
+        """``raw`` without the data of people whose erasure is on record."""
+        erased = read_if_written(self.spark, self.erased_drivers)
+        return raw if erased is None else WithoutPeople(raw, erased)
+
     # -- processed layer -------------------------------------------------------
     def load_dataset(self, raw: RawHistory, dataset: str, file_date: str, now) -> tuple[int, int]:
         """Load one dataset of one drop; returns (input rows, stored rows)."""
         spec = SPECS[dataset]
-        incoming = raw.batch(dataset, file_date)
+        incoming = self.admitted(raw).batch(dataset, file_date)
         rows_in = incoming.count()
         if rows_in:
             one_per_key = first_per_key(incoming, ["file_date", *spec.raw_key], spec.survivor())
@@ -208,6 +239,8 @@ class Lakehouse:
         One pass over the raw history instead of replaying the drops; the
         stored rows equal the replay's (each row's load time is its drop date).
         """
+        raw = self.admitted(raw)
+
         def seed_one(d: str) -> None:
             spec = SPECS[d]
             rows = current_rows(raw.all(d), d, upto)
@@ -296,6 +329,7 @@ class Lakehouse:
 
     def seed_presentation(self, raw: RawHistory, upto: str) -> None:
         """Store the presentation layer as refreshing every drop up to ``upto`` in order leaves it."""
+        raw = self.admitted(raw)
         races, calculated = refreshed_races(raw, upto, self.source)
         W.write_snapshot(races, self.table("race_results"), "race_block")
         W.write_snapshot(calculated, self.table("calculated_race_results"), "race_year")

@@ -154,7 +154,7 @@ RESTORE_ROWS_SQL = """SELECT DISTINCT * EXCLUDE (file_date) FROM drivers
 WHERE file_date = (SELECT max(file_date) FROM drivers)"""
 
 # The history as recording every drop in order leaves it: runs of unchanged values per key.
-_HISTORY_CTES = """v AS (SELECT CAST(row_number() OVER (ORDER BY file_date) - 1 AS INTEGER) AS version, file_date,
+HISTORY_CTES = """v AS (SELECT CAST(row_number() OVER (ORDER BY file_date) - 1 AS INTEGER) AS version, file_date,
         CAST(file_date AS TIMESTAMP) AS loaded_at FROM (SELECT DISTINCT file_date FROM drivers)),
 s AS (SELECT DISTINCT d.* EXCLUDE (file_date), v.version FROM drivers d JOIN v USING (file_date)),
 m AS (SELECT *, CASE WHEN lag(version) OVER w IS NULL OR lag(version) OVER w <> version - 1
@@ -168,15 +168,15 @@ history AS (
       AS valid_to
   FROM i GROUP BY driverId, isl, driverRef, number, code, name, dob, nationality, url)"""
 
-HISTORY_RECORD_SQL = f"WITH {_HISTORY_CTES} SELECT * FROM history"
+HISTORY_RECORD_SQL = f"WITH {HISTORY_CTES} SELECT * FROM history"
 
-HISTORY_SUMMARY_SQL = f"""WITH {_HISTORY_CTES}
+HISTORY_SUMMARY_SQL = f"""WITH {HISTORY_CTES}
 SELECT v.version, v.loaded_at, CASE WHEN v.version = 0 THEN 'CREATE' ELSE 'WRITE' END AS operation,
   (SELECT count(*) FROM history h WHERE h.valid_from = v.version) AS rows_opened,
   (SELECT count(*) FROM history h WHERE h.valid_to = v.version) AS rows_closed
 FROM v"""
 
-HISTORY_EXPIRE_SQL = f"""WITH {_HISTORY_CTES}
+HISTORY_EXPIRE_SQL = f"""WITH {HISTORY_CTES}
 SELECT h.* FROM history h LEFT JOIN v ON v.version = h.valid_to
 WHERE h.valid_to IS NULL
    OR v.loaded_at >= (SELECT max(loaded_at) FROM v) - INTERVAL 168 HOURS"""

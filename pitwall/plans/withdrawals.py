@@ -40,6 +40,7 @@ def withdraw(lake: Lakehouse, raw: RawHistory, file_date: str) -> None:
     ``raw`` still holds the drop and all others that were refreshed. A date that was never loaded, or was withdrawn before, changes nothing.
     The drop stays on record as loaded, so that a backfill does not bring it back.
     """
+    raw = lake.admitted(raw)
     drops = raw.drops()
     if file_date not in drops:
         return
@@ -50,10 +51,10 @@ def withdraw(lake: Lakehouse, raw: RawHistory, file_date: str) -> None:
     races = _races_reached(raw, file_date)
     last = max((d for d in drops if d != file_date), default=file_date)
     if all(map(lake.exists, PRESENTATION)):
-        _rebuild_races(lake, rest, last, races)
+        rebuild_races(lake, rest, last, races)
         seasons = seasons_touched(raw, drops[-1], lake.source).join(races, "race_id", "left_semi").select("race_year")
         moved = seasons_touched(rest, last, lake.source).join(races, "race_id", "left_semi").select("race_year")
-        _rebuild_seasons(lake, rest, last, seasons.union(moved).distinct())
+        rebuild_seasons(lake, rest, last, seasons.union(moved).distinct())
 
 
 def _fall_back(lake: Lakehouse, rest: RawHistory, dataset: str, file_date: str) -> None:
@@ -84,7 +85,8 @@ def _races_reached(raw: RawHistory, file_date: str) -> DataFrame:
     return sent.join(F.broadcast(drops), "file_date", "left_semi").select("race_id").distinct()  # one row per drop at most
 
 
-def _rebuild_races(lake: Lakehouse, rest: RawHistory, last: str, races: DataFrame) -> None:
+def rebuild_races(lake: Lakehouse, rest: RawHistory, last: str, races: DataFrame) -> None:
+    """Store race results and rescored finishes of some races as refreshing the drops of ``rest`` leaves them."""
     races = races.checkpoint(eager=True)
     for name, rows, layout in zip(("race_results", "calculated_race_results"),
                                   refreshed_races(rest, last, lake.source, races), ("race_block", "race_year")):
@@ -95,7 +97,8 @@ def _rebuild_races(lake: Lakehouse, rest: RawHistory, last: str, races: DataFram
             named).join(races, "race_id", "left_anti").unionByName(rows.where(named)))
 
 
-def _rebuild_seasons(lake: Lakehouse, rest: RawHistory, last: str, seasons: DataFrame) -> None:
+def rebuild_seasons(lake: Lakehouse, rest: RawHistory, last: str, seasons: DataFrame) -> None:
+    """Store both standings of some seasons as refreshing the drops of ``rest`` leaves them."""
     seasons = seasons.checkpoint(eager=True)
     rebuilt = refreshed_standings(rest, last, lake.source, seasons)
     for name in ("driver_standings", "constructor_standings"):
