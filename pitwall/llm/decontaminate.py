@@ -22,6 +22,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+
+from pitwall.llm.common import store
 
 WORD = re.compile(r"\w+")
 K1, B = 1.2, 0.75
@@ -45,17 +48,22 @@ def shingles(words: list[str]) -> set[tuple[str, ...]]:
 class ItemIndex:
     """BM25 postings of test items, with the largest weight per term and block of items."""
 
-    def __init__(self, items: list[tuple]) -> None:
-        """``items`` has ``(id, question, answer)``; items without words cannot be found."""
+    def __init__(self, items: list[tuple], total: int | None = None, mean: float | None = None,
+                 holders: dict[str, int] | None = None) -> None:
+        """``items`` has ``(id, question, answer)``; items without words cannot be found.
+
+        Where they are part of more items, ``total``, ``mean`` and ``holders`` are the number of all items, their mean
+        length and how many hold each word.
+        """
         split = [(i, words_of(q), words_of(a)) for i, q, a in items]
         self.items = [(i, q, a) for i, q, a in split if q or a]
         lengths = [len(q) + len(a) for _, q, a in self.items]
-        mean = sum(lengths) / max(1, len(lengths))
         counts = [Counter(q + a) for _, q, a in self.items]
-        holders = Counter(t for c in counts for t in c)
+        if holders is None:
+            total, mean, holders = len(counts), sum(lengths) / max(1, len(lengths)), Counter(t for c in counts for t in c)
         self.postings: dict[str, list[tuple[int, float]]] = defaultdict(list)
         for at, (count, length) in enumerate(zip(counts, lengths)):
-            weight = {t: math.log(1 + (len(counts) - holders[t] + 0.5) / (holders[t] + 0.5))
+            weight = {t: math.log(1 + (total - holders[t] + 0.5) / (holders[t] + 0.5))
                       * n * (K1 + 1) / (n + K1 * (1 - B + B * length / mean)) for t, n in count.items()}
             own = sum(weight.values())
             for term, w in weight.items():
@@ -159,19 +167,28 @@ def contained_items(docs: DataFrame, items: DataFrame, id_column: str = "doc_id"
     """One row per document and test item found in it: both ids and how much of question and answer it has.
 
     ``items`` has an id, a question and an answer. They are indexed in parts of
-    ``INDEX_ITEMS``, each of which all documents are searched against. NULL and
+    ``INDEX_ITEMS``, each of which all documents are searched against; words are weighed over all items. NULL and
     empty texts contain nothing, items without words are never found, rows that
     repeat are reported as often as they occur, and empty tables give no rows.
     """
     item_id, question, answer = items.columns
     kinds = [docs.schema[id_column].dataType.simpleString(), items.schema[item_id].dataType.simpleString()]
+    id_type = to_arrow_type(items.schema[item_id].dataType)
     narrow = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     # Parts by hash keep every index near its intended size; only one part at a time is on the driver.
+    items = items.distinct()
     parts = -(-items.count() // INDEX_ITEMS) or 1
+    words = F.udf(lambda q, a: words_of(q) + words_of(a), "array<string>")
+    texts = items.select(F.pmod(F.xxhash64(item_id, question), F.lit(parts)).alias("part"), words(question, answer).alias("words"))
+    total, mean = texts.where("size(words) > 0").agg(F.count("*"), F.avg(F.size("words"))).first()
+    held = store(texts.select("part", F.explode(F.array_distinct("words")).alias("word")).groupBy("word").agg(
+        F.count("*").alias("holders"), F.collect_set("part").alias("parts")), "item-words")
     found = None
     for part in range(parts):
-        chosen = items.where(F.pmod(F.xxhash64(item_id, question), F.lit(parts)) == part).distinct()
-        index = docs.sparkSession.sparkContext.broadcast(ItemIndex([tuple(r) for r in chosen.orderBy(item_id, question).collect()]))
+        chosen = items.where(F.pmod(F.xxhash64(item_id, question), F.lit(parts)) == part)
+        holders = dict(map(tuple, held.where(F.array_contains("parts", F.lit(part).cast("long"))).select("word", "holders").collect()))
+        index = docs.sparkSession.sparkContext.broadcast(
+            ItemIndex([tuple(r) for r in chosen.orderBy(item_id, question, answer).collect()], total, mean, holders))
 
         def run(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -179,8 +196,7 @@ def contained_items(docs: DataFrame, items: DataFrame, id_column: str = "doc_id"
                         for item, q, a in index.value.matches(text)]
                 at, ids, q, a = zip(*rows) if rows else ((), (), (), ())
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(at, pa.int64())), pa.array(ids), pa.array(q, pa.float64()), pa.array(a, pa.float64())]
-                    if rows else [batch.column(0)[:0], pa.array([], pa.int64()), pa.array([], pa.float64()), pa.array([], pa.float64())],
+                    [batch.column(0).take(pa.array(at, pa.int64())), pa.array(ids, id_type), pa.array(q, pa.float64()), pa.array(a, pa.float64())],
                     ["id", "item", "question_overlap", "answer_overlap"])
 
         rows = narrow.mapInArrow(run, f"id {kinds[0]}, item {kinds[1]}, question_overlap double, answer_overlap double")

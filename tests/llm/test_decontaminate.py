@@ -54,3 +54,16 @@ def test_last_sentence_is_the_answer(spark):
     rows = [(1, "What is it? A cat."), (2, "no end"), (3, None), (4, "One. Two\nthree four")]
     got = d.question_and_answer(spark.createDataFrame(rows, "item_id long, text string")).collect()
     assert [(r.question.strip(), r.answer) for r in got] == [("What is it?", "A cat."), ("no end", ""), ("", ""), ("One. Two", "three four")]
+
+
+def test_parts_of_the_index_do_not_change_what_is_found(spark, monkeypatch):
+    rng, text, items = made_up(8)
+    named = [(f"item {i}", q, a) for i, q, a in items]
+    table = spark.createDataFrame(named, "item_id string, question string, answer string")
+    # Some words of the item are missing, so that its score lies near the threshold.
+    rows = [(i, " ".join(w for w in f"{q} {a}".split() if rng.random() > 0.1 * (i % 3))) for i, q, a in items]
+    docs = spark.createDataFrame([*rows, (99, text(50))], "doc_id long, text string")
+    whole = sorted(map(tuple, d.contained_items(docs, table).collect()))
+    assert len(whole) >= 20
+    monkeypatch.setattr(d, "INDEX_ITEMS", 20)
+    assert sorted(map(tuple, d.contained_items(docs, table).collect())) == whole
