@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 from pitwall.functions.columns import drop_midnight
 from pitwall.plans.erasure import erase_person
 from pitwall.plans.loads import PRESENTATION, Lakehouse, RawHistory, WithoutPeople
-from pitwall.plans.versions import record_all_versions
+from pitwall.plans.versions import history_of, record_all_versions
+
+
+class SomeDrops(RawHistory):
+    """The first drop, which holds all earlier seasons, and the last two."""
+
+    def all(self, dataset):
+        return super().all(dataset).where(F.col("file_date").isin("2021-03-21", "2021-07-18", "2021-08-29"))
 
 
 def rows(df):
@@ -13,7 +20,7 @@ def rows(df):
 
 
 def test_nothing_of_the_person_is_left_or_comes_back(spark, sf0001):
-    raw = RawHistory(spark, sf0001)
+    raw = SomeDrops(spark, sf0001)
     last, driver = raw.drops()[-1], 1
     clean = WithoutPeople(raw, spark.createDataFrame([(driver,)], "driver_id long"))
     lake, expected = Lakehouse(spark), Lakehouse(spark)
@@ -21,7 +28,7 @@ def test_nothing_of_the_person_is_left_or_comes_back(spark, sf0001):
         house.seed(source, last)
         house.seed_presentation(source, last)
     history = record_all_versions(spark, raw.all("drivers"))
-    wanted = rows(record_all_versions(spark, clean.all("drivers")).rows())
+    wanted = rows(history_of(clean.all("drivers"))[0])
     assert rows(history.rows()) != wanted
     erase_person(lake, raw, history, driver)
     for table in ("drivers", *PRESENTATION):
