@@ -43,9 +43,12 @@ def by_partition(df: DataFrame, partition_by: str) -> DataFrame:
     return df.hint("rebalance", F.col(partition_by))
 
 
-def write_snapshot(df: DataFrame, table: str, partition_by: str | None = None) -> None:
-    """Replace a managed table with ``df`` (optionally laid out by one column)."""
-    if partition_by:
+def write_snapshot(df: DataFrame, table: str, partition_by: str | None = None, in_order: bool = False) -> None:
+    """Replace a managed table with ``df`` (optionally laid out by one column).
+
+    ``in_order`` tells that the rows are already dealt out by ranges of that column, so they are written where they are.
+    """
+    if partition_by and not in_order:
         df = by_partition(df, partition_by)
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:

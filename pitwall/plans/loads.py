@@ -23,7 +23,7 @@ from pitwall.operators.changes import merge_columns
 from pitwall.operators.dedupe import first_per_key
 from pitwall.plans import presentation as pres
 from pitwall.plans.datasets import DEFAULT_SOURCE, SPECS, race_block, to_processed
-from pitwall.plans.processed import current_rows, dimension_at_drops, drop_batches, processed_state
+from pitwall.plans.processed import dimension_at_drops, drop_batches, processed_state, stored_state
 from pitwall.sources.raw import read_drop, read_if_written, read_raw_table
 from pitwall.sources.schemas import DATASETS, DROP_LAYOUT, raw_schema
 from pitwall.session import checkpoint_root, fresh_folder, fresh_name
@@ -243,9 +243,8 @@ class Lakehouse:
 
         def seed_one(d: str) -> None:
             spec = SPECS[d]
-            rows = current_rows(raw.all(d), d, upto)
-            state = _with_helpers(spec, to_processed(spec, rows, self.source, drop_midnight("file_date")))
-            W.write_snapshot(state, self.table(d), spec.partition_by)
+            W.write_snapshot(stored_state(raw.all(d), d, self.source, upto), self.table(d), spec.partition_by,
+                             in_order=spec.partition_by == "race_block")
 
         _in_parallel(seed_one, datasets)
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.columns import drop_midnight
 from pitwall.operators.dedupe import first_per_key, latest_per_key
-from pitwall.plans.datasets import DEFAULT_SOURCE, SPECS, to_processed
+from pitwall.plans.datasets import DEFAULT_SOURCE, SPECS, race_block, to_processed
 from pitwall.sources.raw import read_raw_table
 from pitwall.sources.schemas import DATASETS
 
@@ -46,6 +46,23 @@ def current_rows(raw: DataFrame, dataset: str, upto: str | None = None) -> DataF
     return latest_per_key(raw, spec.raw_key, spec.survivor(), tiebreak=not spec.copies_identical)
 
 
+def stored_state(raw: DataFrame, dataset: str, source: str = DEFAULT_SOURCE, upto: str | None = None) -> DataFrame:
+    """The processed rows after drop ``upto`` with their layout column, ready to be stored.
+
+    Facts are dealt out once, by ranges of races: each task then holds whole
+    races in the order of their blocks, which serves both the choice of a row
+    per key and the write.
+    """
+    spec = SPECS[dataset]
+    if spec.partition_by != "race_block":
+        return processed_state(raw, dataset, source, upto)
+    if upto is not None:
+        raw = raw.where(F.col("file_date") <= F.lit(upto))
+    by_race = raw.withColumn("race_block", race_block("raceId")).repartitionByRange("raceId")
+    rows = latest_per_key(by_race, ["race_block", *spec.raw_key], spec.survivor(), tiebreak=not spec.copies_identical)
+    return to_processed(spec, rows, source, drop_midnight("file_date"), added=["race_block"])
+
+
 def processed_state(raw: DataFrame, dataset: str, source: str = DEFAULT_SOURCE,
                     upto: str | None = None) -> DataFrame:
     """The processed table of ``dataset`` after loading every drop up to ``upto``.
