@@ -51,10 +51,13 @@ def missing_references(tables: dict[str, DataFrame]) -> DataFrame:
     """relation, missing_id, rows: ids used by facts that no snapshot of the referenced table holds."""
     parts = []
     for table, column, ref_table, ref_column in RELATIONS:
-        used = tables[table].select(F.col(column).alias("__id")).where(F.col("__id").isNotNull())
-        missing = used.join(_known_ids(tables, ref_table, ref_column), "__id", "left_anti")
-        parts.append(missing.groupBy("__id").agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(f"{table}.{column}").alias("relation"), F.col("__id").alias("missing_id"), "rows"))
+        # Counted first: the join then has one row per id, however often facts use it.
+        used = tables[table].where(F.col(column).isNotNull()).groupBy(F.col(column).alias("__id")).agg(
+            F.count(F.lit(1)).alias("rows"))
+        # An anti join would be moved below the counting, back to every single row.
+        known = _known_ids(tables, ref_table, ref_column).withColumn("__known", F.lit(True))
+        missing = used.join(known, "__id", "left").where(F.col("__known").isNull())
+        parts.append(missing.select(F.lit(f"{table}.{column}").alias("relation"), F.col("__id").alias("missing_id"), "rows"))
     return reduce(DataFrame.unionByName, parts)
 
 

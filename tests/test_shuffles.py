@@ -15,6 +15,12 @@ def plan(df, kind="executedPlan"):
     return getattr(df._jdf.queryExecution(), kind)().toString()
 
 
+def test_ids_are_counted_before_they_are_looked_up(spark, sf0001):
+    joins = plan(quality.missing_references(raw_tables(spark, sf0001)), "optimizedPlan").split("Join LeftOuter")[1:]
+    assert len(joins) == len(quality.RELATIONS)
+    assert all("Aggregate" in join.splitlines()[1] for join in joins)
+
+
 @pytest.mark.parametrize("dataset", ["lap_times", "results", "pit_stops", "qualifying"])
 def test_facts_are_shuffled_once_to_be_stored(spark, sf0001, dataset):
     stored = stored_state(RawHistory(spark, sf0001).all(dataset), dataset)
