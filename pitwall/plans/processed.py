@@ -99,6 +99,10 @@ class ProcessedLayer:
             self._cache[dataset] = processed_state(self.raw(dataset), dataset, self.source, self.upto)
         return self._cache[dataset]
 
+    def race_by_race(self, dataset: str) -> DataFrame:
+        """A fact table dealt out by races, so that work on whole races, cars or laps needs no further shuffle."""
+        return processed_state(self.raw(dataset).repartition("raceId"), dataset, self.source, self.upto)
+
 
 def snapshot_drop_map(fact_drops: DataFrame, raw_dim: DataFrame) -> DataFrame:
     """For each fact drop, the dimension snapshot stored right after loading it.

@@ -43,7 +43,7 @@ def trace(laps: DataFrame) -> DataFrame:
 
 def race_trace(spark: SparkSession, root: str) -> DataFrame:
     """Where every car stood on every lap, to follow a race afterwards."""
-    return trace(_layer(spark, root)["lap_times"])
+    return trace(_layer(spark, root).race_by_race("lap_times"))
 
 
 # -- driver and car --------------------------------------------------------------

@@ -21,6 +21,10 @@ def test_ids_are_counted_before_they_are_looked_up(spark, sf0001):
     assert all("Aggregate" in join.splitlines()[1] for join in joins)
 
 
+def test_race_trace_shuffles_laps_once(spark, sf0001):
+    assert plan(season_analysis.race_trace(spark, sf0001)).count("Exchange") == 1
+
+
 @pytest.mark.parametrize("dataset", ["lap_times", "results", "pit_stops", "qualifying"])
 def test_facts_are_shuffled_once_to_be_stored(spark, sf0001, dataset):
     stored = stored_state(RawHistory(spark, sf0001).all(dataset), dataset)
