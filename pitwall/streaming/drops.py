@@ -27,16 +27,25 @@ from pitwall.sources.raw import read_if_written
 def fold_into_state(spark: SparkSession, batch: DataFrame, state_path: str, keys: Sequence[str],
                     survivor: Sequence[Column], race_col: str) -> None:
     """Merge one micro-batch into the state table: latest drop per key wins."""
-    incoming = latest_per_key(batch, keys, survivor).withColumn("race_block", race_block(race_col))
     stored = read_if_written(spark, state_path)
+    batch = batch.withColumn("race_block", race_block(race_col))
+    if stored is None:
+        # The first batch may hold a long history. Dealt out by ranges of races, it is stored as it is grouped.
+        first = latest_per_key(batch.repartitionByRange(race_col), ["race_block", *keys], survivor)
+        _write_blocks(first, state_path)
+        return
     checkpoint_root(spark)
-    incoming = incoming.checkpoint(eager=True)
+    incoming = latest_per_key(batch, keys, survivor).checkpoint(eager=True)
     for touched in touched_partitions(incoming, "race_block"):
-        rows = incoming.where(touched)
-        if stored is not None:
-            rows = latest_per_key(stored.where(touched).unionByName(rows), keys, survivor).checkpoint(eager=True)
-        (by_partition(rows, "race_block").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("race_block").parquet(state_path))
+        merged = stored.where(touched).unionByName(incoming.where(touched))
+        rows = latest_per_key(merged, keys, survivor).checkpoint(eager=True)
+        _write_blocks(by_partition(rows, "race_block"), state_path)
+
+
+def _write_blocks(rows: DataFrame, state_path: str) -> None:
+    """Replace the race blocks that ``rows`` holds."""
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("race_block").parquet(state_path))
 
 
 def run_drop_stream(spark: SparkSession, landing: str, schema: StructType, keys: Sequence[str],
@@ -68,9 +77,12 @@ def season_points(results: DataFrame, races: DataFrame) -> DataFrame:
 
 
 def lap_leaderboard(laps: DataFrame) -> DataFrame:
-    """Per race and car: last lap, position there, laps run and elapsed time (NULL if any lap is untimed)."""
+    """Per race and car: last lap, position there, laps run and elapsed time (NULL if any lap is untimed).
+
+    ``laps`` has one row per race, driver and lap, as the state keeps them.
+    """
     return laps.groupBy(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id")).agg(
         F.max("lap").alias("last_lap"), F.max_by("position", "lap").alias("position"),
-        F.count_distinct("lap").alias("laps"),
+        F.count("lap").alias("laps"),
         F.when(F.count(F.when(F.col("milliseconds").isNull(), 1)) == 0, F.sum("milliseconds"))
         .cast("long").alias("elapsed_ms"))
