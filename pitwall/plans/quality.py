@@ -61,39 +61,40 @@ def missing_references(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _orphan_flag(tables: dict[str, DataFrame], table: str) -> DataFrame:
-    """The table with ``__orphan`` true when any of its references is missing."""
-    df = tables[table]
-    flags = []
-    for i, (t, column, ref_table, ref_column) in enumerate(r for r in RELATIONS if r[0] == table):
+def _orphan_rows(tables: dict[str, DataFrame], table: str) -> DataFrame:
+    """One row: how many rows of the table have a reference that is missing."""
+    relations = [r for r in RELATIONS if r[0] == table]
+    # Rows with the same references are counted together before their ids are looked up.
+    df = tables[table].groupBy(*[column for _, column, _, _ in relations]).agg(F.count(F.lit(1)).alias("__n"))
+    orphan = F.lit(False)
+    for i, (_, column, ref_table, ref_column) in enumerate(relations):
         known = _known_ids(tables, ref_table, ref_column).select(
             F.col("__id").alias(f"__k{i}"), F.lit(True).alias(f"__hit{i}"))
         df = df.join(known, F.col(column) == F.col(f"__k{i}"), "left")
-        flags.append(F.col(column).isNotNull() & F.col(f"__hit{i}").isNull())
-    return df.withColumn("__orphan", reduce(lambda a, b: a | b, flags) if flags else F.lit(False))
+        orphan = orphan | (F.col(column).isNotNull() & F.col(f"__hit{i}").isNull())
+    return df.agg(F.sum(F.when(orphan, F.col("__n"))).alias("orphan_rows"))
 
 
 def quality_row(tables: dict[str, DataFrame], table: str) -> DataFrame:
     """rows, repeated rows, repeated keys, null markers and orphans of one raw table, as one row."""
-    df = tables[table]
-    whole = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n")).agg(
-        F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
-    keys = df.groupBy(*QUALITY_KEYS[table]).agg(F.count(F.lit(1)).alias("n")).agg(
-        F.count(F.lit(1)).alias("distinct_keys"))
-    cells = _orphan_flag(tables, table).agg(
-        F.sum(P.marker_count(df)).alias("marker_values"),
-        F.count(F.when(F.col("__orphan"), 1)).alias("orphan_rows"),
-    )
-    # Three one-row aggregates side by side: each has exactly one row.
-    joined = whole.withColumn("__j", F.lit(1)).join(keys.withColumn("__j", F.lit(1)), "__j").join(
-        cells.withColumn("__j", F.lit(1)), "__j")
+    df, keys = tables[table], QUALITY_KEYS[table]
+    # One shuffle and one sort serve all counts: a row has the rank of the first one equal to it.
+    w = Window.partitionBy(*keys).orderBy(*[c for c in df.columns if c not in keys])
+    numbered = df.repartition(keys[1]).select(
+        P.marker_count(df).alias("markers"), F.row_number().over(w).alias("number"), F.rank().over(w).alias("rank"))
+    whole = numbered.agg(
+        F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("number") == F.col("rank"), 1)).alias("distinct_rows"),
+        F.count(F.when(F.col("number") == 1, 1)).alias("distinct_keys"), F.sum("markers").alias("marker_values"))
+    # Two one-row aggregates side by side.
+    joined = whole.withColumn("__j", F.lit(1)).join(_orphan_rows(tables, table).withColumn("__j", F.lit(1)), "__j")
+    count = lambda c: F.coalesce(F.col(c), F.lit(0))
     return joined.select(
         F.lit(table).alias("table_name"),
-        F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"),
-        (F.coalesce(F.col("rows"), F.lit(0)) - F.col("distinct_rows")).cast("long").alias("repeated_rows"),
-        (F.coalesce(F.col("rows"), F.lit(0)) - F.col("distinct_keys")).cast("long").alias("key_repeats"),
-        F.coalesce(F.col("marker_values"), F.lit(0)).cast("long").alias("marker_values"),
-        F.col("orphan_rows").cast("long").alias("orphan_rows"),
+        count("rows").cast("long").alias("rows"),
+        (count("rows") - count("distinct_rows")).cast("long").alias("repeated_rows"),
+        (count("rows") - count("distinct_keys")).cast("long").alias("key_repeats"),
+        count("marker_values").cast("long").alias("marker_values"),
+        count("orphan_rows").cast("long").alias("orphan_rows"),
     )
 
 

@@ -25,6 +25,12 @@ def test_race_trace_shuffles_laps_once(spark, sf0001):
     assert plan(season_analysis.race_trace(spark, sf0001)).count("Exchange") == 1
 
 
+def test_quality_report_shuffles_whole_rows_once(spark, sf0001):
+    rows = [line for line in plan(quality.quality_row(raw_tables(spark, sf0001), "lap_times")).splitlines()
+            if "Exchange hashpartitioning" in line and "lap#" in line]
+    assert rows == []
+
+
 @pytest.mark.parametrize("dataset", ["lap_times", "results", "pit_stops", "qualifying"])
 def test_facts_are_shuffled_once_to_be_stored(spark, sf0001, dataset):
     stored = stored_state(RawHistory(spark, sf0001).all(dataset), dataset)
