@@ -104,36 +104,49 @@ def driver_car_split(spark: SparkSession, root: str) -> DataFrame:
 # -- title chances ---------------------------------------------------------------
 
 
+# Results times simulated seasons that a task holds at once, 8 bytes each.
+VALUES_AT_ONCE = 1 << 21
+
+
 def chances(points: DataFrame, races_left: int, seasons: int = 40_000, seed: int = 1) -> DataFrame:
     """Each driver's chance of the title and of the top three if every race left repeats one that was run.
 
-    ``points`` has ``race_id``, ``driver_id`` and ``points`` of one season's finished races; that season's table is
+    ``points`` has ``race_id``, ``driver_id`` and ``points`` of one season's finished races; that season's results are
     sent to every task. Simulated seasons are dealt out in blocks with seeds of their own, so reruns agree. A chance is off by 0.0025 typically.
     """
     spark = points.sparkSession
     table = points.groupBy("driver_id", "race_id").agg(F.sum("points").cast("double").alias("points")).toPandas()
-    table = table.pivot(index="race_id", columns="driver_id", values="points").fillna(0.0).sort_index().sort_index(axis=1)
+    table = table.fillna({"points": 0.0}).sort_values(["driver_id", "race_id"])
     if table.empty:
         return spark.createDataFrame([], "driver_id bigint, points_so_far double, races_left bigint, expected_points double, "
                                          "title_chance double, top_three_chance double")
-    sent = spark.sparkContext.broadcast((table.to_numpy(), table.columns.to_numpy(np.int64)))
+    drivers, first_rows = np.unique(table["driver_id"].to_numpy(np.int64), return_index=True)
+    finished, race_of_row = np.unique(table["race_id"].to_numpy(), return_inverse=True)
+    scored = table["points"].to_numpy()
+    sent = spark.sparkContext.broadcast((drivers, first_rows, race_of_row, scored))
+    races = len(finished)
     per_block = 1000 if races_left else 1
     blocks = seasons // 1000 if races_left else 1
 
     def simulate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        scored, drivers = sent.value
+        drivers, first_rows, race_of_row, scored = sent.value
+        third = max(len(drivers) - 3, 0)
+        at_once = max(1, VALUES_AT_ONCE // len(scored))
         for block in (b for batch in batches for b in batch["id"]):
-            repeated = np.random.default_rng([seed, block]).multinomial(races_left, [1 / len(scored)] * len(scored), per_block)
-            totals = (repeated + 1) @ scored
-            best = -np.sort(-totals, axis=1)
-            yield pd.DataFrame({"driver_id": drivers, "first": (totals == best[:, :1]).sum(axis=0),
-                                "top_three": (totals >= best[:, min(2, len(drivers) - 1)][:, None]).sum(axis=0)})
+            draws = np.random.default_rng([seed, block])
+            first, top_three = np.zeros(len(drivers), np.int64), np.zeros(len(drivers), np.int64)
+            for done in range(0, per_block, at_once):
+                repeated = draws.multinomial(races_left, [1 / races] * races, min(at_once, per_block - done))
+                totals = np.add.reduceat((repeated + 1)[:, race_of_row] * scored, first_rows, axis=1)
+                first += (totals == totals.max(axis=1, keepdims=True)).sum(axis=0)
+                top_three += (totals >= np.partition(totals, third, axis=1)[:, third, None]).sum(axis=0)
+            yield pd.DataFrame({"driver_id": drivers, "first": first, "top_three": top_three})
 
     counted = spark.range(0, blocks, 1, min(blocks, 40)).mapInPandas(simulate, "driver_id bigint, first bigint, top_three bigint")
-    so_far = spark.createDataFrame(pd.DataFrame({"driver_id": table.columns.astype("int64"), "points_so_far": table.sum().to_numpy()}))
+    so_far = spark.createDataFrame(pd.DataFrame({"driver_id": drivers, "points_so_far": np.add.reduceat(scored, first_rows)}))
     return counted.groupBy("driver_id").agg(F.sum("first").alias("first"), F.sum("top_three").alias("top_three")).join(so_far, "driver_id").select(
         "driver_id", "points_so_far", F.lit(races_left).cast("long").alias("races_left"),
-        (F.col("points_so_far") * (1 + races_left / len(table))).alias("expected_points"),
+        (F.col("points_so_far") * (1 + races_left / races)).alias("expected_points"),
         (F.col("first") / (blocks * per_block)).alias("title_chance"), (F.col("top_three") / (blocks * per_block)).alias("top_three_chance"))
 
 

@@ -35,3 +35,11 @@ def test_quality_report_shuffles_whole_rows_once(spark, sf0001):
 def test_facts_are_shuffled_once_to_be_stored(spark, sf0001, dataset):
     stored = stored_state(RawHistory(spark, sf0001).all(dataset), dataset)
     assert plan(stored.sortWithinPartitions("race_block")).count("Exchange") == 1
+
+
+def test_chances_do_not_depend_on_how_many_seasons_are_held_at_once(spark, monkeypatch):
+    rows = [(r, d, float((r * d) % 7)) for r in range(1, 6) for d in range(1, 9) if (r + d) % 3]
+    points = spark.createDataFrame(rows, "race_id long, driver_id long, points float")
+    whole = sorted(map(tuple, season_analysis.chances(points, 4, seasons=2000).collect()))
+    monkeypatch.setattr(season_analysis, "VALUES_AT_ONCE", 1000)
+    assert sorted(map(tuple, season_analysis.chances(points, 4, seasons=2000).collect())) == whole
