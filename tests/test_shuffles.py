@@ -43,3 +43,18 @@ def test_chances_do_not_depend_on_how_many_seasons_are_held_at_once(spark, monke
     whole = sorted(map(tuple, season_analysis.chances(points, 4, seasons=2000).collect()))
     monkeypatch.setattr(season_analysis, "VALUES_AT_ONCE", 1000)
     assert sorted(map(tuple, season_analysis.chances(points, 4, seasons=2000).collect())) == whole
+
+
+def test_many_partitions_are_written_by_several_tasks_per_core(spark):
+    db = fresh_name("many")
+    W.create_database(spark, db, fresh_folder(spark, "many"))
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.minPartitionNum", None)
+    rows = spark.range(40_000).select("id", F.rand(1).alias("x"), (F.col("id") % 40).alias("p"))
+    spark.conf.set("spark.sql.shuffle.partitions", 64)
+    try:
+        W.overwrite_partitions(spark, rows, f"{db}.t", "p")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", 4)
+    tasks = spark.table(f"{db}.t").select(F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)).distinct().count()
+    assert tasks > 2 * spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.minPartitionNum", None) == before
