@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -23,12 +24,23 @@ CARS_DDL = "driver_id array<bigint>, elapsed_ms array<bigint>, lap array<bigint>
 
 def new_silences(cars: pd.DataFrame, messages: pd.DataFrame, silent_after_ms: int) -> tuple[pd.DataFrame, pd.DataFrame]:
     """Silences that a race's new messages show, and what is known of its cars after them; both have the columns ``CARS``."""
-    sent = pd.concat([cars, messages.assign(reported=False)])[list(CARS)].astype(CARS)
-    sent = sent.groupby(["driver_id", "elapsed_ms"], as_index=False).max()
-    back = sent.groupby("driver_id")["elapsed_ms"].shift(-1)
-    silent = back.fillna(sent["elapsed_ms"].max()) - sent["elapsed_ms"] > silent_after_ms
-    found = sent[silent & ~sent["reported"]]
-    return found, sent.assign(reported=sent["reported"] | silent)[back.isna()]
+    # Arrays, as there are many races and each has few messages: frame operations would take longer than the work.
+    car, sent, lap = (np.concatenate([known[c].to_numpy("int64") for known in (cars, messages)])
+                      for c in ("driver_id", "elapsed_ms", "lap"))
+    reported = np.concatenate([cars["reported"].to_numpy(bool), np.zeros(len(messages), bool)])
+    order = np.lexsort((lap, sent, car))
+    car, sent, lap, reported = car[order], sent[order], lap[order], reported[order]
+    end, last_of_car = sent.max(), np.append(car[1:] != car[:-1], True)
+    last_at_time = last_of_car | np.append(sent[1:] != sent[:-1], True)  # with the largest lap
+    first_at_time = np.flatnonzero(np.append(True, last_at_time[:-1]))
+    reported = np.logical_or.reduceat(reported, first_at_time)
+    car, sent, lap, last_of_car = (a[last_at_time] for a in (car, sent, lap, last_of_car))
+    silent = np.where(last_of_car, end, np.append(sent[1:], end)) - sent > silent_after_ms
+
+    def rows(wanted: np.ndarray) -> pd.DataFrame:
+        return pd.DataFrame(dict(zip(CARS, (a[wanted] for a in (car, sent, lap, silent | reported)))))
+
+    return rows(silent & ~reported), rows(last_of_car)
 
 
 def silent_cars(messages: DataFrame, silent_after_ms: int = 300_000) -> DataFrame:

@@ -25,3 +25,14 @@ def test_parts_of_a_race_give_the_silences_of_the_whole():
             found += new[["driver_id", "elapsed_ms", "lap"]].itertuples(index=False, name=None)
         assert len(found) == len(set(found))
         assert set(found) == expected(sent, 10)
+
+
+def test_races_are_watched_without_grouping_frames(monkeypatch):
+    """Grouping a frame takes milliseconds, and there is a call per race and batch."""
+    def slow(*_, **__):
+        raise AssertionError("a frame was grouped")
+
+    monkeypatch.setattr(pd.DataFrame, "groupby", slow)
+    sent = pd.DataFrame([(1, 5, 1), (2, 6, 1), (2, 30, 2)], columns=["driver_id", "elapsed_ms", "lap"])
+    found, cars = new_silences(pd.DataFrame(columns=list(CARS)), sent, 10)
+    assert found["driver_id"].tolist() == [1, 2] and cars["reported"].tolist() == [True, False]
