@@ -213,7 +213,10 @@ class Lakehouse:
         spec = SPECS[dataset]
         incoming = self.admitted(raw).batch(dataset, file_date)
         rows_in = incoming.count()
-        if rows_in:
+        if rows_in and spec.partition_by == "race_block" and not self.exists(dataset):
+            first = stored_state(incoming, dataset, self.source, ingestion_date=_now(now), tiebreak=True)
+            W.write_snapshot(first, self.table(dataset), spec.partition_by, in_order=True)
+        elif rows_in:
             one_per_key = first_per_key(incoming, ["file_date", *spec.raw_key], spec.survivor())
             batch = _with_helpers(spec, to_processed(spec, one_per_key, self.source, _now(now)))
             if spec.mode == "replace":

@@ -15,7 +15,7 @@ load in :mod:`pitwall.plans.loads` produces the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import drop_midnight
@@ -46,12 +46,15 @@ def current_rows(raw: DataFrame, dataset: str, upto: str | None = None) -> DataF
     return latest_per_key(raw, spec.raw_key, spec.survivor(), tiebreak=not spec.copies_identical)
 
 
-def stored_state(raw: DataFrame, dataset: str, source: str = DEFAULT_SOURCE, upto: str | None = None) -> DataFrame:
+def stored_state(raw: DataFrame, dataset: str, source: str = DEFAULT_SOURCE, upto: str | None = None,
+                 ingestion_date: Column | None = None, tiebreak: bool = False) -> DataFrame:
     """The processed rows after drop ``upto`` with their layout column, ready to be stored.
 
     Facts are dealt out once, by ranges of races: each task then holds whole
     races in the order of their blocks, which serves both the choice of a row
-    per key and the write.
+    per key and the write. Rows get their drop's date as load time unless
+    ``ingestion_date`` is given. ``tiebreak`` picks a fixed row even where a
+    key's rows should be copies but differ.
     """
     spec = SPECS[dataset]
     if spec.partition_by != "race_block":
@@ -59,8 +62,10 @@ def stored_state(raw: DataFrame, dataset: str, source: str = DEFAULT_SOURCE, upt
     if upto is not None:
         raw = raw.where(F.col("file_date") <= F.lit(upto))
     by_race = raw.withColumn("race_block", race_block("raceId")).repartitionByRange("raceId")
-    rows = latest_per_key(by_race, ["race_block", *spec.raw_key], spec.survivor(), tiebreak=not spec.copies_identical)
-    return to_processed(spec, rows, source, drop_midnight("file_date"), added=["race_block"])
+    rows = latest_per_key(by_race, ["race_block", *spec.raw_key], spec.survivor(),
+                          tiebreak=tiebreak or not spec.copies_identical)
+    loaded = drop_midnight("file_date") if ingestion_date is None else ingestion_date
+    return to_processed(spec, rows, source, loaded, added=["race_block"])
 
 
 def processed_state(raw: DataFrame, dataset: str, source: str = DEFAULT_SOURCE,

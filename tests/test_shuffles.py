@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pitwall.operators import partitions as W
 from pitwall.plans import quality, season_analysis
-from pitwall.plans.loads import RawHistory
+from pitwall.plans.loads import Lakehouse, RawHistory
 from pitwall.plans.processed import stored_state
 from pitwall.session import fresh_folder, fresh_name
 from pitwall.sources.raw import raw_tables
@@ -58,3 +58,19 @@ def test_many_partitions_are_written_by_several_tasks_per_core(spark):
     tasks = spark.table(f"{db}.t").select(F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)).distinct().count()
     assert tasks > 2 * spark.sparkContext.defaultParallelism
     assert spark.conf.get("spark.sql.adaptive.coalescePartitions.minPartitionNum", None) == before
+
+
+def test_first_drop_of_a_fact_is_stored_with_one_shuffle(spark, monkeypatch):
+    """The rows written are dealt out once, and the fixed one of differing repeats is kept."""
+    written = []
+    monkeypatch.setattr(W, "write_snapshot", lambda df, *args, write=W.write_snapshot, **options: (
+        written.append((df, options)), write(df, *args, **options)))
+    laps = spark.createDataFrame([(r, 1, lap, p, "1:30.000", 90_000, "2021-03-21") for r in (7, 1007) for lap in (1, 2) for p in (4, 3)],
+                                 "raceId long, driverId long, lap int, position int, time string, milliseconds int, file_date string")
+    raw = RawHistory(spark, "unused")
+    monkeypatch.setattr(raw, "all", lambda dataset: laps)
+    lake = Lakehouse(spark)
+    assert lake.load_dataset(raw, "lap_times", "2021-03-21", "2021-03-22") == (8, 4)
+    [(rows, options)] = written
+    assert options["in_order"] and plan(rows.sortWithinPartitions("race_block")).count("Exchange") == 1
+    assert {(r.position, str(r.ingestion_date)) for r in lake.read("lap_times").collect()} == {(3, "2021-03-22 00:00:00")}
