@@ -14,16 +14,16 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import drop_midnight
 from pitwall.operators import partitions as W
 from pitwall.operators.changes import merge_columns
-from pitwall.operators.dedupe import first_per_key
+from pitwall.operators.dedupe import first_per_key, latest_per_key
 from pitwall.plans import presentation as pres
 from pitwall.plans.datasets import DEFAULT_SOURCE, SPECS, race_block, to_processed
-from pitwall.plans.processed import dimension_at_drops, drop_batches, processed_state, stored_state
+from pitwall.plans.processed import dimension_at_drops, drop_batches, stored_state
 from pitwall.sources.raw import read_drop, read_if_written, read_raw_table
 from pitwall.sources.schemas import DATASETS, DROP_LAYOUT, raw_schema
 from pitwall.session import checkpoint_root, fresh_folder, fresh_name
@@ -401,14 +401,15 @@ def refreshed_races(raw: RawHistory, upto: str, source: str, races: DataFrame |
     """
     results = raw.all("results").where(F.col("file_date") <= F.lit(upto))
     drops = results.select("file_date").distinct()
+    results = results.repartition("raceId")  # serves the choice of rows per key and of each race's last drop
     if races is not None:
         results = results.join(races.select(F.col("race_id").alias("raceId")), "raceId", "left_semi")
     batches = drop_batches(results, "results", source)
     dims = {d: dimension_at_drops(raw.all(d).where(F.col("file_date") <= F.lit(upto)), d, drops, source)
             for d in ("drivers", "constructors", "races", "circuits")}
     # Each race holds the rows of the last drop that sent it, named as stored at that drop.
-    last = batches.groupBy("race_id").agg(F.max("file_date").alias("file_date"))
-    latest = batches.join(last, ["race_id", "file_date"])
+    latest = batches.withColumn("__last", F.max("file_date").over(Window.partitionBy("race_id"))).where(
+        F.col("file_date") == F.col("__last")).drop("__last")
     calculated = pres.calculated_from_batches(pres.top_ten_finishes(
         batches, dims["drivers"], dims["constructors"], dims["races"], on=("file_date",)))
     return (_race_results_by_drop(latest, dims).withColumn("race_block", race_block()),
@@ -427,29 +428,34 @@ def refreshed_standings(raw: RawHistory, upto: str, source: str, seasons: DataFr
     """Both standings as the last refresh that touched each season left them, for all or some seasons.
 
     A refresh recomputes the seasons its drop touches from the tables as they stood then, so a season keeps the
-    names of its last touching drop. The list of (season, last drop) is small: at most one row per season.
+    names of its last touching drop. The list of (season, last drop) is small: at most one row per season. Results
+    are read once for all seasons, each race's as its season's drop left them.
     """
     touched = seasons_touched(raw, upto, source)
     if seasons is not None:
         touched = touched.join(seasons, "race_year", "left_semi")
-    by_drop: dict[str, list[int]] = {}
-    for row in touched.groupBy("race_year").agg(F.max("file_date").alias("last_drop")).collect():
-        by_drop.setdefault(row["last_drop"], []).append(row["race_year"])
+    last = touched.groupBy("race_year").agg(F.max("file_date").alias("file_date"))
+    last = raw.spark.createDataFrame(last.collect(), last.schema)
+    if last.isEmpty():
+        return {}
+    dims = {d: dimension_at_drops(raw.all(d).where(F.col("file_date") <= F.lit(upto)), d, last, source)
+            for d in ("drivers", "constructors", "races", "circuits")}
+    dims["races"] = dims["races"].join(F.broadcast(last), ["race_year", "file_date"], "left_semi")
     checkpoint_root(raw.spark)
-
-    def standings_as_of(drop: str) -> tuple[DataFrame, DataFrame]:
-        tables = {d: processed_state(raw.all(d), d, source, drop)
-                  for d in ("results", "races", "circuits", "drivers", "constructors")}
-        rows = pres.race_results(tables["results"], tables["races"].where(F.col("race_year").isin(by_drop[drop])),
-                                 tables["circuits"], tables["drivers"], tables["constructors"], drop_midnight(F.lit(drop)))
-        rows = rows.checkpoint(eager=True)
-        return pres.driver_standings(rows), pres.constructor_standings(rows)
-
-    # One small job per drop, run from a few threads; each keeps only the seasons it last touched.
-    done = list(_in_parallel(standings_as_of, sorted(by_drop)).values())
-    tables = {"driver_standings": [d for d, _ in done], "constructor_standings": [c for _, c in done]}
-    return {name: reduce(DataFrame.unionByName, parts).select(*[c for c in parts[0].columns if c != "race_year"], "race_year")
-            for name, parts in tables.items() if parts}
+    rows = _race_results_by_drop(_results_at_drops(raw.all("results"), dims["races"], source), dims).select(
+        "race_year", "driver_name", "driver_nationality", "team", "points", "position").checkpoint(eager=True)
+    tables = {"driver_standings": pres.driver_standings(rows), "constructor_standings": pres.constructor_standings(rows)}
+    return {name: df.select(*[c for c in df.columns if c != "race_year"], "race_year") for name, df in tables.items()}
+
+
+def _results_at_drops(results: DataFrame, races: DataFrame, source: str) -> DataFrame:
+    """Processed results of some races, each as stored after the drop that ``races`` names as ``file_date``."""
+    spec = SPECS["results"]
+    wanted = races.select(F.col("race_id").alias("raceId"), F.col("file_date").alias("as_of"))
+    sent = results.join(wanted, "raceId").where(F.col("file_date") <= F.col("as_of")).select(*results.columns, "as_of")
+    rows = latest_per_key(sent, ["as_of", *spec.raw_key], spec.survivor(), tiebreak=not spec.copies_identical)
+    return to_processed(spec, rows, source, drop_midnight("as_of"), added=["as_of"]).drop("file_date").withColumnRenamed(
+        "as_of", "file_date")
 
 
 def _race_results_by_drop(batches: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:

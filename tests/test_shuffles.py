@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pitwall.operators import partitions as W
 from pitwall.plans import quality, season_analysis
-from pitwall.plans.loads import Lakehouse, RawHistory
+from pitwall.plans.loads import Lakehouse, RawHistory, refreshed_standings
 from pitwall.plans.processed import stored_state
 from pitwall.session import fresh_folder, fresh_name
 from pitwall.sources.raw import raw_tables
@@ -74,3 +74,12 @@ def test_first_drop_of_a_fact_is_stored_with_one_shuffle(spark, monkeypatch):
     [(rows, options)] = written
     assert options["in_order"] and plan(rows.sortWithinPartitions("race_block")).count("Exchange") == 1
     assert {(r.position, str(r.ingestion_date)) for r in lake.read("lap_times").collect()} == {(3, "2021-03-22 00:00:00")}
+
+
+def test_standings_of_all_drops_are_read_in_one_pass(spark, sf0001, monkeypatch):
+    """However many drops seasons were last touched by, results are read twice: for those drops, and for the rows."""
+    raw, reads = RawHistory(spark, sf0001), []
+    monkeypatch.setattr(raw, "all", lambda dataset, read=raw.all: (reads.append(dataset), read(dataset))[1])
+    rebuilt = refreshed_standings(raw, raw.drops()[-1], "source")
+    assert set(rebuilt) == {"driver_standings", "constructor_standings"}
+    assert reads.count("results") == 3  # one of them for the list of drops
