@@ -1,5 +1,7 @@
 """Long histories are shuffled once, counted before they are joined, and simulated in pieces."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,6 +62,17 @@ def test_many_partitions_are_written_by_several_tasks_per_core(spark):
     assert spark.conf.get("spark.sql.adaptive.coalescePartitions.minPartitionNum", None) == before
 
 
+def test_tables_of_many_partitions_hold_one_file_per_folder(spark):
+    """No checksum files beside the data, neither from the first batch nor from later ones."""
+    db, folder = fresh_name("small"), fresh_folder(spark, "small")
+    W.create_database(spark, db, folder)
+    for first in (0, 3):
+        W.overwrite_partitions(spark, spark.range(first, 12).select("id", (F.col("id") % 4).alias("p")), f"{db}.t", "p")
+        files = [f.name for f in Path(folder.removeprefix("file:"), "t").glob("p=*/*")]
+        assert len(files) == 4 and all(f.endswith(".parquet") for f in files)
+    assert sorted(r.id for r in spark.table(f"{db}.t").collect()) == list(range(3, 12))
+
+
 def test_first_drop_of_a_fact_is_stored_with_one_shuffle(spark, monkeypatch):
     """The rows written are dealt out once, and the fixed one of differing repeats is kept."""
     written = []
