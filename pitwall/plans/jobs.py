@@ -10,6 +10,8 @@ real incremental step for the latest drop.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from pitwall.plans import withdrawals
 from pitwall.plans.loads import Lakehouse, RawHistory, previous_drop
 from pitwall.plans.processed import PROCESSED_LAYER_SQL as _LAYER
 from pitwall.session import fresh_name, set_up
+from pitwall.sources.schemas import DATASETS
 
 
 def _start(spark: SparkSession, root: str) -> tuple[Lakehouse, RawHistory, list[str]]:
@@ -60,11 +63,13 @@ def refresh_drop(spark: SparkSession, root: str, file_date: str | None = None) -
     return lake.refresh_drop(raw, file_date)
 
 
-def _refreshed(spark: SparkSession, root: str) -> tuple[Lakehouse, RawHistory]:
-    """A lakehouse in which every drop was refreshed in date order."""
-    lake, raw, drops = _start(spark, root)
-    lake.seed(raw, drops[-1])
-    lake.seed_presentation(raw, drops[-1])
+def _refreshed(spark: SparkSession, root: str, datasets: Sequence[str] = DATASETS) -> tuple[Lakehouse, RawHistory]:
+    """A lakehouse in which every drop was refreshed in date order; its processed layer holds the given datasets."""
+    set_up(spark)
+    lake, raw = Lakehouse(spark), RawHistory(spark, root)
+    last = raw.drops(datasets)[-1]
+    lake.seed(raw, last, datasets)
+    lake.seed_presentation(raw, last)
     return lake, raw
 
 
@@ -87,7 +92,7 @@ def withdraw_drop(spark: SparkSession, root: str, file_date: str = "2021-07-04")
 
 def presentation_drift(spark: SparkSession, root: str) -> DataFrame:
     """Seasons whose presentation rows a full reload would change, to decide when one is due."""
-    lake, _ = _refreshed(spark, root)
+    lake, _ = _refreshed(spark, root, withdrawals.PRESENTED)
     return withdrawals.presentation_drift(lake)
 
 

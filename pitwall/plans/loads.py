@@ -12,6 +12,8 @@ eight datasets are stored, so a stopped run resumes where it stopped.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -44,9 +46,9 @@ class RawHistory:
     def batch(self, dataset: str, file_date: str) -> DataFrame:
         return self.all(dataset).where(F.col("file_date") == F.lit(file_date))
 
-    def drops(self) -> list[str]:
+    def drops(self, datasets: Sequence[str] = DATASETS) -> list[str]:
         dates = None
-        for d in DATASETS:
+        for d in datasets:
             part = self.all(d).select("file_date").distinct()
             dates = part if dates is None else dates.union(part)
         return sorted(r[0] for r in dates.distinct().collect() if r[0] is not None)
@@ -85,10 +87,11 @@ class DropFolders(RawHistory):
                 return self.spark.createDataFrame([], read_raw_table_schema(dataset))
             raise
 
-    def drops(self) -> list[str]:
+    def drops(self, datasets: Sequence[str] = DATASETS) -> list[str]:
         """Dated folders holding at least one file, from a listing scan that reads no file content."""
+        sent = f"{self._DATE_IN_PATH}({'|'.join(re.escape(DROP_LAYOUT[d][0]) for d in datasets)})(/|$)"
         files = (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(self.root)
-                 .select(F.regexp_extract("path", self._DATE_IN_PATH, 1).alias("file_date")).distinct())
+                 .select(F.regexp_extract("path", sent, 1).alias("file_date")).distinct())
         return sorted(r[0] for r in files.collect() if r[0])
 
 
@@ -112,8 +115,8 @@ class WithoutPeople(RawHistory):
     def batch(self, dataset: str, file_date: str) -> DataFrame:
         return self._cleared(dataset, self.whole.batch(dataset, file_date))
 
-    def drops(self) -> list[str]:
-        return self.whole.drops()
+    def drops(self, datasets: Sequence[str] = DATASETS) -> list[str]:
+        return self.whole.drops(datasets)
 
 
 def _missing(err: Exception) -> bool:

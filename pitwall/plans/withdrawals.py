@@ -21,6 +21,8 @@ from pitwall.plans.processed import current_rows, snapshot_drop_map
 from pitwall.sources.schemas import DATASETS
 
 DIMENSIONS = tuple(d for d in DATASETS if SPECS[d].mode == "replace")
+# The datasets that presentation tables are made of; laps, pit stops and qualifying are not among them.
+PRESENTED = ("results", *DIMENSIONS)
 
 
 class WithoutDrop(RawHistory):
@@ -131,7 +133,7 @@ def presentation_drift(lake: Lakehouse) -> DataFrame:
 
     Load times do not count, repeated rows count as often as they occur. Nothing is written.
     """
-    p = {d: lake.read(d) for d in ("results", "races", "circuits", "drivers", "constructors")}
+    p = {d: lake.read(d) for d in PRESENTED}
     never = F.lit(None).cast("timestamp")
     races = pres.race_results(p["results"], p["races"], p["circuits"], p["drivers"], p["constructors"], never)
     rebuilt = {

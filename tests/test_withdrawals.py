@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from pitwall.plans import jobs
 from pitwall.plans import withdrawals as wd
 from pitwall.plans.loads import PRESENTATION, Lakehouse, RawHistory
 from pitwall.sources.schemas import DATASETS
@@ -46,3 +47,10 @@ def test_drift_of_a_renamed_team(spark, sf0001):
     renamed = lake.spark.table(table).withColumn("team", F.when((F.col("team") == team) & (F.col("race_year") == year), "Old name").otherwise(F.col("team")))
     lake.replace_seasons("constructor_standings", renamed.where(F.col("race_year") == year).checkpoint())
     assert [tuple(r) for r in wd.presentation_drift(lake).collect()] == [("constructor_standings", year, 1, 1)]
+
+
+def test_drift_needs_only_the_datasets_it_compares(spark, sf0001, tmp_path):
+    for dataset in ("results", "races", "circuits", "drivers", "constructors"):
+        os.symlink(f"{sf0001}/{dataset}.parquet", tmp_path / f"{dataset}.parquet")
+    expected = wd.presentation_drift(refreshed(spark, RawHistory(spark, sf0001)))
+    assert sorted(jobs.presentation_drift(spark, str(tmp_path)).collect()) == sorted(expected.collect())
