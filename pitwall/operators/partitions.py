@@ -58,6 +58,10 @@ def create_partitioned(spark: SparkSession, rows: DataFrame, table: str, partiti
 SMALL_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
+# Long fact tables are mostly digits, which this codec packs tighter than the default one.
+LONG_TABLES = {"compression": "zstd"}
+
+
 def by_partition(df: DataFrame, partition_by: str) -> DataFrame:
     """Rows dealt out by the value of a layout column, so that a write makes few files per folder.
 

@@ -218,7 +218,7 @@ class Lakehouse:
         rows_in = incoming.count()
         if rows_in and spec.partition_by == "race_block" and not self.exists(dataset):
             first = stored_state(incoming, dataset, self.source, ingestion_date=_now(now), tiebreak=True)
-            W.write_snapshot(first, self.table(dataset), spec.partition_by, in_order=True)
+            W.write_snapshot(first, self.table(dataset), spec.partition_by, in_order=True, options=W.LONG_TABLES)
         elif rows_in:
             one_per_key = first_per_key(incoming, ["file_date", *spec.raw_key], spec.survivor())
             batch = _with_helpers(spec, to_processed(spec, one_per_key, self.source, _now(now)))
@@ -249,8 +249,9 @@ class Lakehouse:
 
         def seed_one(d: str) -> None:
             spec = SPECS[d]
+            fact = spec.partition_by == "race_block"
             W.write_snapshot(stored_state(raw.all(d), d, self.source, upto), self.table(d), spec.partition_by,
-                             in_order=spec.partition_by == "race_block")
+                             in_order=fact, options=W.LONG_TABLES if fact else None)
 
         _in_parallel(seed_one, datasets)
 

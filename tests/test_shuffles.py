@@ -96,3 +96,10 @@ def test_standings_of_all_drops_are_read_in_one_pass(spark, sf0001, monkeypatch)
     rebuilt = refreshed_standings(raw, raw.drops()[-1], "source")
     assert set(rebuilt) == {"driver_standings", "constructor_standings"}
     assert reads.count("results") == 3  # one of them for the list of drops
+
+
+def test_long_facts_are_packed_tightly(spark, sf0001):
+    lake = Lakehouse(spark)
+    lake.seed(RawHistory(spark, sf0001), "2021-08-29", ["lap_times"])
+    files = spark.table(lake.table("lap_times")).select(F.input_file_name()).distinct().collect()
+    assert files and all(".zstd." in file for file, in files)
