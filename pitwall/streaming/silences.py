stream_silent_cars: watch fifty races per Python call

Symptom: Watching 18.6 million laps for silent cars took 2263 CPU seconds per GB of input, 1755 of them in Python.
Evidence: Each race was its own group, so Python was called once per race and micro-batch, and a call costs far more than the few hundred messages it handles.
Fix: Races with neighbouring ids share a group and one set of array operations; each keeps its own clock. The kept state has a new form, so running streams need a new checkpoint folder.
Effect: at 1 GB of input CPU 2336 -> 1110 s, shuffle 3.48 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.38 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 12742 -> 4713 s, shuffle 23.41 -> 24.79 GB, spill 0.00 -> 0.00 GB, read 9.24 -> 9.24 GB, longest task 27 -> 20 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 2399 -> 1043 s, shuffle 3.48 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.38 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -3,7 +3,8 @@
 Retirements and timing failures show first as silence. Each race is watched by
 itself: its clock is the latest message of any car, and a car is reported as soon as
 that clock is more than a set time past its last message. What is kept per race is one
-row per car, so a stopped stream goes on from its checkpoint where it was.
+row per car, so a stopped stream goes on from its checkpoint where it was. Some races
+share one call to Python, as a call costs far more than the work on one race.
 """
 
 from __future__ import annotations
@@ -13,32 +14,43 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 MESSAGES = "race_id bigint, driver_id bigint, lap int, elapsed_ms bigint"
 SILENCES = "race_id bigint, driver_id bigint, last_lap int, silent_since_ms bigint"
 # What is known of each car of a race: its last message and whether the silence after it was reported.
-CARS = {"driver_id": "int64", "elapsed_ms": "int64", "lap": "int64", "reported": "bool"}
-CARS_DDL = "driver_id array<bigint>, elapsed_ms array<bigint>, lap array<bigint>, reported array<boolean>"
+CARS = {"race_id": "int64", "driver_id": "int64", "elapsed_ms": "int64", "lap": "int64", "reported": "bool"}
+CARS_DDL = ("race_id array<bigint>, driver_id array<bigint>, elapsed_ms array<bigint>, lap array<bigint>, "
+            "reported array<boolean>")
+# Races with consecutive ids that are watched in one call. A group's size does not depend on how many races there are.
+RACES_PER_CALL = 50
 
 
 def new_silences(cars: pd.DataFrame, messages: pd.DataFrame, silent_after_ms: int) -> tuple[pd.DataFrame, pd.DataFrame]:
-    """Silences that a race's new messages show, and what is known of its cars after them; both have the columns ``CARS``."""
-    # Arrays, as there are many races and each has few messages: frame operations would take longer than the work.
-    car, sent, lap = (np.concatenate([known[c].to_numpy("int64") for known in (cars, messages)])
-                      for c in ("driver_id", "elapsed_ms", "lap"))
+    """Silences that new messages show, and what is known of the cars after them; both have the columns ``CARS``.
+
+    Messages without a column ``race_id`` are all of one race.
+    """
+    if "race_id" not in messages:
+        messages = messages.assign(race_id=0)
+    # Arrays, as frame operations would take longer than the work.
+    race, car, sent, lap = (np.concatenate([known[c].to_numpy("int64") for known in (cars, messages)])
+                            for c in ("race_id", "driver_id", "elapsed_ms", "lap"))
     reported = np.concatenate([cars["reported"].to_numpy(bool), np.zeros(len(messages), bool)])
-    order = np.lexsort((lap, sent, car))
-    car, sent, lap, reported = car[order], sent[order], lap[order], reported[order]
-    end, last_of_car = sent.max(), np.append(car[1:] != car[:-1], True)
+    order = np.lexsort((lap, sent, car, race))
+    race, car, sent, lap, reported = (a[order] for a in (race, car, sent, lap, reported))
+    first_of_race = np.append(True, race[1:] != race[:-1])
+    end = np.maximum.reduceat(sent, np.flatnonzero(first_of_race))[np.cumsum(first_of_race) - 1]
+    last_of_car = np.append(first_of_race[1:] | (car[1:] != car[:-1]), True)
     last_at_time = last_of_car | np.append(sent[1:] != sent[:-1], True)  # with the largest lap
     first_at_time = np.flatnonzero(np.append(True, last_at_time[:-1]))
     reported = np.logical_or.reduceat(reported, first_at_time)
-    car, sent, lap, last_of_car = (a[last_at_time] for a in (car, sent, lap, last_of_car))
-    silent = np.where(last_of_car, end, np.append(sent[1:], end)) - sent > silent_after_ms
+    race, car, sent, lap, end, last_of_car = (a[last_at_time] for a in (race, car, sent, lap, end, last_of_car))
+    silent = np.where(last_of_car, end, np.append(sent[1:], 0)) - sent > silent_after_ms
 
     def rows(wanted: np.ndarray) -> pd.DataFrame:
-        return pd.DataFrame(dict(zip(CARS, (a[wanted] for a in (car, sent, lap, silent | reported)))))
+        return pd.DataFrame(dict(zip(CARS, (a[wanted] for a in (race, car, sent, lap, silent | reported)))))
 
     return rows(silent & ~reported), rows(last_of_car)
 
@@ -50,14 +62,15 @@ def silent_cars(messages: DataFrame, silent_after_ms: int = 300_000) -> DataFram
     while the race goes on for longer. One that returns and falls silent again is reported again. Messages without a
     race, driver, lap or time are left out. Ended races stay known, so that one may go on after any pause.
     """
-    def watch(race: tuple[int], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def watch(_races: tuple[int], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         known = state.get if state.exists else [[] for _ in CARS]
         found, cars = new_silences(pd.DataFrame(dict(zip(CARS, known))), pd.concat(batches), silent_after_ms)
         state.update(tuple(cars[c].tolist() for c in CARS))
-        yield pd.DataFrame({"race_id": race[0], "driver_id": found["driver_id"], "last_lap": found["lap"],
+        yield pd.DataFrame({"race_id": found["race_id"], "driver_id": found["driver_id"], "last_lap": found["lap"],
                             "silent_since_ms": found["elapsed_ms"]})
 
-    return messages.dropna().groupBy("race_id").applyInPandasWithState(
+    together = messages.dropna().withColumn("races", F.floor(F.col("race_id") / RACES_PER_CALL))
+    return together.groupBy("races").applyInPandasWithState(
         watch, SILENCES, CARS_DDL, "append", GroupStateTimeout.NoTimeout)
 
 
