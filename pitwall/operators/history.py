@@ -53,9 +53,11 @@ def history_step(open_rows: DataFrame, state: DataFrame, keys: Sequence[str], ve
     had, has = F.col("__old").isNotNull(), F.col("__new").isNotNull()
     closed = j.where(had & ~(has & same)).select(*keys, "__old.*", VALID_FROM,
                                                  F.lit(version).cast("int").alias(VALID_TO))
-    kept = j.where(had & has & same).select(*keys, "__old.*", VALID_FROM)
-    opened = j.where(has & ~(had & same)).select(*keys, "__new.*", F.lit(version).cast("int").alias(VALID_FROM))
-    open_after = kept.unionByName(opened).withColumn(VALID_TO, F.lit(None).cast("int"))
+    kept = had & same
+    open_after = j.where(has).select(
+        *keys, F.when(kept, F.col("__old")).otherwise(F.col("__new")).alias("__now"),
+        F.when(kept, F.col(VALID_FROM)).otherwise(F.lit(version)).cast("int").alias(VALID_FROM),
+    ).select(*keys, "__now.*", VALID_FROM, F.lit(None).cast("int").alias(VALID_TO))
     return closed, open_after
 
 

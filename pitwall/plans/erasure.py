@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pitwall.operators import partitions as W
 from pitwall.operators.history import HistoryTable
-from pitwall.plans.loads import PRESENTATION, Lakehouse, RawHistory, seasons_touched
+from pitwall.plans.loads import PRESENTATION, Lakehouse, RawHistory, seasons_touched, shown_dimensions
 from pitwall.plans.versions import HISTORY_CTES, record_all_versions
 from pitwall.plans.withdrawals import rebuild_races, rebuild_seasons
 from pitwall.session import checkpoint_root, set_up
@@ -39,11 +39,13 @@ def erase_person(lake: Lakehouse, raw: RawHistory, history: HistoryTable, driver
         blank = {c: F.when(F.col("driver_id") != driver_id, F.col(c)) for c in stored.columns if c not in _IMPERSONAL}
         W.write_snapshot(stored.withColumns(blank).checkpoint(eager=True), lake.table("drivers"))
     if all(map(lake.exists, PRESENTATION)):
-        known, last = lake.admitted(raw), raw.drops()[-1]
-        races = raw.all("results").where(F.col("driverId") == driver_id).select(F.col("raceId").alias("race_id")).distinct()
-        rebuild_races(lake, known, last, races)
-        rebuild_seasons(lake, known, last, seasons_touched(known, last, lake.source).join(
-            races, "race_id", "left_semi").select("race_year").distinct())
+        known = lake.admitted(raw)
+        named = shown_dimensions(known, None, lake.source)
+        races = raw.all("results").where(F.col("driverId") == driver_id).select(
+            F.col("raceId").alias("race_id")).distinct().checkpoint(eager=True)
+        rebuild_races(lake, known, races, named)
+        rebuild_seasons(lake, known, seasons_touched(known, None, lake.source, named).join(
+            races, "race_id", "left_semi").select("race_year").distinct(), named)
     history.erase(person.select(F.col("driver_id").alias("driverId")))
 
 

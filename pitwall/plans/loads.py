@@ -336,10 +336,11 @@ class Lakehouse:
     def seed_presentation(self, raw: RawHistory, upto: str) -> None:
         """Store the presentation layer as refreshing every drop up to ``upto`` in order leaves it."""
         raw = self.admitted(raw)
-        races, calculated = refreshed_races(raw, upto, self.source)
+        named = shown_dimensions(raw, upto, self.source)
+        races, calculated = refreshed_races(raw, upto, self.source, named=named)
         W.write_snapshot(races, self.table("race_results"), "race_block")
         W.write_snapshot(calculated, self.table("calculated_race_results"), "race_year")
-        for name, rows in refreshed_standings(raw, upto, self.source).items():
+        for name, rows in refreshed_standings(raw, upto, self.source, named=named).items():
             W.write_snapshot(rows, self.table(name), "race_year")
 
     # -- whole runs --------------------------------------------------------------
@@ -398,19 +399,44 @@ def _in_parallel(work, items, threads: int = 4) -> dict:
         return {item: f.result() for item, f in futures.items()}
 
 
-def refreshed_races(raw: RawHistory, upto: str, source: str, races: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def _sent_until(rows: DataFrame, upto: str | None) -> DataFrame:
+    """Rows of the drops up to ``upto``, or of every drop if it is None."""
+    return rows.where(F.col("file_date").isNotNull() if upto is None else F.col("file_date") <= F.lit(upto))
+
+
+# The columns of the dimensions that presentation tables are made of.
+SHOWN = {
+    "drivers": ("driver_id", "name", "number", "nationality"), "constructors": ("constructor_id", "name"),
+    "races": ("race_id", "race_year", "name", "race_timestamp", "circuit_id"), "circuits": ("circuit_id", "location"),
+}
+
+
+def shown_dimensions(raw: RawHistory, upto: str | None, source: str, drops: DataFrame | None = None) -> dict[str, DataFrame]:
+    """What presentation tables show of each dimension, as stored after each of some drops (default: all with results).
+
+    Race results, rescored finishes and standings all look names up here, so the rows are worked out once and stored in
+    the checkpoint folder.
+    """
+    checkpoint_root(raw.spark)
+    if drops is None:
+        drops = _sent_until(raw.all("results"), upto).select("file_date").distinct().checkpoint(eager=True)
+    return _in_parallel(lambda d: dimension_at_drops(_sent_until(raw.all(d), upto), d, drops, source).select(
+        "file_date", *SHOWN[d]).checkpoint(eager=True), SHOWN)
+
+
+def refreshed_races(raw: RawHistory, upto: str | None, source: str, races: DataFrame | None = None,
+                    named: dict[str, DataFrame] | None = None) -> tuple[DataFrame, DataFrame]:
     """Race results and rescored finishes as refreshing every drop up to ``upto`` leaves them, for all or some races.
 
-    ``races`` holds the wanted ids as ``race_id``. Columns are as stored, layout column last.
+    ``races`` holds the wanted ids as ``race_id``, ``named`` the :func:`shown_dimensions` if they are at hand. Columns are
+    as stored, layout column last.
     """
-    results = raw.all("results").where(F.col("file_date") <= F.lit(upto))
-    drops = results.select("file_date").distinct()
+    dims = named or shown_dimensions(raw, upto, source)
+    results = _sent_until(raw.all("results"), upto)
     results = results.repartition("raceId")  # serves the choice of rows per key and of each race's last drop
     if races is not None:
         results = results.join(races.select(F.col("race_id").alias("raceId")), "raceId", "left_semi")
     batches = drop_batches(results, "results", source)
-    dims = {d: dimension_at_drops(raw.all(d).where(F.col("file_date") <= F.lit(upto)), d, drops, source)
-            for d in ("drivers", "constructors", "races", "circuits")}
     # Each race holds the rows of the last drop that sent it, named as stored at that drop.
     latest = batches.withColumn("__last", F.max("file_date").over(Window.partitionBy("race_id"))).where(
         F.col("file_date") == F.col("__last")).drop("__last")
@@ -420,32 +446,31 @@ def refreshed_races(raw: RawHistory, upto: str, source: str, races: DataFrame |
             calculated.select(*[c for c in pres.CALCULATED_COLUMNS if c != "race_year"], "race_year"))
 
 
-def seasons_touched(raw: RawHistory, upto: str, source: str) -> DataFrame:
+def seasons_touched(raw: RawHistory, upto: str | None, source: str, named: dict[str, DataFrame] | None = None) -> DataFrame:
     """``(file_date, race_id, race_year)`` of the races each drop sent, in the season stored at that drop."""
-    sent = raw.all("results").where(F.col("file_date") <= F.lit(upto)).select(
-        "file_date", F.col("raceId").alias("race_id")).distinct()
-    races = dimension_at_drops(raw.all("races").where(F.col("file_date") <= F.lit(upto)), "races", sent, source)
+    sent = _sent_until(raw.all("results"), upto).select("file_date", F.col("raceId").alias("race_id")).distinct()
+    races = named["races"] if named else dimension_at_drops(_sent_until(raw.all("races"), upto), "races", sent, source)
     return sent.join(races.select("file_date", "race_id", "race_year"), ["file_date", "race_id"])
 
 
-def refreshed_standings(raw: RawHistory, upto: str, source: str, seasons: DataFrame | None = None) -> dict[str, DataFrame]:
+def refreshed_standings(raw: RawHistory, upto: str | None, source: str, seasons: DataFrame | None = None,
+                        named: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """Both standings as the last refresh that touched each season left them, for all or some seasons.
 
     A refresh recomputes the seasons its drop touches from the tables as they stood then, so a season keeps the
     names of its last touching drop. The list of (season, last drop) is small: at most one row per season. Results
-    are read once for all seasons, each race's as its season's drop left them.
+    are read once for all seasons, each race's as its season's drop left them. ``named`` holds the
+    :func:`shown_dimensions` if they are at hand.
     """
-    touched = seasons_touched(raw, upto, source)
+    touched = seasons_touched(raw, upto, source, named)
     if seasons is not None:
         touched = touched.join(seasons, "race_year", "left_semi")
     last = touched.groupBy("race_year").agg(F.max("file_date").alias("file_date"))
     last = raw.spark.createDataFrame(last.collect(), last.schema)
     if last.isEmpty():
         return {}
-    dims = {d: dimension_at_drops(raw.all(d).where(F.col("file_date") <= F.lit(upto)), d, last, source)
-            for d in ("drivers", "constructors", "races", "circuits")}
-    dims["races"] = dims["races"].join(F.broadcast(last), ["race_year", "file_date"], "left_semi")
-    checkpoint_root(raw.spark)
+    dims = {d: rows.join(F.broadcast(last), ["race_year", "file_date"] if d == "races" else "file_date", "left_semi")
+            for d, rows in (named or shown_dimensions(raw, upto, source, last)).items()}
     rows = _race_results_by_drop(_results_at_drops(raw.all("results"), dims["races"], source), dims).select(
         "race_year", "driver_name", "driver_nationality", "team", "points", "position").checkpoint(eager=True)
     tables = {"driver_standings": pres.driver_standings(rows), "constructor_standings": pres.constructor_standings(rows)}

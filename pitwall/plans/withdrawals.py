@@ -16,8 +16,10 @@ from pitwall.functions.columns import drop_midnight
 from pitwall.operators import partitions as W
 from pitwall.plans import presentation as pres
 from pitwall.plans.datasets import SPECS, race_block, to_processed
-from pitwall.plans.loads import PRESENTATION, Lakehouse, RawHistory, refreshed_races, refreshed_standings, seasons_touched
+from pitwall.plans.loads import (PRESENTATION, Lakehouse, RawHistory, refreshed_races, refreshed_standings, seasons_touched,
+                                 shown_dimensions)
 from pitwall.plans.processed import current_rows, snapshot_drop_map
+from pitwall.session import checkpoint_root
 from pitwall.sources.schemas import DATASETS
 
 DIMENSIONS = tuple(d for d in DATASETS if SPECS[d].mode == "replace")
@@ -42,21 +44,21 @@ def withdraw(lake: Lakehouse, raw: RawHistory, file_date: str) -> None:
     ``raw`` still holds the drop and all others that were refreshed. A date that was never loaded, or was withdrawn before, changes nothing.
     The drop stays on record as loaded, so that a backfill does not bring it back.
     """
+    checkpoint_root(lake.spark)
     raw = lake.admitted(raw)
-    drops = raw.drops()
-    if file_date not in drops:
+    if file_date not in raw.drops():
         return
     rest = WithoutDrop(raw, file_date)
     for dataset in DATASETS:
         if lake.exists(dataset):
             _fall_back(lake, rest, dataset, file_date)
-    races = _races_reached(raw, file_date)
-    last = max((d for d in drops if d != file_date), default=file_date)
+    races = _races_reached(raw, file_date).checkpoint(eager=True)
     if all(map(lake.exists, PRESENTATION)):
-        rebuild_races(lake, rest, last, races)
-        seasons = seasons_touched(raw, drops[-1], lake.source).join(races, "race_id", "left_semi").select("race_year")
-        moved = seasons_touched(rest, last, lake.source).join(races, "race_id", "left_semi").select("race_year")
-        rebuild_seasons(lake, rest, last, seasons.union(moved).distinct())
+        named = shown_dimensions(rest, None, lake.source)
+        rebuild_races(lake, rest, races, named)
+        seasons = seasons_touched(raw, None, lake.source).join(races, "race_id", "left_semi").select("race_year")
+        moved = seasons_touched(rest, None, lake.source, named).join(races, "race_id", "left_semi").select("race_year")
+        rebuild_seasons(lake, rest, seasons.union(moved).distinct(), named)
 
 
 def _fall_back(lake: Lakehouse, rest: RawHistory, dataset: str, file_date: str) -> None:
@@ -87,11 +89,14 @@ def _races_reached(raw: RawHistory, file_date: str) -> DataFrame:
     return sent.join(F.broadcast(drops), "file_date", "left_semi").select("race_id").distinct()  # one row per drop at most
 
 
-def rebuild_races(lake: Lakehouse, rest: RawHistory, last: str, races: DataFrame) -> None:
-    """Store race results and rescored finishes of some races as refreshing the drops of ``rest`` leaves them."""
-    races = races.checkpoint(eager=True)
+def rebuild_races(lake: Lakehouse, rest: RawHistory, races: DataFrame, named: dict[str, DataFrame]) -> None:
+    """Store race results and rescored finishes of some races as refreshing the drops of ``rest`` leaves them.
+
+    ``races`` is read several times, so it should be stored. ``named`` holds the
+    :func:`~pitwall.plans.loads.shown_dimensions` of those drops.
+    """
     for name, rows, layout in zip(("race_results", "calculated_race_results"),
-                                  refreshed_races(rest, last, lake.source, races), ("race_block", "race_year")):
+                                  refreshed_races(rest, None, lake.source, races, named), ("race_block", "race_year")):
         table = lake.table(name)
         rows = rows.checkpoint(eager=True)
         touched = lake.spark.table(table).join(races, "race_id", "left_semi").select(layout).union(rows.select(layout))
@@ -99,10 +104,10 @@ def rebuild_races(lake: Lakehouse, rest: RawHistory, last: str, races: DataFrame
             named).join(races, "race_id", "left_anti").unionByName(rows.where(named)))
 
 
-def rebuild_seasons(lake: Lakehouse, rest: RawHistory, last: str, seasons: DataFrame) -> None:
+def rebuild_seasons(lake: Lakehouse, rest: RawHistory, seasons: DataFrame, named: dict[str, DataFrame]) -> None:
     """Store both standings of some seasons as refreshing the drops of ``rest`` leaves them."""
     seasons = seasons.checkpoint(eager=True)
-    rebuilt = refreshed_standings(rest, last, lake.source, seasons)
+    rebuilt = refreshed_standings(rest, None, lake.source, seasons, named)
     for name in ("driver_standings", "constructor_standings"):
         rows = rebuilt.get(name, lake.spark.table(lake.table(name)).limit(0))
         W.rewrite_partitions(lake.spark, lake.table(name), "race_year", seasons, rows.where)

@@ -19,7 +19,7 @@ def rows(df):
     return sorted(map(str, df.select(*sorted(df.columns)).collect()))
 
 
-def test_nothing_of_the_person_is_left_or_comes_back(spark, sf0001):
+def test_nothing_of_the_person_is_left_or_comes_back(spark, sf0001, monkeypatch):
     raw = SomeDrops(spark, sf0001)
     last, driver = raw.drops()[-1], 1
     clean = WithoutPeople(raw, spark.createDataFrame([(driver,)], "driver_id long"))
@@ -30,7 +30,11 @@ def test_nothing_of_the_person_is_left_or_comes_back(spark, sf0001):
     history = record_all_versions(spark, raw.all("drivers"))
     wanted = rows(history_of(clean.all("drivers"))[0])
     assert rows(history.rows()) != wanted
-    erase_person(lake, raw, history, driver)
+    reads = []
+    with monkeypatch.context() as patched:
+        patched.setattr(raw, "all", lambda dataset, read=raw.all: (reads.append(dataset), read(dataset))[1])
+        erase_person(lake, raw, history, driver)
+    assert "lap_times" not in reads and reads.count("races") == 1  # laps name nobody, and a season is looked up once
     for table in ("drivers", *PRESENTATION):
         assert rows(lake.read(table)) == rows(expected.read(table)), table
     assert rows(history.rows()) == wanted

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitwall.operators import partitions as W
+from pitwall.operators.history import history_step
 from pitwall.plans import quality, season_analysis
 from pitwall.plans.loads import Lakehouse, RawHistory, refreshed_standings
 from pitwall.plans.processed import stored_state
@@ -98,6 +99,25 @@ def test_standings_of_all_drops_are_read_in_one_pass(spark, sf0001, monkeypatch)
     assert reads.count("results") == 3  # one of them for the list of drops
 
 
+def test_names_are_looked_up_once_for_all_presentation_tables(spark, sf0001, monkeypatch):
+    raw, reads = RawHistory(spark, sf0001), []
+    monkeypatch.setattr(raw, "all", lambda dataset, read=raw.all: (reads.append(dataset), read(dataset))[1])
+    Lakehouse(spark).seed_presentation(raw, "2021-08-29")
+    assert [reads.count(d) for d in ("circuits", "races", "constructors", "drivers")] == [1, 1, 1, 1]
+
+
+def test_a_version_opens_its_rows_with_one_join(spark):
+    """Missing values are equal, a key that comes back is new, and unchanged rows keep the version they came with."""
+    old = spark.createDataFrame([(1, None, 0), (2, "b", 1), (3, "c", 0), (4, None, 1)], "id int, name string, valid_from int")
+    new = spark.createDataFrame([(1, None), (2, None), (4, "d"), (5, None), (None, "e")], "id int, name string")
+    closed, opened = history_step(old, new, ["id"], 2)
+    assert sorted(map(str, closed.collect())) == sorted(map(str, spark.createDataFrame(
+        [(2, "b", 1, 2), (3, "c", 0, 2), (4, None, 1, 2)], "id int, name string, valid_from int, valid_to int").collect()))
+    assert {tuple(r) for r in opened.collect()} == {
+        (1, None, 0, None), (2, None, 2, None), (4, "d", 2, None), (5, None, 2, None), (None, "e", 2, None)}
+    assert plan(opened, "optimizedPlan").count("Join") == 1
+
+
 def test_long_facts_are_packed_tightly(spark, sf0001):
     lake = Lakehouse(spark)
     lake.seed(RawHistory(spark, sf0001), "2021-08-29", ["lap_times"])
