@@ -46,7 +46,7 @@ def withdraw(lake: Lakehouse, raw: RawHistory, file_date: str) -> None:
     """
     checkpoint_root(lake.spark)
     raw = lake.admitted(raw)
-    if file_date not in raw.drops():
+    if not any(raw.batch(d, file_date).select("file_date").take(1) for d in DATASETS):
         return
     rest = WithoutDrop(raw, file_date)
     for dataset in DATASETS:
@@ -70,6 +70,9 @@ def _fall_back(lake: Lakehouse, rest: RawHistory, dataset: str, file_date: str)
         return
     older = rest.all(dataset)
     if spec.mode == "upsert":
+        # A drop sends neighbouring races, so files that hold other ones need not be read.
+        first, last = gone.agg(F.min("race_id"), F.max("race_id")).first()
+        older = older.where(F.col("raceId").between(first, last))
         keys = gone.select(*[F.col(k).alias(r) for k, r in zip(spec.key, spec.raw_key)])
         older = older.join(keys, list(spec.raw_key), "left_semi").select(*older.columns)
     rows = to_processed(spec, current_rows(older, dataset), lake.source, drop_midnight("file_date"))

@@ -23,11 +23,14 @@ def rows(lake, table):
 
 
 @pytest.mark.parametrize("folder,file_date", [("sf0.001", "2021-07-04"), ("odd", "2021-08-29"), ("sf0.001", "2021-03-21")])
-def test_equals_a_history_without_the_drop(spark, data_dir, folder, file_date):
+def test_equals_a_history_without_the_drop(spark, data_dir, folder, file_date, monkeypatch):
     raw = RawHistory(spark, os.path.join(data_dir, folder))
     lake, expected = refreshed(spark, raw), refreshed(spark, wd.WithoutDrop(raw, file_date))
-    before = rows(lake, "results")
-    wd.withdraw(lake, raw, file_date)
+    before, reads = rows(lake, "results"), []
+    with monkeypatch.context() as patched:
+        patched.setattr(raw, "all", lambda dataset, read=raw.all: (reads.append(dataset), read(dataset))[1])
+        wd.withdraw(lake, raw, file_date)
+    assert reads.count("lap_times") == 1  # for the rows to fall back to
     assert rows(lake, "results") != before
     for _ in range(2 if file_date == "2021-07-04" else 1):  # withdrawing twice changes nothing
         for table in (*DATASETS, *PRESENTATION):
